@@ -1,4 +1,4 @@
-"""The two ways in which a job refuses to go on."""
+"""The ways in which a job refuses to go on."""
 
 
 class MissingInputError(FileNotFoundError):
@@ -7,3 +7,7 @@ class MissingInputError(FileNotFoundError):
 
 class DataCheckError(ValueError):
     """The data breaks a rule that the job relies on."""
+
+
+class UsageError(ValueError):
+    """The job was asked for something that it cannot do."""

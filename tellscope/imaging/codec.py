@@ -41,7 +41,7 @@ def read_rgb(data: bytes | None) -> np.ndarray | None:
             return None
         samples = np.asarray(image.convert("RGB"))
     planes = samples.transpose(2, 0, 1)[:3]
-    return np.broadcast_to(planes, (3, *planes.shape[1:]))
+    return np.ascontiguousarray(np.broadcast_to(planes, (3, *planes.shape[1:])))
 
 
 def write_rgb(pixels: np.ndarray, encoding: str) -> bytes:

@@ -1,6 +1,6 @@
 """Antialiased resizing, as two banded matrix products."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -35,46 +35,43 @@ BICUBIC = Kernel(2, _cubic)
 
 
 def resize(pixels: np.ndarray, size: tuple[int, int], box: Box, kernel: Kernel) -> np.ndarray:
-    """The part `box` of the image scaled to `size`, as floats. The rest is never computed."""
-    columns = _resize_lines(pixels.swapaxes(1, 2), size[0], box.left, box.width, kernel)
-    return _resize_lines(columns.swapaxes(1, 2), size[1], box.top, box.height, kernel)
-
-
-def crop(pixels: np.ndarray, box: Box) -> np.ndarray:
-    """The part `box` of the image."""
-    return pixels[:, box.top : box.top + box.height, box.left : box.left + box.width]
+    """The part `box` of the image scaled to `size`, unrounded. The rest is never computed."""
+    _, height, width = pixels.shape
+    if size == (width, height):
+        return pixels[:, box.top : box.top + box.height, box.left : box.left + box.width]
+    rows = np.empty((3, box.height, width), np.float32)
+    for outputs, inputs, weights in _bands(height, size[1], box.top, box.height, kernel):
+        np.matmul(weights, pixels[:, inputs].astype(np.float32), out=rows[:, outputs])
+    result = np.empty((3, box.height, box.width), np.float32)
+    for outputs, inputs, weights in _bands(width, size[0], box.left, box.width, kernel):
+        np.matmul(rows[:, :, inputs], weights.T.copy(), out=result[:, :, outputs])
+    return result
 
 
 def to_levels(pixels: np.ndarray) -> np.ndarray:
     """Pixels rounded and clipped to 8 bits."""
-    return pixels if pixels.dtype == np.uint8 else (pixels.clip(0, 255) + 0.5).astype(np.uint8)
+    if pixels.dtype == np.uint8:
+        return pixels
+    shifted = pixels + 0.5
+    return shifted.clip(0, 255, out=shifted).astype(np.uint8)
 
 
-def _resize_lines(
-    pixels: np.ndarray, resized: int, start: int, count: int, kernel: Kernel
-) -> np.ndarray:
-    """Scale the middle axis to `resized` lines and return `count` of them from `start`."""
-    lines = pixels.shape[1]
-    if lines == resized:
-        return pixels[:, start : start + count]
+def _bands(
+    lines: int, resized: int, start: int, count: int, kernel: Kernel
+) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """The non-zero blocks of the matrix that scales `lines` to `resized` and keeps `count` of
+    them from `start`. Each output's weights sum to 1, also at the edges."""
     scale = lines / resized
     stretch = max(scale, 1.0)
     reach = kernel.reach * stretch
-    bands = -(-count // _BAND)
-    outputs = start + np.minimum(np.arange(bands * _BAND), count - 1).reshape(bands, _BAND)
-    centres = (outputs + 0.5) * scale - 0.5
+    outputs = np.arange(0, count, _BAND)[:, None] + np.arange(_BAND)
+    centres = (start + np.minimum(outputs, count - 1) + 0.5) * scale - 0.5
 
     span = min(lines, int(_BAND * scale + 2 * reach) + 2)
-    firsts = np.floor(centres[:, 0] - reach).astype(int).clip(0, lines - span)
+    firsts = np.floor(centres[:, 0] - reach).clip(0, lines - span)
     offsets = (centres - firsts[:, None]).astype(np.float32)
     distances = abs(np.arange(span, dtype=np.float32) - offsets[:, :, None]) / stretch
     weights = kernel.weight(np.minimum(distances, kernel.reach))
     weights /= weights.sum(axis=2, keepdims=True)
-
-    result = np.empty((3, bands, _BAND, pixels.shape[2]), np.float32)
-    for band, first in enumerate(firsts):
-        inputs = pixels[:, first : first + span]
-        if inputs.dtype != np.float32:
-            inputs = inputs.astype(np.float32, order="C")
-        np.matmul(weights[band], inputs, out=result[:, band])
-    return result.reshape(3, bands * _BAND, -1)[:, :count]
+    for done, first, block in zip(range(0, count, _BAND), map(int, firsts), weights):
+        yield slice(done, done + _BAND), slice(first, first + span), block[: count - done]

@@ -1,6 +1,7 @@
 """The three ways an image is presented: standardized, for evaluation, and augmented."""
 
 import math
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ COLOUR_RANGES = {
 }
 
 # ITU-R BT.601 weights of red, green and blue in a grey level.
-_LUMA = np.array([0.299, 0.587, 0.114], np.float32)
+_LUMA = np.array([0.299, 0.587, 0.114])
 
 
 class Augmentation(NamedTuple):
@@ -83,31 +84,35 @@ def draw_augmentation(size: tuple[int, int], draw: int) -> Augmentation:
     return Augmentation(_draw_box(*size, random), flipped, colours)
 
 
-def box_view(pixels: np.ndarray, box: Box) -> np.ndarray:
-    """A box of the resized image, scaled to a classifier's input size."""
-    whole = Box(0, 0, CROP_SIDE, CROP_SIDE)
-    return resize(_resized_part(pixels, box), (CROP_SIDE, CROP_SIDE), whole, BILINEAR)
+def box_view(pixels: np.ndarray, change: Augmentation) -> np.ndarray:
+    """An augmentation's box of the resized image, flipped if so drawn and scaled to input size."""
+    part = _resized_part(pixels, change.box)
+    part = part[:, :, ::-1] if change.flipped else part
+    return resize(part, (CROP_SIDE, CROP_SIDE), Box(0, 0, CROP_SIDE, CROP_SIDE), BILINEAR)
 
 
-def flip_and_recolour(view: np.ndarray, change: Augmentation) -> np.ndarray:
-    """The rest of an augmentation, applied to its `box_view`."""
-    view = (view[:, :, ::-1] if change.flipped else view).astype(np.float32, order="C")
-    for name, amount in change.colours.items():
-        if name == "hue":
-            _turn_hue(view, amount)
-            continue
-        # Each factor scales the distance from a neutral image: black, flat grey, or own grey.
-        neutral = 0 if name == "brightness" else np.tensordot(_LUMA, view, 1)
-        view *= amount
-        view += (1 - amount) * (neutral.mean() if name == "contrast" else neutral)
-        view.clip(0, 255, out=view)
-    return to_levels(view)
+def recolour(view: np.ndarray, colours: Mapping[str, float]) -> np.ndarray:
+    """Apply colour changes in order.
+
+    Each is an affine map of red, green and blue, so they are composed first and the pixels are
+    touched, and clipped, only once.
+    """
+    flat = view.reshape(3, -1).astype(np.float32, copy=False)
+    mean = flat.mean(axis=1)
+    matrix, offset = np.eye(3), np.zeros(3)
+    for name, amount in colours.items():
+        step = _colour_matrix(name, amount)
+        pull = (1 - amount) * _LUMA @ (matrix @ mean + offset) if name == "contrast" else 0
+        matrix, offset = step @ matrix, step @ offset + pull
+    result = matrix.astype(np.float32) @ flat
+    result += offset.astype(np.float32)[:, None]
+    return result.clip(0, 255, out=result).reshape(view.shape)
 
 
 def training_view(pixels: np.ndarray, draw: int) -> np.ndarray:
     """What a classifier sees of an image in one epoch of training."""
     change = draw_augmentation(resized_size(pixels), draw)
-    return flip_and_recolour(box_view(pixels, change.box), change)
+    return recolour(box_view(pixels, change), change.colours)
 
 
 def to_tensor(view: np.ndarray) -> np.ndarray:
@@ -136,19 +141,10 @@ def _draw_box(width: int, height: int, random: np.random.Generator) -> Box:
     return Box((width - wide) // 2, (height - high) // 2, wide, high)
 
 
-def _turn_hue(view: np.ndarray, turns: float) -> None:
-    """Rotate the HSV hue in place.
-
-    Hue is kept as a position on the colour hexagon, whose sides are as long as the pixel's
-    chroma. That spares the division by the chroma, and with it the special case for grey.
-    """
-    red, green, blue = view
-    low, high = view.min(axis=0), view.max(axis=0)
-    side = high - low
-    beyond_red = np.where(green == high, 2 * side + blue - red, 4 * side + red - green)
-    position = np.where(red == high, green - blue, beyond_red) + 6 * turns * side
-    half_way = 3 * side
-    for channel in view:
-        from_opposite = abs(half_way - abs(position))
-        channel[:] = np.minimum(np.maximum(low + from_opposite - side, low), high)
-        position -= 2 * side
+def _colour_matrix(name: str, amount: float) -> np.ndarray:
+    if name == "hue":
+        # Rodrigues' rotation about the grey axis; a third of a turn takes red to green.
+        cos, sin = math.cos(math.tau * amount), math.sin(math.tau * amount)
+        cross = np.array([[0, -1, 1], [1, 0, -1], [-1, 1, 0]]) / math.sqrt(3)
+        return cos * np.eye(3) + (1 - cos) / 3 + sin * cross
+    return amount * np.eye(3) + ((1 - amount) * _LUMA if name == "saturation" else 0)

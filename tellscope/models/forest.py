@@ -22,13 +22,27 @@ _MAX_PROFILE_ROWS = 100_000
 _MAX_ROWS_PER_PARTITION = 200_000
 
 
+class _Model(RandomForestClassificationModel):
+    """PySpark reads every attribute but plain properties when it wraps a model. For `trees` that
+    means thousands of calls to the JVM, which can take longer than the fit."""
+
+    @property
+    def trees(self):
+        return super().trees
+
+
+class _Estimator(RandomForestClassifier):
+    def _create_model(self, java_model) -> _Model:
+        return _Model(java_model)
+
+
 @dataclass(frozen=True)
 class ForestSettings:
     """Depth and bins bound the size of a model, which would otherwise grow with the data."""
 
     trees: int = 200
-    max_depth: int = 12
-    max_bins: int = 64
+    max_depth: int = 10
+    max_bins: int = 32
     seed: int = SEED
 
 
@@ -165,7 +179,7 @@ def _fit(
             translate(target, balanced).alias("weight"),
         )
     )
-    model = RandomForestClassifier(
+    model = _Estimator(
         labelCol="target",
         weightCol="weight",
         numTrees=settings.trees,

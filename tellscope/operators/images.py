@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tellscope.functions.draws import draw
 from tellscope.imaging import codec, views
+from tellscope.imaging.resample import to_levels
 from tellscope.operators.mapping import map_rows
 from tellscope.runtime import spread
 from tellscope.study import CROP_SIDE, SEED, STANDARD_SIDE
@@ -114,16 +115,16 @@ def augmented_views(files: DataFrame, epochs: Sequence[int], seed: int = SEED) -
         size = views.resized_size(pixels)
         for epoch, epoch_draw in zip(epochs, draws):
             change = views.draw_augmentation(size, epoch_draw)
-            boxed = views.box_view(pixels, change.box)
-            view = views.flip_and_recolour(boxed, change)
+            boxed = views.box_view(pixels, change)
+            view = views.recolour(boxed, change.colours)
             yield {
                 "epoch": epoch,
                 **dict(zip(geometry, (*size, *change.box))),
                 "flipped": change.flipped,
                 **change.colours,
                 "box_mean": float(boxed.mean()),
-                "output_mean": view.mean(),
-                "pixels": codec.pack(view),
+                "output_mean": float(view.mean()),
+                "pixels": codec.pack(to_levels(view)),
             }
 
     drawn = files.withColumn("draws", F.array(*[augmentation_draw(e, seed) for e in epochs]))

@@ -7,22 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, NumericType, StringType
 
 from tellscope.functions.text import quoted
-from tellscope.runtime import materialize, union_all
+from tellscope.runtime import estimated_bytes, materialize, union_all
 
 _ROWS_PER_SALT = 1000
 
 
 def broadcast_if_small(frame: DataFrame) -> tuple[DataFrame, bool]:
-    """Compute `frame`, measure it, and mark it for broadcast if the session's threshold allows.
+    """`frame`, marked for broadcast if it is within the session's threshold; and whether it is.
 
     The optimizer cannot know that an aggregate of a huge table is tiny, and adaptive execution
-    finds out only after it has shuffled the other side of the join.
+    finds out only after it has shuffled the other side of the join. So a table that is not
+    evidently small is computed and measured.
     """
-    frame = materialize(frame)
-    row_bytes = " + ".join(_field_bytes(field) for field in frame.schema)
-    size = frame.selectExpr(f"sum(8 + {row_bytes})").first()[0] or 0
-    small = size <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return (F.broadcast(frame) if small else frame), small
+    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    size = estimated_bytes(frame)
+    if size > threshold:
+        frame = materialize(frame)
+        row_bytes = " + ".join(_field_bytes(field) for field in frame.schema)
+        size = frame.selectExpr(f"sum(8 + {row_bytes})").first()[0] or 0
+    return (F.broadcast(frame), True) if size <= threshold else (frame, False)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellscope.errors import DataCheckError
+from tellscope.errors import DataCheckError, UsageError
 from tellscope.functions.draws import draw, unit_draw
 from tellscope.functions.text import translate
 from tellscope.operators.manifest import by_split
@@ -128,7 +128,7 @@ def _lotteries(split_column: str, catalog: Catalog) -> list[_Lottery]:
             _Lottery("artists", catalog.names(class_name="art"), by_artist=True),
             _Lottery("photos", catalog.names(class_name="photo")),
         ]
-    raise ValueError(f"{split_column} is none of {SPLIT_COLUMNS}")
+    raise UsageError(f"{split_column} is none of {SPLIT_COLUMNS}")
 
 
 def _tickets(images: DataFrame, lottery: _Lottery, seed: int) -> DataFrame:

@@ -4,6 +4,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tellscope.errors import UsageError
 from tellscope.operators import screening
 from tellscope.operators.validation import require_none
 from tellscope.runtime import materialize
@@ -42,7 +43,7 @@ class Dataset:
 
     def catalog(self, spark: SparkSession) -> Catalog:
         if self.catalog_path is None:
-            raise ValueError("this job needs the path of a source catalog")
+            raise UsageError("this job needs the path of a source catalog")
         return read_catalog(spark, self.catalog_path)
 
     def _layout(self, layout: Layout) -> Layout:

@@ -4,3 +4,29 @@ Queries that write put their outputs in a new folder under `spark.checkpoint.dir
 `tellscope.plans` or `tellscope.streaming` to choose the place. Beside each module, a `*_sql`
 module states in plain DuckDB SQL what its queries return, and the tests compare the two.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+AREAS = (
+    "listings",
+    "manifests",
+    "images",
+    "metadata",
+    "training",
+    "evaluation",
+    "reports",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Callable]:
+    """Every query by its name."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,7 +1,7 @@
 """What the streaming jobs hold once all rows have arrived, in DuckDB SQL."""
 
-from tellscope.queries.collections_sql import MANIFEST_RECORDS
 from tellscope.queries.evaluation_sql import UPSERT_PREDICTIONS
+from tellscope.queries.listings_sql import MANIFEST_RECORDS
 from tellscope.queries.shared_sql import (
     FILE_SHAPES,
     IMAGE_SIGHTINGS,

@@ -3,6 +3,8 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from tellscope.errors import UsageError
+
 SEED = 42
 IMAGES_PER_SOURCE = 10_000
 IMAGE_EXTENSIONS = ("jpg", "jpeg", "png", "webp")
@@ -100,5 +102,5 @@ def choose_experiments(version: str, names: Iterable[str] | None = None) -> list
     wanted = set(known if names is None else names)
     chosen = [each for name, each in known.items() if name in wanted]
     if not chosen:
-        raise ValueError(f"{sorted(wanted)} matches no {version} experiment of {list(known)}")
+        raise UsageError(f"{sorted(wanted)} matches no {version} experiment of {list(known)}")
     return chosen

@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from tellscope.plans.dataset import Dataset
 from tellscope.runtime import build_session
+from tests import made_up
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +62,9 @@ def tables():
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="session")
+def small_study(spark, tmp_path_factory):
+    """A made-up dataset of 48 sound images and a few faulty rows."""
+    return Dataset.in_folder(made_up.store_study(tmp_path_factory.mktemp("study")))
