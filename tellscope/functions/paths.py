@@ -24,7 +24,8 @@ def extension(path: Column | str) -> Column:
 
 def has_image_extension(path: Column | str) -> Column:
     """Whether the file is named like an image, in any case."""
-    return extension(path).isin(*IMAGE_EXTENSIONS)
+    after_last_dot = F.lower(F.substring_index(path, ".", -1))
+    return after_last_dot.isin(*IMAGE_EXTENSIONS) & F.contains(path, F.lit("."))
 
 
 def artist(path: Column | str) -> Column:

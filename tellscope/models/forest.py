@@ -1,10 +1,12 @@
 """Random forests that predict a label or a source from technical metadata alone."""
 
+import logging
 import math
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -18,6 +20,8 @@ from tellscope.operators.tasks import TASK_KEY, by_task
 from tellscope.runtime import collect_bounded, literal_frame, run_concurrently, union_all
 from tellscope.study import NUMERIC_FEATURES, SEED, Task
 
+log = logging.getLogger(__name__)
+
 _MAX_PROFILE_ROWS = 100_000
 _MAX_ROWS_PER_PARTITION = 200_000
 
@@ -84,12 +88,13 @@ def fit_forests(
     """
     extensions = extensions_by_version(features)
     profiles = _profile_training_rows(features, tasks)
-    fits = [
-        partial(_fit, features, version, task, profile, extensions[version], settings)
-        for version in extensions
-        for task in tasks
-        if (profile := profiles.get((version, task.target_name, task.split_column)))
-    ]
+    fits = []
+    for version, task in product(extensions, tasks):
+        if cells := profiles.get((version, task.target_name, task.split_column)):
+            inputs = model_inputs(extensions[version])
+            fits.append(partial(_fit, features, version, task, cells, inputs, settings))
+        else:
+            log.warning("version %s has no training rows for %s, so no forest", version, task.name)
     if not fits:
         raise DataCheckError(f"no training rows for {[task.name for task in tasks]}")
     return run_concurrently(features.sparkSession, fits)
@@ -149,7 +154,7 @@ def _fit(
     version: str,
     task: Task,
     profile: list[Row],
-    extensions: list[str],
+    candidates: dict[str, Column],
     settings: ForestSettings,
 ) -> Forest:
     sizes = Counter()
@@ -160,7 +165,6 @@ def _fit(
 
     # A node that is offered only constant features becomes a leaf. On standardized images nearly
     # all are constant, so leaving them in would stunt most trees.
-    candidates = model_inputs(extensions)
     varying = _varying_features(profile) or {NUMERIC_FEATURES[0]}
     inputs = {name: column for name, column in candidates.items() if name in varying}
 

@@ -20,7 +20,8 @@ CURVE_LABELS = {
     "cnn_scratch_artist": "Artist-disjoint",
 }
 
-_RUN = "PARTITION BY experiment ORDER BY epoch"
+_RUN = "PARTITION BY experiment, attempt"
+_SO_FAR = f"{_RUN} ORDER BY epoch"
 _BEFORE_STOP = "(stop_epoch IS NULL OR epoch <= stop_epoch)"
 
 
@@ -31,22 +32,22 @@ def latest_attempts(history: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_patience(epochs: DataFrame, patience: int = PATIENCE) -> DataFrame:
-    """Add `best_val_auc`, `improved`, `patience` and the experiment's `stop_epoch`, if any.
+    """Add `best_val_auc`, `improved`, `patience` and the run's `stop_epoch`, if any.
 
     An epoch improves if its `val_auc` is finite and above every earlier one. Patience counts the
     logged epochs since then, and the run stops when it first reaches the limit.
     """
-    earlier = f"{_RUN} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    stop = f"min(if(patience >= {patience}, epoch, NULL)) OVER (PARTITION BY experiment)"
+    earlier = f"{_SO_FAR} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    stop = f"min(if(patience >= {patience}, epoch, NULL)) OVER ({_RUN})"
     return (
         epochs.withColumn("score", finite_or_null("val_auc"))
         .selectExpr(
             "*",
-            f"row_number() OVER ({_RUN}) AS step",
-            f"max(score) OVER ({_RUN}) AS best_val_auc",
+            f"row_number() OVER ({_SO_FAR}) AS step",
+            f"max(score) OVER ({_SO_FAR}) AS best_val_auc",
             f"coalesce(score > max(score) OVER ({earlier}), score IS NOT NULL) AS improved",
         )
-        .selectExpr("*", f"step - max(if(improved, step, 0)) OVER ({_RUN}) AS patience")
+        .selectExpr("*", f"step - max(if(improved, step, 0)) OVER ({_SO_FAR}) AS patience")
         .selectExpr("*", f"{stop} AS stop_epoch")
         .drop("score", "step")
     )
@@ -68,8 +69,7 @@ def stopping_trace(epochs: DataFrame) -> DataFrame:
 def run_summaries(epochs: DataFrame, *logged: str) -> DataFrame:
     """From epochs `with_patience`: each run's length, stop and best epoch, with `logged` there."""
     improving = f"if(improved AND {_BEFORE_STOP}, epoch, NULL)"
-    return epochs.groupBy("experiment").agg(
-        F.expr("max(attempt) AS attempt"),
+    return epochs.groupBy("experiment", "attempt").agg(
         F.expr("int(count(*)) AS epochs_logged"),
         F.expr("max(epoch) AS last_epoch"),
         F.expr(f"int(count_if({_BEFORE_STOP})) AS epochs_run"),

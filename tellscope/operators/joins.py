@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, NumericType, StringType
 
@@ -31,15 +31,11 @@ def broadcast_if_small(frame: DataFrame) -> tuple[DataFrame, bool]:
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join to a table with one row per key: by broadcast if it is small, else with salt."""
     lookup, small = broadcast_if_small(lookup)
-    if small:
-        return rows.join(lookup, list(keys), how)
-    return join_salted(rows, lookup, keys, how, spread_by=F.spark_partition_id())
+    return rows.join(lookup, list(keys), how) if small else join_salted(rows, lookup, keys, how)
 
 
-def join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: Column
-) -> DataFrame:
-    """Join to a table with one row per key, dividing the commonest keys by `spread_by`.
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join to a table with one row per key, dividing the commonest keys among many tasks.
 
     With n tasks only the n commonest keys can hold more than a task's share. So n bounds both
     the broadcast list of such keys and the copies made of each one's lookup row.
@@ -52,14 +48,16 @@ def join_salted(
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), *keys)
         .limit(tasks)
+        .withColumn("_salts", F.expr(f"least(_salts, {tasks})"))
     )
-    salts = F.expr(f"least(coalesce(_salts, 1), {tasks})")
-    left = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(spread_by, salts))
-    right = lookup.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    right = right.drop("_salts").hint("merge")
-    return left.drop("_salts").join(right, [*keys, "_salt"], how).drop("_salt")
+    # Different rows are parted by their content, identical ones by the partition they were read
+    # from. Both come out the same when a lost task is run again, as a random salt would not.
+    content = ", ".join(quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
+    salt = f"if(_salts IS NULL, 0, pmod(bigint(hash({content})) + spark_partition_id(), _salts))"
+    every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1))"
+    left = rows.join(hot, keys, "left").selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
+    right = lookup.join(hot, keys, "left").selectExpr("* EXCEPT (_salts)", f"{every_salt} AS _salt")
+    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ Arguments named `truth`, `predicted` and `score` are SQL expressions over the ro
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellscope.functions.scores import cross_entropy, likeliest
@@ -44,61 +44,52 @@ def class_scores(tp: str = "tp", fp: str = "fp", fn: str = "fn") -> dict[str, st
 
 def metrics_of_counts(
     tn: str = "tn", fp: str = "fp", fn: str = "fn", tp: str = "tp"
-) -> dict[str, Column]:
-    """Accuracy, and macro metrics over the classes that occur as truth or prediction."""
+) -> dict[str, str]:
+    """SQL for accuracy, and macro metrics over the classes that occur as truth or prediction."""
     positive, negative = class_scores(tp, fp, fn), class_scores(tn, fn, fp)
     classes = f"(int({tp} + {fp} + {fn} > 0) + int({tn} + {fp} + {fn} > 0))"
-    macro = {f"{m}_macro": F.expr(f"({positive[m]} + {negative[m]}) / {classes}") for m in positive}
-    return {"accuracy": F.expr(f"({tn} + {tp}) / ({tn} + {fp} + {fn} + {tp})"), **macro}
+    macro = {f"{m}_macro": f"({positive[m]} + {negative[m]}) / {classes}" for m in positive}
+    return {"accuracy": f"({tn} + {tp}) / ({tn} + {fp} + {fn} + {tp})", **macro}
 
 
 def binary_metrics(
-    rows: DataFrame,
-    keys: Sequence[str],
-    truth: str,
-    predicted: str,
-    score: str,
-    loss: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], truth: str, predicted: str, score: str, **means: Column
 ) -> DataFrame:
-    """Per group: `size`, confusion counts, `METRICS`, and with a loss per row its mean, `loss`.
+    """Per group: `size`, confusion counts, `METRICS`, and the mean of each further named column.
 
     Truth and prediction must be 0 or 1 and the score a number. `auc` is null without both classes.
     """
-    sums = [*CONFUSION_COUNTS, *([] if loss is None else ["loss"])]
+    sums = [*CONFUSION_COUNTS, *means]
     scores = (
-        rows.groupBy(*keys, F.expr(score).alias("score"))
-        .agg(
-            *confusion_counts(truth, predicted),
-            *([] if loss is None else [F.sum(loss).alias("loss")]),
-        )
-        .withColumn("wins", F.expr("double(fn + tp) * (tn + fp) / 2"))
+        rows.groupBy(*keys, F.expr(f"{score} AS score"))
+        .agg(*confusion_counts(truth, predicted), *[F.sum(c).alias(n) for n, c in means.items()])
+        .selectExpr("*", "double(fn + tp) * (tn + fp) / 2 AS wins")
     )
     slices = _combine(slice_by_range(scores, [*keys, "score"]), [*keys, SLICE], sums)
-    return (
-        _combine(slices, keys, sums)
-        .withColumns(
-            {
-                "size": F.expr("tn + fp + fn + tp"),
-                "auc": F.expr("try_divide(wins, double(fn + tp) * (tn + fp))"),
-                **metrics_of_counts(),
-                **({} if loss is None else {"loss": F.expr("loss / (tn + fp + fn + tp)")}),
-            }
-        )
-        .drop("score", "wins")
+    return _combine(slices, keys, sums).selectExpr(
+        *keys,
+        *CONFUSION_COUNTS,
+        "tn + fp + fn + tp AS size",
+        "try_divide(wins, double(fn + tp) * (tn + fp)) AS auc",
+        *[f"{formula} AS {name}" for name, formula in metrics_of_counts().items()],
+        *[f"{name} / (tn + fp + fn + tp) AS {name}" for name in means],
     )
 
 
 def logit_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`binary_metrics` of rows with a `label` and a `logit`; art is predicted from logit 0 up."""
     loss = cross_entropy("logit", "label")
-    return binary_metrics(rows, keys, "label", "int(logit >= 0)", "logit", loss)
+    return binary_metrics(rows, keys, "label", "int(logit >= 0)", "logit", loss=loss)
 
 
 def usable_class_scores(rows: DataFrame, truth: str, classes: Sequence[str]) -> DataFrame:
     """The rows with a known class and one probability per class, as `multiclass_metrics` needs."""
-    valid = f"size(probabilities) = {len(classes)} AND forall(probabilities, p -> p >= 0 AND p <= 1)"
-    named = rows.withColumns({"truth": F.expr(truth), "classes": F.lit(list(classes))})
-    return named.where(F.col("truth").isin(*classes) & F.expr(valid))
+    return (
+        rows.where(F.expr(truth).isin(*classes))
+        .where(f"size(probabilities) = {len(classes)}")
+        .where("forall(probabilities, p -> p >= 0 AND p <= 1)")
+        .withColumns({"truth": F.expr(truth), "classes": F.lit(list(classes))})
+    )
 
 
 def multiclass_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -174,13 +165,13 @@ def estimate_auc(rows: DataFrame, keys: Sequence[str], truth: str, score: str) -
 
 def _combine(stretches: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
     """Merge each key's stretches of scores, which do not overlap, into one."""
-    lower = Window.partitionBy(*keys).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = f"PARTITION BY {', '.join(keys)} ORDER BY score ROWS UNBOUNDED PRECEDING"
     return (
-        stretches.withColumn("negatives_below", F.expr("sum(tn + fp)").over(lower))
+        stretches.selectExpr("*", f"sum(tn + fp) OVER ({so_far}) - tn - fp AS negatives_below")
         .groupBy(*keys)
         .agg(
             F.expr("min(score) AS score"),
-            F.expr("sum(wins + double(fn + tp) * coalesce(negatives_below, 0)) AS wins"),
+            F.expr("sum(wins + double(fn + tp) * negatives_below) AS wins"),
             *[F.expr(f"sum({name}) AS {name}") for name in sums],
         )
     )

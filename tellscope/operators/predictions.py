@@ -68,13 +68,12 @@ def inversion_check(predictions: DataFrame) -> DataFrame:
     Good flipped figures mean that a model learned a rule which is reversed in the unseen
     sources. Flipping swaps the columns of the confusion matrix, so one evaluation gives both.
     """
-    flipped = metrics.metrics_of_counts(tn="fp", fp="tn", fn="tp", tp="fn")
-    flipped["auc"] = F.expr("1 - auc")
+    flipped = metrics.metrics_of_counts(tn="fp", fp="tn", fn="tp", tp="fn") | {"auc": "1 - auc"}
     compared = ("accuracy", "auc", "f1_macro")
-    return evaluate(_cross_source(predictions)).select(
+    return evaluate(_cross_source(predictions)).selectExpr(
         "experiment",
-        *[F.col(name).alias(f"original_{name}") for name in compared],
-        *[flipped[name].alias(f"inverted_{name}") for name in compared],
+        *[f"{name} AS original_{name}" for name in compared],
+        *[f"{flipped[name]} AS inverted_{name}" for name in compared],
     )
 
 

@@ -7,7 +7,7 @@ the slices' sizes turns that into their place in the group.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellscope.operators.joins import broadcast_if_small, shuffle_width
@@ -36,41 +36,41 @@ def place_rows(
     order: Sequence[str],
     *,
     weight: str = "1",
-    wanted: Column | None = None,
+    wanted: Column | str = "true",
+    catalog_sized: bool = False,
 ) -> DataFrame:
     """Add `place`, the count of the group's rows up to and including this one, and `total`.
 
     A row counts `weight` times and so covers the places after `before` up to `place`. `wanted`
     is a condition on the group columns, `before`, `place` and `total` that says whether such a
     stretch holds a place of interest. It is applied to whole slices first, so only their rows
-    are ever shuffled.
+    are sorted.
+
+    The table of slices is broadcast if it measures small, or if the caller knows that there are
+    only a few groups per catalog source: then its size does not depend on the data.
     """
-    wanted = F.lit(True) if wanted is None else wanted
-    cell = F.struct(*group, SLICE).alias("_cell")
-    in_group = Window.partitionBy(*group)
-    offsets, _ = broadcast_if_small(
+    keys = ", ".join([*group, SLICE])
+    cell = f"struct({keys}) AS _cell"
+    in_group = f"PARTITION BY {', '.join(group)}" if group else ""
+    offsets = (
         sliced.groupBy(*group, SLICE)
         .agg(F.expr(f"sum({weight}) AS size"))
-        .withColumns(
-            {
-                "place": F.sum("size").over(in_group.orderBy(SLICE)),
-                "total": F.sum("size").over(in_group),
-            }
+        .selectExpr(
+            "*",
+            f"sum(size) OVER ({in_group} ORDER BY {SLICE}) - size AS before",
+            f"sum(size) OVER ({in_group}) AS total",
         )
-        .withColumn("before", F.expr("place - size"))
+        .selectExpr("*", "before + size AS place")
         .where(wanted)
-        .select(cell, "before", "total")
-    )
-    so_far = (
-        Window.partitionBy(*group, SLICE)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .selectExpr(cell, "before", "total")
     )
+    offsets = F.broadcast(offsets) if catalog_sized else broadcast_if_small(offsets)[0]
+    so_far = f"PARTITION BY {keys} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
     return (
-        sliced.select("*", cell)
+        sliced.selectExpr("*", cell)
         .join(offsets, "_cell")
-        .withColumn("place", F.col("before") + F.expr(f"sum({weight})").over(so_far))
-        .withColumn("before", F.expr(f"place - {weight}"))
+        .selectExpr("* EXCEPT (before)", f"before + sum({weight}) OVER ({so_far}) AS place")
+        .selectExpr("*", f"place - {weight} AS before")
         .where(wanted)
         .drop("_cell", SLICE, "before")
     )

@@ -163,6 +163,7 @@ def _find_cuts(
         ["stratum"],
         ["draw", "holder"],
         wanted=translate(F.col("stratum"), covers_a_cut, False),
+        catalog_sized=True,
     )
     found = {
         (row.stratum, row.place): F.struct(

@@ -68,8 +68,9 @@ FROM checks
 """
 
 DUPLICATE_PATHS = f"""
-WITH m AS (SELECT *, [label::VARCHAR, class_name, source_dataset, {", ".join(SPLIT_COLUMNS)}] AS says
-           FROM {NUMBERED_MANIFEST})
+WITH m AS (
+    SELECT *, [label::VARCHAR, class_name, source_dataset, {", ".join(SPLIT_COLUMNS)}] AS says
+    FROM {NUMBERED_MANIFEST})
 SELECT later.row_index, image_path, earliest.row_index AS first_row_index, later.occurrence,
        later.says IS DISTINCT FROM earliest.says AS conflicts
 FROM m AS later JOIN m AS earliest USING (image_path)

@@ -68,7 +68,8 @@ IMAGE_SIGHTINGS = r"""(
     WHERE regexp_matches(lower(file_path), '\.(jpg|jpeg|png|webp)$'))"""
 
 _LOWER_CASED = ", ".join(
-    f"lower({stripped(name)}) AS {name}" for name in ("class_name", "source_dataset", *SPLIT_COLUMNS)
+    f"lower({stripped(name)}) AS {name}"
+    for name in ("class_name", "source_dataset", *SPLIT_COLUMNS)
 )
 
 CLEAN_MANIFEST = f"""(
@@ -123,8 +124,7 @@ JUDGED_EPOCHS = f"""(
         SELECT *, count_if(improved) OVER (PARTITION BY experiment ORDER BY epoch) AS streak
         FROM judged),
     counted AS (
-        SELECT *, (count_if(NOT improved) OVER (PARTITION BY experiment, streak ORDER BY epoch))::INT
-                  AS patience
-        FROM streaks)
+        SELECT *, (count_if(NOT improved) OVER so_far)::INT AS patience
+        FROM streaks WINDOW so_far AS (PARTITION BY experiment, streak ORDER BY epoch))
     SELECT *, min(epoch) FILTER (patience = 3) OVER (PARTITION BY experiment) AS stop_epoch
     FROM counted)"""

@@ -61,10 +61,11 @@ def _day_changes(listing: DataFrame, catalog: Catalog) -> DataFrame:
     both days apart without looking anything up in a table of all images.
     """
     dated = image_sightings(listing.where("modified_at IS NOT NULL"), catalog, "modified_at")
-    new_days = first_arrivals(dated.selectExpr("image_path", "source_dataset", f"{_UTC_DAY} AS day"))
+    days = dated.selectExpr("image_path", "source_dataset", f"{_UTC_DAY} AS day")
     earlier = "filter(days, d -> d.batch_time != current_timestamp())"
     return (
-        new_days.withColumn("batch_time", F.current_timestamp())
+        first_arrivals(days)
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy("image_path", "source_dataset")
         .agg(F.expr("collect_list(struct(day, batch_time)) AS days"))
         .selectExpr(

@@ -3,18 +3,27 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tellscope.sources.keyed_table import KeyedTable
 
+# Without watermarks the state grows with the data, so it belongs on disk rather than on the heap.
+# These apply unless the session says otherwise.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def append_to_files(
     rows: DataFrame, path: str, interval: str | None, partition_by: tuple[str, ...] = ()
 ) -> DataFrame:
     """Append the stream to a Parquet table, whose own log makes that exactly-once."""
     writer = rows.writeStream.format("parquet").option("path", path)
-    _run(writer.partitionBy(*partition_by), path, interval)
+    _run(rows.sparkSession, writer.partitionBy(*partition_by), path, interval)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -33,7 +42,8 @@ def update_table(
         else:
             save(rows, batch)
 
-    _run(changes.writeStream.outputMode("update").foreachBatch(save_once), table.path, interval)
+    writer = changes.writeStream.outputMode("update").foreachBatch(save_once)
+    _run(table.spark, writer, table.path, interval)
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
@@ -51,9 +61,17 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(thin, rows.schema).dropDuplicates()
 
 
-def _run(writer: DataStreamWriter, path: str, interval: str | None) -> None:
+def _run(spark: SparkSession, writer: DataStreamWriter, path: str, interval: str | None) -> None:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{path}.progress").trigger(**trigger).start()
+    # A query copies the session's settings when it starts, so they can be put back at once.
+    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_SETTINGS[key])
+    try:
+        query = writer.option("checkpointLocation", f"{path}.progress").trigger(**trigger).start()
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:

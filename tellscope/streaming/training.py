@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tellscope.functions.scores import cross_entropy
 from tellscope.operators import history, metrics, scores
-from tellscope.operators.joins import join_lookup
 from tellscope.sources.keyed_table import KeyedTable
 from tellscope.streaming.sinks import first_arrivals, update_table
 
@@ -31,20 +30,22 @@ def follow_metrics(raw_scores: DataFrame, output: str, interval: str | None = No
 def follow_history(epochs: DataFrame, output: str, interval: str | None = None) -> DataFrame:
     """Keep each experiment's latest attempt in `history_snapshots`; return where each run stands.
 
-    A late epoch can change everything after it, so an experiment's snapshot is rebuilt, with its
-    early-stopping state, whenever a batch touches it.
+    A late epoch can change everything after it. So the state holds each attempt's epochs, and a
+    batch saves all of them again, with their early-stopping figures, for the attempts it touches.
     """
-    table = KeyedTable(epochs.sparkSession, f"{output}/history_snapshots", ["experiment"])
-    logged = [name for name in epochs.columns if name not in ("experiment", "attempt", "epoch")]
+    path = f"{output}/history_snapshots"
+    table = KeyedTable(epochs.sparkSession, path, ["experiment"], sequence_by="revision")
+    run = ["experiment", "attempt"]
+    logged = F.struct(*[name for name in epochs.columns if name not in run])
+    runs = epochs.groupBy(*run).agg(F.collect_set(logged).alias("epochs"))
 
-    def save(rows: DataFrame, batch: int) -> None:
-        if table.exists():
-            touched = rows.select("experiment").distinct()
-            stored = join_lookup(table.read(), touched, ["experiment"], "left_semi")
-            rows = rows.unionByName(stored.select(*rows.columns))
-        table.upsert(history.with_patience(history.latest_attempts(rows, *logged)), batch)
+    def save(touched: DataFrame, batch: int) -> None:
+        snapshots = history.with_patience(touched.selectExpr(*run, "inline(epochs)"))
+        # A higher attempt outranks a later batch.
+        revision = F.expr(f"shiftleft(bigint(attempt), 32) + {batch}")
+        table.upsert(snapshots.withColumn("revision", revision), batch)
 
-    update_table(epochs, table, save, interval)
+    update_table(runs, table, save, interval)
     return history.run_summaries(table.read(), "best_val_auc").drop("epochs_run")
 
 

@@ -64,7 +64,8 @@ def sound_manifest(per_source: int = 12) -> list[dict]:
             splits[source.trains_in] = name.replace("test", "train")
             path = f"{source.folder}/painter-{number}_study.png"
             labels = {"label": source.label, "class_name": source.class_name}
-            rows.append(manifest_row(len(rows), path, source_dataset=source.name, **labels, **splits))
+            labels["source_dataset"] = source.name
+            rows.append(manifest_row(len(rows), path, **labels, **splits))
     return rows
 
 

@@ -19,7 +19,7 @@ PARSED = {
     "raw/prints/test/train/a_b.jpg": ("train", "a_b.jpg", "a"),
     "raw/prints/trainee/a.b.jpeg": (None, None, "a.b"),
     "raw/oils/train/x/noscore.webp": (None, None, "noscore"),
-    "raw/oils/x/  Éva Ørn _y.jpg": (None, None, "éva ørn"),
+    "raw/oils/x/\u00a0 Éva Ørn _y.jpg": (None, None, "éva ørn"),
     "raw/oils/x/ _y.jpg": (None, None, " _y"),
     "raw/parks/val/Scene_val_1.jpg": (None, None, None),
 }
@@ -46,8 +46,8 @@ def test_inventory_takes_the_latest_and_then_the_largest_size(spark):
 
 def test_text_and_path_helpers(spark):
     cases = [
-        (text.strip(F.lit("\t 　a  b\r\n")), "a  b"),
-        (text.strip(F.lit("​a")), "​a"),
+        (text.strip(F.lit("\t \u3000a  b\r\n")), "a  b"),
+        (text.strip(F.lit("\u200ba")), "\u200ba"),
         (text.strip_to_null(F.lit("  ")), None),
         (text.translate(F.lit("x"), {}, "else"), "else"),
         (paths.absolute(F.lit("a.png"), "/top"), "/top/a.png"),

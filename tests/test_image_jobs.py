@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tellscope.errors import DataCheckError, MissingInputError
-from tellscope.imaging import codec, views
+from tellscope.imaging import views
+from tellscope.imaging.resample import Box
 from tellscope.operators import images
 from tellscope.plans import preprocess
 from tellscope.plans.dataset import Dataset, quarantine_path
@@ -138,8 +139,10 @@ def test_augmentation_repeats_by_file_and_differs_by_epoch(spark, pictures, outp
     rows = records(images.with_tensor(table))
     assert len({row["brightness"] for row in rows}) == 2 * len(PICTURES)
     for row in rows:
-        whole = resized(rgb(row["file_path"]), row["resized_width"], row["resized_height"], triangle)
-        box = whole[:, row["box_top"] :, row["box_left"] :][:, : row["box_height"], : row["box_width"]]
+        size = row["resized_width"], row["resized_height"]
+        left, top, width, height = (row[f"box_{name}"] for name in Box._fields)
+        whole = resized(rgb(row["file_path"]), *size, triangle)
+        box = whole[:, top : top + height, left : left + width]
         assert row["box_mean"] == pytest.approx(box.mean(), rel=0.002)
         assert row["output_mean"] == pytest.approx(row["brightness"] * row["box_mean"], rel=0.1)
         assert len(row["tensor"]) == 3 * 224 * 224

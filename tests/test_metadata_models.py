@@ -5,6 +5,7 @@ from collections import defaultdict
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tellscope.errors import DataCheckError, MissingInputError
 from tellscope.models import forest
@@ -23,7 +24,8 @@ FEW_TREES = forest.ForestSettings(trees=10)
 @pytest.fixture
 def wide_art(spark):
     """Art is wider; file size is noise; everything else is constant."""
-    constant = {"dataset_version": "v", "file_extension": "png", **dict.fromkeys(NUMERIC_FEATURES, 1)}
+    constant = {"dataset_version": "v", "file_extension": "png"}
+    constant |= dict.fromkeys(NUMERIC_FEATURES, 1)
     rows = [
         row | constant | {"width": 100 + 50 * row["label"] + at % 7, "file_size_kb": at % 5}
         for at, row in enumerate(sound_manifest(24))
@@ -48,7 +50,7 @@ def test_estimated_medians_are_within_one_per_cent_in_rank(spark, tables):
         rows = groups.pop(profile[:3])
         assert profile.row_count == len(rows)
         for name in ("width", "height", "aspect_ratio", "file_size_kb", "megapixels"):
-            values = [row[name] for row in rows if row[name] is not None and math.isfinite(row[name])]
+            values = [r[name] for r in rows if r[name] is not None and math.isfinite(r[name])]
             median = profile[f"median_{name}"]
             sides = sum(v <= median for v in values), sum(v >= median for v in values)
             assert min(sides) >= 0.49 * len(values)
@@ -69,14 +71,14 @@ def test_scores_depend_on_neither_partitioning_nor_test_labels(wide_art):
         return tuples(forest.score_test_rows(fitted, rows), "image_path", "probabilities")
 
     noisy = wide_art.withColumn("width", wide_art.width % 9)
-    flipped = noisy.selectExpr("* EXCEPT (label)", "if(split_random = 'test', 1 - label, label) label")
+    flipped = noisy.withColumn("label", F.expr("if(split_random = 'test', 1 - label, label)"))
     assert scores(noisy) == scores(flipped.repartition(7))
 
 
 def test_one_class_is_fitted_but_no_rows_are_refused(wide_art):
     alike = wide_art.where("width = 150 AND file_size_kb = 0")
     (fitted,) = forest.fit_forests(alike, [LABEL_RANDOM], FEW_TREES)
-    assert {tuple(p) for (p,) in tuples(fitted.score_test_rows(wide_art), "probabilities")} == {(1,)}
+    assert tuples(fitted.score_test_rows(wide_art), "probabilities") == [([1.0],)] * 24
     with pytest.raises(DataCheckError, match="no training rows"):
         forest.fit_forests(wide_art.where("split_random = 'test'"), [LABEL_RANDOM])
 

@@ -39,7 +39,7 @@ SCORE_SHAPES = {
 
 def test_confusion_counts_give_the_known_figures(spark):
     counts = spark.createDataFrame(list(KNOWN_FIGURES), "tn long, fp long, fn long, tp long")
-    for row in counts.withColumns(metrics.metrics_of_counts()).collect():
+    for row in counts.selectExpr("*", *metrics.metrics_of_counts().values()).collect():
         assert row[4:] == pytest.approx(KNOWN_FIGURES[row[:4]], abs=0.00005)
 
 
@@ -77,7 +77,8 @@ def test_exact_and_estimated_areas_against_all_pairs(spark, as_if_large):
 
     exact = metrics.binary_metrics(rows, ["shape"], "art", "1", "p")
     assert dict(tuples(exact, "shape", "auc")) == pytest.approx(expected, abs=1e-12)
-    estimates = dict(tuples(metrics.estimate_auc(rows, ["shape"], "art", "p"), "shape", "auc_estimate"))
+    sketched = metrics.estimate_auc(rows, ["shape"], "art", "p")
+    estimates = dict(tuples(sketched, "shape", "auc_estimate"))
     assert estimates == pytest.approx(expected, abs=0.01)
     assert estimates["equal"] == 0.5
 
@@ -102,7 +103,8 @@ def test_multiclass_area_is_the_mean_of_one_versus_rest(spark):
         for at, name in enumerate("abc")
     ]
     right = sum(truth == "abc"[p.index(max(p))] for truth, p in rows)
-    found = metrics.multiclass_metrics(metrics.usable_class_scores(table, "source", "abc"), ["name"])
+    usable = metrics.usable_class_scores(table, "source", "abc")
+    found = metrics.multiclass_metrics(usable, ["name"])
     assert_same_rows(
         tuples(found, "name", "size", "accuracy", "auc"),
         [("all", 90, right / 90, sum(areas) / 3), ("few", 1, 1.0, None)],
@@ -125,8 +127,8 @@ def test_the_baseline_on_balanced_classes_picks_the_smallest(balanced):
 
 
 def test_sources_cannot_be_predicted_across_sources(balanced):
-    blocked = tasks.preconditions(tasks.class_counts(balanced, CANDIDATE_TASKS)).where("NOT can_run")
-    assert tuples(blocked, "split_column", "unseen_classes") == [
+    verdicts = tasks.preconditions(tasks.class_counts(balanced, CANDIDATE_TASKS))
+    assert tuples(verdicts.where("NOT can_run"), "split_column", "unseen_classes") == [
         ("split_cross_a", ["pets", "prints"]),
         ("split_cross_b", ["oils", "parks"]),
     ]

@@ -14,11 +14,12 @@ from tellscope.models.networks import ConvNet
 from tellscope.models.training import Recipe, Run
 from tellscope.operators.screening import accepted, screen
 from tellscope.plans import train
+from tellscope.plans.dataset import Dataset
 from tellscope.plans.results import experiment_table
 from tellscope.queries import training as queries
 from tellscope.sources.keyed_table import KeyedTable
 from tellscope.sources.layouts import EPOCH_HISTORY, EXPERIMENT_RESULTS, MANIFEST, PREDICTIONS
-from tellscope.study import EXPERIMENTS, choose_experiments
+from tellscope.study import EXPERIMENTS, Experiment, choose_experiments
 from tests.compare import pairwise_auc, records, tuples
 from tests.made_up import sound_manifest, store
 
@@ -39,7 +40,7 @@ def test_a_run_ends_by_patience_or_by_epochs(scores, best, epochs):
 
 def test_experiments_are_chosen_by_name():
     chosen = choose_experiments("standardized", ["cnn_std_artist", "cnn_scratch_random"])
-    assert [(each.name, each.split_column) for each in chosen] == [("cnn_std_artist", "split_artist")]
+    assert chosen == [Experiment("standardized", "split_artist")]
     with pytest.raises(UsageError, match="matches no"):
         choose_experiments("original", ["cnn_std_artist"])
 
@@ -108,7 +109,8 @@ def test_the_convnet_learns_and_its_saved_best_epoch_gives_the_test_scores(
 
     scored = train.score_images(spark, model, small_study.images_path, output)
     scores = dict(tuples(scored, "file_path", "probability_art"))
-    tested = tuples(experiment_table(spark, output, PREDICTIONS).read(), "image_path", "y_proba_art")
+    predictions = experiment_table(spark, output, PREDICTIONS).read()
+    tested = tuples(predictions, "image_path", "y_proba_art")
     assert [scores[path] for path, _ in tested] == pytest.approx([p for _, p in tested], abs=1e-6)
     assert scores["elsewhere/0.png"] == scores["elsewhere/1.png"]
     assert "raw/oils/cut.png" not in scores
@@ -117,7 +119,7 @@ def test_the_convnet_learns_and_its_saved_best_epoch_gives_the_test_scores(
 @pytest.mark.slow
 def test_a_debug_run_is_short_and_does_not_pass_for_a_real_one(spark, tables, output):
     def run(**options):
-        dataset = train.Dataset.in_folder(tables("sf0.01"))
+        dataset = Dataset.in_folder(tables("sf0.01"))
         results = train.train_experiments(spark, dataset, output, names=[RANDOM.name], **options)
         return tuples(results, "train_size", "epochs_run")
 
@@ -141,7 +143,7 @@ def test_scoring_without_a_model_says_where_it_was_expected(spark, small_study,
 @pytest.mark.slow
 def test_the_saved_model_separates_the_study_s_classes(spark, tables):
     rows = records(queries.checkpoint_inference(spark, tables("sf0.01")))
-    known = [(row["true_class"] == "art", row["probability_art"]) for row in rows if row["true_class"]]
+    known = [(r["true_class"] == "art", r["probability_art"]) for r in rows if r["true_class"]]
     assert len(known) > 200 and pairwise_auc(*zip(*known)) > 0.8
     assert all((row["predicted_class"] == "art") == (row["probability_art"] >= 0.5) for row in rows)
 

@@ -53,7 +53,7 @@ def test_an_empty_manifest_fails_every_set_check(spark):
 
 
 def test_normalizing_trims_names_parses_labels_and_is_idempotent(spark):
-    row = (7, " A b.PNG\t", " 1", " Art\r", "  ", "VALID", None, "Test", "val")
+    row = (7, "\u00a0A b.PNG\t", " 1", " Art\r", "  ", "VALID", None, "Test", "val")
     once = manifest.normalize(
         spark.createDataFrame([row], ", ".join(f"` {c} ` string" for c in MANIFEST.columns))
     )
