@@ -36,9 +36,15 @@ def assert_same_rows(actual, expected) -> None:
         assert _close(got, wanted), f"{got} != {wanted}"
 
 
-def assert_matches_sql(frame, sql: str, folder: str) -> None:
-    """The DataFrame has the columns and rows that the SQL gives."""
-    actual, expected = frame.toArrow(), run_sql(sql, folder)
+def plan_of(frame) -> str:
+    """What `explain("formatted")` prints."""
+    tools = frame.sparkSession._jvm.PythonSQLUtils
+    return tools.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def assert_matches_sql(actual: pa.Table, sql: str, folder: str) -> None:
+    """The table has the columns and rows that the SQL gives."""
+    expected = run_sql(sql, folder)
     assert actual.column_names == expected.column_names
     rows = ([tuple(row.values()) for row in table.to_pylist()] for table in (actual, expected))
     assert_same_rows(*rows)

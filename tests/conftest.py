@@ -9,11 +9,19 @@ from tellscope.plans.dataset import Dataset
 from tellscope.runtime import build_session
 from tests import made_up
 
+# Plan as for huge tables: no side is small enough to broadcast, and no partitions are merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        # The tests' many short jobs end before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -41,9 +49,8 @@ def set_conf(spark):
 
 @pytest.fixture
 def as_if_large(set_conf):
-    """Plan as for huge tables: no side is small enough to broadcast, no partitions are merged."""
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for key, value in AS_IF_LARGE.items():
+        set_conf(key, value)
 
 
 @pytest.fixture(scope="session")

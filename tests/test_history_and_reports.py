@@ -67,7 +67,7 @@ def test_written_reports_match_their_sql(spark, tables, output):
     }
     for name, module in exact.items():
         written = spark.read.parquet(f"{output}/reports/{name}.parquet")
-        assert_matches_sql(written, getattr(module, name.upper()), folder)
+        assert_matches_sql(written.toArrow(), getattr(module, name.upper()), folder)
 
     rounded = {"per_source_breakdown": evaluation_sql, "original_vs_standardized": reports_sql}
     for name, module in rounded.items():
