@@ -17,7 +17,13 @@ from tellscope.errors import DataCheckError
 from tellscope.functions.text import translate
 from tellscope.operators.features import extensions_by_version, model_inputs
 from tellscope.operators.tasks import TASK_KEY, by_task
-from tellscope.runtime import collect_bounded, literal_frame, run_concurrently, union_all
+from tellscope.runtime import (
+    collect_bounded,
+    literal_frame,
+    materialize,
+    run_concurrently,
+    union_all,
+)
 from tellscope.study import NUMERIC_FEATURES, SEED, Task
 
 log = logging.getLogger(__name__)
@@ -101,8 +107,9 @@ def fit_forests(
 
 
 def score_test_rows(forests: Sequence[Forest], features: DataFrame) -> DataFrame:
-    """The scored test rows of all forests."""
-    return union_all(forest.score_test_rows(features) for forest in forests)
+    """The scored test rows of all forests. Each has its own job, so a task loads one model only."""
+    jobs = [partial(materialize, forest.score_test_rows(features)) for forest in forests]
+    return union_all(run_concurrently(features.sparkSession, jobs))
 
 
 def importance_table(spark: SparkSession, forests: Sequence[Forest]) -> DataFrame:

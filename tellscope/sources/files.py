@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at `path`."""
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
 def is_empty_folder(spark: SparkSession, path: str) -> bool:
     """Whether the existing `path` is a folder with nothing in it."""
     system, location = _locate(spark, path)

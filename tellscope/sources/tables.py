@@ -49,9 +49,10 @@ def read_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     files.require(spark, path, layout.made_by)
     if path.rstrip("/").lower().endswith(".csv"):
         frame = _read_csv(spark, path, numbered="row_index" in layout.columns)
+    elif files.is_folder(spark, path) and (keyed := KeyedTable(spark, path)).exists():
+        frame = keyed.read()
     else:
-        keyed = KeyedTable(spark, path)
-        frame = keyed.read() if keyed.exists() else spark.read.parquet(path)
+        frame = spark.read.parquet(path)
     return conform(frame, layout)
 
 

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tellscope.runtime import is_local
 from tellscope.sources.keyed_table import KeyedTable
 
 # Without watermarks the state grows with the data, so it belongs on disk rather than on the heap.
@@ -63,10 +64,14 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
 
 def _run(spark: SparkSession, writer: DataStreamWriter, path: str, interval: str | None) -> None:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never merged, and Spark's default of 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A query copies the session's settings when it starts, so they can be put back at once.
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         query = writer.option("checkpointLocation", f"{path}.progress").trigger(**trigger).start()
     finally:
