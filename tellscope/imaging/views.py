@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping
+from random import Random
 from typing import NamedTuple
 
 import numpy as np
@@ -77,9 +78,9 @@ def working_copy(pixels: np.ndarray) -> np.ndarray:
 
 def draw_augmentation(size: tuple[int, int], draw: int) -> Augmentation:
     """The crop, flip and colour change that a 64-bit draw stands for in a resized image."""
-    random = np.random.default_rng(draw % (1 << 64))
-    names = random.permutation(list(COLOUR_RANGES)).tolist()
-    colours = {name: random.uniform(*COLOUR_RANGES[name]) for name in names}
+    random = Random(draw % (1 << 64))
+    ranges = random.sample(list(COLOUR_RANGES.items()), len(COLOUR_RANGES))
+    colours = {name: random.uniform(*bounds) for name, bounds in ranges}
     flipped = random.random() < FLIP_CHANCE
     return Augmentation(_draw_box(*size, random), flipped, colours)
 
@@ -128,13 +129,13 @@ def _resized_part(pixels: np.ndarray, box: Box) -> np.ndarray:
     return to_levels(resize(pixels, resized_size(pixels), box, BILINEAR))
 
 
-def _draw_box(width: int, height: int, random: np.random.Generator) -> Box:
-    areas = width * height * random.uniform(*BOX_AREA, BOX_TRIES)
-    aspects = np.exp(random.uniform(*np.log(BOX_ASPECT), BOX_TRIES))
-    for area, aspect in zip(areas, aspects):
+def _draw_box(width: int, height: int, random: Random) -> Box:
+    for _ in range(BOX_TRIES):
+        area = width * height * random.uniform(*BOX_AREA)
+        aspect = math.exp(random.uniform(*map(math.log, BOX_ASPECT)))
         wide, high = round(math.sqrt(area * aspect)), round(math.sqrt(area / aspect))
         if wide <= width and high <= height:
-            left, top = random.integers(0, (width - wide + 1, height - high + 1)).tolist()
+            left, top = random.randint(0, width - wide), random.randint(0, height - high)
             return Box(left, top, wide, high)
     wide = min(width, round(height * BOX_ASPECT[1]))
     high = min(height, round(width / BOX_ASPECT[0]))

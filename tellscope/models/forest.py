@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tellscope.errors import DataCheckError
 from tellscope.functions.text import translate
-from tellscope.operators.features import extensions_by_version, model_inputs
+from tellscope.operators.features import FLAG_PREFIX, extensions_by_version, model_inputs
 from tellscope.operators.tasks import TASK_KEY, by_task
 from tellscope.runtime import (
     collect_bounded,
@@ -153,7 +153,7 @@ def _profile_training_rows(features: DataFrame, tasks: Sequence[Task]) -> dict[t
 def _varying_features(profile: list[Row]) -> set[str]:
     numeric = {n for n in NUMERIC_FEATURES if len({v for cell in profile for v in cell[n]}) > 1}
     extensions = {cell.file_extension for cell in profile}
-    return numeric | {f"file_extension_{e}" for e in extensions if len(extensions) > 1}
+    return numeric | {FLAG_PREFIX + e for e in extensions - {None} if len(extensions) > 1}
 
 
 def _fit(

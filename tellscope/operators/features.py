@@ -14,6 +14,7 @@ from tellscope.runtime import collect_bounded, literal_frame, union_all
 from tellscope.study import NUMERIC_FEATURES, VERSIONS
 
 FEATURE_COLUMNS = (*NUMERIC_FEATURES, "file_extension")
+FLAG_PREFIX = "file_extension_"
 
 # Every extension widens every row of the matrix, so more than this means a broken column.
 MAX_EXTENSIONS = 10_000
@@ -64,7 +65,7 @@ def model_inputs(extensions: Sequence[str]) -> dict[str, Column]:
     extension = F.col("file_extension")
     return {
         **{name: F.expr(f"double({name})") for name in NUMERIC_FEATURES},
-        **{f"file_extension_{e}": extension.eqNullSafe(e).cast("double") for e in extensions},
+        **{FLAG_PREFIX + e: extension.eqNullSafe(e).cast("double") for e in extensions},
     }
 
 
@@ -77,6 +78,17 @@ def with_feature_matrix(features: DataFrame, extensions: Mapping[str, Sequence[s
     return features.select("*", matrix.alias("features", metadata=names))
 
 
+def feature_names(features: DataFrame) -> DataFrame:
+    """What each `position`, from 0, of a version's `features` array stands for."""
+    numeric = ", ".join(f"'{name}'" for name in NUMERIC_FEATURES)
+    flags = f"sort_array(collect_set(concat('{FLAG_PREFIX}', file_extension)))"
+    return (
+        features.groupBy("dataset_version")
+        .agg(F.expr(f"concat(array({numeric}), {flags}) AS names"))
+        .selectExpr("dataset_version", "posexplode(names) AS (position, feature)")
+    )
+
+
 def source_profile(features: DataFrame) -> DataFrame:
     """Per version, source and class: the image count and exact medians of five measures."""
     rows = _profiled_rows(features, "image_path").distinct()

@@ -11,6 +11,9 @@ from tellscope.runtime import estimated_bytes, materialize, union_all
 
 _ROWS_PER_SALT = 1000
 
+# Estimates start from the size of compressed files; rows in memory can be this many times larger.
+_COMPRESSION = 20
+
 
 def broadcast_if_small(frame: DataFrame) -> tuple[DataFrame, bool]:
     """`frame`, marked for broadcast if it is within the session's threshold; and whether it is.
@@ -20,7 +23,7 @@ def broadcast_if_small(frame: DataFrame) -> tuple[DataFrame, bool]:
     evidently small is computed and measured.
     """
     threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    size = estimated_bytes(frame)
+    size = estimated_bytes(frame) * _COMPRESSION
     if size > threshold:
         frame = materialize(frame)
         row_bytes = " + ".join(_field_bytes(field) for field in frame.schema)

@@ -10,7 +10,7 @@ from tellscope.operators.validation import require_none
 from tellscope.runtime import materialize
 from tellscope.sources.catalog import Catalog, read_catalog
 from tellscope.sources.layouts import IMAGE_FILES, MANIFEST, SOURCE_CATALOG, Layout
-from tellscope.sources.tables import read_table, write_table
+from tellscope.sources.tables import locate, read_table, write_table
 from tellscope.study import DEFAULT_ROOT, ORIGINAL, STANDARDIZED
 
 
@@ -25,9 +25,10 @@ class Dataset:
     root: str = DEFAULT_ROOT
 
     @classmethod
-    def in_folder(cls, folder: str) -> "Dataset":
+    def in_folder(cls, spark: SparkSession, folder: str) -> "Dataset":
         """The original dataset in a folder of study tables."""
-        return cls(MANIFEST.path(folder), IMAGE_FILES.path(folder), SOURCE_CATALOG.path(folder))
+        layouts = (MANIFEST, IMAGE_FILES, SOURCE_CATALOG)
+        return cls(*(locate(spark, folder, layout) for layout in layouts))
 
     @classmethod
     def standardized(cls, output: str, catalog_path: str | None = None) -> "Dataset":

@@ -50,9 +50,10 @@ def prepare_manifest(
         partial(validation.require_passed, report, "the new manifest"),
     ]
     run_concurrently(spark, checks)
+    summary = summarize(manifest).orderBy("summary_type", "group_name", "source_dataset")
     writes = [
         partial(write_csv, manifest.orderBy("row_index"), manifest_path(output)),
-        partial(write_csv, summarize(manifest), f"{output}/manifest_summary.csv"),
+        partial(write_csv, summary, f"{output}/manifest_summary.csv"),
     ]
     run_concurrently(spark, writes)
     return manifest

@@ -1,11 +1,13 @@
 """All jobs in order, from a table of raw files to the original-versus-standardized comparison."""
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellscope.errors import UsageError
 from tellscope.models.forest import ForestSettings
 from tellscope.models.training import Recipe
 from tellscope.operators import images, listing
@@ -22,6 +24,8 @@ from tellscope.sources.layouts import EXPERIMENT_RESULTS, METADATA_RESULTS
 from tellscope.sources.tables import load, write_table
 from tellscope.study import FOREST_MODEL, LABEL_RANDOM
 
+log = logging.getLogger(__name__)
+
 
 def run_study(
     spark: SparkSession,
@@ -42,33 +46,41 @@ def run_study(
     original = Dataset(manifest_path(output), images_path, catalog_path)
     standardized = Dataset.standardized(output, catalog_path)
     readable = f"{output}/readable_files.parquet"
+    _claim_output(spark, output, f"{per_source=}\n{recipe}\n{forests}\n")
 
     def stage(name: str, job: Callable, *arguments, **options) -> None:
         marker = f"{output}/finished/{name}"
         if not files.exists(spark, marker):
             job(spark, *arguments, output=output, **options)
             files.write_bytes(spark, marker, b"")
+            log.info("finished stage %s", name)
+
+    def examine(dataset: Dataset) -> None:
+        if dataset is standardized:
+            stage("standardize", standardize_images, original, strict=True)
+        models = [
+            partial(stage, f"pixels_{dataset.version}", train_experiments, recipe=recipe),
+            partial(stage, f"metadata_{dataset.version}", check_metadata_bias, settings=forests),
+        ]
+        run_concurrently(spark, [partial(model, dataset, strict=True) for model in models])
 
     stage("readable_files", _list_readable_files, original, readable)
     draws = {"per_source": per_source, "seed": recipe.seed}
     stage("manifest", prepare_manifest, readable, catalog_path, **draws)
-    stage("standardize", standardize_images, original, strict=True)
-    models = {
-        "pixels": partial(train_experiments, recipe=recipe),
-        "metadata": partial(check_metadata_bias, settings=forests),
-    }
-    run_concurrently(
-        spark,
-        [
-            partial(stage, f"{model}_{dataset.version}", job, dataset, strict=True)
-            for model, job in models.items()
-            for dataset in (original, standardized)
-        ],
-    )
+    run_concurrently(spark, [partial(examine, original), partial(examine, standardized)])
     stage("reports", write_reports, output)
     return _comparison(spark, output, image_count=original.manifest(spark).count())
 
 
+def _claim_output(spark: SparkSession, output: str, settings: str) -> None:
+    """Stages finished under other settings must not pass for this study's."""
+    path = f"{output}/settings.txt"
+    if not files.exists(spark, f"{output}/finished/manifest"):
+        files.write_bytes(spark, path, settings.encode())
+    elif files.read_bytes(spark, path).decode() != settings:
+        raise UsageError(f"{output} holds a study with other settings; see {path}")
+
+
 def _list_readable_files(spark: SparkSession, dataset: Dataset, path: str, output: str) -> None:
     named = listing.image_sightings(dataset.images(spark), dataset.catalog(spark), "file_bytes")
     opened = materialize(images.shapes(named.selectExpr("image_path AS file_path", "file_bytes")))

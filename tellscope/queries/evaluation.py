@@ -6,7 +6,7 @@ from tellscope.operators import metrics, predictions
 from tellscope.plans import results
 from tellscope.runtime import scratch_folder
 from tellscope.sources.layouts import PREDICTION_BATCHES, PREDICTIONS, SOURCE_SCORES
-from tellscope.sources.tables import load
+from tellscope.sources.tables import load, locate
 
 # The sources that the probabilities in source_scores stand for, in their order.
 SCORED_SOURCES = ("gallery", "scenery", "snapshots", "stylebook")
@@ -51,7 +51,7 @@ def inference_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The predictions after the waiting batches have replaced their experiments."""
-    batches, stored = PREDICTION_BATCHES.path(folder), PREDICTIONS.path(folder)
+    batches, stored = locate(spark, folder, PREDICTION_BATCHES), locate(spark, folder, PREDICTIONS)
     merged = results.merge_predictions(spark, batches, scratch_folder(spark, "merge"), stored)
     return merged.select(*PREDICTION_BATCHES.columns)
 

@@ -7,7 +7,7 @@ from tellscope.plans import preprocess, standardize
 from tellscope.plans.dataset import Dataset
 from tellscope.runtime import scratch_folder
 from tellscope.sources.layouts import IMAGE_FILES, METADATA_FEATURES
-from tellscope.sources.tables import load
+from tellscope.sources.tables import load, locate
 from tellscope.study import ORIGINAL
 
 
@@ -26,16 +26,16 @@ def resize_crop_geometry(spark: SparkSession, folder: str) -> DataFrame:
 def standardize_images(spark: SparkSession, folder: str) -> DataFrame:
     """Store every manifest image as 256x256 RGB; each row's target, status and mean levels."""
     output = scratch_folder(spark, "standardize")
-    return standardize.standardize_images(spark, Dataset.in_folder(folder), output)
+    return standardize.standardize_images(spark, Dataset.in_folder(spark, folder), output)
 
 
 def eval_preprocess(spark: SparkSession, folder: str) -> DataFrame:
     """Store every image's input for validation, test and inference; its geometry and levels."""
-    output = scratch_folder(spark, "preprocess")
-    return preprocess.preprocess_images(spark, IMAGE_FILES.path(folder), output).drop("pixels")
+    files, output = locate(spark, folder, IMAGE_FILES), scratch_folder(spark, "preprocess")
+    return preprocess.preprocess_images(spark, files, output).drop("pixels")
 
 
 def train_augment(spark: SparkSession, folder: str) -> DataFrame:
     """Store every image's augmented input for two epochs; the draws that made each."""
-    output = scratch_folder(spark, "augment")
-    return preprocess.augment_images(spark, IMAGE_FILES.path(folder), output, (1, 2)).drop("pixels")
+    files, output = locate(spark, folder, IMAGE_FILES), scratch_folder(spark, "augment")
+    return preprocess.augment_images(spark, files, output, (1, 2)).drop("pixels")

@@ -8,7 +8,7 @@ from tellscope.plans import curate
 from tellscope.plans.dataset import Dataset
 from tellscope.runtime import materialize, scratch_folder
 from tellscope.sources.layouts import FILE_LISTING, MANIFEST, SOURCE_CATALOG
-from tellscope.sources.tables import load, read_table, write_csv
+from tellscope.sources.tables import load, locate, read_table, write_csv
 
 
 def manifest_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,24 +30,26 @@ def manifest_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """How often each of the fourteen manifest checks is violated."""
-    return curate.validate_manifest(spark, MANIFEST.path(folder), SOURCE_CATALOG.path(folder))
+    inputs = locate(spark, folder, MANIFEST), locate(spark, folder, SOURCE_CATALOG)
+    return curate.validate_manifest(spark, *inputs)
 
 
 def duplicate_paths(spark: SparkSession, folder: str) -> DataFrame:
     """The second and later rows of each path; the manifest is written without them."""
     output = scratch_folder(spark, "deduplicate")
-    return curate.deduplicate_manifest(spark, MANIFEST.path(folder), output)
+    return curate.deduplicate_manifest(spark, locate(spark, folder, MANIFEST), output)
 
 
 def manifest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each row is fit for training, or its first fault; both kinds are written apart."""
     output = scratch_folder(spark, "quarantine")
-    return curate.quarantine_manifest(spark, Dataset.in_folder(folder), output)
+    return curate.quarantine_manifest(spark, Dataset.in_folder(spark, folder), output)
 
 
 def missing_image_paths(spark: SparkSession, folder: str) -> DataFrame:
     """The rows whose file the crawler never saw."""
-    return curate.find_missing_files(spark, MANIFEST.path(folder), FILE_LISTING.path(folder))
+    inputs = locate(spark, folder, MANIFEST), locate(spark, folder, FILE_LISTING)
+    return curate.find_missing_files(spark, *inputs)
 
 
 def pending_standardization(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tellscope.plans.standardize import standardized_copy
 from tellscope.runtime import materialize, scratch_folder
 from tellscope.sources.catalog import load_catalog
 from tellscope.sources.layouts import METADATA_FEATURES
-from tellscope.sources.tables import load
+from tellscope.sources.tables import load, locate
 from tellscope.study import (
     CANDIDATE_TASKS,
     LABEL_CROSS_B,
@@ -31,14 +31,14 @@ _RESULT_COLUMNS = ("target_name", "split_column", "model", "train_size", "test_s
 def metadata_bias_check(spark: SparkSession, folder: str) -> DataFrame:
     """Measure the manifest's images and test whether metadata predicts class or source."""
     output = scratch_folder(spark, "bias-check")
-    results = bias_check.check_metadata_bias(spark, Dataset.in_folder(folder), output)
+    results = bias_check.check_metadata_bias(spark, Dataset.in_folder(spark, folder), output)
     return results.select(*_RESULT_COLUMNS)
 
 
 def metadata_bias_check_standardized(spark: SparkSession, folder: str) -> DataFrame:
     """The same test after standardization, with the importance left outside file size."""
     output = scratch_folder(spark, "bias-check")
-    dataset = standardized_copy(spark, Dataset.in_folder(folder), output)
+    dataset = standardized_copy(spark, Dataset.in_folder(spark, folder), output)
     others = "filter(importances, f -> f.feature NOT IN ('file_size_kb', 'log_file_size_kb'))"
     return bias_check.check_metadata_bias(spark, dataset, output).selectExpr(
         *_RESULT_COLUMNS, f"reduce({others}.importance, 0D, (a, b) -> a + b) AS other_importance"
@@ -48,13 +48,13 @@ def metadata_bias_check_standardized(spark: SparkSession, folder: str) -> DataFr
 def extract_metadata_features(spark: SparkSession, folder: str) -> DataFrame:
     """Size, shape and file type of every manifest image, read from its file."""
     output = scratch_folder(spark, "features")
-    table = bias_check.extract_features(spark, Dataset.in_folder(folder), output)
+    table = bias_check.extract_features(spark, Dataset.in_folder(spark, folder), output)
     return table.select(*bias_check.MANIFEST_COLUMNS, *FEATURE_COLUMNS)
 
 
 def validate_features(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated paths, and missing or infinite numbers, in the feature table."""
-    return curate.validate_features(spark, METADATA_FEATURES.path(folder))
+    return curate.validate_features(spark, locate(spark, folder, METADATA_FEATURES))
 
 
 def metadata_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,6 +66,11 @@ def metadata_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return matrix.select("image_path", "dataset_version", "label", "features")
 
 
+def metadata_feature_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The legend of the feature matrix: each version's feature names by position."""
+    return features.feature_names(features.finite_rows(load(spark, folder, METADATA_FEATURES)))
+
+
 def source_metadata_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each source's image count and exact median size, shape and file size."""
     return features.source_profile(load(spark, folder, METADATA_FEATURES))

@@ -58,6 +58,13 @@ FROM f JOIN (SELECT dataset_version, list_sort(list_distinct(list(file_extension
              FROM f GROUP BY ALL) USING (dataset_version)
 """
 
+METADATA_FEATURE_NAMES = f"""
+SELECT dataset_version, unnest(range(len(names)))::INT AS position, unnest(names) AS feature
+FROM (SELECT dataset_version, {list(NUMERIC_FEATURES)}
+             || list_sort(list_distinct(list('file_extension_' || file_extension))) AS names
+      FROM {COMPLETE_FEATURES} GROUP BY ALL)
+"""
+
 _MEDIANS = ", ".join(
     f"median({name}::DOUBLE) FILTER (isfinite({name}::DOUBLE)) AS median_{name}"
     for name in ("width", "height", "aspect_ratio", "file_size_kb", "megapixels")

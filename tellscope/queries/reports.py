@@ -12,12 +12,12 @@ from tellscope.sources.layouts import (
     METADATA_RESULTS,
     SOURCE_CATALOG,
 )
-from tellscope.sources.tables import load
+from tellscope.sources.tables import load, locate
 
 
 def study_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Run a whole study from raw files; its metadata and pixel models by version and split."""
-    inputs = IMAGE_FILES.path(folder), SOURCE_CATALOG.path(folder)
+    inputs = locate(spark, folder, IMAGE_FILES), locate(spark, folder, SOURCE_CATALOG)
     return run_study(spark, *inputs, scratch_folder(spark, "study"))
 
 

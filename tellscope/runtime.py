@@ -78,9 +78,9 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A non-empty table of constants, such as the names of checks, held in the plan itself."""
+    """A non-empty table of constants, such as the names of checks, as a single partition."""
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.table(dict(zip(fields.names, zip(*rows)))), fields)
+    return spark.createDataFrame(pa.table(dict(zip(fields.names, zip(*rows)))), fields).coalesce(1)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -25,6 +25,8 @@ _MAX_UPSERTS = 32
 
 @dataclass(frozen=True)
 class _Index:
+    keys: list[str]
+    sequence_by: str | None
     version: int = 0
     schema: dict | None = None
     base: list[str] = field(default_factory=list)
@@ -36,7 +38,8 @@ class KeyedTable:
     """A table at `path` whose rows are replaced in groups, by `keys`.
 
     An upsert replaces all rows of the keys it names. With `sequence_by`, the rows with a key's
-    highest value in that column are kept instead, whenever they were saved.
+    highest value in that column are kept instead, whenever they were saved. The first save fixes
+    both for good, so a reader needs only the path.
 
     Each way of saving takes a stream's `batch` number, which `has_batch` then recognises.
     """
@@ -50,8 +53,7 @@ class KeyedTable:
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.sequence_by = sequence_by
+        self._empty = _Index(list(keys), sequence_by)
 
     def exists(self) -> bool:
         """Whether any save was completed."""
@@ -72,7 +74,7 @@ class KeyedTable:
         if not index.version:
             raise MissingInputError(f"nothing has been saved in {self.path}")
         base = [self._scan(index, *index.base)] if index.base else []
-        return self._merge(base, [self._scan(index, folder) for folder in index.upserts])
+        return _merge(index, base, [self._scan(index, folder) for folder in index.upserts])
 
     def overwrite(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make `rows` the whole table."""
@@ -90,9 +92,9 @@ class KeyedTable:
         """Merge `rows` in by key. Only they are written, not the stored rows."""
         index = self._index()
         if len(index.upserts) >= _MAX_UPSERTS:
-            self.overwrite(self._merge([self.read()], [rows]), batch)
+            self.overwrite(_merge(index, [self.read()], [rows]), batch)
         else:
-            is_first = not index.version and not self.sequence_by
+            is_first = not index.version and not index.sequence_by
             self._save(rows, index, "base" if is_first else "upserts", batch)
 
     def compact(self) -> None:
@@ -100,17 +102,6 @@ class KeyedTable:
         if self._index().upserts:
             self.overwrite(self.read())
 
-    def _merge(self, base: list[DataFrame], upserts: list[DataFrame]) -> DataFrame:
-        if not upserts:
-            return base[0]
-        if self.sequence_by:
-            return latest_by_key(union_all(base + upserts), self.keys, self.sequence_by)
-        new = upserts[0]
-        if len(upserts) > 1:
-            saves = union_all(rows.withColumn("_save", F.lit(n)) for n, rows in enumerate(upserts))
-            new = latest_by_key(saves, self.keys, "_save").drop("_save")
-        return replace_by_key(base[0], new, self.keys) if base else new
-
     def _scan(self, index: _Index, *folders: str) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(index.schema))
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
@@ -143,5 +134,17 @@ class KeyedTable:
     def _index(self) -> _Index:
         name = files.last_match(self.spark, f"{self.path}/_index", "*.json")
         if name is None:
-            return _Index()
+            return self._empty
         return _Index(**json.loads(files.read_bytes(self.spark, f"{self.path}/_index/{name}")))
+
+
+def _merge(index: _Index, base: list[DataFrame], upserts: list[DataFrame]) -> DataFrame:
+    if not upserts:
+        return base[0]
+    if index.sequence_by:
+        return latest_by_key(union_all(base + upserts), index.keys, index.sequence_by)
+    new = upserts[0]
+    if len(upserts) > 1:
+        saves = union_all(rows.withColumn("_save", F.lit(n)) for n, rows in enumerate(upserts))
+        new = latest_by_key(saves, index.keys, "_save").drop("_save")
+    return replace_by_key(base[0], new, index.keys) if base else new

@@ -23,7 +23,7 @@ class Layout:
         return [name for name in self.columns if name not in self.optional]
 
     def path(self, folder: str) -> str:
-        """Where the table lies in a folder of study tables."""
+        """The table's path as Parquet in a folder of study tables."""
         return f"{str(folder).rstrip('/')}/{self.name}.parquet"
 
 
@@ -107,7 +107,7 @@ METADATA_RESULTS = Layout(
         "train_size": "bigint",
         "test_size": "bigint",
         **_METRICS,
-        "importances": "array<struct<feature: string, importance: double>>",
+        "importances": "array<struct<feature:string,importance:double>>",
     },
 )
 
@@ -159,6 +159,7 @@ EPOCH_HISTORY = Layout(
         "val_loss": "double",
         **{f"val_{metric}": "double" for metric in METRICS},
     },
+    optional=("attempt",),
 )
 
 EXPERIMENT_RESULTS = Layout(
@@ -179,4 +180,5 @@ EXPERIMENT_RESULTS = Layout(
         **_METRICS,
         **dict.fromkeys(CONFUSION_COUNTS, "bigint"),
     },
+    optional=("row_index", "study_id", "model", "image_size", "batch_size", "train_size"),
 )

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -29,14 +29,22 @@ _CSV_ROWS_PER_FILE = 1_000_000
 _INTEGER_TYPES = ("int", "bigint")
 
 
-def load(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
-    """A table from a folder of study tables, trusted to have its declared schema.
+def locate(spark: SparkSession, folder: str, layout: Layout) -> str:
+    """A table's path in a folder of study tables.
 
-    It lies there as `<name>.parquet`, or as the keyed table `<name>` that a job keeps.
+    That is the first that exists of the keyed table `<name>`, `<name>.parquet` and `<name>.csv`.
     """
-    path, keyed = layout.path(folder), KeyedTable(spark, f"{folder}/{layout.name}")
-    if keyed.exists():
-        return keyed.read().to(StructType.fromDDL(layout.schema))
+    parquet = layout.path(folder)
+    stem = parquet.removesuffix(".parquet")
+    found = (path for path in (stem, parquet, f"{stem}.csv") if files.exists(spark, path))
+    return next(found, parquet)
+
+
+def load(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    """A layout's columns from a folder of study tables. Parquet is trusted to have them."""
+    path = locate(spark, folder, layout)
+    if not path.endswith(".parquet"):
+        return read_table(spark, path, layout).to(StructType.fromDDL(layout.schema))
     files.require(spark, path, layout.made_by)
     return spark.read.schema(layout.schema).parquet(path)
 
@@ -64,15 +72,15 @@ def read_if_present(spark: SparkSession, path: str | None, layout: Layout) -> Da
 
 
 def conform(frame: DataFrame, layout: Layout) -> DataFrame:
-    """Trim the column names, demand the required ones, and parse text into declared types."""
+    """Trim the column names, demand the required ones, and give columns their declared types."""
     frame = frame.toDF(*[name.strip() for name in frame.columns])
     require_columns(frame, layout.required, layout.name)
-    parsed = {
-        name: _parse(name, layout.columns[name])
+    retyped = {
+        name: _parse(name, declared) if kind == "string" else F.col(name).cast(declared)
         for name, kind in frame.dtypes
-        if kind == "string" and layout.columns.get(name, kind) != kind
+        if (declared := layout.columns.get(name, kind)) != kind
     }
-    return frame.withColumns(parsed) if parsed else frame
+    return frame.withColumns(retyped) if retyped else frame
 
 
 def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
@@ -120,7 +128,7 @@ def _read_csv(spark: SparkSession, path: str, numbered: bool) -> DataFrame:
     )
 
 
-def _parse(name: str, kind: str):
+def _parse(name: str, kind: str) -> Column:
     """Text as a value of `kind`, null if it is none. Spreadsheets write the integer 1 as 1.0."""
     text = strip_to_null(name)
     if kind in _INTEGER_TYPES:

@@ -7,16 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tellscope.runtime import is_local
+from tellscope.sources.files import full_uri
 from tellscope.sources.keyed_table import KeyedTable
 
-# Without watermarks the state grows with the data, so it belongs on disk rather than on the heap.
-# These apply unless the session says otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STREAMING = "spark.sql.streaming"
+_CLASSES = "org.apache.spark.sql.execution.streaming"
 
 
 def append_to_files(
@@ -62,12 +57,26 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(thin, rows.schema).dropDuplicates()
 
 
-def _run(spark: SparkSession, writer: DataStreamWriter, path: str, interval: str | None) -> None:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    settings = dict(_STATE_SETTINGS)
+def _preferred_settings(spark: SparkSession, path: str) -> dict[str, str]:
+    """The settings that a stream gets unless the session has its own."""
+    # Without watermarks the state grows with the data, so it belongs on disk, not on the heap.
+    settings = {
+        f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+        f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
     if is_local(spark):
         # State partitions are never merged, and Spark's default of 200 would swamp one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    if is_local(spark) and full_uri(spark, path).startswith("file:"):
+        # On a local disk the default manager starts several processes for every file it commits.
+        manager = f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+        settings[f"{_STREAMING}.checkpointFileManagerClass"] = manager
+    return settings
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter, path: str, interval: str | None) -> None:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    settings = _preferred_settings(spark, path)
     # A query copies the session's settings when it starts, so they can be put back at once.
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:

@@ -74,4 +74,4 @@ def output(tmp_path):
 @pytest.fixture(scope="session")
 def small_study(spark, tmp_path_factory):
     """A made-up dataset of 48 sound images and a few faulty rows."""
-    return Dataset.in_folder(made_up.store_study(tmp_path_factory.mktemp("study")))
+    return Dataset.in_folder(spark, made_up.store_study(tmp_path_factory.mktemp("study")))

@@ -6,6 +6,7 @@ from tellscope.operators import history, reports
 from tellscope.plans import results
 from tellscope.plans.report import write_reports
 from tellscope.queries import evaluation_sql, metadata_sql, reports_sql, training_sql
+from tellscope.queries.training import best_checkpoints
 from tellscope.sources import layouts
 from tellscope.sources.keyed_table import KeyedTable
 from tests.compare import assert_matches_sql, records, run_sql, tuples
@@ -51,6 +52,13 @@ def test_the_gap_is_the_random_split_less_the_mean_of_the_cross_splits(spark):
     assert dict(tuples(gaps, "metric", "generalization_gap")) == pytest.approx(expected)
 
 
+def test_a_single_study_s_log_can_be_plain_csv(spark, tmp_path):
+    header = ",".join(layouts.EPOCH_HISTORY.required)
+    lines = [f"run,split_random,{epoch},,,,{auc},,," for epoch, auc in enumerate(RUNS[3][0], 1)]
+    (tmp_path / "epoch_history.csv").write_text("\n".join([header, *lines]))
+    assert tuples(best_checkpoints(spark, str(tmp_path))) == [("run", 5, 5, 2, 0.6, None, None)]
+
+
 def test_written_reports_match_their_sql(spark, tables, output):
     write_reports(spark, tables("sf0.01"), output)
     folder = tables("sf0.001")

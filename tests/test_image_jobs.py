@@ -39,7 +39,7 @@ def pictures(spark, tmp_path):
     rows.append({"file_path": "page.png", "file_bytes": b"<html>"})
     store(tmp_path, IMAGE_FILES, rows)
     store(tmp_path, MANIFEST, [manifest_row(at, path) for at, path in enumerate(PICTURES)])
-    return Dataset.in_folder(str(tmp_path))
+    return Dataset.in_folder(spark, str(tmp_path))
 
 
 def test_standardized_means_match_a_plain_bicubic_resize(spark, pictures, output):

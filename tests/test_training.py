@@ -119,7 +119,7 @@ def test_the_convnet_learns_and_its_saved_best_epoch_gives_the_test_scores(
 @pytest.mark.slow
 def test_a_debug_run_is_short_and_does_not_pass_for_a_real_one(spark, tables, output):
     def run(**options):
-        dataset = Dataset.in_folder(tables("sf0.01"))
+        dataset = Dataset.in_folder(spark, tables("sf0.01"))
         results = train.train_experiments(spark, dataset, output, names=[RANDOM.name], **options)
         return tuples(results, "train_size", "epochs_run")
 
