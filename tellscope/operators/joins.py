@@ -56,7 +56,10 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     # Different rows are parted by their content, identical ones by the partition they were read
     # from. Both come out the same when a lost task is run again, as a random salt would not.
     content = ", ".join(quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
-    salt = f"if(_salts IS NULL, 0, pmod(bigint(hash({content})) + spark_partition_id(), _salts))"
+    scatter = f"bigint(hash({content})) + spark_partition_id()"
+    # Rows with a null key match nothing, so they may go anywhere.
+    keyless = " OR ".join(f"{key} IS NULL" for key in keys)
+    salt = f"coalesce(pmod({scatter}, if({keyless}, {tasks}, _salts)), 0)"
     every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1))"
     left = rows.join(hot, keys, "left").selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
     right = lookup.join(hot, keys, "left").selectExpr("* EXCEPT (_salts)", f"{every_salt} AS _salt")

@@ -10,7 +10,6 @@ from tellscope.functions.text import quoted, strip_to_null
 from tellscope.operators.joins import join_lookup
 from tellscope.operators.ranking import number_rows
 from tellscope.sources.layouts import MANIFEST
-from tellscope.sources.tables import conform
 from tellscope.study import DEFAULT_ROOT, METADATA_SPLITS, SPLIT_COLUMNS, SPLIT_NAMES
 
 _CATEGORIES = ("class_name", "source_dataset", *SPLIT_COLUMNS)
@@ -19,7 +18,7 @@ _CATEGORIES = ("class_name", "source_dataset", *SPLIT_COLUMNS)
 def normalize(manifest: DataFrame) -> DataFrame:
     """Strip the text columns, lower-case all but the path, and make empty text null."""
     cleaned = {name: F.lower(strip_to_null(name)) for name in _CATEGORIES}
-    return conform(manifest, MANIFEST).withColumns(
+    return MANIFEST.conform(manifest).withColumns(
         {"image_path": strip_to_null("image_path"), **cleaned}
     )
 

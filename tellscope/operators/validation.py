@@ -15,7 +15,6 @@ from tellscope.operators.manifest import by_split, with_repeat_flag
 from tellscope.runtime import collect_bounded, literal_frame, union_all
 from tellscope.sources.catalog import Catalog
 from tellscope.sources.layouts import MANIFEST, METADATA_FEATURES
-from tellscope.sources.tables import require_columns
 from tellscope.study import (
     CLASS_NAMES,
     IMAGES_PER_SOURCE,
@@ -43,7 +42,7 @@ def check_manifest(
     Row checks count offending rows and give their lowest `row_index` values as examples. Set
     checks count the sources, classes, labels and split values that are absent or of wrong size.
     """
-    require_columns(manifest, MANIFEST.required, MANIFEST.name)
+    MANIFEST.require_columns(manifest)
     report = union_all([_row_checks(manifest, catalog), _set_checks(manifest, catalog, per_source)])
     return report.selectExpr(
         "check_name",
@@ -55,7 +54,7 @@ def check_manifest(
 
 def check_features(features: DataFrame) -> DataFrame:
     """Per `dataset_version`: missing and infinite values of each feature, and repeated paths."""
-    require_columns(features, METADATA_FEATURES.required, METADATA_FEATURES.name)
+    METADATA_FEATURES.require_columns(features)
     faults = {"missing": "{0} IS NULL OR isnan({0})", "infinite": "abs({0}) = double('inf')"}
     counters = [
         f"struct('{check}' AS check_name, '{name}' AS column_name,"

@@ -2,6 +2,11 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tellscope.errors import DataCheckError
+from tellscope.functions.text import strip_to_null
 from tellscope.study import CONFUSION_COUNTS, METADATA_SPLITS, METRICS, SPLIT_COLUMNS
 
 
@@ -26,6 +31,31 @@ class Layout:
         """The table's path as Parquet in a folder of study tables."""
         return f"{str(folder).rstrip('/')}/{self.name}.parquet"
 
+    def require_columns(self, frame: DataFrame) -> None:
+        """Stop unless `frame` has all required columns."""
+        missing = sorted(set(self.required) - set(frame.columns))
+        if missing:
+            raise DataCheckError(f"{self.name} lacks required columns: {', '.join(missing)}")
+
+    def conform(self, frame: DataFrame) -> DataFrame:
+        """Trim the column names, demand the required ones, and give all their declared types."""
+        frame = frame.toDF(*[name.strip() for name in frame.columns])
+        self.require_columns(frame)
+        retyped = {
+            name: _parse(name, declared) if kind == "string" else F.col(name).cast(declared)
+            for name, kind in frame.dtypes
+            if (declared := self.columns.get(name, kind)) != kind
+        }
+        return frame.withColumns(retyped) if retyped else frame
+
+
+def _parse(name: str, kind: str) -> Column:
+    """Text as a value of `kind`, null if it is none. Spreadsheets write the integer 1 as 1.0."""
+    text = strip_to_null(name)
+    if kind in ("int", "bigint"):
+        text = F.regexp_replace(text, r"\.0*\z", "")
+    return text.try_cast(kind)
+
 
 _LABELLED_IMAGE = {
     "image_path": "string",

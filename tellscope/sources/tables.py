@@ -1,13 +1,10 @@
 """Parquet and CSV tables."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tellscope.errors import DataCheckError
-from tellscope.functions.text import quoted, strip_to_null
+from tellscope.functions.text import quoted
 from tellscope.operators.ranking import number_rows
 from tellscope.sources import files
 from tellscope.sources.keyed_table import KeyedTable
@@ -26,8 +23,6 @@ _CSV_OPTIONS = {
 # A CSV file whose values may hold line breaks is read by one task, so files are kept short.
 _CSV_ROWS_PER_FILE = 1_000_000
 
-_INTEGER_TYPES = ("int", "bigint")
-
 
 def locate(spark: SparkSession, folder: str, layout: Layout) -> str:
     """A table's path in a folder of study tables.
@@ -61,7 +56,7 @@ def read_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
         frame = keyed.read()
     else:
         frame = spark.read.parquet(path)
-    return conform(frame, layout)
+    return layout.conform(frame)
 
 
 def read_if_present(spark: SparkSession, path: str | None, layout: Layout) -> DataFrame | None:
@@ -71,25 +66,6 @@ def read_if_present(spark: SparkSession, path: str | None, layout: Layout) -> Da
     return None
 
 
-def conform(frame: DataFrame, layout: Layout) -> DataFrame:
-    """Trim the column names, demand the required ones, and give columns their declared types."""
-    frame = frame.toDF(*[name.strip() for name in frame.columns])
-    require_columns(frame, layout.required, layout.name)
-    retyped = {
-        name: _parse(name, declared) if kind == "string" else F.col(name).cast(declared)
-        for name, kind in frame.dtypes
-        if (declared := layout.columns.get(name, kind)) != kind
-    }
-    return frame.withColumns(retyped) if retyped else frame
-
-
-def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
-    """Stop unless `frame` has all the named columns."""
-    missing = sorted(set(names) - set(frame.columns))
-    if missing:
-        raise DataCheckError(f"{what} lacks required columns: {', '.join(missing)}")
-
-
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write Parquet in place of an earlier output, and return the table as read back."""
     spark = frame.sparkSession
@@ -126,11 +102,3 @@ def _read_csv(spark: SparkSession, path: str, numbered: bool) -> DataFrame:
     return number_rows(lines, [], ["_file", "_line"]).selectExpr(
         "place - 1 AS row_index", *map(quoted, header)
     )
-
-
-def _parse(name: str, kind: str) -> Column:
-    """Text as a value of `kind`, null if it is none. Spreadsheets write the integer 1 as 1.0."""
-    text = strip_to_null(name)
-    if kind in _INTEGER_TYPES:
-        text = F.regexp_replace(text, r"\.0*\z", "")
-    return text.try_cast(kind)

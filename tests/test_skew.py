@@ -59,9 +59,10 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, as_if_large, how):
     assert tuples(salted) == tuples(skewed.join(lookup, "key", how))
 
 
-def test_a_salted_join_divides_identical_rows(skewed, as_if_large):
-    copies = skewed.select("key")
-    joined = joins.join_lookup(copies, copies.distinct(), ["key"], "inner")
+@pytest.mark.parametrize("key", ["key", "nullif(key, 'hot')"])
+def test_a_salted_join_divides_identical_rows(skewed, as_if_large, key):
+    copies = skewed.selectExpr(f"{key} AS key")
+    joined = joins.join_lookup(copies, copies.distinct(), ["key"], "left")
     assert largest_partition(joined) < ROWS / 3
 
 
