@@ -1,10 +1,12 @@
 """Between file bytes and pixels. The bytes decide the format, never the file's name.
 
-PNG is built in. Where Pillow is installed, JPEG and WebP are read too and JPEG can be written.
+Plain 8-bit PNG is built in. Where Pillow is installed, JPEG, WebP and the other kinds of PNG are
+read too, and JPEG can be written.
 """
 
 import importlib.util
 import io
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from tellscope.imaging import png
 JPEG_QUALITY = 90
 ENCODINGS = ("jpeg", "png")
 
-_PILLOW_FORMATS = ("JPEG", "WEBP")
+_PILLOW_FORMATS = ("JPEG", "PNG", "WEBP")
 
 
 def default_encoding() -> str:
@@ -24,22 +26,14 @@ def default_encoding() -> str:
 
 def read_shape(data: bytes | None) -> tuple[int, int, int] | None:
     """Width, height and channels, or None if the bytes are not a whole image."""
-    try:
-        return png.shape(data or b"")
-    except ValueError:
-        image = _open_with_pillow(data)
-        return None if image is None else (*image.size, len(image.getbands()))
+    return _read(data, png.shape, lambda image: (*image.size, len(image.getbands())))
 
 
 def read_rgb(data: bytes | None) -> np.ndarray | None:
     """The pixels with grey repeated and alpha dropped, or None as for `read_shape`."""
-    try:
-        samples = png.decode(data or b"")
-    except ValueError:
-        image = _open_with_pillow(data)
-        if image is None:
-            return None
-        samples = np.asarray(image.convert("RGB"))
+    samples = _read(data, png.decode, lambda image: np.asarray(image.convert("RGB")))
+    if samples is None:
+        return None
     planes = samples.transpose(2, 0, 1)[:3]
     return np.ascontiguousarray(np.broadcast_to(planes, (3, *planes.shape[1:])))
 
@@ -71,14 +65,21 @@ def _has_pillow() -> bool:
     return importlib.util.find_spec("PIL") is not None
 
 
-def _open_with_pillow(data: bytes | None):
-    if not data or not _has_pillow():
+def _read(data: bytes | None, from_png: Callable, from_pillow: Callable):
+    try:
+        return from_png(data or b"")
+    except png.OtherFormat:
+        return _read_with_pillow(data, from_pillow) if data and _has_pillow() else None
+    except ValueError:
         return None
+
+
+def _read_with_pillow(data: bytes, from_pillow: Callable):
     from PIL import Image
 
     try:
         image = Image.open(io.BytesIO(data), formats=_PILLOW_FORMATS)
         image.load()
-    except (OSError, ValueError, Image.DecompressionBombError):
+    except (OSError, SyntaxError, ValueError, Image.DecompressionBombError):
         return None
-    return image
+    return from_pillow(image)

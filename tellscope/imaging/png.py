@@ -15,6 +15,10 @@ _CHANNELS_BY_COLOUR_TYPE = {0: 1, 2: 3, 6: 4}
 _NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
 
 
+class OtherFormat(ValueError):
+    """The bytes are not known to be damaged, but are no PNG file of the supported kind."""
+
+
 def shape(data: bytes) -> tuple[int, int, int]:
     """Width, height and channels. Raises `ValueError` unless the whole file is sound."""
     height, width, channels = _read_lines(data)[1].shape
@@ -63,13 +67,13 @@ def _read_chunks(data: bytes):
 def _read_lines(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Each line's filter type, and the filtered samples."""
     if not data.startswith(SIGNATURE):
-        raise ValueError("not a PNG file")
+        raise OtherFormat("not a PNG file")
     try:
         (first, header), *chunks = _read_chunks(data)
         width, height, depth, colour_type, *methods = struct.unpack(_HEADER, header)
         channels = _CHANNELS_BY_COLOUR_TYPE.get(colour_type)
         if first != b"IHDR" or depth != 8 or not channels or any(methods):
-            raise ValueError("unsupported kind of PNG file")
+            raise OtherFormat("unsupported kind of PNG file")
         if not 0 < width * height <= MAX_PIXELS:
             raise ValueError("implausible image size")
         size = height * (1 + width * channels)

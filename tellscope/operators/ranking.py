@@ -2,7 +2,8 @@
 
 A window over a group puts the whole group into one task. Here a group is first cut into
 *slices* that follow its sort order. Rows are ranked inside their slice, and a running total over
-the slices' sizes turns that into their place in the group.
+the slices' sizes turns that into their place in the group. Only that total is a window over the
+whole group, and it has one row per slice: a number set by the cluster's size, not the data's.
 """
 
 from collections.abc import Sequence

@@ -53,6 +53,7 @@ def generalization_gap(results: DataFrame) -> DataFrame:
         with_version(results)
         .unpivot([*group, "split_column", "row_index"], compared, "metric", "value")
         .withColumn("value", nan_to_null("value"))
+        .fillna({"row_index": 0})
         .groupBy(*group, "metric")
         .agg(
             F.expr(f"{first_run('split_random')} AS random_split"),

@@ -12,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from tellscope.errors import DataCheckError
+from tellscope.errors import DataCheckError, UsageError
 
 T = TypeVar("T")
 
@@ -51,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            raise UsageError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tellscope-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)

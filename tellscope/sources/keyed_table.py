@@ -19,7 +19,7 @@ from tellscope.operators.joins import latest_by_key, replace_by_key
 from tellscope.runtime import union_all
 from tellscope.sources import files
 
-# After this many upserts the next one rewrites the table, which keeps reads short.
+# So many upserts are merged into one, which keeps reads short. The rows under them stay put.
 _MAX_UPSERTS = 32
 
 
@@ -57,11 +57,7 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether any save was completed."""
-        return self.version() > 0
-
-    def version(self) -> int:
-        """The number of completed saves."""
-        return self._index().version
+        return self._index().version > 0
 
     def has_batch(self, batch: int) -> bool:
         """Whether this batch of a stream is already in the table."""
@@ -92,10 +88,10 @@ class KeyedTable:
         """Merge `rows` in by key. Only they are written, not the stored rows."""
         index = self._index()
         if len(index.upserts) >= _MAX_UPSERTS:
-            self.overwrite(_merge(index, [self.read()], [rows]), batch)
-        else:
-            is_first = not index.version and not index.sequence_by
-            self._save(rows, index, "base" if is_first else "upserts", batch)
+            earlier = [self._scan(index, folder) for folder in index.upserts]
+            rows, index = _merge(index, [], [*earlier, rows]), replace(index, upserts=[])
+        is_first = not index.version and not index.sequence_by
+        self._save(rows, index, "base" if is_first else "upserts", batch)
 
     def compact(self) -> None:
         """Write the merged rows once, so that reading is a plain scan again."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tellscope.errors import DataCheckError
 from tellscope.operators import joins, ranking
 from tellscope.operators.images import files_named_in
+from tellscope.operators.metrics import binary_metrics
 from tellscope.runtime import collect_bounded
 from tests.compare import assert_same_rows, tuples
 
@@ -66,6 +67,27 @@ def test_a_salted_join_divides_identical_rows(skewed, as_if_large, key):
     assert largest_partition(joined) < ROWS / 3
 
 
+@pytest.mark.parametrize(
+    "build",
+    [
+        lambda rows: joins.join_lookup(rows, rows.select("key").distinct(), ["key"], "left"),
+        lambda rows: binary_metrics(rows, ["key"], "int(id % 3 = 0)", "1", "hash(id)"),
+    ],
+    ids=["salts", "slices"],
+)
+def test_lost_shuffle_output_is_rebuilt_as_it_was(spark, skewed, as_if_large, build):
+    context = spark.sparkContext._jsc.sc()
+    earlier = context.newShuffleId()
+    result = build(skewed)
+    before = result.collect()
+    tracker, executor = context.env().mapOutputTracker(), context.env().blockManager()
+    shuffles = list(filter(tracker.containsShuffle, range(earlier, context.newShuffleId())))
+    for shuffle in shuffles:
+        tracker.unregisterMapOutput(shuffle, 0, executor.blockManagerId())
+    assert shuffles
+    assert_same_rows(result.collect(), before)
+
+
 def test_only_a_table_within_the_threshold_is_broadcast(skewed, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "10000")
     assert joins.broadcast_if_small(skewed.select("key").distinct())[1]
