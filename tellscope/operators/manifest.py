@@ -23,6 +23,11 @@ def normalize(manifest: DataFrame) -> DataFrame:
     )
 
 
+def manifest_checksum(manifest: DataFrame) -> int | None:
+    """A number that changes with the manifest's rows, but not with their order or format."""
+    return manifest.select(F.bit_xor(F.xxhash64(*MANIFEST.columns))).first()[0]
+
+
 def first_rows(manifest: DataFrame, key: str = "image_path") -> DataFrame:
     """The row with the lowest `row_index` of each non-null key, reduced before the shuffle."""
     others = [quoted(name) for name in manifest.columns if name != key]

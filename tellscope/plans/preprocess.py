@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tellscope.operators import images
-from tellscope.plans.dataset import quarantine_path
+from tellscope.plans.dataset import write_readable
 from tellscope.sources.layouts import IMAGE_FILES
-from tellscope.sources.tables import read_table, write_table
+from tellscope.sources.tables import read_table
 from tellscope.study import SEED
 
 
@@ -27,10 +27,3 @@ def augment_images(
     """Write every image's crop for each epoch to `augmented_views.parquet`, and return those."""
     files = read_table(spark, images_path, IMAGE_FILES).select("file_path", "file_bytes")
     return write_readable(images.augmented_views(files, epochs, seed), output, "augmented_views")
-
-
-def write_readable(results: DataFrame, output: str, name: str) -> DataFrame:
-    """Write per-file results, list the unreadable files in quarantine, and return the others."""
-    written = write_table(results, f"{output}/{name}.parquet")
-    write_table(written.where("NOT readable").select("file_path"), quarantine_path(output, name))
-    return written.where("readable").drop("readable")

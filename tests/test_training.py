@@ -16,6 +16,7 @@ from tellscope.operators.screening import accepted, screen
 from tellscope.plans import train
 from tellscope.plans.dataset import Dataset
 from tellscope.plans.results import experiment_table
+from tellscope.plans.score import score_images
 from tellscope.queries import training as queries
 from tellscope.sources.keyed_table import KeyedTable
 from tellscope.sources.layouts import EPOCH_HISTORY, EXPERIMENT_RESULTS, MANIFEST, PREDICTIONS
@@ -107,7 +108,7 @@ def test_the_convnet_learns_and_its_saved_best_epoch_gives_the_test_scores(
     assert saved.network == recipe.network
     assert (saved.run["experiment"], saved.run["epoch"]) == (RANDOM.name, result["best_epoch"])
 
-    scored = train.score_images(spark, model, small_study.images_path, output)
+    scored = score_images(spark, model, small_study.images_path, output)
     scores = dict(tuples(scored, "file_path", "probability_art"))
     predictions = experiment_table(spark, output, PREDICTIONS).read()
     tested = tuples(predictions, "image_path", "y_proba_art")
@@ -117,14 +118,15 @@ def test_the_convnet_learns_and_its_saved_best_epoch_gives_the_test_scores(
 
 
 @pytest.mark.slow
-def test_a_debug_run_is_short_and_does_not_pass_for_a_real_one(spark, tables, output):
-    def run(**options):
-        dataset = Dataset.in_folder(spark, tables("sf0.01"))
+def test_other_settings_or_another_manifest_mean_a_new_run(spark, tables, small_study, output):
+    def run(dataset, **options):
         results = train.train_experiments(spark, dataset, output, names=[RANDOM.name], **options)
         return tuples(results, "train_size", "epochs_run")
 
-    assert run(sample="debug") == [(40, 1)]
-    assert run(sample="capped", recipe=ONE_EPOCH)[0][0] > 200
+    larger = Dataset.in_folder(spark, tables("sf0.01"))
+    assert run(larger, sample="debug") == [(40, 1)]
+    assert run(larger, sample="capped", recipe=ONE_EPOCH)[0][0] > 200
+    assert run(small_study, sample="capped", recipe=ONE_EPOCH) == [(24, 1)]
 
 
 def test_training_stops_unless_every_split_has_both_labels(spark, small_study, tmp_path, output):
@@ -136,7 +138,7 @@ def test_training_stops_unless_every_split_has_both_labels(spark, small_study, t
 
 def test_scoring_without_a_model_says_where_it_was_expected(spark, small_study, output):
     model = train.model_path(output, RANDOM)
-    status = train.score_images(spark, model, small_study.images_path, output)
+    status = score_images(spark, model, small_study.images_path, output)
     assert tuples(status, "expected_checkpoint") == [(model,)]
 
 
