@@ -85,11 +85,11 @@ def draw_augmentation(size: tuple[int, int], draw: int) -> Augmentation:
     return Augmentation(_draw_box(*size, random), flipped, colours)
 
 
-def box_view(pixels: np.ndarray, change: Augmentation) -> np.ndarray:
-    """An augmentation's box of the resized image, flipped if so drawn and scaled to input size."""
-    part = _resized_part(pixels, change.box)
-    part = part[:, :, ::-1] if change.flipped else part
-    return resize(part, (CROP_SIDE, CROP_SIDE), Box(0, 0, CROP_SIDE, CROP_SIDE), BILINEAR)
+def box_view(pixels: np.ndarray, change: Augmentation, pool: int = 1) -> np.ndarray:
+    """An augmentation's box of the resized image, scaled to input size and flipped if so drawn."""
+    size = CROP_SIDE, CROP_SIDE
+    view = resize(_resized_part(pixels, change.box), size, Box(0, 0, *size), BILINEAR, pool)
+    return view[:, :, ::-1] if change.flipped else view
 
 
 def recolour(view: np.ndarray, colours: Mapping[str, float]) -> np.ndarray:
@@ -110,10 +110,14 @@ def recolour(view: np.ndarray, colours: Mapping[str, float]) -> np.ndarray:
     return result.clip(0, 255, out=result).reshape(view.shape)
 
 
-def training_view(pixels: np.ndarray, draw: int) -> np.ndarray:
-    """What a classifier sees of an image in one epoch of training."""
+def training_view(pixels: np.ndarray, draw: int, side: int = CROP_SIDE) -> np.ndarray:
+    """What a classifier sees of an image in one epoch of training.
+
+    A classifier that begins by averaging the crop down to `side` can have that done here, inside
+    the resize. The steps between are linear, so nothing changes except where levels clip.
+    """
     change = draw_augmentation(resized_size(pixels), draw)
-    return recolour(box_view(pixels, change), change.colours)
+    return recolour(box_view(pixels, change, CROP_SIDE // side), change.colours)
 
 
 def to_tensor(view: np.ndarray) -> np.ndarray:
