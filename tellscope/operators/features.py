@@ -91,16 +91,13 @@ def feature_names(features: DataFrame) -> DataFrame:
 
 def source_profile(features: DataFrame) -> DataFrame:
     """Per version, source and class: the image count and exact medians of five measures."""
-    rows = _profiled_rows(features, "image_path").distinct()
-    values = rows.unpivot(_PROFILE_GROUP, list(_PROFILED), "measure", "value")
+    # Every image has the extra measure `image`, so its total is the image count.
+    rows = _profiled_rows(features, "image_path").distinct().withColumn("image", F.lit(0.0))
+    values = rows.unpivot(_PROFILE_GROUP, ["image", *_PROFILED], "measure", "value")
     medians = exact_medians(values, [*_PROFILE_GROUP, "measure"], "value")
-    return (
-        union_all([rows.groupBy(*_PROFILE_GROUP).count(), medians])
-        .groupBy(*_PROFILE_GROUP)
-        .agg(
-            F.expr("max(count) AS image_count"),
-            *[F.expr(f"max(if(measure = '{m}', median, NULL)) AS median_{m}") for m in _PROFILED],
-        )
+    return medians.groupBy(*_PROFILE_GROUP).agg(
+        F.expr("max(total) AS image_count"),
+        *[F.expr(f"max(if(measure = '{m}', median, NULL)) AS median_{m}") for m in _PROFILED],
     )
 
 

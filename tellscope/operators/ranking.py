@@ -83,13 +83,14 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Each group's `median` of the non-null values: the middle one, or the mean of the two."""
+    """Each group's `total` of non-null values, and their exact `median`."""
     counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
+    # The halfway point lies within one value's places, or on the border between two values.
     middle = place_rows(
         materialize(slice_by_range(counts, [*group, value])),
         group,
         [value],
         weight="count",
-        wanted=F.expr("total BETWEEN 2 * before AND 2 * place"),
+        wanted="total BETWEEN 2 * before AND 2 * place",
     )
-    return middle.groupBy(*group).agg(F.avg(value).alias("median"))
+    return middle.groupBy(*group).agg(F.max("total").alias("total"), F.avg(value).alias("median"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tellscope.errors import MissingInputError
+from tellscope.errors import MissingInputError, UsageError
 from tellscope.operators.joins import latest_by_key, replace_by_key
 from tellscope.runtime import union_all
 from tellscope.sources import files
@@ -62,7 +62,10 @@ class KeyedTable:
     def has_batch(self, batch: int) -> bool:
         """Whether this batch of a stream is already in the table."""
         last = self._index().last_batch
-        return last is not None and batch <= last
+        # Spark repeats only the last batch; skipping earlier numbers would silently lose new rows.
+        if last is not None and batch < last:
+            raise UsageError(f"{self.path} is ahead of the stream; its progress folder was lost")
+        return batch == last
 
     def read(self) -> DataFrame:
         """The rows as of now; later saves do not change the result."""
