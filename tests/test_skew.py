@@ -49,7 +49,7 @@ def test_medians_are_exact(skewed, as_if_large, value):
     groups = defaultdict(list)
     for key, number in tuples(rows.dropna(subset="value"), "key", "value"):
         groups[key].append(number)
-    expected = [(key, statistics.median(values)) for key, values in groups.items()]
+    expected = [(key, len(values), statistics.median(values)) for key, values in groups.items()]
     assert_same_rows(tuples(ranking.exact_medians(rows, ["key"], "value")), expected)
 
 
