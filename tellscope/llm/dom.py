@@ -46,13 +46,15 @@ _FURNITURE_NAME = re.compile(
 )
 _HEADER_NAME = re.compile(r"header|(?<![a-z])(?:head|hdr|top)(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NOTICE = re.compile(r"©|cookie|rights reserved|subscribe|advertis|sponsored|log ?in|sign (?:in|up)")
+_NOTICE = re.compile(
+    r"©|cookie|rights reserved|subscribe|advertis|sponsored|log ?in|sign (?:in|up)"
+)
 _LONGEST_NOTICE = 240
 
 
 @dataclass
 class Node:
-    """An element or a text block. Counts and `holds_*` cover the subtree, `in_*` the ancestors too."""
+    """An element or text block. Counts and `holds_*` cover its subtree, `in_*` its ancestors."""
 
     parent: int
     depth: int

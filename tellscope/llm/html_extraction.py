@@ -55,7 +55,8 @@ def fit_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> n
     At most `max_pages` pages are drawn for it, from the labelled ones of at most 256 kB.
     """
     usable = labelled.where(F.col("main_text").isNotNull())
-    sample = _draw(usable.select(whole_text("html").alias("html"), "main_text"), max_pages).collect()
+    usable = usable.select(whole_text("html").alias("html"), "main_text")
+    sample = _draw(usable, max_pages).collect()
     if not sample:
         raise DataCheckError("there is no labelled page to fit an extractor on")
     trees = [parse(page.html) for page in sample]
@@ -88,7 +89,7 @@ def weakly_labelled(pages: DataFrame, own: int = 100, made_up: int = 400) -> Dat
 
 
 def _draw(pages: DataFrame, count: int) -> DataFrame:
-    """Up to `count` distinct pages with the smallest hashes; only a few times as many are sorted."""
+    """Up to `count` distinct pages of least hash; only a few times as many are sorted."""
     share = min(1.0, 4 * count / max(pages.count(), 1))
     draw = F.xxhash64("html") / 2.0**64 + 0.5
     small = pages.where((F.octet_length("html") <= MAX_TRAINING_PAGE_BYTES) & (draw <= share))

@@ -178,7 +178,10 @@ def _prefix_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
     top, bottom = threshold.numerator, threshold.denominator
     prefix = f"slice(shared, 1, int(size(shared) - (size * {top} + {bottom - 1}) div {bottom} + 1))"
     entries = sets.selectExpr(
-        "set_id", "size", "bigint(size(shared)) AS rest", f"posexplode({prefix}) AS (skipped, token)"
+        "set_id",
+        "size",
+        "bigint(size(shared)) AS rest",
+        f"posexplode({prefix}) AS (skipped, token)",
     ).selectExpr(
         "token", "set_id", "size", f"(rest - skipped) * {top + bottom} div {top} - size AS reach"
     )
@@ -195,7 +198,7 @@ def _prefix_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _undecided_entries(entries: DataFrame, homes: DataFrame) -> DataFrame:
-    """The entries of lists that span several components and cells, with each list's `main` label."""
+    """The entries of lists that span several components and cells, with their `main` label."""
     placed = settle(entries.join(homes, "set_id"))
     lists = placed.groupBy("token").agg(
         F.expr("max_by(label, reach / size) AS main"),

@@ -60,7 +60,8 @@ class _Page:
             headline = f"<header>{headline}</header>"
         marked = self.style != "bare"
         body = "".join(
-            self.passage() + self.maybe(0.1 * marked, self.random.choice((self.advert, self.sidebar)))
+            self.passage()
+            + self.maybe(0.1 * marked, self.random.choice((self.advert, self.sidebar)))
             for _ in range(self.random.choice((1, 2, 4, 8) if marked else (3, 5, 8)))
         )
         end = self.maybe(0.2 * marked, lambda: self.part("share", self.links()))
@@ -92,20 +93,23 @@ class _Page:
 
     def header(self) -> str:
         tag = self.random.choice(("h1", "div", "p"))
-        return self.part("header", f"<{tag}>{self.words(1, 4)}</{tag}>" + self.maybe(0.5, self.menu))
+        name = f"<{tag}>{self.words(1, 4)}</{tag}>"
+        return self.part("header", name + self.maybe(0.5, self.menu))
 
     def footer(self) -> str:
         line = self.maybe(0.8, lambda: "&copy; ") + self.sentences(1)
         return self.part("footer", self.maybe(0.4, self.links) + self.paragraph(line))
 
     def sidebar(self) -> str:
-        about = self.maybe(0.5, lambda: f"<p>{self.sentences(1 if self.style == 'bare' else 5)}</p>")
+        length = 1 if self.style == "bare" else 5
+        about = self.maybe(0.5, lambda: f"<p>{self.sentences(length)}</p>")
         links = self.maybe(1 if self.style == "bare" else 0.6, self.links)
         return self.part("sidebar", f"<h3>{self.words(1, 3)}</h3>{about}{links}")
 
     def notice(self) -> str:
         line = f"{self.random.choice(_NOTICES)} {self.sentences(1)}"
-        return self.part("notice", self.paragraph(line) + self.maybe(0.5, lambda: "<button>OK</button>"))
+        inner = self.paragraph(line) + self.maybe(0.5, lambda: "<button>OK</button>")
+        return self.part("notice", inner)
 
     def advert(self) -> str:
         line = self.sentences(1 if self.style == "bare" else 4)
@@ -116,7 +120,8 @@ class _Page:
         if self.style == "bare":
             return ""
         tag = self.random.choice(("div", "li", "article"))
-        said = (f"<{tag}><p>{self.sentences(6)}</p></{tag}>" for _ in range(self.random.randint(1, 5)))
+        count = self.random.randint(1, 5)
+        said = (f"<{tag}><p>{self.sentences(6)}</p></{tag}>" for _ in range(count))
         return self.part("comments", f"<h3>{self.words(1, 2)}</h3>{''.join(said)}")
 
     def form(self) -> str:

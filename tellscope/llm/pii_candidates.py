@@ -18,7 +18,10 @@ STRICT_PATTERNS = {
 # Generators that miss little and overlap freely; the model decides among their proposals.
 LOOSE_PATTERNS = (
     ("email", r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@[\p{L}0-9-]++(?:\.[\p{L}0-9-]++)*+"),
-    ("email", r"(?i)(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)\w++)++"),
+    (
+        "email",
+        r"(?i)(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)\w++)++",
+    ),
     ("ip", r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}+(?![\w:])"),
     ("card", r"[0-9](?<!\w{2})[0-9]{3}(?:[ .-]?[0-9]{4}){3}(?!\w)"),
     ("card", r"[0-9](?<!\w{2})(?:[0-9]{12,18}|[0-9]{3}[ -][0-9]{6}[ -][0-9]{5})(?!\w)"),

@@ -12,6 +12,8 @@ _THING = ("order ", "Invoice no. ", "SKU ", "tracking number: ", "serial ", "Ref
 _ENDINGS = ("", ".", " ~ ~", ", ~ ~", ". ~", ") ~", "\n~ ~", "!! ~")
 _AMOUNT = (" €", " USD", " people", " km", " bytes", " views", ",## ~")
 
+_EMAILS = ("~é~@~.org", "ñ~.##@~#.~.com", "~@~ü.de", "~.~@~.net", "~ç.#@~.fr")
+_IPV6 = ("2001:db8::^^^^", "fe80::^^^:^^^^", "^^^^" + ":^^^^" * 7)
 _PHONES = (
     "(###) ###-####", "###-###-####", "###.###.####", "1-8##-###-####", "0## #######",
     "0# ## ## ## ##", "0### ### ####", "0###/######", "+## ### ####", "+# (###) ###-####",
@@ -31,9 +33,9 @@ _HARMLESS = (
 # (kind, or None for a look-alike; what may precede; the forms; what may follow).
 # In a form, # stands for a digit, ^ for a hexadecimal digit and ~ for a word.
 _FAMILIES = (
-    ("email", _PLAIN, ("~é~@~.org", "ñ~.##@~#.~.com", "~@~ü.de", "~.~@~.net", "~ç.#@~.fr"), _ENDINGS),
+    ("email", _PLAIN, _EMAILS, _ENDINGS),
     ("email", (*_PLAIN, "Email: "), ("~ [at] ~ [dot] com", "~.~(at)~.org"), _ENDINGS),
-    ("ip", (*_PLAIN, "host "), ("2001:db8::^^^^", "fe80::^^^:^^^^", "^^^^" + ":^^^^" * 7), _ENDINGS),
+    ("ip", (*_PLAIN, "host "), _IPV6, _ENDINGS),
     ("card", _PLAIN + _CARD, _CARDS, _ENDINGS),
     ("phone", _PLAIN, _PHONES, _ENDINGS),
     ("phone", _CALL, (*_PHONES, *_BARE, "###-####", "### ### ###", "### ### ####"), _ENDINGS),
@@ -53,7 +55,7 @@ _FAMILIES = (
 
 
 def made_up_examples(spark: SparkSession, count: int) -> DataFrame:
-    """`count` rows of `text` and `spans`, with one piece of personal data or one look-alike each."""
+    """`count` rows of `text` and `spans`, each with a piece of personal data or a look-alike."""
     family = F.col("id") % len(_FAMILIES)
 
     def part(field: int) -> Column:

@@ -107,7 +107,7 @@ def default_detector(spark: SparkSession) -> Detector:
 
 
 def _tree_sql(lines: Iterator[str]) -> str:
-    """Nested conditions from Spark's listing of a tree: `If (feature 3 <= 0.5)`, `Else`, `Predict:`."""
+    """SQL from Spark's listing of a tree: `If (feature 3 <= 0.5)`, `Else` and `Predict:`."""
     words = next(lines).strip(" )").split()
     if words[0] == "Predict:":
         return f"{words[1]}D"

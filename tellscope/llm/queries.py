@@ -75,7 +75,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each document holds secrets, with counts and a digest of the generic rules' findings."""
+    """Where each document holds secrets, with counts and a digest of the generic findings."""
     documents = load(spark, sf_dir, DOCUMENTS).select("doc_id", "text")
     found = scan_secrets(documents, scratch_folder(spark, "secret-ledger"))
     kinds = [rule.kind for rule in GENERIC_RULES]
@@ -90,7 +90,7 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's token count, with digests of its ids and of the bytes that they decode to."""
+    """Every document's token count, with digests of its ids and of their decoded bytes."""
     ranks = bpe.read_ranks(tokenizer_file(MULTILINGUAL_RANKS))
     both = bpe.decode(bpe.encode(load(spark, sf_dir, DOCUMENTS), ranks), ranks)
     # The JSON of a list of numbers is their decimal forms between commas, in brackets.

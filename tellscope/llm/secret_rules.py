@@ -7,7 +7,7 @@ from dataclasses import astuple, dataclass
 
 @dataclass(frozen=True)
 class Rule:
-    """A secret of `kind` is a match of `pattern` in which `confirm`, if given, finds a match too."""
+    """A secret of `kind` is a match of `pattern` within which `confirm`, if given, matches."""
 
     kind: str
     pattern: str

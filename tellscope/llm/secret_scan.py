@@ -99,7 +99,11 @@ def _blob_id() -> Column:
 
 def _findings(rules: dict[str, Rule]) -> Column:
     def confirmed(match):
-        checks = {v: match["value"].rlike(rule.confirm) for v, rule in rules.items() if rule.confirm}
+        checks = {
+            version: match["value"].rlike(rule.confirm)
+            for version, rule in rules.items()
+            if rule.confirm
+        }
         return translate(match["kind"], checks, True)
 
     def finding(match):

@@ -27,7 +27,7 @@ def least_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
 
 
 class SetIndex:
-    """Inverted lists of prefix tokens, cut into blocks of equal set size, each in position order."""
+    """Inverted lists of prefix tokens, in blocks of equal set size that are sorted by position."""
 
     def __init__(
         self, sizes: np.ndarray, tokens: np.ndarray, counts: np.ndarray, threshold: Fraction

@@ -37,7 +37,9 @@ def sort_suffixes(
     return suffixes, common
 
 
-def longest_previous_factors(suffixes: np.ndarray, common: np.ndarray, least: int = 1) -> np.ndarray:
+def longest_previous_factors(
+    suffixes: np.ndarray, common: np.ndarray, least: int = 1
+) -> np.ndarray:
     """For each suffix, in suffix order, the length of its longest match at a smaller position.
 
     Lengths below `least` are not pursued and come out as 0. Negated positions give the longest
@@ -48,7 +50,9 @@ def longest_previous_factors(suffixes: np.ndarray, common: np.ndarray, least: in
     return np.maximum(above, below[::-1])
 
 
-def _match_with_previous_smaller(suffixes: np.ndarray, common: np.ndarray, least: int) -> np.ndarray:
+def _match_with_previous_smaller(
+    suffixes: np.ndarray, common: np.ndarray, least: int
+) -> np.ndarray:
     """All suffixes walk up the array at once, each taking over the jumps of those it passes."""
     reached, match = np.arange(len(suffixes)) - 1, common.copy()
     walking = np.flatnonzero(match >= least)

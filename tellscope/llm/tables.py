@@ -9,7 +9,13 @@ from tellscope.sources.layouts import Layout
 DOCUMENTS = Layout(
     "documents",
     "a text extraction job",
-    {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    {
+        "doc_id": "bigint",
+        "text": "string",
+        "lang": "string",
+        "source": "string",
+        "n_chars": "bigint",
+    },
 )
 PAGES = Layout("pages", "a web crawler", {"page_id": "bigint", "url": "string", "html": "string"})
 EMBEDDINGS = Layout(

@@ -128,7 +128,9 @@ class Shard:
         terms = terms[np.argsort(-bounds[terms])]
         return terms, offsets_of(bounds[terms][::-1])[::-1]
 
-    def _opening_bar(self, query: np.ndarray, terms: np.ndarray, k: int, allowed: np.ndarray) -> int:
+    def _opening_bar(
+        self, query: np.ndarray, terms: np.ndarray, k: int, allowed: np.ndarray
+    ) -> int:
         """A score that `k` rows reach, from the rows that weigh most in the strongest terms."""
         heads = [
             self.by_weight[term][-2 * k :] if query[term] > 0 else self.by_weight[term][: 2 * k]

@@ -56,7 +56,7 @@ def pair_marginals(forest: Forest, weights: np.ndarray) -> np.ndarray:
 def fit_weights(
     forest: Forest, states: np.ndarray, steps: int = 120, penalty: float = 0.05
 ) -> np.ndarray:
-    """Maximise the likelihood of the nodes' `states`, less `penalty` times half the squared weights.
+    """Maximise the likelihood of the nodes' `states`, with an L2 `penalty` on the weights.
 
     The gradient is the features' totals under the labels less those under the marginals; the steps
     are Adam's.

@@ -27,9 +27,11 @@ def library(ranks):
 
 def awkward_texts():
     random = Random(4)
-    bits = [*"  \n\t\r\0\x1c\x85\xa0\u2003\u3000'.,-€9é語😀", "'s", "'ll", "the", " a", "\r\n", "<|endoftext|>"]
+    bits = [*"  \n\t\r\0\x1c\x85\xa0 　'.,-€9é語😀"]
+    bits += ["'s", "'ll", "the", " a", "\r\n", "<|endoftext|>"]
     texts = ["".join(random.choices(bits, k=random.randint(1, 40))) for _ in range(1500)]
-    long_words = ["a" * 30_001, "=" * 5000, " " * 3000 + "x", "".join(random.choices("enrst", k=9000))]
+    letters = "".join(random.choices("enrst", k=9000))
+    long_words = ["a" * 30_001, "=" * 5000, " " * 3000 + "x", letters]
     return [None, "", " ", "same", "same", prose(1, 50_000), *texts, *long_words]
 
 
@@ -53,7 +55,11 @@ def test_merges_follow_any_order_of_ranks_in_short_and_long_rows(tokens, pieces)
 
     def one_by_one(piece):
         parts = [letter.encode() for letter in piece]
-        while known := [(ranks[p], at) for at, p in enumerate(map(bytes.__add__, parts, parts[1:])) if p in ranks]:
+        while known := [
+            (ranks[pair], at)
+            for at, pair in enumerate(map(bytes.__add__, parts, parts[1:]))
+            if pair in ranks
+        ]:
             at = min(known)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return [ranks[part] for part in parts]
@@ -65,9 +71,9 @@ def test_merges_follow_any_order_of_ranks_in_short_and_long_rows(tokens, pieces)
 
 
 def test_what_is_no_token_decodes_to_null(spark, ranks):
-    rows = [(1, None), (2, []), (3, [ranks[b"a"], None]), (4, [-1]), (5, [10**6]), (6, [ranks[b"a"]])]
+    rows = enumerate([None, [], [ranks[b"a"], None], [-1], [10**6], [ranks[b"a"]]])
     decoded = bpe.decode(table(spark, rows, "n int, ids array<int>"), ranks)
-    assert [row[1] for row in tuples(decoded, "n", "decoded")] == [None, b"", None, None, None, b"a"]
+    assert tuples(decoded, "n", "decoded") == list(enumerate([None, b"", None, None, None, b"a"]))
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None)]])

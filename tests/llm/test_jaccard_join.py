@@ -37,7 +37,7 @@ def by_all_pairs(rows, width, threshold):
 def families():
     """Near copies around the threshold, a chain of drifting texts, and shared boilerplate."""
     texts = [edited(prose(0, 120), seed, 1 + seed % 3) for seed in range(90)]
-    texts += [edited(prose(family, 60), seed, seed % 3) for family in range(1, 9) for seed in range(6)]
+    texts += [edited(prose(kin, 60), seed, seed % 3) for kin in range(1, 9) for seed in range(6)]
     drifting = prose("drift", 400).split(" ")
     texts += [" ".join(drifting[at : at + 70]) for at in range(0, 240, 4)]
     texts += [f"{prose('footer', 50)} {prose(seed, 2 + seed % 12)}" for seed in range(100, 160)]
@@ -64,7 +64,8 @@ def test_odd_rows_have_defined_groups(spark):
         *[(5, "Two Words"), (6, "two\v\fwords\r"), (7, "twö words"), (8, "TWÖ words")],
         *[(9, " ".join(words)), (10, " ".join(words[:20])), (11, " ".join(words[4:]))],
         *[(12, long), (13, edited(long, 1, 500)), (12, long)],
-        *[(None, "two words"), (None, "all by itself"), (5, "same id, other text"), (-3, "a a a a a")],
+        *[(None, "two words"), (None, "all by itself")],
+        *[(5, "same id, other text"), (-3, "a a a a a")],
     ]
     frame = with_clashing_columns(documents(spark, rows))
     found = tuples(jaccard_components(frame, words=4, threshold=0.85), *RESULT)

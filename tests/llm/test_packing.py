@@ -53,17 +53,21 @@ def test_pieces_put_together_are_the_documents(spark, path, id_bytes):
     filled = lengths_of(pieces, "sequence_id", "offset")
     assert all(filled[piece["sequence_id"]] <= piece["context"] for piece in pieces)
     assert len({(p["step_id"], p["replica"]) for p in pieces}) == len(filled)
-    assert len({(p["step_id"], p["context"]) for p in pieces}) == len({p["step_id"] for p in pieces})
+    contexts = {piece["step_id"]: piece["context"] for piece in pieces}
+    assert all(piece["context"] == contexts[piece["step_id"]] for piece in pieces)
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 90), max_size=60), st.sets(st.integers(1, 40), min_size=1, max_size=4))
+@given(
+    st.lists(st.integers(1, 90), max_size=60), st.sets(st.integers(1, 40), min_size=1, max_size=4)
+)
 def test_every_token_is_placed_once_and_one_sequence_at_most_is_short(lengths, tiers):
     packed = pack_tiers(lengths, tiers)
     sequences = [(tier, pieces) for tier in packed for pieces in packed[tier]]
     gaps = sorted(tier - sum(piece.length for piece in pieces) for tier, pieces in sequences)
     assert not any(gaps[:-1]) and min(gaps, default=0) >= 0
-    tokens = [(p.row, p.start + at) for _, pieces in sequences for p in pieces for at in range(p.length)]
+    placed = [piece for _, pieces in sequences for piece in pieces]
+    tokens = [(row, start + at) for length, row, start in placed for at in range(length)]
     assert sorted(tokens) == [(row, at) for row, size in enumerate(lengths) for at in range(size)]
 
 
@@ -86,7 +90,8 @@ def test_repeated_and_nameless_rows_are_each_packed(spark, path, id_bytes):
 def test_the_packing_does_not_depend_on_partitions(spark, path):
     frame = documents(spark, [(n, prose(n, 5 + 7 * n)) for n in range(60)])
     one, other = (
-        tuples(packing.pack(frame.repartition(n), path, end_id=1, block_bytes=40_000)) for n in (1, 7)
+        tuples(packing.pack(frame.repartition(count), path, end_id=1, block_bytes=40_000))
+        for count in (1, 7)
     )
     assert one == other
 
@@ -97,7 +102,8 @@ def test_a_tokenizer_that_is_not_byte_level_is_refused(spark):
 
 
 def test_the_query_covers_every_id_with_little_padding(spark, tables, id_bytes):
-    ids = {n: id_bytes(text) for n, text in stored(tables("sf0.001"), "documents", "doc_id", "text")}
+    texts = stored(tables("sf0.001"), "documents", "doc_id", "text")
+    ids = {doc_id: id_bytes(text) for doc_id, text in texts}
     pieces = records(queries.packed_pieces(spark, tables("sf0.001")))
     assert lengths_of(pieces, "doc_id", "start") == {n: len(own) // 4 for n, own in ids.items()}
     for piece in pieces:

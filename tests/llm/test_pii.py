@@ -54,7 +54,8 @@ def search(spark, texts):
 
 def test_strict_spans_equal_plain_matching_and_always_stay(spark):
     random = Random(7)
-    bits = [*"  .-+_@é😀(", "a@b.c", "1.2.3.4", "256", "007", "4111111111111111", "+1 555 010 9999", "x"]
+    bits = [*"  .-+_@é😀(", "a@b.c", "1.2.3.4", "256", "007"]
+    bits += ["4111111111111111", "+1 555 010 9999", "x"]
     texts = [None, "", *("".join(random.choices(bits, k=12)) for _ in range(500))]
     for text, row in zip(texts * 2, search(spark, texts * 2), strict=True):
         assert row["strict_spans"] == strict_spans(text)
@@ -91,7 +92,8 @@ def test_the_trees_tell_personal_data_from_look_alikes_in_unseen_sentences(spark
 
 
 def test_long_runs_and_many_matches(spark):
-    many, runs = "é a@b.cd " * 8000, f"{'1 ' * 60_000}{'a' * 200_000} {'7' * 100_000} x@y{'.z' * 30_000}"
+    many = "é a@b.cd " * 8000
+    runs = f"{'1 ' * 60_000}{'a' * 200_000} {'7' * 100_000} x@y{'.z' * 30_000}"
     crowded, stretched = search(spark, [many, runs])
     assert crowded["redacted"] == "é [EMAIL] " * 8000
     assert stretched["strict_spans"] == [("email", runs.index("x@y"), len(runs))]

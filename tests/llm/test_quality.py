@@ -60,7 +60,8 @@ def test_a_document_goes_only_above_the_limit_of_loss(spark):
     sentence = "One two three four five six seven eight nine ten and eleven."
     rows = [(size, f"{sentence}\n{'x' * size}") for size in (40, 41)]
     judged = quality.judge(documents(spark, rows), max_loss=0.4)
-    assert tuples(judged, "doc_id", "base_failed", "kept") == [(40, False, True), (41, False, False)]
+    verdicts = tuples(judged, "doc_id", "base_failed", "kept")
+    assert verdicts == [(40, False, True), (41, False, False)]
 
 
 def test_the_query_agrees_with_the_quality_labels_without_a_shuffle(spark, tables):

@@ -13,7 +13,11 @@ from tests.compare import assert_same_rows, records, tuples
 from tests.llm.corpora import documents, stored, table, with_clashing_columns
 
 PLAIN_RULES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        6,
+    ),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
@@ -40,7 +44,8 @@ def spans_by(frame, *keys):
 def test_spans_equal_plain_matching(spark, output, set_conf, broadcast_limit):
     set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     random = Random(8)
-    bits = [*"  ==:'\"😀", "Token", "passwd", "API_KEY", "ſecret", "abcdef012345", "AKIA", "TEST0000"]
+    bits = [*"  ==:'\"😀", "Token", "passwd", "API_KEY", "ſecret"]
+    bits += ["abcdef012345", "AKIA", "TEST0000"]
     texts = [None, "", "token=token: abcdefg", "f" * 400_000, "secret=abcdef " * 9000]
     texts += ["".join(random.choices(bits, k=16)) for _ in range(600)]
     rows = [*enumerate(texts), *[(None, "token = madeup")] * 3]

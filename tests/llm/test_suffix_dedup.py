@@ -28,7 +28,8 @@ def by_every_window(texts, length, keep_first):
             if window in seen or (not keep_first and counts[window] > 1):
                 stays[at : at + length] = bytes(length)
             seen.add(window)
-        results.append(([m.span() for m in re.finditer(b"\0+", stays)], bytes(compress(text, stays))))
+        runs = [match.span() for match in re.finditer(b"\0+", stays)]
+        results.append((runs, bytes(compress(text, stays))))
     return results
 
 
