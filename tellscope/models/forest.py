@@ -1,6 +1,5 @@
 """Random forests that predict a label or a source from technical metadata alone."""
 
-import logging
 import math
 from collections import Counter, defaultdict
 from collections.abc import Sequence
@@ -26,8 +25,6 @@ from tellscope.runtime import (
 )
 from tellscope.study import NUMERIC_FEATURES, SEED, Task
 
-log = logging.getLogger(__name__)
-
 _MAX_PROFILE_ROWS = 100_000
 _MAX_ROWS_PER_PARTITION = 200_000
 
@@ -48,11 +45,11 @@ class _Estimator(RandomForestClassifier):
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Depth and bins bound the size of a model, which would otherwise grow with the data."""
+    """By default trees grow as deep as Spark allows. Less depth gives smaller, quicker models."""
 
     trees: int = 200
-    max_depth: int = 10
-    max_bins: int = 32
+    max_depth: int = 30
+    max_bins: int = 256
     seed: int = SEED
 
 
@@ -88,7 +85,7 @@ class Forest:
 def fit_forests(
     features: DataFrame, tasks: Sequence[Task], settings: ForestSettings = ForestSettings()
 ) -> list[Forest]:
-    """One forest for every version and task that has training rows, fitted side by side.
+    """One forest for every version and task, fitted side by side; each must have training rows.
 
     `features` holds each image once, with finite features. It is read often; materialize it.
     """
@@ -96,11 +93,11 @@ def fit_forests(
     profiles = _profile_training_rows(features, tasks)
     fits = []
     for version, task in product(extensions, tasks):
-        if cells := profiles.get((version, task.target_name, task.split_column)):
-            inputs = model_inputs(extensions[version])
-            fits.append(partial(_fit, features, version, task, cells, inputs, settings))
-        else:
-            log.warning("version %s has no training rows for %s, so no forest", version, task.name)
+        cells = profiles.get((version, task.target_name, task.split_column))
+        if not cells:
+            raise DataCheckError(f"version {version} has no training rows for {task.name}")
+        inputs = model_inputs(extensions[version])
+        fits.append(partial(_fit, features, version, task, cells, inputs, settings))
     if not fits:
         raise DataCheckError(f"no training rows for {[task.name for task in tasks]}")
     return run_concurrently(features.sparkSession, fits)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tellscope.functions import paths
 from tellscope.functions.numeric import all_finite, finite_or_null
 from tellscope.functions.text import translate
-from tellscope.operators.ranking import exact_medians
+from tellscope.operators.ranking import exact_medians, number_rows
 from tellscope.runtime import collect_bounded, literal_frame, union_all
 from tellscope.study import NUMERIC_FEATURES, VERSIONS
 
@@ -80,13 +80,16 @@ def with_feature_matrix(features: DataFrame, extensions: Mapping[str, Sequence[s
 
 def feature_names(features: DataFrame) -> DataFrame:
     """What each `position`, from 0, of a version's `features` array stands for."""
-    numeric = ", ".join(f"'{name}'" for name in NUMERIC_FEATURES)
-    flags = f"sort_array(collect_set(concat('{FLAG_PREFIX}', file_extension)))"
-    return (
-        features.groupBy("dataset_version")
-        .agg(F.expr(f"concat(array({numeric}), {flags}) AS names"))
-        .selectExpr("dataset_version", "posexplode(names) AS (position, feature)")
+    pairs = features.select("dataset_version", "file_extension").distinct()
+    numeric = F.posexplode(F.lit(list(NUMERIC_FEATURES))).alias("position", "feature")
+    extensions = pairs.where("file_extension IS NOT NULL")
+    flags = number_rows(extensions, ["dataset_version"], ["file_extension"]).selectExpr(
+        "dataset_version",
+        f"int(place + {len(NUMERIC_FEATURES) - 1}) AS position",
+        f"concat('{FLAG_PREFIX}', file_extension) AS feature",
     )
+    versions = pairs.select("dataset_version").distinct()
+    return versions.select("dataset_version", numeric).unionByName(flags)
 
 
 def source_profile(features: DataFrame) -> DataFrame:

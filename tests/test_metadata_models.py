@@ -65,6 +65,18 @@ def test_a_forest_finds_the_telling_feature_and_ignores_constants(wide_art):
     assert {name for name, share in shares if share} <= {"width", "file_size_kb"}
 
 
+def test_a_default_forest_grows_as_deep_and_fine_as_spark_allows(wide_art):
+    (fitted,) = forest.fit_forests(wide_art, [LABEL_RANDOM])
+    model = fitted.model
+    assert (model.getNumTrees, model.getMaxDepth(), model.getMaxBins()) == (200, 30, 256)
+
+
+def test_a_version_without_training_rows_stops_the_job_by_name(wide_art):
+    late = wide_art.where("split_random = 'test'").withColumn("dataset_version", F.lit("late"))
+    with pytest.raises(DataCheckError, match="version late has no training rows"):
+        forest.fit_forests(wide_art.union(late), [LABEL_RANDOM], FEW_TREES)
+
+
 def test_scores_depend_on_neither_partitioning_nor_test_labels(wide_art):
     def scores(rows):
         fitted = forest.fit_forests(rows, [LABEL_RANDOM], FEW_TREES)
