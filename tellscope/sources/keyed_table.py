@@ -19,8 +19,9 @@ from tellscope.operators.joins import latest_by_key, replace_by_key
 from tellscope.runtime import union_all
 from tellscope.sources import files
 
-# So many upserts are merged into one, which keeps reads short. The rows under them stay put.
-_MAX_UPSERTS = 32
+# So many upserts of one tier are merged into one of the next. Over n saves a row is rewritten about
+# log(n) times, and a read meets about log(n) folders. The rows under the upserts stay put.
+_FAN_IN = 8
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,7 @@ class _Index:
     schema: dict | None = None
     base: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
+    tiers: dict[str, int] = field(default_factory=dict)
     last_batch: int | None = None
 
 
@@ -72,9 +74,16 @@ class KeyedTable:
         index = self._index()
         if not index.version:
             raise MissingInputError(f"nothing has been saved in {self.path}")
-        base = [self._scan(index, *index.base)] if index.base else []
+        base = [self._scan(index, *index.base)] if index.base or not index.upserts else []
         return _merge(index, base, [self._scan(index, folder) for folder in index.upserts])
 
+    def declare(self, schema: StructType) -> None:
+        """Give the table these columns too, so that it can be read before any row has them."""
+        index = self._index()
+        widened = self._widened(index, schema).jsonValue()
+        if widened != index.schema:
+            self._publish(replace(index, version=index.version + 1, schema=widened))
+
     def overwrite(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make `rows` the whole table."""
         self._save(rows, replace(self._index(), schema=None, base=[], upserts=[]), "base", batch)
@@ -90,11 +99,15 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Merge `rows` in by key. Only they are written, not the stored rows."""
         index = self._index()
-        if len(index.upserts) >= _MAX_UPSERTS:
-            earlier = [self._scan(index, folder) for folder in index.upserts]
-            rows, index = _merge(index, [], [*earlier, rows]), replace(index, upserts=[])
-        is_first = not index.version and not index.sequence_by
-        self._save(rows, index, "base" if is_first else "upserts", batch)
+        kept, tier = index.upserts, 0
+        while sum(index.tiers.get(folder, 0) == tier for folder in kept) >= _FAN_IN - 1:
+            kept, tier = kept[: 1 - _FAN_IN], tier + 1
+        if tier:
+            earlier = [self._scan(index, folder) for folder in index.upserts[len(kept) :]]
+            rows = _merge(index, [], [*earlier, rows])
+        is_first = not (index.base or index.upserts or index.sequence_by)
+        role = "base" if is_first else "upserts"
+        self._save(rows, replace(index, upserts=kept), role, batch, tier)
 
     def compact(self) -> None:
         """Write the merged rows once, so that reading is a plain scan again."""
@@ -105,7 +118,9 @@ class KeyedTable:
         reader = self.spark.read.schema(StructType.fromJson(index.schema))
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
-    def _save(self, rows: DataFrame, index: _Index, role: str, batch: int | None) -> None:
+    def _save(
+        self, rows: DataFrame, index: _Index, role: str, batch: int | None, tier: int = 0
+    ) -> None:
         version = index.version + 1
         folder = f"save-{version:08d}-{uuid.uuid4().hex[:8]}"
         schema = self._widened(index, rows.schema)
@@ -114,11 +129,15 @@ class KeyedTable:
             index,
             version=version,
             schema=schema.jsonValue(),
+            tiers={name: index.tiers.get(name, 0) for name in index.upserts} | {folder: tier},
             last_batch=index.last_batch if batch is None else batch,
             **{role: [*getattr(index, role), folder]},
         )
-        content = json.dumps(asdict(saved)).encode()
-        files.publish_bytes(self.spark, f"{self.path}/_index/{version:08d}.json", content)
+        self._publish(saved)
+
+    def _publish(self, index: _Index) -> None:
+        content = json.dumps(asdict(index)).encode()
+        files.publish_bytes(self.spark, f"{self.path}/_index/{index.version:08d}.json", content)
 
     def _widened(self, index: _Index, new: StructType) -> StructType:
         """The stored columns followed by those that only the new rows have."""

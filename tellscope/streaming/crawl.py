@@ -46,10 +46,10 @@ def follow_arrivals(
         )
 
     def save(changes: DataFrame, batch: int) -> None:
-        stored = [table.read()] if table.exists() else []
-        table.overwrite(totals(union_all([changes, *stored])), batch)
+        table.overwrite(totals(union_all([changes, table.read()])), batch)
 
     changes = _day_changes(listing, catalog)
+    table.declare(totals(changes).schema)
     update_table(changes, table, save, interval)
     return table.read()
 

@@ -23,6 +23,7 @@ def follow_metrics(raw_scores: DataFrame, output: str, interval: str | None = No
             *metrics.confusion_counts("label", "int(logit >= 0)"),
         )
     )
+    table.declare(figures.schema)
     update_table(figures, table, table.upsert, interval)
     return table.read()
 
@@ -39,12 +40,16 @@ def follow_history(epochs: DataFrame, output: str, interval: str | None = None)
     logged = F.struct(*[name for name in epochs.columns if name not in run])
     runs = epochs.groupBy(*run).agg(F.collect_set(logged).alias("epochs"))
 
-    def save(touched: DataFrame, batch: int) -> None:
-        snapshots = history.with_patience(touched.selectExpr(*run, "inline(epochs)"))
+    def snapshots(touched: DataFrame, batch: int) -> DataFrame:
         # A higher attempt outranks a later batch.
         revision = F.expr(f"shiftleft(bigint(attempt), 32) + {batch}")
-        table.upsert(snapshots.withColumn("revision", revision), batch)
+        traced = history.with_patience(touched.selectExpr(*run, "inline(epochs)"))
+        return traced.withColumn("revision", revision)
+
+    def save(touched: DataFrame, batch: int) -> None:
+        table.upsert(snapshots(touched, batch), batch)
 
+    table.declare(snapshots(runs, 0).schema)
     update_table(runs, table, save, interval)
     return history.run_summaries(table.read(), "best_val_auc").drop("epochs_run")
 
@@ -60,5 +65,6 @@ def follow_predictions(
     table = KeyedTable(saves.sparkSession, path, ["experiment"], sequence_by="batch_id")
     if stored is not None and not table.exists():
         table.overwrite(stored)
+    table.declare(saves.schema)
     update_table(saves, table, table.upsert, interval)
     return table.read()
