@@ -10,11 +10,11 @@ Arguments named `truth`, `predicted` and `score` are SQL expressions over the ro
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellscope.functions.scores import cross_entropy, likeliest
-from tellscope.operators.ranking import SLICE, slice_by_range
 from tellscope.study import CONFUSION_COUNTS
 
 # An estimated ROC area compares this many quantiles per class, each found to within one part in
@@ -65,8 +65,7 @@ def binary_metrics(
         .agg(*confusion_counts(truth, predicted), *[F.sum(c).alias(n) for n, c in means.items()])
         .selectExpr("*", "double(fn + tp) * (tn + fp) / 2 AS wins")
     )
-    slices = _combine(slice_by_range(scores, [*keys, "score"]), [*keys, SLICE], sums)
-    return _combine(slices, keys, sums).selectExpr(
+    return _combine(_slices(scores, keys, sums), keys, sums).selectExpr(
         *keys,
         *CONFUSION_COUNTS,
         "tn + fp + fn + tp AS size",
@@ -163,6 +162,31 @@ def estimate_auc(rows: DataFrame, keys: Sequence[str], truth: str, score: str) -
     return sketched.selectExpr(*keys, "positives", "negatives", f"{estimate} AS auc_estimate")
 
 
+def _slices(scores: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Sort the distinct scores across tasks, and merge a key's scores within each Arrow batch.
+
+    A window could do that too, but only after shuffling all scores once more.
+    """
+    columns, keys = scores.columns, list(keys)
+    totals = [("score", "min"), ("below", "min"), *((name, "sum") for name in ("wins", *sums))]
+
+    def merge(batches):
+        for batch in batches:
+            tn, fp, fn, tp, wins = (batch[n].to_numpy() * 1.0 for n in (*CONFUSION_COUNTS, "wins"))
+            below = (tn + fp).cumsum() - tn - fp
+            rows = pa.table(batch).drop_columns("wins").append_column("below", [below])
+            rows = rows.append_column("wins", [wins + (fn + tp) * below])
+            merged = rows.group_by(keys, use_threads=False).aggregate(totals)
+            merged = merged.rename_columns({f"{name}_{how}": name for name, how in totals})
+            # `below` began at the batch's first row, so it holds earlier keys' negatives too.
+            fn, tp, wins, below = (merged[n].to_numpy() for n in ("fn", "tp", "wins", "below"))
+            merged = merged.drop_columns("wins").append_column("wins", [wins - (fn + tp) * below])
+            yield from merged.select(columns).to_batches()
+
+    ordered = scores.repartitionByRange(*keys, "score").sortWithinPartitions(*keys, "score")
+    return ordered.mapInArrow(merge, scores.schema)
+
+
 def _combine(stretches: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
     """Merge each key's stretches of scores, which do not overlap, into one."""
     so_far = f"PARTITION BY {', '.join(keys)} ORDER BY score ROWS UNBOUNDED PRECEDING"

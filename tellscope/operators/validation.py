@@ -43,12 +43,19 @@ def check_manifest(
     checks count the sources, classes, labels and split values that are absent or of wrong size.
     """
     MANIFEST.require_columns(manifest)
-    report = union_all([_row_checks(manifest, catalog), _set_checks(manifest, catalog, per_source)])
-    return report.selectExpr(
-        "check_name",
-        "violations",
-        "violations = 0 AS passed",
-        "coalesce(examples, array()) AS examples",
+    flagged, faults = with_repeat_flag(manifest), _row_faults(catalog)
+    counts = {name: F.count_if(fault) for name, fault in faults.items()}
+    counts |= _set_violations(catalog, per_source)
+    totals = flagged.agg(*(count.cast("bigint").alias(name) for name, count in counts.items()))
+    totals = totals.unpivot([], list(counts), "check_name", "violations")
+    return (
+        union_all([totals, _first_offenders(flagged, faults)])
+        .groupBy("check_name")
+        .agg(
+            F.expr("max(violations) AS violations"),
+            F.expr("max(violations) = 0 AS passed"),
+            F.expr("sort_array(collect_list(row_index)) AS examples"),
+        )
     )
 
 
@@ -128,54 +135,42 @@ def require_none(offenders: DataFrame, problem: str) -> None:
         raise DataCheckError("\n  ".join([f"{problem}:", *lines]))
 
 
-def _row_checks(manifest: DataFrame, catalog: Catalog) -> DataFrame:
-    faults = {
+def _row_faults(catalog: Catalog) -> dict[str, Column]:
+    return {
         "missing_path": F.expr("image_path IS NULL"),
         "duplicate_path": F.col("is_repeat"),
         "bad_label": is_none_of("label", LABELS),
         "unknown_source": is_none_of("source_dataset", catalog.names()),
         **{f"bad_{column}": is_none_of(column, SPLIT_NAMES) for column in SPLIT_COLUMNS},
     }
-    failed = F.array(*[F.when(fault, name) for name, fault in faults.items()])
-    offences = (
-        with_repeat_flag(manifest)
-        .select("row_index", F.explode(failed).alias("check_name"))
-        .where("check_name IS NOT NULL")
-    )
+
+
+def _first_offenders(flagged: DataFrame, faults: dict[str, Column]) -> DataFrame:
+    failed = F.array_compact(F.array(*[F.when(fault, name) for name, fault in faults.items()]))
+    offences = flagged.select("row_index", F.explode(failed).alias("check_name"))
     place = F.row_number().over(Window.partitionBy("check_name").orderBy("row_index"))
-    examples = offences.withColumn("place", place).where(F.col("place") <= EXAMPLES)
-    every_check = literal_frame(
-        manifest.sparkSession, [(name, 0) for name in faults], "check_name string, count bigint"
-    )
-    return (
-        union_all([offences.groupBy("check_name").count(), examples, every_check])
-        .groupBy("check_name")
-        .agg(
-            F.expr("sum(count) AS violations"),
-            F.expr("sort_array(collect_list(row_index)) AS examples"),
-        )
-    )
+    return offences.withColumn("place", place).where(F.col("place") <= EXAMPLES)
 
 
-def _set_checks(manifest: DataFrame, catalog: Catalog, per_source: int) -> DataFrame:
+def _set_violations(catalog: Catalog, per_source: int) -> dict[str, Column]:
+    """Aggregates that count the expected values which are absent or have the wrong size."""
+
     def sizes(column: str, values: Sequence) -> list[Column]:
         return [F.count_if(F.col(column) == value) for value in values]
 
-    counted = manifest.agg(
-        F.array(*sizes("source_dataset", catalog.names())).alias("sources"),
-        F.array(*sizes("class_name", CLASS_NAMES)).alias("classes"),
-        F.array(*sizes("label", LABELS)).alias("labels"),
-        F.array(*[n for c in SPLIT_COLUMNS for n in sizes(c, SPLIT_NAMES)]).alias("splits"),
-        F.array(F.count("*")).alias("everything"),
-    )
+    def absent(counts: list[Column]) -> Column:
+        return F.size(F.filter(F.array(*counts), lambda count: count == 0))
+
+    def other_than(size: float, counts: list[Column]) -> Column:
+        return F.size(F.filter(F.array(*counts), lambda count: count != size))
+
+    sources = sizes("source_dataset", catalog.names())
     per_class = per_source * len(catalog.sources) / len(CLASS_NAMES)
-    wrong_sizes = {
-        "absent_source": "sources, n -> n = 0",
-        "source_size": f"sources, n -> n != {per_source}",
-        "class_size": f"classes, n -> n != {per_class}",
-        "absent_label": "labels, n -> n = 0",
-        "absent_split_value": "splits, n -> n = 0",
-        "empty_manifest": "everything, n -> n = 0",
+    return {
+        "absent_source": absent(sources),
+        "source_size": other_than(per_source, sources),
+        "class_size": other_than(per_class, sizes("class_name", CLASS_NAMES)),
+        "absent_label": absent(sizes("label", LABELS)),
+        "absent_split_value": absent([n for c in SPLIT_COLUMNS for n in sizes(c, SPLIT_NAMES)]),
+        "empty_manifest": absent([F.count("*")]),
     }
-    pairs = ", ".join(f"'{name}', bigint(size(filter({w})))" for name, w in wrong_sizes.items())
-    return counted.selectExpr(f"stack({len(wrong_sizes)}, {pairs}) AS (check_name, violations)")
