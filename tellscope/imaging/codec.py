@@ -1,53 +1,56 @@
 """Between file bytes and pixels. The bytes decide the format, never the file's name.
 
-Plain 8-bit PNG is built in. Where Pillow is installed, JPEG, WebP and the other kinds of PNG are
-read too, and JPEG can be written.
+Which of `FORMATS` count as images is a setting, so the answer never depends on what a machine has
+installed. Plain 8-bit PNG is read here. JPEG is decoded in the JVM and arrives as a *raster*:
+width, height and channels as 32-bit numbers, then the samples. WebP needs Pillow on the executors.
 """
 
-import importlib.util
 import io
-from collections.abc import Callable
+import struct
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 from tellscope.imaging import png
 
-JPEG_QUALITY = 90
+FORMATS = ("png", "jpeg", "webp")
+DEFAULT_FORMATS = ("png",)
 ENCODINGS = ("jpeg", "png")
 
-_PILLOW_FORMATS = ("JPEG", "PNG", "WEBP")
+_RASTER_HEADER = ">III"
+RASTER_HEADER_BYTES = struct.calcsize(_RASTER_HEADER)
 
 
-def default_encoding() -> str:
-    """JPEG if there is a codec for it, else PNG."""
-    return "jpeg" if _has_pillow() else "png"
-
-
-def read_shape(data: bytes | None) -> tuple[int, int, int] | None:
+def read_shape(
+    data: bytes | None, raster: bytes | None = None, formats: Sequence[str] = DEFAULT_FORMATS
+) -> tuple[int, int, int] | None:
     """Width, height and channels, or None if the bytes are not a whole image."""
-    return _read(data, png.shape, lambda image: (*image.size, len(image.getbands())))
+    if raster:
+        return struct.unpack_from(_RASTER_HEADER, raster)
+    return _read(data, formats, png.shape, lambda image: (*image.size, len(image.getbands())))
 
 
-def read_rgb(data: bytes | None) -> np.ndarray | None:
+def read_rgb(
+    data: bytes | None, raster: bytes | None = None, formats: Sequence[str] = DEFAULT_FORMATS
+) -> np.ndarray | None:
     """The pixels with grey repeated and alpha dropped, or None as for `read_shape`."""
-    samples = _read(data, png.decode, lambda image: np.asarray(image.convert("RGB")))
+    if raster:
+        width, height, channels = struct.unpack_from(_RASTER_HEADER, raster)
+        samples = np.frombuffer(raster, np.uint8, offset=RASTER_HEADER_BYTES)
+        samples = samples.reshape(height, width, channels)
+    else:
+        samples = _read(data, formats, png.decode, lambda image: np.asarray(image.convert("RGB")))
     if samples is None:
         return None
-    planes = samples.transpose(2, 0, 1)[:3]
-    return np.ascontiguousarray(np.broadcast_to(planes, (3, *planes.shape[1:])))
-
+    planes = np.ascontiguousarray(samples.transpose(2, 0, 1)[:3])
+    return np.broadcast_to(planes, (3, *planes.shape[1:]))
 
-def write_rgb(pixels: np.ndarray, encoding: str) -> bytes:
-    """An image file of 8-bit pixels in one of `ENCODINGS`."""
-    samples = np.stack(pixels, axis=-1)
-    if encoding == "png":
-        return png.encode(samples)
-    from PIL import Image
 
-    file = io.BytesIO()
-    Image.fromarray(samples).save(file, "JPEG", quality=JPEG_QUALITY)
-    return file.getvalue()
+def to_raster(samples: np.ndarray) -> bytes:
+    """8-bit samples shaped (height, width, channels) as the JPEG encoder takes them."""
+    height, width, channels = samples.shape
+    return struct.pack(_RASTER_HEADER, width, height, channels) + samples.tobytes()
 
 
 def pack(pixels: np.ndarray) -> bytes:
@@ -61,25 +64,22 @@ def unpack(packed: bytes, width: int, height: int) -> np.ndarray:
     return np.frombuffer(raw, np.uint8).reshape(3, height, width)
 
 
-def _has_pillow() -> bool:
-    return importlib.util.find_spec("PIL") is not None
-
-
-def _read(data: bytes | None, from_png: Callable, from_pillow: Callable):
+def _read(data: bytes | None, formats: Sequence[str], from_png: Callable, from_pillow: Callable):
+    data = data or b""
+    if "webp" in formats and data[:4] + data[8:12] == b"RIFFWEBP":
+        return _read_webp(data, from_pillow)
     try:
-        return from_png(data or b"")
-    except png.OtherFormat:
-        return _read_with_pillow(data, from_pillow) if data and _has_pillow() else None
+        return from_png(data) if "png" in formats else None
     except ValueError:
         return None
 
 
-def _read_with_pillow(data: bytes, from_pillow: Callable):
+def _read_webp(data: bytes, from_pillow: Callable):
     from PIL import Image
 
     try:
-        image = Image.open(io.BytesIO(data), formats=_PILLOW_FORMATS)
+        image = Image.open(io.BytesIO(data), formats=["WEBP"])
         image.load()
-    except (OSError, SyntaxError, ValueError, Image.DecompressionBombError):
+    except (OSError, SyntaxError, ValueError):
         return None
     return from_pillow(image)

@@ -2,32 +2,43 @@
 
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
-# A file that claims more pixels than this is treated as damaged rather than inflated.
-MAX_PIXELS = 1 << 28
+# A sound file with more samples than this can be measured, but decoding it stops the job.
+MAX_DECODED_BYTES = 1 << 30
 
+_PIECE_BYTES = 1 << 20
 _HEADER = ">IIBBBBB"
 _CHANNELS_BY_COLOUR_TYPE = {0: 1, 2: 3, 6: 4}
 _NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
 
 
-class OtherFormat(ValueError):
-    """The bytes are not known to be damaged, but are no PNG file of the supported kind."""
-
-
 def shape(data: bytes) -> tuple[int, int, int]:
-    """Width, height and channels. Raises `ValueError` unless the whole file is sound."""
-    height, width, channels = _read_lines(data)[1].shape
-    return width, height, channels
+    """Width, height and channels. Raises `ValueError` unless the whole file is sound.
+
+    The pixels are checked piece by piece, so an image of any size takes little memory.
+    """
+    size, compressed = _open(data)
+    for _ in _inflate(compressed, *size):
+        pass
+    return size
 
 
 def decode(data: bytes) -> np.ndarray:
-    """The samples as (height, width, channels). Raises `ValueError` as `shape` does."""
-    filters, deltas = _read_lines(data)
+    """The samples as (height, width, channels).
+
+    Raises `ValueError` as `shape` does, and `MemoryError` for a sound file that is too large.
+    """
+    (width, height, channels), compressed = _open(data)
+    if width * height * channels > MAX_DECODED_BYTES:
+        raise MemoryError("{}x{} pixels of {} channels".format(*shape(data)))
+    raw = b"".join(_inflate(compressed, width, height, channels))
+    lines = np.frombuffer(raw, np.uint8).reshape(height, -1)
+    filters, deltas = lines[:, 0], lines[:, 1:].reshape(height, width, channels)
     if filters.max() > _UP:
         return _unfilter_by_diagonals(filters, deltas)
     samples = deltas.copy()
@@ -64,50 +75,75 @@ def _read_chunks(data: bytes):
         offset = end + 4
 
 
-def _read_lines(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's filter type, and the filtered samples."""
+def _open(data: bytes) -> tuple[tuple[int, int, int], bytes]:
+    """The width, height and channels that the header claims, and the compressed lines."""
     if not data.startswith(SIGNATURE):
-        raise OtherFormat("not a PNG file")
+        raise ValueError("not a PNG file")
     try:
         (first, header), *chunks = _read_chunks(data)
         width, height, depth, colour_type, *methods = struct.unpack(_HEADER, header)
-        channels = _CHANNELS_BY_COLOUR_TYPE.get(colour_type)
-        if first != b"IHDR" or depth != 8 or not channels or any(methods):
-            raise OtherFormat("unsupported kind of PNG file")
-        if not 0 < width * height <= MAX_PIXELS:
-            raise ValueError("implausible image size")
-        size = height * (1 + width * channels)
-        inflater = zlib.decompressobj()
-        raw = inflater.decompress(b"".join(c for kind, c in chunks if kind == b"IDAT"), size + 1)
-    except (struct.error, zlib.error) as error:
+    except struct.error as error:
         raise ValueError("cut or damaged PNG file") from error
-    if len(raw) != size or not inflater.eof:
+    channels = _CHANNELS_BY_COLOUR_TYPE.get(colour_type)
+    if first != b"IHDR" or depth != 8 or not channels or any(methods) or not width * height:
+        raise ValueError("unsupported kind of PNG file")
+    return (width, height, channels), b"".join(c for kind, c in chunks if kind == b"IDAT")
+
+
+def _inflate(compressed: bytes, width: int, height: int, channels: int) -> Iterator[bytes]:
+    """The filtered lines in pieces, checked for their filter types and their total length."""
+    inflater, line, done = zlib.decompressobj(), 1 + width * channels, 0
+    while not inflater.eof and done <= height * line:
+        try:
+            piece = inflater.decompress(compressed, _PIECE_BYTES)
+        except zlib.error as error:
+            raise ValueError("damaged PNG data") from error
+        if not piece:
+            break
+        if max(piece[-done % line :: line], default=_NONE) > _PAETH:
+            raise ValueError("unknown PNG line filter")
+        compressed, done = inflater.unconsumed_tail, done + len(piece)
+        yield piece
+    if done != height * line or not inflater.eof:
         raise ValueError("PNG data of the wrong length")
-    lines = np.frombuffer(raw, np.uint8).reshape(height, -1)
-    if lines[:, 0].max() > _PAETH:
-        raise ValueError("unknown PNG line filter")
-    return lines[:, 0], lines[:, 1:].reshape(height, width, channels)
+
+
+def _paeth(left: np.ndarray, up: np.ndarray, corner: np.ndarray) -> np.ndarray:
+    down, across = left - corner, up - corner
+    to_left, to_up, to_corner = abs(across), abs(down), abs(across + down)
+    nearest = np.where(to_up <= to_corner, up, corner)
+    return np.where(to_left <= np.minimum(to_up, to_corner), left, nearest)
+
+
+_PREDICTORS = {
+    _SUB: lambda left, up, corner: left,
+    _UP: lambda left, up, corner: up,
+    _AVERAGE: lambda left, up, corner: (left + up) >> 1,
+    _PAETH: _paeth,
+}
 
 
 def _unfilter_by_diagonals(filters: np.ndarray, deltas: np.ndarray) -> np.ndarray:
-    """Undo any mix of filters.
+    """Undo any mix of filters, computing only the predictors that the file uses.
 
     A pixel depends on its left, upper and upper-left neighbours only, so each rising diagonal
-    can be restored at once. In the flattened, padded image a diagonal is a strided slice.
+    can be restored at once from the two before it. In the flattened image it is a strided slice.
     """
     height, width, channels = deltas.shape
-    padded = np.pad(deltas, ((1, 0), (1, 0), (0, 0))).astype(np.int16)
-    flat = padded.reshape(-1, channels)
+    used = [(_PREDICTORS[kind], filters == kind) for kind in np.unique(filters) if kind != _NONE]
+    samples = np.pad(deltas, ((0, 0), (0, 1), (0, 0)))
+    flat = samples.reshape(-1, channels)
+    older, last = np.zeros((2, channels, height + 1), np.int16)
     for diagonal in range(height + width - 1):
         top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
-        corner, up, left, here = (
-            flat[top * width + diagonal + shift :: width][: bottom - top]
-            for shift in (0, 1, width + 1, width + 2)
-        )
-        guess = left + up - corner
-        to_left, to_up, to_corner = abs(guess - left), abs(guess - up), abs(guess - corner)
-        nearest = np.where(to_up <= to_corner, up, corner)
-        nearest = np.where(to_left <= np.minimum(to_up, to_corner), left, nearest)
-        here += np.choose(filters[top:bottom, None], (0, left, up, (left + up) >> 1, nearest))
+        stored = flat[top * width + diagonal :: width][: bottom - top].T
+        current = np.zeros_like(last)
+        here = current[:, top + 1 : bottom + 1]
+        here[:] = stored
+        around = last[:, top + 1 : bottom + 1], last[:, top:bottom], older[:, top:bottom]
+        for predict, lines in used:
+            here += predict(*around) * lines[top:bottom]
         here &= 0xFF
-    return padded[1:, 1:].astype(np.uint8)
+        stored[:] = here
+        older, last = last, current
+    return samples[:, :-1]

@@ -6,7 +6,6 @@ from typing import NamedTuple
 import numpy as np
 
 # Output lines per matrix product: few enough to skip most zero weights, enough to keep BLAS busy.
-# It is a multiple of every pooling factor in use.
 _BAND = 28
 
 
@@ -35,21 +34,16 @@ BILINEAR = Kernel(1, lambda d: 1 - d)
 BICUBIC = Kernel(2, _cubic)
 
 
-def resize(
-    pixels: np.ndarray, size: tuple[int, int], box: Box, kernel: Kernel, pool: int = 1
-) -> np.ndarray:
-    """The part `box` of the image scaled to `size`, unrounded. The rest is never computed.
-
-    With `pool`, squares of that side are averaged in the same step, at less cost than without.
-    """
+def resize(pixels: np.ndarray, size: tuple[int, int], box: Box, kernel: Kernel) -> np.ndarray:
+    """The part `box` of the image scaled to `size`, unrounded. The rest is never computed."""
     _, height, width = pixels.shape
-    if size == (width, height) and pool == 1:
+    if size == (width, height):
         return pixels[:, box.top : box.top + box.height, box.left : box.left + box.width]
-    rows = np.empty((3, box.height // pool, width), np.float32)
-    for outputs, inputs, weights in _bands(height, size[1], box.top, box.height, kernel, pool):
-        np.matmul(weights, pixels[:, inputs].astype(np.float32), out=rows[:, outputs])
-    result = np.empty((3, box.height // pool, box.width // pool), np.float32)
-    for outputs, inputs, weights in _bands(width, size[0], box.left, box.width, kernel, pool):
+    rows = np.empty((3, box.height, width), np.float32)
+    for outputs, inputs, weights in _bands(height, size[1], box.top, box.height, kernel):
+        np.matmul(weights, pixels[:, inputs].astype(np.float32, order="C"), out=rows[:, outputs])
+    result = np.empty((3, box.height, box.width), np.float32)
+    for outputs, inputs, weights in _bands(width, size[0], box.left, box.width, kernel):
         np.matmul(rows[:, :, inputs], weights.T.copy(), out=result[:, :, outputs])
     return result
 
@@ -63,7 +57,7 @@ def to_levels(pixels: np.ndarray) -> np.ndarray:
 
 
 def _bands(
-    lines: int, resized: int, start: int, count: int, kernel: Kernel, pool: int
+    lines: int, resized: int, start: int, count: int, kernel: Kernel
 ) -> Iterator[tuple[slice, slice, np.ndarray]]:
     """The non-zero blocks of the matrix that scales `lines` to `resized` and keeps `count` of
     them from `start`. Each output's weights sum to 1, also at the edges."""
@@ -80,7 +74,5 @@ def _bands(
     weights = kernel.weight(np.minimum(distances, kernel.reach))
     weights /= weights.sum(axis=2, keepdims=True)
 
-    band, kept = _BAND // pool, count // pool
-    pooled = weights.reshape(-1, band, pool, span).sum(axis=2) / pool
-    for done, first, block in zip(range(0, kept, band), map(int, firsts), pooled):
-        yield slice(done, done + band), slice(first, first + span), block[: kept - done]
+    for done, first, block in zip(range(0, count, _BAND), map(int, firsts), weights):
+        yield slice(done, done + _BAND), slice(first, first + span), block[: count - done]

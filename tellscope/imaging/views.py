@@ -27,7 +27,7 @@ COLOUR_RANGES = {
 }
 
 # ITU-R BT.601 weights of red, green and blue in a grey level.
-_LUMA = np.array([0.299, 0.587, 0.114])
+LUMA = np.array([0.299, 0.587, 0.114])
 
 
 class Augmentation(NamedTuple):
@@ -85,10 +85,10 @@ def draw_augmentation(size: tuple[int, int], draw: int) -> Augmentation:
     return Augmentation(_draw_box(*size, random), flipped, colours)
 
 
-def box_view(pixels: np.ndarray, change: Augmentation, pool: int = 1) -> np.ndarray:
+def box_view(pixels: np.ndarray, change: Augmentation) -> np.ndarray:
     """An augmentation's box of the resized image, scaled to input size and flipped if so drawn."""
     size = CROP_SIDE, CROP_SIDE
-    view = resize(_resized_part(pixels, change.box), size, Box(0, 0, *size), BILINEAR, pool)
+    view = resize(_resized_part(pixels, change.box), size, Box(0, 0, *size), BILINEAR)
     return view[:, :, ::-1] if change.flipped else view
 
 
@@ -103,21 +103,17 @@ def recolour(view: np.ndarray, colours: Mapping[str, float]) -> np.ndarray:
     matrix, offset = np.eye(3), np.zeros(3)
     for name, amount in colours.items():
         step = _colour_matrix(name, amount)
-        pull = (1 - amount) * _LUMA @ (matrix @ mean + offset) if name == "contrast" else 0
+        pull = (1 - amount) * LUMA @ (matrix @ mean + offset) if name == "contrast" else 0
         matrix, offset = step @ matrix, step @ offset + pull
     result = matrix.astype(np.float32) @ flat
     result += offset.astype(np.float32)[:, None]
     return result.clip(0, 255, out=result).reshape(view.shape)
 
 
-def training_view(pixels: np.ndarray, draw: int, side: int = CROP_SIDE) -> np.ndarray:
-    """What a classifier sees of an image in one epoch of training.
-
-    A classifier that begins by averaging the crop down to `side` can have that done here, inside
-    the resize. The steps between are linear, so nothing changes except where levels clip.
-    """
+def training_view(pixels: np.ndarray, draw: int) -> np.ndarray:
+    """What a classifier sees of an image in one epoch of training."""
     change = draw_augmentation(resized_size(pixels), draw)
-    return recolour(box_view(pixels, change, CROP_SIDE // side), change.colours)
+    return recolour(box_view(pixels, change), change.colours)
 
 
 def to_tensor(view: np.ndarray) -> np.ndarray:
@@ -152,4 +148,4 @@ def _colour_matrix(name: str, amount: float) -> np.ndarray:
         cos, sin = math.cos(math.tau * amount), math.sin(math.tau * amount)
         cross = np.array([[0, -1, 1], [1, 0, -1], [-1, 1, 0]]) / math.sqrt(3)
         return cos * np.eye(3) + (1 - cos) / 3 + sin * cross
-    return amount * np.eye(3) + ((1 - amount) * _LUMA if name == "saturation" else 0)
+    return amount * np.eye(3) + ((1 - amount) * LUMA if name == "saturation" else 0)

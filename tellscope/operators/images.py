@@ -1,7 +1,8 @@
 """Tables of image files: measuring, standardizing, preprocessing and augmenting them.
 
 Every operator works on the files where they are scanned and hands on only its results, so that
-original bytes are not shuffled. A file that is no image gives a row with `readable` false.
+original bytes are not shuffled. A file that is no image gives a row with `readable` false. Only
+PNG counts as an image, unless the table has been marked by `with_formats`.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -10,8 +11,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellscope.errors import DataCheckError, UsageError
+from tellscope.functions import jpeg
 from tellscope.functions.draws import draw
-from tellscope.imaging import codec, views
+from tellscope.imaging import codec, png, views
 from tellscope.imaging.resample import to_levels
 from tellscope.operators.mapping import map_rows
 from tellscope.runtime import spread
@@ -20,12 +23,24 @@ from tellscope.study import CROP_SIDE, SEED, STANDARD_SIDE
 CHANNELS = ("red", "green", "blue")
 STANDARDIZED_MEANS = ("mean_red", "mean_green", "mean_blue", "corner_mean")
 
-_CORNER_SIDE = 64
+CORNER_SIDE = 64
 
 # The filter of wanted files has 2**20 words of 64 bits, however many files are wanted.
 _FILTER_WORD_BITS = 20
 
 
+def with_formats(files: DataFrame, formats: Sequence[str] | None) -> DataFrame:
+    """Mark which of `codec.FORMATS` count as images in a table; None leaves it as it is.
+
+    The mark is metadata of the column `file_bytes`, so it is stored and read with the table.
+    """
+    if formats is None:
+        return files
+    if not formats or not set(formats) <= set(codec.FORMATS):
+        raise UsageError(f"image formats must be among {codec.FORMATS}, not {formats}")
+    return files.withMetadata("file_bytes", {"formats": list(formats)})
+
+
 def files_named_in(files: DataFrame, wanted: DataFrame) -> DataFrame:
     """The files whose `file_path` is in `wanted`, and perhaps some others.
 
@@ -42,44 +57,59 @@ def files_named_in(files: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def shapes(files: DataFrame) -> DataFrame:
     """Each file's `size_bytes`, `readable`, `width`, `height` and `channels`."""
+    files, formats = _with_rasters(files)
 
-    def work(data):
-        shape = codec.read_shape(data)
+    def work(data, raster):
+        shape = codec.read_shape(data, raster, formats)
         yield {"readable": bool(shape), **dict(zip(("width", "height", "channels"), shape or ()))}
 
-    sized = spread(files, "file_path").withColumn("size_bytes", F.length("file_bytes").cast("long"))
+    header = F.substring("raster", 1, codec.RASTER_HEADER_BYTES)
+    sized = files.withColumns({"raster": header, "size_bytes": F.length("file_bytes").cast("long")})
     outputs = "readable boolean, width int, height int, channels int"
-    return map_rows(sized, work, ["file_bytes"], outputs)
+    return map_rows(sized, work, ["file_bytes", "raster"], outputs)
 
 
 def map_pixels(
     files: DataFrame, work: Callable[..., Iterable[dict]], outputs: str, reads: Sequence[str] = ()
 ) -> DataFrame:
-    """As `map_rows`, with the decoded pixels as first argument and `readable` added."""
+    """As `map_rows`, with the decoded pixels as first argument and `readable` added.
 
-    def decode_and_work(data, *values):
-        pixels = codec.read_rgb(data)
+    A sound image that is too large for a task stops the job, by its name.
+    """
+    files, formats = _with_rasters(files)
+
+    def decode_and_work(path, data, raster, *values):
+        try:
+            pixels = codec.read_rgb(data, raster, formats)
+        except MemoryError as error:
+            raise DataCheckError(f"{path} is too large to decode: {error}") from error
         if pixels is None:
             return [{"readable": False}]
         return [{"readable": True, **row} for row in work(pixels, *values)]
 
-    files = spread(files, "file_path")
-    outputs = f"readable boolean, {outputs}"
-    return map_rows(files, decode_and_work, ["file_bytes", *reads], outputs)
+    reads = ["file_path", "file_bytes", "raster", *reads]
+    return map_rows(files, decode_and_work, reads, f"readable boolean, {outputs}")
 
 
 def standardized(files: DataFrame, encoding: str) -> DataFrame:
     """Each image as a standard square in new `file_bytes`, with its `STANDARDIZED_MEANS`."""
+    if encoding not in codec.ENCODINGS:
+        raise UsageError(f"the encoding must be one of {codec.ENCODINGS}, not {encoding}")
+    write = png.encode if encoding == "png" else codec.to_raster
 
     def work(pixels):
         square = views.standardize(pixels)
         yield {
-            "file_bytes": codec.write_rgb(square, encoding),
+            "file_bytes": write(np.stack(square, axis=-1)),
             **_per_channel("mean", square.mean(axis=(1, 2))),
-            "corner_mean": square[:, :_CORNER_SIDE, :_CORNER_SIDE].mean(),
+            "corner_mean": square[:, :CORNER_SIDE, :CORNER_SIDE].mean(),
         }
 
-    return map_pixels(files, work, f"file_bytes binary, {_typed('double', STANDARDIZED_MEANS)}")
+    squares = map_pixels(files, work, f"file_bytes binary, {_typed('double', STANDARDIZED_MEANS)}")
+    if encoding == "jpeg":
+        encoded = jpeg.encode(files.sparkSession, F.col("file_bytes"))
+        squares = squares.withColumn("file_bytes", encoded)
+    return with_formats(squares, [encoding])
 
 
 def evaluation_views(files: DataFrame) -> DataFrame:
@@ -172,6 +202,15 @@ def with_standard_geometry(sizes: DataFrame, side: int = STANDARD_SIDE) -> DataF
     )
 
 
+def _with_rasters(files: DataFrame) -> tuple[DataFrame, Sequence[str]]:
+    """The files, spread over the cores, with the `raster` of each JPEG; and the table's formats."""
+    formats = files.schema["file_bytes"].metadata.get("formats", codec.DEFAULT_FORMATS)
+    raster = F.lit(None).cast("binary")
+    if "jpeg" in formats:
+        raster = jpeg.decode(files.sparkSession, "file_bytes", "file_path")
+    return spread(files, "file_path").withColumn("raster", raster), formats
+
+
 def _per_channel(kind: str, values: np.ndarray) -> dict[str, float]:
     return {f"{kind}_{channel}": value for channel, value in zip(CHANNELS, values.tolist())}
 

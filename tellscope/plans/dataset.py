@@ -1,11 +1,14 @@
 """A dataset's inputs, and the gate through which jobs take its rows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tellscope.errors import UsageError
 from tellscope.operators import screening
+from tellscope.operators.images import with_formats
 from tellscope.operators.validation import require_none
 from tellscope.runtime import materialize
 from tellscope.sources.catalog import Catalog, read_catalog
@@ -16,13 +19,18 @@ from tellscope.study import DEFAULT_ROOT, ORIGINAL, STANDARDIZED
 
 @dataclass(frozen=True)
 class Dataset:
-    """Where one version of a dataset lies. Absolute paths in its manifest begin with `root`."""
+    """Where one version of a dataset lies. Absolute paths in its manifest begin with `root`.
+
+    `formats` are the kinds of file that count as images; by default, those that the table of
+    images is marked with, or PNG.
+    """
 
     manifest_path: str
     images_path: str
     catalog_path: str | None = None
     version: str = ORIGINAL
     root: str = DEFAULT_ROOT
+    formats: Sequence[str] | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Dataset":
@@ -40,7 +48,13 @@ class Dataset:
         return read_table(spark, self.manifest_path, self._layout(MANIFEST))
 
     def images(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.images_path, self._layout(IMAGE_FILES))
+        files = read_table(spark, self.images_path, self._layout(IMAGE_FILES))
+        return with_formats(files, self.formats)
+
+    def images_checksum(self, spark: SparkSession) -> str:
+        """Changes when an image is added, removed or fetched anew. The images are not read."""
+        described = self.images(spark).drop("file_bytes")
+        return str(described.agg(F.sum(F.xxhash64("*").cast("decimal(38)"))).first()[0])
 
     def catalog(self, spark: SparkSession) -> Catalog:
         if self.catalog_path is None:

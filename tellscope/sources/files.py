@@ -78,3 +78,16 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} was written by another job")
+
+
+def publish_next(spark: SparkSession, folder: str, suffix: str, content: bytes) -> None:
+    """Publish a small file under the next number in `folder`; earlier ones stay as they are."""
+    last = newest(spark, folder, suffix)
+    number = int(last.removesuffix(suffix).rpartition("/")[2]) + 1 if last else 1
+    publish_bytes(spark, f"{folder}/{number:08d}{suffix}", content)
+
+
+def newest(spark: SparkSession, folder: str, suffix: str) -> str | None:
+    """The path of the file that `publish_next` wrote last, if any."""
+    name = last_match(spark, folder, "[0-9]" * 8 + suffix)
+    return name and f"{folder}/{name}"
