@@ -4,9 +4,10 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from tellscope.errors import DataCheckError, MissingInputError
-from tellscope.imaging import views
+from tellscope.imaging import png, views
 from tellscope.imaging.resample import Box
 from tellscope.operators import images
 from tellscope.plans import preprocess
@@ -15,7 +16,7 @@ from tellscope.plans.standardize import standardize_images
 from tellscope.runtime import estimated_bytes
 from tellscope.sources.keyed_table import KeyedTable
 from tellscope.sources.layouts import IMAGE_FILES, MANIFEST
-from tests.compare import records, tuples
+from tests.compare import plan_of, records, tuples
 from tests.made_up import manifest_row, store
 from tests.pictures import cubic, noise, patchwork, png_file, resized, triangle
 
@@ -75,23 +76,25 @@ def test_standardize_sorts_out_rows_and_rewrites_the_manifest(spark, small_study
     assert tuples(made.manifest(spark), *others) == tuples(kept, *others)
 
 
+@pytest.mark.parametrize("stored_files", [1, 24])
 def test_a_stopped_run_keeps_its_images_and_ends_the_same(
-    spark, small_study, tmp_path, output, monkeypatch
+    spark, small_study, tmp_path, output, monkeypatch, stored_files
 ):
     in_parts = str(tmp_path / "parts")
-    small_study.images(spark).repartition(24).write.parquet(in_parts)
+    small_study.images(spark).repartition(stored_files).write.parquet(in_parts)
     dataset = replace(small_study, images_path=in_parts)
 
     def append_once(table, rows):
         if table.exists():
             raise InterruptedError
+        assert "ExistingRDD" not in plan_of(rows) and "part=0" in str(rows.inputFiles())
         append(table, rows)
 
     append, half = KeyedTable.append, estimated_bytes(dataset.images(spark)) // 2 + 1
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(KeyedTable, "append", append_once)
         standardize_images(spark, dataset, output, bytes_per_save=half)
-    assert 0 < Dataset.standardized(output).images(spark).count() < 51
+    assert 20 <= Dataset.standardized(output).images(spark).count() <= 31
 
     resumed, fresh = (standardize_images(spark, dataset, to) for to in (output, f"{output}-fresh"))
     assert tuples(resumed) == tuples(fresh)
@@ -114,6 +117,13 @@ def test_standardize_refuses_what_would_corrupt_its_output(spark, pictures, tmp_
         standardize_images(spark, replace(pictures, manifest_path=f"{output}/no.csv"), output)
 
 
+def test_an_image_too_large_for_a_task_stops_the_job_by_name(spark, pictures, monkeypatch):
+    monkeypatch.setattr(png, "MAX_DECODED_BYTES", 300_000)
+    assert images.shapes(pictures.images(spark)).where("readable").count() == len(PICTURES)
+    with pytest.raises(PythonException, match="tall.jpg is too large to decode: 300x410"):
+        images.working_copies(pictures.images(spark)).collect()
+
+
 def test_evaluation_views_match_a_plain_bilinear_resize(spark, pictures, output):
     table = preprocess.preprocess_images(spark, pictures.images_path, output)
     rows = {row.pop("file_path"): row for row in records(images.with_tensor(table))}
