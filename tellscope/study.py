@@ -1,7 +1,7 @@
 """The vocabulary of an art-versus-photo study: classes, splits, tasks and experiments."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from tellscope.errors import UsageError
 
@@ -87,20 +87,25 @@ class Experiment:
 
     version: str
     split_column: str
+    study_id: int = 0
 
     @property
     def name(self) -> str:
-        return EXPERIMENT_PREFIXES[self.version] + self.split_column.removeprefix("split_")
+        """Such as cnn_std_artist, with _s5 appended in study 5."""
+        name = EXPERIMENT_PREFIXES[self.version] + self.split_column.removeprefix("split_")
+        return f"{name}_s{self.study_id}" if self.study_id else name
 
 
 EXPERIMENTS = tuple(Experiment(version, split) for version in VERSIONS for split in SPLIT_COLUMNS)
 
 
-def choose_experiments(version: str, names: Iterable[str] | None = None) -> list[Experiment]:
-    """The version's experiments with the given names, or all four without names."""
-    known = {each.name: each for each in EXPERIMENTS if each.version == version}
+def choose_experiments(
+    version: str, names: Iterable[str] | None = None, study_id: int = 0
+) -> list[Experiment]:
+    """A study's experiments on one version: all four, or those named with or without the study."""
+    known = {e.name: replace(e, study_id=study_id) for e in EXPERIMENTS if e.version == version}
     wanted = set(known if names is None else names)
-    chosen = [each for name, each in known.items() if name in wanted]
+    chosen = [each for name, each in known.items() if wanted & {name, each.name}]
     if not chosen:
         raise UsageError(f"{sorted(wanted)} matches no {version} experiment of {list(known)}")
     return chosen

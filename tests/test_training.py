@@ -1,27 +1,31 @@
 """Training, saving and using pixel classifiers."""
 
 import csv
+import re
 from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from tellscope.errors import DataCheckError, UsageError
+from tellscope.errors import DataCheckError, MissingInputError, UsageError
 from tellscope.models import training
 from tellscope.models.classifier import Classifier
 from tellscope.models.networks import ConvNet
+from tellscope.models.storage import load_arrays
 from tellscope.models.training import Recipe, Run
 from tellscope.operators.screening import accepted, screen
 from tellscope.plans import train
 from tellscope.plans.dataset import Dataset
+from tellscope.plans.explain import explain_test_images
 from tellscope.plans.results import experiment_table
 from tellscope.plans.score import score_images
 from tellscope.queries import training as queries
+from tellscope.runtime import materialize
 from tellscope.sources.keyed_table import KeyedTable
 from tellscope.sources.layouts import EPOCH_HISTORY, EXPERIMENT_RESULTS, MANIFEST, PREDICTIONS
 from tellscope.study import EXPERIMENTS, Experiment, choose_experiments
-from tests.compare import pairwise_auc, records, tuples
+from tests.compare import pairwise_auc, plan_of, records, tuples
 from tests.made_up import sound_manifest, store
 
 RANDOM, CROSS_A = EXPERIMENTS[:2]
@@ -34,8 +38,8 @@ ONE_EPOCH = Recipe(max_epochs=1)
 )
 def test_a_run_ends_by_patience_or_by_epochs(scores, best, epochs):
     run = Run(RANDOM, np.zeros(1))
-    while not run.finished:
-        run.record({"val_auc": scores[len(run.history)]}, Recipe())
+    while not run.is_finished(Recipe()):
+        run.record({"val_auc": scores[len(run.history)]})
     assert (run.best["epoch"], len(run.history)) == (best, epochs)
 
 
@@ -46,14 +50,44 @@ def test_experiments_are_chosen_by_name():
         choose_experiments("original", ["cnn_std_artist"])
 
 
-def test_weights_depend_only_on_an_experiment_s_own_training_rows(spark, small_study):
-    files, recipe = small_study.images(spark), Recipe(max_epochs=1, shards=3)
-    rows = accepted(screen(small_study.manifest(spark), files, small_study.catalog(spark)))
-    rows = rows.checkpoint()
+@pytest.fixture(scope="module")
+def rows(spark, small_study):
+    inputs = small_study.manifest(spark), small_study.images(spark), small_study.catalog(spark)
+    return materialize(accepted(screen(*inputs)))
 
+
+def after_one_epoch(rows, files, experiments, recipe) -> Run:
+    shards = training.make_shards(rows, files, experiments, recipe)
+    return next(training.train(shards, [Run.start(e, recipe) for e in experiments], recipe))[0]
+
+
+def test_the_model_is_the_same_on_any_cluster_and_sees_every_row_once(
+    spark, small_study, rows, set_conf, monkeypatch
+):
+    monkeypatch.setattr(training, "_MIN_SHARD_IMAGES", 4)
+    recipe, runs = Recipe(batch_size=2, sync_steps=2), []
+    for tasks, split_bytes in ((1, "128m"), (13, "20k")):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", tasks)
+        set_conf("spark.sql.shuffle.partitions", tasks)
+        set_conf("spark.sql.files.minPartitionNum", tasks)
+        set_conf("spark.sql.files.maxPartitionBytes", split_bytes)
+        files = small_study.images(spark)
+        runs.append(after_one_epoch(rows.repartition(tasks), files, [RANDOM], recipe))
+    np.testing.assert_array_equal(runs[0].state, runs[1].state)
+    assert runs[0].history[0] == pytest.approx(runs[1].history[0], rel=1e-12)
+    assert runs[0].history[0]["train_size"] == 24
+
+
+def test_pixels_are_shuffled_once(spark, small_study, rows, as_if_large):
+    plan = plan_of(training.deal_images(rows, small_study.images(spark), 3))
+    exchanges = re.findall(r"\) Exchange\nInput .*", plan)
+    assert sum("pixels" in exchange for exchange in exchanges) == 1 and "Sort" not in plan
+
+
+def test_weights_depend_only_on_an_experiment_s_own_training_rows(spark, small_study, rows):
     def weights(manifest, experiments):
-        shards = training.make_shards(manifest, files, recipe)
-        return next(training.train(shards, experiments, recipe))[0].weights
+        recipe = Recipe(sync_steps=2)
+        return after_one_epoch(manifest, small_study.images(spark), experiments, recipe).weights
 
     relabelled = "if(split_random = 'train', label, 1 - label) AS label"
     others_changed = rows.selectExpr("* EXCEPT (label)", relabelled).repartition(5)
@@ -90,15 +124,58 @@ def test_a_restart_keeps_finished_experiments_and_doubles_no_rows(
     assert experiment_table(spark, output, EPOCH_HISTORY).read().count() == 2
 
 
+@pytest.mark.slow
+def test_a_run_stopped_after_two_epochs_ends_as_an_unbroken_one(
+    spark, small_study, output, monkeypatch
+):
+    def run(folder):
+        model = train.train_model(spark, small_study, "split_random", folder, Recipe(max_epochs=3))
+        _, progress = load_arrays(spark, f"{folder}/progress/{RANDOM.name}")
+        return progress["state"].tolist(), Classifier.load(spark, model).weights.tolist()
+
+    def stop_once(rows, runs, epoch, recipe):
+        begun.append(epoch)
+        if begun == [1, 2, 3]:
+            raise InterruptedError
+        return train_leg(rows, runs, epoch, recipe)
+
+    unbroken, begun, train_leg = run(f"{output}-unbroken"), [], training._train_leg
+    monkeypatch.setattr(training, "_train_leg", stop_once)
+    with pytest.raises(InterruptedError):
+        run(output)
+    assert run(output) == unbroken and begun == [1, 2, 3, 3]
+
+
+@pytest.mark.slow
+def test_cut_files_lead_to_training_again_and_studies_keep_apart(spark, small_study, output):
+    def run(study_id):
+        options = {"names": [RANDOM.name], "recipe": ONE_EPOCH, "study_id": study_id}
+        return tuples(train.train_experiments(spark, small_study, output, **options), "tn", "tp")
+
+    first, model = run(0), train.model_path(output, RANDOM)
+    weights = Classifier.load(spark, model).weights
+    for file, kept in zip(sorted(Path(output).glob("*/*/*.npz")), (0, 100), strict=True):
+        file.write_bytes(file.read_bytes()[:kept])
+    with pytest.raises(DataCheckError, match="damaged"):
+        Classifier.load(spark, model)
+    assert run(0) == run(5) == first
+    np.testing.assert_array_equal(Classifier.load(spark, model).weights, weights)
+    results = experiment_table(spark, output, EXPERIMENT_RESULTS).read()
+    assert tuples(results, "row_index", "study_id", "experiment") == [
+        (1, 0, "cnn_scratch_random"),
+        (2, 5, "cnn_scratch_random_s5"),
+    ]
+
+
 @pytest.mark.slow
 def test_the_convnet_learns_and_its_saved_best_epoch_gives_the_test_scores(
     spark, small_study, output
 ):
-    recipe = Recipe(ConvNet(side=16), max_epochs=3, shards=2)
+    recipe = Recipe(ConvNet(), max_epochs=3)
     (result,) = records(
         train.train_experiments(spark, small_study, output, names=[RANDOM.name], recipe=recipe)
     )
-    assert result["auc"] > 0.9
+    assert result["auc"] > 0.9 and result["image_size"] == 224
 
     with open(f"{output}/live_history/{RANDOM.name}.csv") as live:
         losses = [float(row["train_loss"]) for row in csv.DictReader(live)]
@@ -116,6 +193,14 @@ def test_the_convnet_learns_and_its_saved_best_epoch_gives_the_test_scores(
     assert scores["elsewhere/0.png"] == scores["elsewhere/1.png"]
     assert "raw/oils/cut.png" not in scores
 
+    explained = records(explain_test_images(spark, model, small_study, output))
+    assert len(explained) == len(tested)
+    for row in explained:
+        assert 1 / (1 + np.exp(-row["logit"])) == pytest.approx(scores[row["image_path"]], abs=1e-5)
+        assert row["logit"] == pytest.approx(saved.weights[-257:] @ [*row["embedding"], 1])
+        assert len(row["heatmap"]) == 14 * 14 and max(row["heatmap"]) in (0, 1)
+        assert min(row["heatmap"] + row["embedding"]) >= 0
+
 
 @pytest.mark.slow
 def test_other_settings_or_another_manifest_mean_a_new_run(spark, tables, small_study, output):
@@ -140,6 +225,8 @@ def test_scoring_without_a_model_says_where_it_was_expected(spark, small_study,
     model = train.model_path(output, RANDOM)
     status = score_images(spark, model, small_study.images_path, output)
     assert tuples(status, "expected_checkpoint") == [(model,)]
+    with pytest.raises(MissingInputError, match=RANDOM.name):
+        explain_test_images(spark, model, small_study, output)
 
 
 @pytest.mark.slow
