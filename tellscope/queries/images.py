@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tellscope.operators import images
-from tellscope.plans import preprocess, standardize
+from tellscope.plans import audit, preprocess, standardize
 from tellscope.plans.dataset import Dataset
 from tellscope.runtime import scratch_folder
 from tellscope.sources.layouts import IMAGE_FILES, METADATA_FEATURES
@@ -29,6 +29,13 @@ def standardize_images(spark: SparkSession, folder: str) -> DataFrame:
     return standardize.standardize_images(spark, Dataset.in_folder(spark, folder), output)
 
 
+def jpeg_control_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether file size still separates art from photos once all images are uniform JPEG."""
+    original, output = Dataset.in_folder(spark, folder), scratch_folder(spark, "audit")
+    control = standardize.standardized_copy(spark, original, output)
+    return audit.audit_control(spark, original, control, output)
+
+
 def eval_preprocess(spark: SparkSession, folder: str) -> DataFrame:
     """Store every image's input for validation, test and inference; its geometry and levels."""
     files, output = locate(spark, folder, IMAGE_FILES), scratch_folder(spark, "preprocess")
