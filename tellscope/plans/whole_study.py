@@ -1,7 +1,7 @@
 """All jobs in order, from a table of raw files to the original-versus-standardized comparison."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,17 +36,20 @@ def run_study(
     per_source: int | None = None,
     recipe: Recipe = Recipe(),
     forests: ForestSettings = ForestSettings(),
+    formats: Sequence[str] | None = None,
 ) -> DataFrame:
     """Run a whole study in `output`, or finish the one begun there.
 
     Every stage reads what earlier ones wrote and leaves a marker in `finished/`, so a rerun does
     only what is left. Stages run in strict mode, which keeps the rows of both versions the same.
-    Returns the test figures of the metadata and pixel models, by version and split.
+    An output begun with other images, another catalog or other settings is refused. Returns the
+    test figures of the metadata and pixel models, by version and split.
     """
-    original = Dataset(manifest_path(output), images_path, catalog_path)
+    original = Dataset(manifest_path(output), images_path, catalog_path, formats=formats)
     standardized = Dataset.standardized(output, catalog_path)
     readable = f"{output}/readable_files.parquet"
-    _claim_output(spark, output, f"{per_source=}\n{recipe}\n{forests}\n")
+    inputs = f"images {original.images_checksum(spark)}\n{original.catalog(spark).sources}"
+    _claim_output(spark, output, f"{inputs}\n{formats=}\n{per_source=}\n{recipe}\n{forests}\n")
 
     def stage(name: str, job: Callable, *arguments, **options) -> None:
         marker = f"{output}/finished/{name}"
@@ -73,12 +76,12 @@ def run_study(
 
 
 def _claim_output(spark: SparkSession, output: str, settings: str) -> None:
-    """Stages finished under other settings must not pass for this study's."""
+    """Stages finished with other inputs or settings must not pass for this study's."""
     path = f"{output}/settings.txt"
     if not files.exists(spark, f"{output}/finished/manifest"):
         files.write_bytes(spark, path, settings.encode())
     elif files.read_bytes(spark, path).decode() != settings:
-        raise UsageError(f"{output} holds a study with other settings; see {path}")
+        raise UsageError(f"{output} holds a study with other inputs or other settings; see {path}")
 
 
 def _list_readable_files(spark: SparkSession, dataset: Dataset, path: str, output: str) -> None:
