@@ -58,6 +58,9 @@ def tables():
     """The path of a folder of study tables, by its name in TEST_DATA_DIR."""
 
     def find(name):
+        if "TEST_DATA_DIR" not in os.environ:
+            hint = "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+            pytest.fail(hint, pytrace=False)
         folder = Path(os.environ["TEST_DATA_DIR"], name)
         if name == "odd" and not folder.is_dir():
             pytest.skip("TEST_DATA_DIR has no copy of the tables with odd rows")
