@@ -12,7 +12,9 @@ Sets that are already known to be connected are not compared, so a huge group of
 about as much as its size rather than its square. No link that would join two groups is missed.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from tellscope.errors import UsageError
 from tellscope.llm.arrays import changes, flat_lists, list_array, offsets_of, owners_of
 from tellscope.llm.blocks import BLOCK_BYTES, Blocks, count_keys, deal, levels_of
 from tellscope.llm.components import connected_components, settle
-from tellscope.llm.set_relations import SetIndex, least_overlap, merge_labels
+from tellscope.llm.set_relations import SetIndex, all_links, least_overlap, merge_labels
 from tellscope.llm.shingles import hash_windows, split_words
 
 CELL_LOAD = 1 << 18
@@ -35,6 +37,16 @@ _LOAD = "size + 256"
 _CORPUS_PLACE = "struct(doc_id IS NULL AS nameless, doc_id, text_hash)"
 
 
+class _Corpus(NamedTuple):
+    """A row for each document, one for each distinct set that may link, and the join's settings."""
+
+    profiles: DataFrame
+    sets: DataFrame
+    threshold: Fraction
+    cells: int
+    cell_load: int
+
+
 def jaccard_components(
     documents: DataFrame,
     *,
@@ -56,29 +68,12 @@ def jaccard_components(
     sorts last, so component_id is null only if all ids of a component are. Other columns are
     ignored, and an empty table gives no rows.
     """
-    if words < 1 or not 0 < threshold <= 1:
-        raise UsageError("words must be at least 1, and threshold above 0 and at most 1")
-    share = Fraction(threshold).limit_denominator(1_000_000)
-    blocks = deal(documents.select(F.col("doc_id").cast("long"), "text"), block_bytes)
-    profiles = settle(_profiles(blocks, words, share))
-    may_link = profiles.where("digest IS NOT NULL")
-    sets = settle(
-        may_link.groupBy("digest")
-        .agg(
-            F.min(F.expr(_CORPUS_PLACE)).alias("first"),
-            F.first("size").alias("size"),
-            F.first("shared").alias("shared"),
-        )
-        .withColumn("set_id", F.monotonically_increasing_id())
-    )
-    labelled = settle(
-        sets.join(_label_sets(sets, share, blocks.count, cell_load), "set_id", "left").selectExpr(
-            "digest", "first", "coalesce(label, set_id) AS label"
-        )
-    )
+    corpus = _distinct_sets(documents, words, threshold, block_bytes, cell_load)
+    labelled = corpus.sets.join(_label_sets(corpus), "set_id", "left")
+    labelled = settle(labelled.selectExpr("digest", "first", "coalesce(label, set_id) AS label"))
     firsts = settle(labelled.groupBy("label").agg(F.min("first").alias("first")))
-    grouped = may_link.join(labelled.drop("first").join(firsts, "label"), "digest")
-    alone = profiles.where("digest IS NULL").withColumn("first", F.expr(_CORPUS_PLACE))
+    grouped = corpus.profiles.join(labelled.drop("first").join(firsts, "label"), "digest")
+    alone = corpus.profiles.where("digest IS NULL").withColumn("first", F.expr(_CORPUS_PLACE))
     return alone.unionByName(grouped.drop("label")).selectExpr(
         "doc_id",
         "size AS n_shingles",
@@ -108,6 +103,67 @@ def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
     )
 
 
+def jaccard_links(
+    documents: DataFrame,
+    *,
+    words: int = 5,
+    threshold: float = 0.8,
+    block_bytes: int = BLOCK_BYTES,
+    cell_load: int = CELL_LOAD,
+) -> tuple[DataFrame, DataFrame]:
+    """The join itself: every link between different sets, and the documents that have each set.
+
+    A set is represented by its smallest doc_id. The first table has left_id, a larger right_id,
+    their `overlap` and `jaccard`; the second has doc_id and representative_id for every row. Sets,
+    links and odd rows are as in `jaccard_components`. A group of n different near copies has up to
+    n^2 / 2 links, so prefer that function wherever the groups are enough.
+    """
+    corpus = _distinct_sets(documents, words, threshold, block_bytes, cell_load)
+    entries = _prefix_entries(corpus)
+    placed = entries.join(_home_cells(entries, corpus).drop("centre"), "set_id")
+    placed = settle(placed.withColumn("label", F.col("set_id")))
+
+    def links_of(index, cell):
+        found = list(all_links(index, cell["label"].to_numpy(), cell["probes"].to_numpy()))
+        columns = [(np.full(len(others), row), others, shared) for row, others, shared in found]
+        one, other, overlap = map(np.concatenate, zip([np.zeros(0, int)] * 3, *columns))
+        jaccard = overlap / (index.sizes[one] + index.sizes[other] - overlap)
+        ids = [cell["doc_id"].take(rows) for rows in (one, other)]
+        return pa.table([*ids, overlap, jaccard], ["one", "other", "overlap", "jaccard"])
+
+    visits = _visits(placed, "true", corpus.cell_load)
+    schema = "one long, other long, overlap long, jaccard double"
+    links = _in_cells(visits, corpus, links_of, schema)
+    ids = "array_sort(array(one, other))"
+    copies = corpus.profiles.join(corpus.sets.select("digest", "first"), "digest")
+    alone = corpus.profiles.where("digest IS NULL").select("doc_id", "doc_id")
+    return (
+        links.selectExpr(f"{ids}[0] AS left_id", f"{ids}[1] AS right_id", "overlap", "jaccard"),
+        copies.selectExpr("doc_id", "first.doc_id AS representative_id").union(alone),
+    )
+
+
+def _distinct_sets(
+    documents: DataFrame, words: int, threshold: float, block_bytes: int, cell_load: int
+) -> _Corpus:
+    if words < 1 or not 0 < threshold <= 1:
+        raise UsageError("words must be at least 1, and threshold above 0 and at most 1")
+    share = Fraction(threshold).limit_denominator(1_000_000)
+    blocks = deal(documents.select(F.col("doc_id").cast("long"), "text"), block_bytes)
+    profiles = settle(_profiles(blocks, words, share))
+    sets = settle(
+        profiles.where("digest IS NOT NULL")
+        .groupBy("digest")
+        .agg(
+            F.min(F.expr(_CORPUS_PLACE)).alias("first"),
+            F.first("size").alias("size"),
+            F.first("shared").alias("shared"),
+        )
+        .withColumn("set_id", F.monotonically_increasing_id())
+    )
+    return _Corpus(profiles, sets, share, blocks.count, cell_load)
+
+
 def _shingle_sets(documents: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Every document's distinct shingles in ascending order, end to end, and the sets' sizes."""
     texts = pc.ascii_lower(documents["text"].combine_chunks())
@@ -149,35 +205,31 @@ def _profiles(blocks: Blocks, words: int, threshold: Fraction) -> DataFrame:
     )
 
 
-def _label_sets(sets: DataFrame, threshold: Fraction, cells: int, cell_load: int) -> DataFrame:
+def _label_sets(corpus: _Corpus) -> DataFrame:
     """set_id and `label`, equal within a component, for the sets that have any candidate."""
-    entries = _prefix_entries(sets, threshold)
-    part = f"pmod(xxhash64(set_id), ceil(list.load / {cell_load}))"
-    homes = settle(
-        entries.groupBy("set_id")
-        .agg(F.max(F.struct("load", "token", "centre")).alias("list"))
-        .selectExpr("set_id", "list.centre", f"pmod(xxhash64(list.token, {part}), {cells}) AS cell")
-    )
+    entries = _prefix_entries(corpus)
+    homes = _home_cells(entries, corpus)
     members = homes.selectExpr("cell", "explode(array(set_id, centre)) AS set_id").distinct()
     members = members.selectExpr("*", "0 AS shift", "set_id AS label", "true AS probes")
-    homes = homes.selectExpr("set_id", "cell", "set_id AS label")
-    homes = settle(_relabel(homes, _join_cells(members, sets, threshold)))
+    homes = settle(_relabel(homes.withColumn("label", F.col("set_id")), members, corpus))
 
     undecided = _undecided_entries(entries.select("token", "set_id", "size", "reach"), homes)
     if not undecided.isEmpty():
-        homes = _relabel(homes, _join_cells(_visits(undecided, cell_load), sets, threshold))
+        # A pair that may still add a link has a set outside its list's main component.
+        visits = _visits(undecided, "label != main AND host != cell", corpus.cell_load)
+        homes = _relabel(homes, visits, corpus)
     return homes.select("set_id", "label")
 
 
-def _prefix_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _prefix_entries(corpus: _Corpus) -> DataFrame:
     """The entries of the inverted lists that may find a partner there, with their lists' figures.
 
     `reach` is the size of the largest set that an entry's set can link to if this token is the
     first that they share. A list's `centre` is the set that has the token earliest.
     """
-    top, bottom = threshold.numerator, threshold.denominator
+    top, bottom = corpus.threshold.as_integer_ratio()
     prefix = f"slice(shared, 1, int(size(shared) - (size * {top} + {bottom - 1}) div {bottom} + 1))"
-    entries = sets.selectExpr(
+    entries = corpus.sets.selectExpr(
         "set_id",
         "size",
         "bigint(size(shared)) AS rest",
@@ -197,6 +249,14 @@ def _prefix_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return settle(live.select("token", "set_id", "size", "reach", "load", "centre"))
 
 
+def _home_cells(entries: DataFrame, corpus: _Corpus) -> DataFrame:
+    """Each set's `cell`, one of those of its heaviest list, and that list's `centre`."""
+    part = f"pmod(xxhash64(set_id), ceil(list.load / {corpus.cell_load}))"
+    cell = f"pmod(xxhash64(list.token, {part}), {corpus.cells}) AS cell"
+    heaviest = F.max(F.struct("load", "token", "centre")).alias("list")
+    return settle(entries.groupBy("set_id").agg(heaviest).selectExpr("set_id", "list.centre", cell))
+
+
 def _undecided_entries(entries: DataFrame, homes: DataFrame) -> DataFrame:
     """The entries of lists that span several components and cells, with their `main` label."""
     placed = settle(entries.join(homes, "set_id"))
@@ -207,11 +267,10 @@ def _undecided_entries(entries: DataFrame, homes: DataFrame) -> DataFrame:
     return settle(placed.join(settle(lists.where("divided").drop("divided")), "token"))
 
 
-def _visits(entries: DataFrame, cell_load: int) -> DataFrame:
-    """Cell members that bring together every pair of a list which may still add a link.
+def _visits(entries: DataFrame, needed: str, cell_load: int) -> DataFrame:
+    """Cell members that send a set to every `host` cell with a candidate for it, where `needed`.
 
-    Such a pair has a set outside the main component. A cell with many of these visitors takes
-    them in several shifts.
+    A cell with many visitors takes them in several shifts.
     """
     hosts = entries.groupBy("token", F.col("cell").alias("host")).agg(
         F.expr("min(size) AS smallest"),
@@ -219,9 +278,9 @@ def _visits(entries: DataFrame, cell_load: int) -> DataFrame:
         F.expr("if(min(label) = max(label), min(label), NULL) AS only_label"),
     )
     visitors = settle(
-        entries.where("label != main")
-        .join(hosts, "token")
-        .where("host != cell AND smallest <= reach AND size <= farthest")
+        entries.join(hosts, "token")
+        .where(needed)
+        .where("smallest <= reach AND size <= farthest")
         .where("label IS DISTINCT FROM only_label")
         .selectExpr("host AS cell", "set_id", "size", "label")
         .distinct()
@@ -239,21 +298,30 @@ def _visits(entries: DataFrame, cell_load: int) -> DataFrame:
     )
 
 
-def _join_cells(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The links between labels that the cells find: a spanning forest for each."""
+def _in_cells(
+    members: DataFrame,
+    corpus: _Corpus,
+    work: Callable[[SetIndex, pa.Table], pa.Table],
+    returns: str,
+) -> DataFrame:
+    """Fetch the members' sets, index each cell's, and hand the index and the rows to `work`."""
+    threshold = corpus.threshold
+
+    def run(cell):
+        return work(SetIndex(cell["size"].to_numpy(), *flat_lists(cell["shared"]), threshold), cell)
+
+    filled = members.join(corpus.sets.select("set_id", "first.doc_id", "size", "shared"), "set_id")
+    return filled.groupBy("cell", "shift").applyInArrow(run, returns)
+
+
+def _relabel(homes: DataFrame, members: DataFrame, corpus: _Corpus) -> DataFrame:
+    """Merge the labels that the cells of `members` link. A cell reports a spanning forest."""
 
-    def join(cell):
+    def forest_of(index, cell):
         labels = cell["label"].to_numpy()
-        index = SetIndex(cell["size"].to_numpy(), *flat_lists(cell["shared"]), threshold)
         roots = merge_labels(index, labels, cell["probes"].to_numpy())
         return pa.table({"node": labels, "root": roots}).filter(labels != roots)
 
-    filled = members.join(sets.select("set_id", "size", "shared"), "set_id")
-    return filled.groupBy("cell", "shift").applyInArrow(join, "node long, root long")
-
-
-def _relabel(homes: DataFrame, links: DataFrame) -> DataFrame:
-    roots = connected_components(links).withColumnRenamed("node", "label")
-    return homes.join(roots, "label", "left").selectExpr(
-        "set_id", "cell", "coalesce(root, label) AS label"
-    )
+    roots = connected_components(_in_cells(members, corpus, forest_of, "node long, root long"))
+    merged = homes.join(roots.withColumnRenamed("node", "label"), "label", "left")
+    return merged.selectExpr("set_id", "cell", "coalesce(root, label) AS label")

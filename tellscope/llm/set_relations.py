@@ -5,6 +5,7 @@ After Wang, Qin, Lin, Zhang and Chang, "Leveraging Set Relations in Exact Set Si
 first; the tokens that it alone has count as standing before them.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -108,6 +109,18 @@ class SetIndex:
         return (found == wanted).sum(axis=1)
 
 
+def all_links(index: SetIndex, labels: np.ndarray, probes: np.ndarray) -> Iterator[Answers]:
+    """The links of each set marked in `probes` to the unmarked sets with a larger label."""
+    order, answers = index.alike_order(), None
+    for row in order[probes[order]]:
+        others = index.candidates(row)
+        others = others[~probes[others] & (labels[others] > labels[row])]
+        if len(others):
+            answers = index.answer(row, others, answers)
+            linked = answers.overlaps >= index.needed(row, index.sizes[others])
+            yield Answers(row, others[linked], answers.overlaps[linked])
+
+
 def merge_labels(index: SetIndex, labels: np.ndarray, probes: np.ndarray) -> np.ndarray:
     """Each set's smallest label after following every link of the sets marked in `probes`.
 

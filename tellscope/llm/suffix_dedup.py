@@ -17,15 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellscope.errors import UsageError
-from tellscope.llm.arrays import (
-    binary_array,
-    changes,
-    flat_bytes,
-    list_array,
-    offsets_of,
-    owners_of,
-    ranges,
-)
+from tellscope.llm.arrays import binary_array, changes, flat_bytes, list_array, offsets_of, ranges
 from tellscope.llm.blocks import BLOCK_BYTES, count_keys, deal, frequency_level, levels_of
 from tellscope.llm.minimizers import Segments, cut_segments
 from tellscope.llm.suffix_arrays import longest_previous_factors, sort_suffixes

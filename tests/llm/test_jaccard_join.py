@@ -9,7 +9,7 @@ import pytest
 from tellscope.errors import UsageError
 from tellscope.llm import queries, queries_sql
 from tellscope.llm.components import connected_components
-from tellscope.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from tellscope.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links
 from tellscope.llm.set_relations import SetIndex
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.llm.corpora import documents, edited, prose, table, with_clashing_columns
@@ -17,13 +17,15 @@ from tests.llm.corpora import documents, edited, prose, table, with_clashing_col
 RESULT = "doc_id", "n_shingles", "component_id"
 
 
+def shingles_of(text, width):
+    words = re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())
+    starts = range(max(len(words) - width + 1, bool(words)))
+    return frozenset(tuple(words[at : at + width]) for at in starts)
+
+
 def by_all_pairs(rows, width, threshold):
     """(doc_id, set size, component) from comparing every pair of sets."""
-    sets = []
-    for _, text in rows:
-        words = re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())
-        starts = range(max(len(words) - width + 1, bool(words)))
-        sets.append({tuple(words[at : at + width]) for at in starts})
+    sets = [shingles_of(text, width) for _, text in rows]
     groups = list(range(len(rows)))
     for one, other in combinations(range(len(rows)), 2):
         shared = len(sets[one] & sets[other])
@@ -57,6 +59,22 @@ def test_groups_equal_those_of_all_pairs(spark, as_if_large, width, threshold, s
     assert_same_rows(tuples(groups, *RESULT), expected)
 
 
+def test_links_are_all_those_between_different_sets(spark):
+    rows = families()
+    sets = {doc_id: shingles_of(text, 5) for doc_id, text in rows}
+    firsts = {own: doc_id for doc_id, own in reversed(sets.items())}
+    expected = [
+        (one, other, shared, shared / union)
+        for one, other in combinations(sorted(firsts.values()), 2)
+        for shared, union in [(len(sets[one] & sets[other]), len(sets[one] | sets[other]))]
+        if 5 * shared >= 4 * union
+    ]
+    frame = documents(spark, [*rows, (-1, None), (-2, None)])
+    links, members = jaccard_links(frame, block_bytes=20_000, cell_load=8000)
+    assert_same_rows(tuples(links), expected)
+    assert tuples(members) == [(-2, -2), (-1, -1), *((n, firsts[own]) for n, own in sets.items())]
+
+
 def test_odd_rows_have_defined_groups(spark):
     words, long = [f"w{n}" for n in range(23)], prose("long", 60_000)
     rows = [
