@@ -17,18 +17,20 @@ from tellscope.llm.columns import bind, derive, whole_text
 from tellscope.llm.shingles import hash_windows, split_words
 from tellscope.llm.udfs import map_texts
 
+MAX_LOSS = 0.4
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 
 # Phrases by which a short line shows itself to be part of a site rather than of its text.
+# A statement of the text's own licence is not among them: later steps may need it.
 BOILERPLATE_PHRASES = (
     "accept (all )?cookies",
     "add to (cart|basket)",
-    "all rights reserved",
     "back to top",
     "click here",
     "cookie (policy|settings)",
+    "copyright (© )?[0-9]{4}",
     "enable javascript",
     "follow us on",
     "lorem ipsum",
@@ -72,7 +74,7 @@ LINE_RULES: Mapping[str, Callable[[Column], Column]] = {
 def judge(
     documents: DataFrame,
     *,
-    max_loss: float = 0.4,
+    max_loss: float = MAX_LOSS,
     rules: Mapping[str, Callable[[Column], Column]] = LINE_RULES,
 ) -> DataFrame:
     """Add the measures of `text`, its cleaned form and the verdict.

@@ -49,6 +49,7 @@ def test_each_rule_removes_its_line_and_leaves_the_prose(spark):
         "unpunctuated": "12 comments",
     }
     body = f"{prose(1, 40)}\n\nShe said: “It costs $5 & more.”\nThey are:\n彼は来た。"
+    body += "\nAll rights reserved.\nLicensed under CC BY 4.0."
     rows = [(at, f"{line}\n{body}") for at, line in enumerate(junk.values())]
     judged = quality.judge(documents(spark, rows))
     assert tuples(judged, "doc_id", "line_faults", "clean_text", "kept") == [
