@@ -28,6 +28,14 @@ from tellscope.study import NUMERIC_FEATURES, SEED, Task
 _MAX_PROFILE_ROWS = 100_000
 _MAX_ROWS_PER_PARTITION = 200_000
 
+# Deep trees cost by their nodes rather than their rows, and Spark divides that work only by rows.
+# So a forest is grown as several groves of this many trees, side by side.
+_GROVE_TREES = 40
+
+# The node histograms that a task holds at once. More of them save passes over many partitions.
+_HISTOGRAM_MB_PER_PARTITION = 32
+_MAX_HISTOGRAM_MB = 256
+
 
 class _Model(RandomForestClassificationModel):
     """PySpark reads every attribute but plain properties when it wraps a model. For `trees` that
@@ -62,22 +70,29 @@ class Forest:
     classes: list[str]
     feature_names: list[str]
     inputs: dict[str, Column]
-    model: RandomForestClassificationModel
+    groves: list[RandomForestClassificationModel]
 
     def score_test_rows(self, features: DataFrame) -> DataFrame:
         """The task's test rows with their `truth` as text, `classes` and `probabilities`."""
         rows = _task_rows(features, self.version, self.task, "test")
-        return self.model.transform(rows.withColumn("features", _vector(self.inputs))).select(
+        rows = rows.withColumn("features", _vector(self.inputs))
+        rows = rows.withColumn("votes", F.array_repeat(F.lit(0.0), len(self.classes)))
+        for grove in self.groves:
+            votes = F.zip_with("votes", vector_to_array("rawPrediction"), lambda a, b: a + b)
+            rows = grove.transform(rows).withColumn("votes", votes).select(*rows.columns)
+        total = sum(F.col("votes")[at] for at in range(len(self.classes)))
+        return rows.select(
             "image_path",
             *TASK_KEY,
             F.col("class_value").alias("truth"),
             F.lit(self.classes).alias("classes"),
-            vector_to_array("probability").alias("probabilities"),
+            F.transform("votes", lambda votes: votes / total).alias("probabilities"),
         )
 
     def importances(self) -> list[tuple[str, float]]:
         """Every feature's share of the mean decrease in Gini impurity, the largest first."""
-        shares = dict(zip(self.inputs, self.model.featureImportances.toArray().tolist()))
+        sums = sum(grove.getNumTrees * grove.featureImportances.toArray() for grove in self.groves)
+        shares = dict(zip(self.inputs, (sums / (sums.sum() or 1)).tolist()))
         pairs = [(name, shares.get(name, 0.0)) for name in self.feature_names]
         return sorted(pairs, key=lambda pair: (-pair[1], pair[0]))
 
@@ -174,10 +189,10 @@ def _fit(
 
     # Bootstrap samples follow row positions. Fixing those makes a forest depend on the data
     # alone, and lets a lost partition be rebuilt as it was.
-    partitions = math.ceil(max(math.sqrt(total) / 32, total / _MAX_ROWS_PER_PARTITION))
+    partitions = math.ceil(max(math.sqrt(total) / 128, total / _MAX_ROWS_PER_PARTITION))
     target = F.col("class_value")
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-    examples = (
+    examples = materialize(
         _task_rows(features, version, task, "train")
         .repartition(partitions, "image_path")
         .sortWithinPartitions("image_path")
@@ -187,13 +202,21 @@ def _fit(
             translate(target, balanced).alias("weight"),
         )
     )
-    model = _Estimator(
-        labelCol="target",
-        weightCol="weight",
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
-        featureSubsetStrategy="sqrt",
-        seed=settings.seed,
-    ).fit(examples)
-    return Forest(version, task, classes, list(candidates), inputs, model)
+
+    def grow(first_tree: int) -> RandomForestClassificationModel:
+        return _Estimator(
+            labelCol="target",
+            weightCol="weight",
+            numTrees=min(_GROVE_TREES, settings.trees - first_tree),
+            maxDepth=settings.max_depth,
+            maxBins=settings.max_bins,
+            featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
+            maxMemoryInMB=min(_MAX_HISTOGRAM_MB, _HISTOGRAM_MB_PER_PARTITION * partitions),
+            # Spark adds a partition's number to the seed, so the groves' seeds lie far apart.
+            seed=settings.seed + (first_tree << 32),
+        ).fit(examples)
+
+    jobs = [partial(grow, first) for first in range(0, settings.trees, _GROVE_TREES)]
+    groves = run_concurrently(features.sparkSession, jobs)
+    return Forest(version, task, classes, list(candidates), inputs, groves)

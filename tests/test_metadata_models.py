@@ -67,8 +67,9 @@ def test_a_forest_finds_the_telling_feature_and_ignores_constants(wide_art):
 
 def test_a_default_forest_grows_as_deep_and_fine_as_spark_allows(wide_art):
     (fitted,) = forest.fit_forests(wide_art, [LABEL_RANDOM])
-    model = fitted.model
-    assert (model.getNumTrees, model.getMaxDepth(), model.getMaxBins()) == (200, 30, 256)
+    assert sum(grove.getNumTrees for grove in fitted.groves) == 200
+    assert {(grove.getMaxDepth(), grove.getMaxBins()) for grove in fitted.groves} == {(30, 256)}
+    assert len({grove.getSeed() for grove in fitted.groves}) == len(fitted.groves)
 
 
 def test_a_version_without_training_rows_stops_the_job_by_name(wide_art):
