@@ -51,6 +51,17 @@ _NOTICE = re.compile(
 )
 _LONGEST_NOTICE = 240
 
+# Headings that open a section of furniture.
+_FURNITURE_TITLE = re.compile(
+    r"(?:\d+ |readers?'? )?(?:comments?|replies|responses)(?: \(\d+\))?|leave a (?:comment|reply)"
+    r"|(?:related|popular|more) (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
+
+# Python's parser raises errors at these two; browsers see a comment and an invalid character.
+_MARKED_SECTION = "<!["
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,}")
+
 
 @dataclass
 class Node:
@@ -74,12 +85,14 @@ class Node:
     in_furniture: bool = False
     in_landmark: bool = False
     in_content: bool = False
+    beside_landmark: bool = False
+    beside_content: bool = False
 
 
 def parse(html: str) -> list[Node]:
     """The nodes of a page in page order, the root first; broken markup is mended as it comes."""
     builder = _Builder()
-    builder.feed(html.replace("<![", "<!-["))
+    builder.feed(_HUGE_REFERENCE.sub("&#0", html.replace(_MARKED_SECTION, "<!-[")))
     builder.close()
     _summarize(builder.nodes)
     return builder.nodes
@@ -103,6 +116,8 @@ def describe(nodes: list[Node]) -> list[tuple]:
             node.holds_content,
             page.holds_landmark and not (node.in_landmark or node.holds_landmark),
             page.holds_content and not (node.in_content or node.holds_content or node.in_landmark),
+            node.beside_landmark,
+            node.beside_content and not node.in_landmark,
             at < headline and not node.holds_headline,
             node.characters == 0,
             min(math.log1p(node.characters / (node.blocks or 1)) / 5, 1.2),
@@ -181,6 +196,10 @@ class _Builder(HTMLParser):
             block.sentences = text[-1] in ".!?。"
             block.notices = len(text) < _LONGEST_NOTICE and bool(_NOTICE.search(text.lower()))
             self.nodes.append(block)
+            opens_section = self.nodes[parent].parent == parent - 1 and parent > 1
+            if opens_section and _FURNITURE_TITLE.fullmatch(text):
+                section = self.nodes[parent - 1]
+                section.furniture |= (section.role, self.nodes[parent].role) == ("box", "heading")
         self.run, self.linked = [], 0
 
 
@@ -227,3 +246,11 @@ def _summarize(nodes: list[Node]) -> None:
             parent.prose += node.prose
             parent.holds_landmark |= node.holds_landmark
             parent.holds_content |= node.holds_content
+    above_landmark = {node.parent for node in below if node.holds_landmark}
+    above_content = {node.parent for node in below if node.holds_content}
+    for node in below:
+        parent = nodes[node.parent]
+        node.beside_landmark = parent.beside_landmark or node.parent in above_landmark
+        node.beside_landmark &= not node.holds_landmark
+        node.beside_content = parent.beside_content or node.parent in above_content
+        node.beside_content &= not node.holds_content

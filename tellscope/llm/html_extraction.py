@@ -106,13 +106,14 @@ def _forest(trees: list[list[Node]]) -> Forest:
 
 
 def _states(nodes: list[Node], main_text: str) -> np.ndarray:
-    """Content starts at the lowest element that holds all of the main text; above it are frames."""
+    """Content starts at the lowest container of all of the main text; above it are frames."""
     wanted = {" ".join(line.split()) for line in main_text.split("\n")} - {""}
     held = np.array([node.text in wanted for node in nodes], int)
     for at in range(len(nodes) - 1, 0, -1):
         held[nodes[at].parent] += held[at]
     states = np.where(held > 0, CONTENT, CLUTTER)
     if held[0]:
-        around = [at for at in np.flatnonzero(held == held[0]) if not nodes[at].text]
+        holders = np.flatnonzero(held == held[0])
+        around = [at for at in holders if nodes[at].role not in ("text", "prose")]
         states[around[:-1]] = FRAME
     return states

@@ -37,7 +37,10 @@ class _Page:
         if self.random.random() < 0.04:
             self.main_blocks.append(self.sentences(8))
             return self.framed(self.paragraph(self.main_blocks[0]))
+        if self.random.random() < 0.1:
+            return self.article()
         middle = self.maybe(0.2, self.advert) + self.article() + self.maybe(0.4, self.comments)
+        middle += self.maybe(0.3 * (self.style != "bare"), self.stray)
         if self.style != "bare" and self.random.random() < 0.4:
             frame = "main" if self.style == "elements" else "div"
             middle = f'<{frame} id="main">{middle}</{frame}>'
@@ -55,17 +58,22 @@ class _Page:
         return f"<html><body>{self.framed(body)}</body></html>"
 
     def article(self) -> str:
-        headline = self.maybe(0.85, lambda: self.main("h1", self.words(2, 10)))
+        headline = self.maybe(0.7, lambda: self.main("h1", self.words(2, 10)))
         if self.style == "elements" and self.random.random() < 0.3:
             headline = f"<header>{headline}</header>"
         marked = self.style != "bare"
+        inserts = (self.advert, self.sidebar) if marked else (self.advert,)
+        wrapping = self.random.choice(("{}", "{}", "{}", "<div>{}</div>"))
         body = "".join(
-            self.passage()
-            + self.maybe(0.1 * marked, self.random.choice((self.advert, self.sidebar)))
-            for _ in range(self.random.choice((1, 2, 4, 8) if marked else (3, 5, 8)))
+            wrapping.format(self.passage()) + self.maybe(0.12, self.random.choice(inserts))
+            for _ in range(self.random.choice((1, 2, 4, 8) if marked else (2, 3, 5, 8)))
         )
         end = self.maybe(0.2 * marked, lambda: self.part("share", self.links()))
         end += self.maybe(0.15, self.comments) + self.maybe(0.1, self.form)
+        if marked and self.random.random() < 0.3:
+            body = f'<div class="entry-content">{body}</div>'
+        elif marked and self.random.random() < 0.15:
+            headline = f'<div class="post-title">{headline}</div>'
         return self.part("article", headline + self.framed(body) + end)
 
     def passage(self) -> str:
@@ -76,8 +84,9 @@ class _Page:
             outer, inner = self.random.choice((("ul", "li"), ("ol", "li"), ("tr", "td")))
             items = "".join(self.main(inner, self.words(1, 9)) for _ in range(3))
             return f"<{outer}>{items}</{outer}>"
-        if draw < 0.3 and self.style != "bare":
-            return self.main("p", self.random.choice((self.words(1, 30), *_NOTICES[:2])))
+        if draw < 0.35 and self.style != "bare":
+            odd_lines = (self.words(1, 2), self.words(1, 30), self.random.choice(_NOTICES[:2]))
+            return self.main("p", self.random.choice(odd_lines))
         tag = self.random.choice(("p",) * 7 + ("div", "blockquote", "pre"))
         return self.main(tag, self.sentences(7))
 
