@@ -250,9 +250,13 @@ def _prefix_entries(corpus: _Corpus) -> DataFrame:
 
 
 def _home_cells(entries: DataFrame, corpus: _Corpus) -> DataFrame:
-    """Each set's `cell`, one of those of its heaviest list, and that list's `centre`."""
-    part = f"pmod(xxhash64(set_id), ceil(list.load / {corpus.cell_load}))"
-    cell = f"pmod(xxhash64(list.token, {part}), {corpus.cells}) AS cell"
+    """Each set's `cell`, one of those of its heaviest list, and that list's `centre`.
+
+    A heavy list has cells of its own; light lists share them.
+    """
+    parts = f"ceil(list.load / {corpus.cell_load})"
+    own = f"xxhash64(list.token, pmod(xxhash64(set_id), {parts}))"
+    cell = f"if({parts} > 1, {own}, pmod({own}, {corpus.cells})) AS cell"
     heaviest = F.max(F.struct("load", "token", "centre")).alias("list")
     return settle(entries.groupBy("set_id").agg(heaviest).selectExpr("set_id", "list.centre", cell))
 
