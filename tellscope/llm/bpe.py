@@ -5,13 +5,14 @@ and merges the distinct pieces as matrices; see `pair_merges`.
 """
 
 import base64
-from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +26,8 @@ from tellscope.llm.word_tokens import SPLIT_PATTERN, encode_by_word
 # Every executor gets a copy of the vocabulary, so its size is checked.
 MAX_TOKENS = 1 << 20
 
-_CHUNK_BYTES = 6 << 20
-_CHUNK_TOKENS = 1 << 20
+_CHUNK_BYTES = 4 << 20
+_CHUNK_TOKENS = 1 << 18
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -48,18 +49,10 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     text has no ids; a text or word of any length is encoded whole. Repeated rows are all encoded,
     other columns pass through, and an empty table gives no rows.
     """
-    byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-    context = documents.sparkSession.sparkContext
-    vocabulary = context.broadcast((_tokens_by_id(ranks), byte_ids, pair_table(ranks)))
+    vocabulary = _share_vocabulary(documents, ranks)
 
     def work(texts):
-        tokens = vocabulary.value[0]
-        ids, counts = encode_by_word(
-            texts,
-            lambda strings: _encode_strings(strings, *vocabulary.value),
-            np.asarray(pc.binary_length(tokens).fill_null(0)),
-        )
-        return list_array(ids, counts)
+        return _encode_texts(texts, *vocabulary.value)
 
     ids = map_texts("text", work, "array<int>", _CHUNK_BYTES)
     return derive(documents, ids, lambda value: {"ids": value})
@@ -73,15 +66,31 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """
     tokens = encoded.sparkSession.sparkContext.broadcast(_tokens_by_id(ranks))
 
-    def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            counts = np.asarray(pc.list_value_length(batch).fill_null(0))
-            for chunk in chunks(counts, _CHUNK_TOKENS):
-                yield _decode_lists(batch[chunk], counts[chunk], tokens.value)
+    def spell(lists: pa.Array) -> pa.Array:
+        return _decode_lists(lists, tokens.value)
 
     return encoded.withColumn("decoded", F.arrow_udf(spell, "binary")("ids"))
 
 
+def round_trip(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """`decode` after `encode`, in one Python process per task rather than two."""
+    vocabulary = _share_vocabulary(documents, ranks)
+
+    def work(texts):
+        ids = _encode_texts(texts, *vocabulary.value)
+        decoded = _decode_lists(ids, vocabulary.value[0])
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    both = map_texts("text", work, "struct<ids: array<int>, decoded: binary>", _CHUNK_BYTES)
+    return derive(documents, both, lambda value: {name: value[name] for name in ("ids", "decoded")})
+
+
+def _share_vocabulary(documents: DataFrame, ranks: dict[bytes, int]) -> Broadcast:
+    byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+    context = documents.sparkSession.sparkContext
+    return context.broadcast((_tokens_by_id(ranks), byte_ids, pair_table(ranks)))
+
+
 def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
     """Each id's bytes; null for unused ids, of which the last is one."""
     tokens = [None] * (max(ranks.values()) + 2)
@@ -90,6 +99,14 @@ def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
     return pa.array(tokens, pa.binary())
 
 
+def _encode_texts(
+    texts: pa.Array, tokens: pa.Array, byte_ids: np.ndarray, table: tuple
+) -> pa.Array:
+    merge = partial(_encode_strings, tokens=tokens, byte_ids=byte_ids, table=table)
+    token_sizes = np.asarray(pc.binary_length(tokens).fill_null(0))
+    return list_array(*encode_by_word(texts, merge, token_sizes))
+
+
 def _encode_strings(
     strings: list[str], tokens: pa.Array, byte_ids: np.ndarray, table: tuple
 ) -> np.ndarray:
@@ -105,7 +122,13 @@ def _encode_strings(
     return np.asarray(list_array(*merge_pieces(table, ids, sizes)).take(pieces.indices).flatten())
 
 
-def _decode_lists(lists: pa.Array, counts: np.ndarray, tokens: pa.Array) -> pa.Array:
+def _decode_lists(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    counts = np.asarray(pc.list_value_length(lists).fill_null(0))
+    parts = [_spell(lists[part], counts[part], tokens) for part in chunks(counts, _CHUNK_TOKENS)]
+    return pa.chunked_array(parts, pa.binary()).combine_chunks()
+
+
+def _spell(lists: pa.Array, counts: np.ndarray, tokens: pa.Array) -> pa.Array:
     ids = np.asarray(lists.flatten().fill_null(-1))
     spelt = tokens.take(np.where((ids < 0) | (ids >= len(tokens)), len(tokens) - 1, ids))
     borders = offsets_of(counts)

@@ -92,7 +92,7 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of their decoded bytes."""
     ranks = bpe.read_ranks(tokenizer_file(MULTILINGUAL_RANKS))
-    both = bpe.decode(bpe.encode(load(spark, sf_dir, DOCUMENTS), ranks), ranks)
+    both = bpe.round_trip(load(spark, sf_dir, DOCUMENTS), ranks)
     # The JSON of a list of numbers is their decimal forms between commas, in brackets.
     listed = F.btrim(F.to_json("ids").cast("binary"), F.lit(b"[]"))
     return both.select(

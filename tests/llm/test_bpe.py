@@ -80,6 +80,7 @@ def test_what_is_no_token_decodes_to_null(spark, ranks):
 def test_tables_without_text(spark, ranks, rows):
     both = bpe.decode(bpe.encode(documents(spark, rows), ranks), ranks)
     assert tuples(both, "ids", "decoded") == [([], b"")] * len(rows)
+    assert tuples(bpe.round_trip(documents(spark, rows), ranks)) == tuples(both)
 
 
 def test_the_query_digests_ids_and_bytes_without_a_shuffle(spark, tables, library):
