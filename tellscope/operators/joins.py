@@ -77,12 +77,21 @@ def replace_by_key(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> Da
     return union_all([without_keys(stored, new, keys), new])
 
 
-def latest_by_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """Every key's rows with its highest `version`, a whole number; null is the lowest."""
+def latest_by_key(
+    rows: DataFrame, keys: Sequence[str], version: str, among: DataFrame | None = None
+) -> DataFrame:
+    """Every key's rows with its highest `version`, a whole number; null is the lowest.
+
+    With `among`, only its keys are looked into and all other rows stay. While those keys are few,
+    `rows` is not shuffled, however many keys it has itself.
+    """
     ranked = rows.withColumn("_version", F.coalesce(F.col(version), F.lit(-(1 << 63))))
-    newest = ranked.groupBy(*keys).agg(F.max("_version").alias("_version"))
-    latest = join_lookup(ranked, newest, [*keys, "_version"], "left_semi")
-    return latest.select(*map(quoted, rows.columns))
+    contested, stays = ranked.select(*keys, "_version"), "_version = _newest"
+    if among is not None:
+        contested = join_lookup(contested, among.select(*keys).distinct(), keys, "left_semi")
+        stays += " OR _newest IS NULL"
+    newest = contested.groupBy(*keys).agg(F.max("_version").alias("_newest"))
+    return join_lookup(ranked, newest, keys, "left").where(stays).select(*map(quoted, rows.columns))
 
 
 def shuffle_width(frame: DataFrame) -> int:

@@ -160,7 +160,8 @@ def _merge(index: _Index, base: list[DataFrame], upserts: list[DataFrame]) -> Da
     if not upserts:
         return base[0]
     if index.sequence_by:
-        return latest_by_key(union_all(base + upserts), index.keys, index.sequence_by)
+        touched = union_all(upserts) if base else None
+        return latest_by_key(union_all(base + upserts), index.keys, index.sequence_by, touched)
     new = upserts[0]
     if len(upserts) > 1:
         saves = union_all(rows.withColumn("_save", F.lit(n)) for n, rows in enumerate(upserts))
