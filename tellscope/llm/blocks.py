@@ -19,9 +19,11 @@ from tellscope.llm.arrays import binary_array, flat_bytes
 
 BLOCK_BYTES = 8 << 20
 
-_ROW_BYTES = 64
+# A small corpus is still dealt into this many blocks, if they are worth a task each.
+_FEWEST_BLOCKS = 32
 _SMALLEST_BLOCK_BYTES = 1 << 20
-_BLOCKS_PER_CORE = 4
+
+_ROW_BYTES = 64
 _CORPUS_ORDER = [("doc_id", "ascending"), ("text_hash", "ascending")]
 
 
@@ -54,12 +56,11 @@ class Blocks:
         return self.rows.groupBy("block").cogroup(mail.groupBy("block")).applyInArrow(run, returns)
 
 
-def deal(documents: DataFrame, block_bytes: int, *, use_all_cores: bool = True) -> Blocks:
+def deal(documents: DataFrame, block_bytes: int) -> Blocks:
     """Deal rows by a hash of doc_id and text into blocks of about `block_bytes` of text.
 
     Copies of a text part ways by their ids. Rows equal in both that would overfill a block are
     parted by the partition they were read from; there is at most one such group per block.
-    `use_all_cores` makes the blocks of a small corpus smaller, so that they depend on the cluster.
     """
     rows = documents.withColumn("text_hash", F.xxhash64("text"))
     draw = F.xxhash64("doc_id", "text_hash")
@@ -71,10 +72,7 @@ def deal(documents: DataFrame, block_bytes: int, *, use_all_cores: bool = True)
         .agg(F.coalesce(F.sum("bytes"), F.lit(1)), F.collect_list(F.when(heavy, F.col("draw"))))
         .first()
     )
-    count = math.ceil(total / block_bytes)
-    if use_all_cores:
-        busy = _BLOCKS_PER_CORE * documents.sparkSession.sparkContext.defaultParallelism
-        count = max(count, min(busy, total // _SMALLEST_BLOCK_BYTES))
+    count = max(math.ceil(total / block_bytes), min(_FEWEST_BLOCKS, total // _SMALLEST_BLOCK_BYTES))
     if heavy_draws:
         draw = F.xxhash64(draw, F.when(draw.isin(heavy_draws), F.spark_partition_id()))
     return Blocks(rows.withColumn("block", F.pmod(draw, F.lit(count)).cast("int")), count)

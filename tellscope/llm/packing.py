@@ -65,7 +65,7 @@ def pack(
         return _lay_out(block, texts["doc_id"], ids, counts + 1, tiers, replicas)
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-    return deal(texts, block_bytes, use_all_cores=False).apply(work, _PIECES)
+    return deal(texts, block_bytes).apply(work, _PIECES)
 
 
 def assemble(pieces: DataFrame) -> DataFrame:
