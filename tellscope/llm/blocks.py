@@ -41,7 +41,7 @@ class Blocks:
         """The rows that `work(block, documents)` makes of every block."""
 
         def run(key, documents):
-            return work(key[0].as_py(), documents.sort_by(_CORPUS_ORDER))
+            return _run(work, key, documents)
 
         return self.rows.groupBy("block").applyInArrow(run, returns)
 
@@ -51,7 +51,7 @@ class Blocks:
         """As `apply`; the third argument holds the rows of `mail` addressed to the block."""
 
         def run(key, documents, received):
-            return work(key[0].as_py(), documents.sort_by(_CORPUS_ORDER), received)
+            return _run(work, key, documents, received)
 
         return self.rows.groupBy("block").cogroup(mail.groupBy("block")).applyInArrow(run, returns)
 
@@ -124,3 +124,10 @@ def levels_of(keys: np.ndarray, mail: pa.Table) -> np.ndarray:
     if len(distinct) != len(levels):
         raise RuntimeError("the documents changed between two readings of the same block")
     return levels[slots]
+
+
+def _run(work: Callable, key: tuple, documents: pa.Table, *mail: pa.Table) -> pa.Table:
+    result = work(key[0].as_py(), documents.sort_by(_CORPUS_ORDER), *mail)
+    # Workers outlive their tasks, and numpy cannot reuse what Arrow keeps in its pool.
+    pa.default_memory_pool().release_unused()
+    return result
