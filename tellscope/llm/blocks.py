@@ -15,15 +15,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellscope.llm.arrays import binary_array, flat_bytes
+from tellscope.llm.arrays import binary_array, changes, flat_bytes
 
 BLOCK_BYTES = 8 << 20
 
+# With more buckets than this, a block would have too few keys for each to be worth a row.
+FAN_OUT = 1 << 14
+
 # A small corpus is still dealt into this many blocks, if they are worth a task each.
 _FEWEST_BLOCKS = 32
 _SMALLEST_BLOCK_BYTES = 1 << 20
 
 _ROW_BYTES = 64
+_ASKED = "block int, bucket int, keys binary, counts binary"
+_MAIL = "block int, bucket int, levels binary"
 _CORPUS_ORDER = [("doc_id", "ascending"), ("text_hash", "ascending")]
 
 
@@ -83,38 +88,37 @@ def frequency_level(counts: np.ndarray | int) -> np.ndarray:
     return np.ceil(4 * np.log2(counts)).astype(np.uint8)
 
 
-def count_keys(blocks: Blocks, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+def count_keys(
+    blocks: Blocks, keys_of: Callable[[pa.Table], np.ndarray], fan_out: int = FAN_OUT
+) -> DataFrame:
     """Mail that tells each block how often its 64-bit keys occur in the corpus; see `levels_of`.
 
     A key's upper half picks the bucket that counts it and only its lower half travels, so about
-    one key in some thousands is counted together with another. A count is never too low, and
-    every block is told the same for a key. However common a key is, a block sends it once.
+    one key in some thousands is counted together with another. A count below 2^32 is never too
+    low, and every block is told the same for a key. However common a key is, a block sends it once.
+
+    There are as many buckets as blocks. Beyond `fan_out` of them, keys go through relays, one for
+    each pair of a group of blocks and a group of buckets. A task then writes only the square root
+    of that many rows, and blocks are told the same.
     """
     buckets = blocks.count
+    relayed, group = buckets > fan_out, math.isqrt(buckets - 1) + 1
 
     def ask(block, documents):
         keys, counts = np.unique(keys_of(documents), return_counts=True)
         homes = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-        homes, starts = np.unique(homes, return_index=True)
-        offsets = 4 * np.append(starts, len(keys))
-        return pa.table(
-            {
-                "block": np.full(len(homes), block, np.int32),
-                "bucket": homes.astype(np.int32),
-                "keys": binary_array(keys.astype(np.uint32), offsets),
-                "counts": binary_array(counts.astype(np.uint32), offsets),
-            }
-        )
-
-    def answer(asked):
-        keys, offsets = flat_bytes(asked["keys"])
-        _, slots = np.unique(keys.view(np.uint32), return_inverse=True)
-        totals = np.bincount(slots, flat_bytes(asked["counts"])[0].view(np.uint32))
-        levels = binary_array(frequency_level(totals)[slots], offsets // 4)
-        return asked.select(["block", "bucket"]).append_column("levels", levels)
-
-    asked = blocks.apply(ask, "block int, bucket int, keys binary, counts binary")
-    return asked.groupBy("bucket").applyInArrow(answer, "block int, bucket int, levels binary")
+        if not relayed:
+            return _parcels(block, homes, keys=keys, counts=counts)
+        relays = block // group * group + homes // group
+        return _parcels(block, relays, keys=keys, counts=counts, homes=homes)
+
+    if not relayed:
+        return blocks.apply(ask, _ASKED).groupBy("bucket").applyInArrow(_answer, _MAIL)
+    # A relay is a bucket to the blocks and a block to the buckets.
+    at_relays = blocks.apply(ask, f"{_ASKED}, homes binary").groupBy("bucket")
+    at_buckets = at_relays.applyInArrow(_pass_on, _ASKED).groupBy("bucket")
+    answers = at_buckets.applyInArrow(_answer, _MAIL)
+    return at_relays.cogroup(answers.groupBy("block")).applyInArrow(_pass_back, _MAIL)
 
 
 def levels_of(keys: np.ndarray, mail: pa.Table) -> np.ndarray:
@@ -126,6 +130,43 @@ def levels_of(keys: np.ndarray, mail: pa.Table) -> np.ndarray:
     return levels[slots]
 
 
+def _parcels(block: int, buckets: np.ndarray, **contents: np.ndarray) -> pa.Table:
+    """A row for each run of `buckets`, with that stretch of all `contents` as 32-bit numbers."""
+    starts = np.flatnonzero(changes(buckets))
+    offsets = 4 * np.append(starts, len(buckets))
+    packed = {name: binary_array(own.astype(np.uint32), offsets) for name, own in contents.items()}
+    senders = np.full(len(starts), block, np.int32)
+    return pa.table({"block": senders, "bucket": buckets[starts].astype(np.int32), **packed})
+
+
+def _unpack(parcels: pa.Table, name: str) -> np.ndarray:
+    return flat_bytes(parcels[name])[0].view(np.uint32)
+
+
+def _reply(asked: pa.Table, levels: np.ndarray) -> pa.Table:
+    packed = binary_array(levels, flat_bytes(asked["keys"])[1] // 4)
+    return asked.select(["block", "bucket"]).append_column("levels", packed)
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    _, slots = np.unique(_unpack(asked, "keys"), return_inverse=True)
+    return _reply(asked, frequency_level(np.bincount(slots, _unpack(asked, "counts")))[slots])
+
+
+def _keys_with_homes(asked: pa.Table) -> np.ndarray:
+    return _unpack(asked, "homes").astype(np.uint64) << np.uint64(32) | _unpack(asked, "keys")
+
+
+def _pass_on(asked: pa.Table) -> pa.Table:
+    keys, slots = np.unique(_keys_with_homes(asked), return_inverse=True)
+    counts = np.bincount(slots, _unpack(asked, "counts")).clip(max=np.iinfo(np.uint32).max)
+    return _parcels(asked["bucket"][0].as_py(), keys >> np.uint64(32), keys=keys, counts=counts)
+
+
+def _pass_back(asked: pa.Table, mail: pa.Table) -> pa.Table:
+    return _reply(asked, levels_of(_keys_with_homes(asked), mail))
+
+
 def _run(work: Callable, key: tuple, documents: pa.Table, *mail: pa.Table) -> pa.Table:
     result = work(key[0].as_py(), documents.sort_by(_CORPUS_ORDER), *mail)
     # Workers outlive their tasks, and numpy cannot reuse what Arrow keeps in its pool.

@@ -1,7 +1,9 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from tellscope.llm.blocks import count_keys, deal, frequency_level, levels_of
+from tellscope.llm.arrays import scramble
+from tellscope.llm.blocks import FAN_OUT, count_keys, deal, frequency_level, levels_of
 from tests.compare import tuples
 from tests.llm.corpora import documents, prose
 
@@ -15,7 +17,8 @@ def test_neither_copies_nor_identical_rows_fill_one_block(spark):
     assert max(sizes)[0] < 300
 
 
-def test_every_block_learns_the_counts_of_the_whole_corpus(spark):
+@pytest.mark.parametrize("fan_out", [FAN_OUT, 2])
+def test_every_block_learns_the_counts_of_the_whole_corpus(spark, fan_out):
     blocks = deal(documents(spark, [(n, prose(n, 20)) for n in range(100)]), 2000)
 
     def keys_of(block):
@@ -25,6 +28,25 @@ def test_every_block_learns_the_counts_of_the_whole_corpus(spark):
         levels = levels_of(keys_of(block), mail).astype(np.int64)
         return pa.table({"doc_id": block["doc_id"], "level": levels})
 
-    found = blocks.apply_with(count_keys(blocks, keys_of), report, "doc_id long, level long")
+    mail = count_keys(blocks, keys_of, fan_out)
+    found = blocks.apply_with(mail, report, "doc_id long, level long")
     assert blocks.count > 5
     assert tuples(found) == [(n, frequency_level(2 * int(n**0.5) + 1)) for n in range(100)]
+
+
+def test_relays_tell_the_same_in_far_fewer_rows(spark):
+    blocks = deal(documents(spark, [(n, "text") for n in range(1000)]), 500)
+
+    def keys_of(block):
+        draws = block["doc_id"].to_numpy()[:, None] * np.arange(200)
+        return scramble(draws.ravel().astype(np.uint64))
+
+    def told(fan_out):
+        mail, levels = tuples(count_keys(blocks, keys_of, fan_out)), {}
+        for block, _, parcel in mail:
+            levels[block] = levels.get(block, b"") + parcel
+        return levels, len(mail)
+
+    (direct, direct_rows), (relayed, relayed_rows) = told(FAN_OUT), told(16)
+    assert relayed == direct
+    assert 10 * relayed_rows < direct_rows
