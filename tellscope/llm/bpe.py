@@ -11,10 +11,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from tellscope.errors import DataCheckError
 from tellscope.llm.arrays import binary_array, chunks, flat_bytes, list_array, offsets_of, ranges
@@ -107,12 +107,19 @@ def _encode_texts(
     return list_array(*encode_by_word(texts, merge, token_sizes))
 
 
+def _split(strings: list[str]) -> pa.Array:
+    """The bytes of every match of `SPLIT_PATTERN`.
+
+    Engines differ on which recent characters are letters or digits; this one agrees with tiktoken.
+    """
+    matches = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+    return pa.array((piece for string in strings for piece, _ in matches(string)), pa.binary())
+
+
 def _encode_strings(
     strings: list[str], tokens: pa.Array, byte_ids: np.ndarray, table: tuple
 ) -> np.ndarray:
-    split = regex.compile(SPLIT_PATTERN).findall
-    pieces = pa.array(map(split, strings), pa.list_(pa.string())).flatten().cast(pa.binary())
-    pieces = pieces.dictionary_encode()
+    pieces = _split(strings).dictionary_encode()
     data, offsets = flat_bytes(pieces.dictionary)
     known = np.asarray(pc.index_in(pieces.dictionary, tokens).fill_null(-1))
 
