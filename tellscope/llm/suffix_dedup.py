@@ -6,8 +6,10 @@ length matter. So the suffixes are dealt into shards by the anchor of their firs
 occurs once in the corpus is not sent at all. Each shard builds its suffix array, reads the earlier
 matches from it, and sends the matched byte ranges back to the documents.
 
-A block sends equal segments once. The suffixes under a very common anchor, such as those around a
-boilerplate line, are dealt one by one instead, each as a 128-bit name of its first bytes.
+A block sends equal segments once. Those under a very common anchor, such as a boilerplate line or
+a much copied text, are *crowded*: they are dealt by their whole content, so that copies meet and
+are settled at once. Only the first copy's suffixes go on, one by one, to a second set of shards,
+each as a 128-bit name of its first bytes.
 """
 
 import numpy as np
@@ -17,7 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellscope.errors import UsageError
-from tellscope.llm.arrays import binary_array, changes, flat_bytes, list_array, offsets_of, ranges
+from tellscope.llm.arrays import (
+    binary_array,
+    changes,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    owners_of,
+    ranges,
+    scramble,
+)
 from tellscope.llm.blocks import BLOCK_BYTES, count_keys, deal, frequency_level, levels_of
 from tellscope.llm.minimizers import Segments, cut_segments
 from tellscope.llm.suffix_arrays import longest_previous_factors, sort_suffixes
@@ -28,9 +39,11 @@ _NAME_BYTES = 16
 _SHARDS_PER_BLOCK = 4
 _SEGMENTS_PER_ARRAY = 512
 _SEGMENTS = (
-    "shard int, named boolean, lot int, doc_id long, text_hash long, "
+    "shard int, crowded boolean, lot int, doc_id long, text_hash long, "
     "block int, start long, content binary"
 )
+_MATCHES = "block int, start long, end long"
+_CORPUS_ORDER = [(key, "ascending") for key in ("doc_id", "text_hash", "block", "start")]
 
 
 def remove_repeats(
@@ -58,24 +71,28 @@ def remove_repeats(
         raise UsageError(f"min_bytes must be at least {_NAME_BYTES}")
     row = F.struct("*").withField("text", F.lit("")).alias("row")
     blocks = deal(documents.select(F.col("doc_id").cast("long"), "text", row), block_bytes)
-    shards = _SHARDS_PER_BLOCK * blocks.count
+    count = blocks.count
 
     def anchors(texts):
         return cut_segments(*flat_bytes(texts["text"]), min_bytes).anchors
 
     def send(block, texts, frequencies):
-        return _send_segments(block, texts, frequencies, min_bytes, shards, common_anchor)
+        return _send_segments(block, texts, frequencies, min_bytes, count, common_anchor)
+
+    def name_windows(shard):
+        return _name_windows(shard, min_bytes, _SHARDS_PER_BLOCK * count)
 
-    def search(shard):
-        return _search_shard(shard, min_bytes, keep_first)
+    def search(rows, depth):
+        return rows.groupBy("shard").applyInArrow(
+            lambda shard: _search_shard(shard, min_bytes, depth, keep_first), _MATCHES
+        )
 
     def cut(_, texts, matches):
         return _cut_matches(texts, matches, min_bytes, keep_first, whole_characters)
 
     segments = blocks.apply_with(count_keys(blocks, anchors), send, _SEGMENTS)
-    matches = segments.groupBy("shard", "named").applyInArrow(
-        search, "block int, start long, end long"
-    )
+    names = segments.groupBy("shard").applyInArrow(name_windows, _SEGMENTS)
+    matches = search(segments, min_bytes).union(search(names, _NAME_BYTES))
     shape = blocks.rows.selectExpr(
         "row",
         "text",
@@ -102,54 +119,74 @@ def _copies(contents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _send_segments(
-    block: int, texts: pa.Table, frequencies: pa.Table, length: int, shards: int, common: int
+    block: int, texts: pa.Table, frequencies: pa.Table, length: int, blocks: int, common: int
 ) -> pa.Table:
-    """The block's first copy of every segment whose anchor recurs, addressed to its shard."""
+    """The block's first copy of every segment whose anchor recurs, addressed to its shard.
+
+    A crowded segment is salted so that about `common` blocks at most send it to one shard.
+    """
     data, offsets = flat_bytes(texts["text"])
     segments = cut_segments(data, offsets, length)
     levels = levels_of(segments.anchors, frequencies)
-    segments, crowded = segments.select(levels > 0), levels[levels > 0] > frequency_level(common)
+    segments, levels = segments.select(levels > 0), levels[levels > 0]
     contents = _contents(data, segments, length)
     first = ~_copies(contents)[0]
+    segments, levels, contents = segments.select(first), levels[first], contents.filter(first)
 
-    def addressed(starts, keys, content, named):
-        owners = np.searchsorted(offsets, starts, "right") - 1
-        return pa.table(
-            {
-                "shard": (keys % np.uint64(shards)).astype(np.int32),
-                "named": np.full(len(starts), named),
-                "lot": (keys >> np.uint64(48)).astype(np.int32),
-                "doc_id": texts["doc_id"].take(owners),
-                "text_hash": texts["text_hash"].take(owners),
-                "block": np.full(len(starts), block, np.int32),
-                "start": starts,
-                "content": content,
-            }
-        )
+    keys, crowded = segments.anchors.copy(), levels > frequency_level(common)
+    digests = map(xxhash.xxh3_64_intdigest, contents.filter(crowded).to_pylist())
+    doublings = frequency_level(common << np.arange(((blocks - 1) // common).bit_length()))
+    salts = block % (1 << np.searchsorted(doublings, levels[crowded]))
+    keys[crowded] = scramble(np.fromiter(digests, np.uint64) + salts.astype(np.uint64))
+
+    owners = np.searchsorted(offsets, segments.starts, "right") - 1
+    return pa.table(
+        {
+            "shard": (keys % np.uint64(_SHARDS_PER_BLOCK * blocks)).astype(np.int32),
+            "crowded": crowded,
+            "lot": _lots(segments.anchors),
+            "doc_id": texts["doc_id"].take(owners),
+            "text_hash": texts["text_hash"].take(owners),
+            "block": np.full(len(keys), block, np.int32),
+            "start": segments.starts,
+            "content": contents,
+        }
+    )
 
-    whole, parted = segments.select(first & ~crowded), segments.select(first & crowded)
-    starts, text = ranges(parted.starts, parted.windows), memoryview(data)
+
+def _name_windows(shard: pa.Table, length: int, shards: int) -> pa.Table:
+    """Each window of the shard's first copy of every crowded segment, addressed by its name."""
+    crowded = shard.filter(shard["crowded"]).sort_by(_CORPUS_ORDER)
+    firsts = crowded.filter(~_copies(crowded["content"].combine_chunks())[0])
+    data, offsets = flat_bytes(firsts["content"])
+    windows, text = np.diff(offsets) - length + 1, memoryview(data)
+    starts, owners = ranges(offsets[:-1], windows), owners_of(windows)
     digests = (xxhash.xxh3_128_digest(text[start : start + length]) for start in starts)
     names = np.fromiter(digests, f"V{_NAME_BYTES}", len(starts)).view(np.uint64)
-    named = binary_array(names, _NAME_BYTES * np.arange(len(starts) + 1))
-    return pa.concat_tables(
-        [
-            addressed(whole.starts, whole.anchors, contents.filter(first & ~crowded), False),
-            addressed(starts, names[::2], named, True),
-        ]
+    return pa.table(
+        {
+            "shard": (names[::2] % np.uint64(shards)).astype(np.int32),
+            "crowded": np.zeros(len(starts), bool),
+            "lot": _lots(names[::2]),
+            **{key: firsts[key].take(owners) for key in ("doc_id", "text_hash", "block")},
+            "start": ranges(firsts["start"].to_numpy(), windows),
+            "content": binary_array(names, _NAME_BYTES * np.arange(len(starts) + 1)),
+        }
     )
 
 
-def _search_shard(shard: pa.Table, length: int, keep_first: bool) -> pa.Table:
-    """The byte ranges, by block, of the shard's repeated windows.
+def _lots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(48)).astype(np.int32)
+
+
+def _search_shard(shard: pa.Table, length: int, depth: int, keep_first: bool) -> pa.Table:
+    """The byte ranges, by block, of the shard's repeated windows, each known by `depth` bytes.
 
     Equal windows have the same `lot`, so the shard is searched in several small suffix arrays,
-    each over some lots' distinct segments in corpus order.
+    each over some lots' distinct segments in corpus order. Crowded segments match only as a whole.
     """
-    depth = _NAME_BYTES if shard["named"][0].as_py() else length
     arrays = shard["lot"].to_numpy() % (len(shard) // _SEGMENTS_PER_ARRAY + 1)
-    order = ("array", "doc_id", "text_hash", "block", "start")
-    shard = shard.append_column("array", [arrays]).sort_by([(key, "ascending") for key in order])
+    shard = shard.append_column("array", [arrays]).sort_by([("array", "ascending"), *_CORPUS_ORDER])
     contents = shard["content"].combine_chunks()
     text, offsets = flat_bytes(contents)
     windows = np.diff(offsets) - depth + 1
@@ -157,9 +194,9 @@ def _search_shard(shard: pa.Table, length: int, keep_first: bool) -> pa.Table:
 
     copies = np.flatnonzero(later if keep_first else copied)
     runs = [(copies, np.zeros_like(copies), windows[copies])]
-    distinct = np.flatnonzero(~later)
+    distinct = np.flatnonzero(~later & ~shard["crowded"].to_numpy())
     borders = np.flatnonzero(changes(shard["array"].to_numpy()[distinct]))
-    for rows in np.split(distinct, borders[1:]):
+    for rows in np.split(distinct, borders)[1:]:
         positions = ranges(offsets[rows], windows[rows])
         suffixes, common = sort_suffixes(text, positions, depth)
         factors = longest_previous_factors(suffixes, common, depth)

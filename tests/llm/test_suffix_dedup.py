@@ -52,7 +52,12 @@ def tangled_texts():
 @pytest.mark.parametrize("keep_first", [True, False])
 @pytest.mark.parametrize(
     "length, sizes",
-    [(200, {}), (200, {"block_bytes": 9000, "common_anchor": 8}), (17, {"block_bytes": 20_000})],
+    [
+        (200, {}),
+        (200, {"block_bytes": 9000, "common_anchor": 8}),
+        (200, {"block_bytes": 9000, "common_anchor": 1}),
+        (17, {"block_bytes": 20_000}),
+    ],
 )
 def test_cuts_equal_those_of_a_count_of_all_windows(spark, length, sizes, keep_first):
     texts = tangled_texts()
@@ -63,6 +68,20 @@ def test_cuts_equal_those_of_a_count_of_all_windows(spark, length, sizes, keep_f
     assert outcome(cut) == by_every_window(texts, length, keep_first)
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_many_texts_with_copies_in_most_blocks(spark, keep_first):
+    originals = [f"{prose(n, 40)} {prose('shared', 30)} {prose(-n, 10)}" for n in range(6)]
+    texts = [edited(text, at, at % 9 == 0) for at, text in enumerate(originals * 60)]
+    cut = remove_repeats(
+        documents(spark, enumerate(texts)),
+        keep_first=keep_first,
+        whole_characters=False,
+        block_bytes=5000,
+        common_anchor=16,
+    )
+    assert outcome(cut) == by_every_window(texts, 200, keep_first)
+
+
 @settings(deadline=None)
 @given(st.text("ab\0", min_size=12, max_size=60))
 def test_longest_previous_factors_by_their_definition(text):
