@@ -8,8 +8,9 @@ matches from it, and sends the matched byte ranges back to the documents.
 
 A block sends equal segments once. Those under a very common anchor, such as a boilerplate line or
 a much copied text, are *crowded*: they are dealt by their whole content, so that copies meet and
-are settled at once. Only the first copy's suffixes go on, one by one, to a second set of shards,
-each as a 128-bit name of its first bytes.
+are settled at once. The first copies are searched in even *batches*. To match across batches, a
+suffix travels by itself as a 128-bit name of its first bytes: once per batch, and only if a count
+of the names shows that another batch has it too.
 """
 
 import numpy as np
@@ -25,11 +26,10 @@ from tellscope.llm.arrays import (
     flat_bytes,
     list_array,
     offsets_of,
-    owners_of,
     ranges,
     scramble,
 )
-from tellscope.llm.blocks import BLOCK_BYTES, count_keys, deal, frequency_level, levels_of
+from tellscope.llm.blocks import BLOCK_BYTES, Blocks, count_keys, deal, frequency_level, levels_of
 from tellscope.llm.minimizers import Segments, cut_segments
 from tellscope.llm.suffix_arrays import longest_previous_factors, sort_suffixes
 
@@ -38,12 +38,14 @@ COMMON_ANCHOR = 1024
 _NAME_BYTES = 16
 _SHARDS_PER_BLOCK = 4
 _SEGMENTS_PER_ARRAY = 512
+
+# `home` is the block of a segment's document, and `start` its place in that block's text.
 _SEGMENTS = (
     "shard int, crowded boolean, lot int, doc_id long, text_hash long, "
-    "block int, start long, content binary"
+    "home int, start long, content binary"
 )
 _MATCHES = "block int, start long, end long"
-_CORPUS_ORDER = [(key, "ascending") for key in ("doc_id", "text_hash", "block", "start")]
+_CORPUS_ORDER = [(key, "ascending") for key in ("doc_id", "text_hash", "home", "start")]
 
 
 def remove_repeats(
@@ -79,20 +81,13 @@ def remove_repeats(
     def send(block, texts, frequencies):
         return _send_segments(block, texts, frequencies, min_bytes, count, common_anchor)
 
-    def name_windows(shard):
-        return _name_windows(shard, min_bytes, _SHARDS_PER_BLOCK * count)
-
-    def search(rows, depth):
-        return rows.groupBy("shard").applyInArrow(
-            lambda shard: _search_shard(shard, min_bytes, depth, keep_first), _MATCHES
-        )
-
     def cut(_, texts, matches):
         return _cut_matches(texts, matches, min_bytes, keep_first, whole_characters)
 
     segments = blocks.apply_with(count_keys(blocks, anchors), send, _SEGMENTS)
-    names = segments.groupBy("shard").applyInArrow(name_windows, _SEGMENTS)
-    matches = search(segments, min_bytes).union(search(names, _NAME_BYTES))
+    matches = _search(segments, min_bytes, min_bytes, keep_first).union(
+        _search_crowded(segments, count, min_bytes, keep_first)
+    )
     shape = blocks.rows.selectExpr(
         "row",
         "text",
@@ -105,6 +100,30 @@ def remove_repeats(
     return blocks.apply_with(matches, cut, shape.schema).select(whole.alias("row")).select("row.*")
 
 
+def _search(segments: DataFrame, length: int, depth: int, keep_first: bool) -> DataFrame:
+    return segments.groupBy("shard").applyInArrow(
+        lambda shard: _search_shard(shard, length, depth, keep_first), _MATCHES
+    )
+
+
+def _search_crowded(segments: DataFrame, blocks: int, length: int, keep_first: bool) -> DataFrame:
+    """The matches between different crowded segments, within batches and across them."""
+    firsts = segments.groupBy("shard").applyInArrow(_first_crowded, f"{_SEGMENTS}, block int")
+    batches = Blocks(firsts, blocks)
+
+    def keys(batch):
+        return _distinct_windows(batch, length)[1][:, 0]
+
+    def send(_, batch, frequencies):
+        return _send_names(batch, frequencies, length, _SHARDS_PER_BLOCK * blocks)
+
+    def search(_, batch):
+        return _search_shard(batch, length, length, keep_first)
+
+    names = batches.apply_with(count_keys(batches, keys), send, _SEGMENTS)
+    return batches.apply(search, _MATCHES).union(_search(names, length, _NAME_BYTES, keep_first))
+
+
 def _contents(data: np.ndarray, segments: Segments, length: int) -> pa.Array:
     text, ends = data.tobytes(), segments.starts + segments.windows + length - 1
     pieces = [text[start:end] for start, end in zip(segments.starts.tolist(), ends.tolist())]
@@ -147,30 +166,47 @@ def _send_segments(
             "lot": _lots(segments.anchors),
             "doc_id": texts["doc_id"].take(owners),
             "text_hash": texts["text_hash"].take(owners),
-            "block": np.full(len(keys), block, np.int32),
+            "home": np.full(len(keys), block, np.int32),
             "start": segments.starts,
             "content": contents,
         }
     )
 
 
-def _name_windows(shard: pa.Table, length: int, shards: int) -> pa.Table:
-    """Each window of the shard's first copy of every crowded segment, addressed by its name."""
+def _first_crowded(shard: pa.Table) -> pa.Table:
+    """The shard's first copy of each crowded segment, as a plain one with its batch as `block`."""
     crowded = shard.filter(shard["crowded"]).sort_by(_CORPUS_ORDER)
     firsts = crowded.filter(~_copies(crowded["content"].combine_chunks())[0])
-    data, offsets = flat_bytes(firsts["content"])
-    windows, text = np.diff(offsets) - length + 1, memoryview(data)
-    starts, owners = ranges(offsets[:-1], windows), owners_of(windows)
+    plain = firsts.drop_columns("crowded").append_column("crowded", [np.zeros(len(firsts), bool)])
+    return plain.append_column("block", [firsts["shard"].to_numpy() // _SHARDS_PER_BLOCK])
+
+
+def _distinct_windows(segments: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct window first starts in the contents, and its name as two numbers."""
+    data, offsets = flat_bytes(segments["content"])
+    starts, text = ranges(offsets[:-1], np.diff(offsets) - length + 1), memoryview(data)
     digests = (xxhash.xxh3_128_digest(text[start : start + length]) for start in starts)
-    names = np.fromiter(digests, f"V{_NAME_BYTES}", len(starts)).view(np.uint64)
+    names = np.fromiter(digests, f"V{_NAME_BYTES}", len(starts))
+    names, firsts = np.unique(names, return_index=True)
+    return starts[firsts], names.view(np.uint64).reshape(-1, 2)
+
+
+def _send_names(batch: pa.Table, frequencies: pa.Table, length: int, shards: int) -> pa.Table:
+    """The batch's first copy of every window that others have too, addressed by its name."""
+    batch = batch.sort_by(_CORPUS_ORDER)
+    starts, names = _distinct_windows(batch, length)
+    recurs = levels_of(names[:, 0], frequencies) > 0
+    starts, names = starts[recurs], names[recurs]
+    _, offsets = flat_bytes(batch["content"])
+    owners = np.searchsorted(offsets, starts, "right") - 1
     return pa.table(
         {
-            "shard": (names[::2] % np.uint64(shards)).astype(np.int32),
-            "crowded": np.zeros(len(starts), bool),
-            "lot": _lots(names[::2]),
-            **{key: firsts[key].take(owners) for key in ("doc_id", "text_hash", "block")},
-            "start": ranges(firsts["start"].to_numpy(), windows),
-            "content": binary_array(names, _NAME_BYTES * np.arange(len(starts) + 1)),
+            "shard": (names[:, 0] % np.uint64(shards)).astype(np.int32),
+            "crowded": np.zeros(len(names), bool),
+            "lot": _lots(names[:, 0]),
+            **{key: batch[key].take(owners) for key in ("doc_id", "text_hash", "home")},
+            "start": batch["start"].to_numpy()[owners] + starts - offsets[owners],
+            "content": binary_array(names.ravel(), _NAME_BYTES * np.arange(len(names) + 1)),
         }
     )
 
@@ -211,7 +247,7 @@ def _search_shard(shard: pa.Table, length: int, depth: int, keep_first: bool) ->
     rows, skipped, counts = map(np.concatenate, zip(*runs))
     starts = shard["start"].to_numpy()[rows] + skipped
     return pa.table(
-        {"block": shard["block"].take(rows), "start": starts, "end": starts + counts + length - 1}
+        {"block": shard["home"].take(rows), "start": starts, "end": starts + counts + length - 1}
     )
 
 
