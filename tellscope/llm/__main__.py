@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tellscope.llm import bpe, html_extraction, packing, quality, top_k
+from tellscope.llm.fingerprints import with_fingerprint
+from tellscope.llm.hard_negatives import mine_hard_negatives
 from tellscope.llm.jaccard_join import jaccard_components
+from tellscope.llm.lexical_search import rank_documents
 from tellscope.llm.pii import find_personal_data
 from tellscope.llm.pii_model import fit_detector
 from tellscope.llm.secret_scan import scan_secrets
@@ -74,6 +77,23 @@ def search(embeddings: DataFrame, queries: str, k: int = 10, scale: int = 1024)
     return top_k.search(asked, embeddings.withColumn("vector", vector), k)
 
 
+def mine_negatives(embeddings: DataFrame, anchors: str, scale: int = 256) -> DataFrame:
+    """Positives and hard negatives for the table `anchors`; both have vec_id, embedding, label."""
+    vector = top_k.quantize("embedding", scale)
+    asked = embeddings.sparkSession.read.parquet(anchors).withColumn("vector", vector)
+    return mine_hard_negatives(asked, embeddings.withColumn("vector", vector))
+
+
+def fingerprint(documents: DataFrame) -> DataFrame:
+    """Replace each text by a fingerprint that tells how much it shares with any other."""
+    return with_fingerprint(documents).drop("text")
+
+
+def rank(documents: DataFrame, items: str, k: int = 10) -> DataFrame:
+    """The k best documents by BM25 for each row of the table `items`, with item_id and text."""
+    return rank_documents(documents.sparkSession.read.parquet(items), documents, k)
+
+
 JOBS = (
     filter_urls,
     extract_text,
@@ -85,6 +105,9 @@ JOBS = (
     tokenize,
     pack,
     search,
+    mine_negatives,
+    fingerprint,
+    rank,
 )
 
 

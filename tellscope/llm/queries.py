@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tellscope.llm import bpe, html_extraction, packing, quality, top_k
 from tellscope.llm.jaccard_join import jaccard_components
+from tellscope.llm.lexical_search import rank_documents
 from tellscope.llm.pii import find_personal_data
 from tellscope.llm.pii_candidates import STRICT_PATTERNS
 from tellscope.llm.secret_rules import GENERIC_RULES
 from tellscope.llm.secret_scan import scan_secrets
 from tellscope.llm.spans import spell_spans
 from tellscope.llm.suffix_dedup import remove_repeats
-from tellscope.llm.tables import DOCUMENTS, EMBEDDINGS, PAGES, tokenizer_file
+from tellscope.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, PAGES, tokenizer_file
 from tellscope.llm.url_filter import judge_urls
 from tellscope.runtime import literal_frame, scratch_folder
 from tellscope.sources.tables import load
@@ -117,6 +118,11 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item, by BM25."""
+    return rank_documents(load(spark, sf_dir, BENCHMARK), load(spark, sf_dir, DOCUMENTS), 10)
+
+
 def _span_report(found: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:
     def count(kind):
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")

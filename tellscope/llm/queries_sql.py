@@ -66,3 +66,36 @@ SELECT query_id,
     vec_id, score
 FROM scores QUALIFY rank <= 10
 """
+
+RANKED_DOCUMENTS = r"""
+WITH texts AS (
+    SELECT 'document' AS kind, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT 'item', item_id, text FROM benchmark
+), counts AS MATERIALIZED (
+    SELECT kind, id, term, count(*) AS tf
+    FROM (
+        SELECT kind, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM texts
+    ) GROUP BY ALL
+), lengths AS MATERIALIZED (
+    SELECT id, sum(tf)::BIGINT AS n FROM counts WHERE kind = 'document' GROUP BY id
+), norms AS (
+    SELECT id, 10 + 90 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths
+), weights AS (
+    SELECT term,
+        floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts WHERE kind = 'document' GROUP BY term
+), scores AS (
+    SELECT i.id AS item_id, d.id AS doc_id,
+        sum(w * (1000000000 * d.tf // (1000 * d.tf + 8 * m)))::BIGINT AS score
+    FROM counts i JOIN counts d USING (term) JOIN weights USING (term) JOIN norms ON norms.id = d.id
+    WHERE i.kind = 'item' AND d.kind = 'document' GROUP BY ALL
+)
+SELECT item_id,
+    row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

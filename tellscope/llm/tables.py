@@ -19,8 +19,12 @@ DOCUMENTS = Layout(
 )
 PAGES = Layout("pages", "a web crawler", {"page_id": "bigint", "url": "string", "html": "string"})
 EMBEDDINGS = Layout(
-    "embeddings", "an embedding model", {"vec_id": "bigint", "embedding": "array<double>"}
+    "embeddings",
+    "an embedding model",
+    {"vec_id": "bigint", "embedding": "array<double>", "label": "bigint"},
+    optional=("label",),
 )
+BENCHMARK = Layout("benchmark", "a test set's authors", {"item_id": "bigint", "text": "string"})
 
 
 def tokenizer_file(name: str) -> Path:

@@ -14,6 +14,7 @@ from tests.compare import assert_same_rows
         queries.packed_pieces,
         queries.secret_spans,
         queries.nearest_vectors,
+        queries.ranked_documents,
     ],
 )
 def test_lost_shuffle_output_is_rebuilt_as_it_was(spark, tables, as_if_large, query):
