@@ -1,8 +1,10 @@
 """Between file bytes and pixels. The bytes decide the format, never the file's name.
 
 Which of `FORMATS` count as images is a setting, so the answer never depends on what a machine has
-installed. Plain 8-bit PNG is read here. JPEG is decoded in the JVM and arrives as a *raster*:
-width, height and channels as 32-bit numbers, then the samples. WebP needs Pillow on the executors.
+installed. `png` and `jpeg` mean every valid file of those formats. They are decoded in the JVM and
+arrive as a *raster*: width, height and channels as 32-bit numbers, then the samples. `plain_png` is
+the narrower rule of 8-bit grey, RGB or RGBA without interlacing, and is read here. WebP needs
+Pillow on the executors.
 """
 
 import io
@@ -14,20 +16,17 @@ import pyarrow as pa
 
 from tellscope.imaging import png
 
-FORMATS = ("png", "jpeg", "webp")
-DEFAULT_FORMATS = ("png",)
+FORMATS = ("png", "jpeg", "webp", "plain_png")
+DEFAULT_FORMATS = ("plain_png",)
 ENCODINGS = ("jpeg", "png")
 
 _RASTER_HEADER = ">III"
-RASTER_HEADER_BYTES = struct.calcsize(_RASTER_HEADER)
 
 
 def read_shape(
-    data: bytes | None, raster: bytes | None = None, formats: Sequence[str] = DEFAULT_FORMATS
+    data: bytes | None, formats: Sequence[str] = DEFAULT_FORMATS
 ) -> tuple[int, int, int] | None:
     """Width, height and channels, or None if the bytes are not a whole image."""
-    if raster:
-        return struct.unpack_from(_RASTER_HEADER, raster)
     return _read(data, formats, png.shape, lambda image: (*image.size, len(image.getbands())))
 
 
@@ -37,7 +36,7 @@ def read_rgb(
     """The pixels with grey repeated and alpha dropped, or None as for `read_shape`."""
     if raster:
         width, height, channels = struct.unpack_from(_RASTER_HEADER, raster)
-        samples = np.frombuffer(raster, np.uint8, offset=RASTER_HEADER_BYTES)
+        samples = np.frombuffer(raster, np.uint8, offset=struct.calcsize(_RASTER_HEADER))
         samples = samples.reshape(height, width, channels)
     else:
         samples = _read(data, formats, png.decode, lambda image: np.asarray(image.convert("RGB")))
@@ -69,7 +68,7 @@ def _read(data: bytes | None, formats: Sequence[str], from_png: Callable, from_p
     if "webp" in formats and data[:4] + data[8:12] == b"RIFFWEBP":
         return _read_webp(data, from_pillow)
     try:
-        return from_png(data) if "png" in formats else None
+        return from_png(data) if "plain_png" in formats else None
     except ValueError:
         return None
 

@@ -30,6 +30,13 @@ COLOUR_RANGES = {
 LUMA = np.array([0.299, 0.587, 0.114])
 
 
+class Framing(NamedTuple):
+    """A classifier's views have this `side`, and are cut from images resized to `resize_side`."""
+
+    side: int = CROP_SIDE
+    resize_side: int = STANDARD_SIDE
+
+
 class Augmentation(NamedTuple):
     """One draw of the training augmentation; `colours` is in the order of application."""
 
@@ -47,33 +54,33 @@ def standardize(pixels: np.ndarray) -> np.ndarray:
     return to_levels(resize(pixels, size, Box(left, top, STANDARD_SIDE, STANDARD_SIDE), BICUBIC))
 
 
-def resized_size(pixels: np.ndarray) -> tuple[int, int]:
+def resized_size(pixels: np.ndarray, framing: Framing = Framing()) -> tuple[int, int]:
     """Width and height before a classifier's crop: the longer side is rounded down."""
     _, height, width = pixels.shape
     shorter = min(width, height)
-    return STANDARD_SIDE * width // shorter, STANDARD_SIDE * height // shorter
+    return framing.resize_side * width // shorter, framing.resize_side * height // shorter
 
 
-def evaluation_box(size: tuple[int, int]) -> Box:
+def evaluation_box(size: tuple[int, int], framing: Framing = Framing()) -> Box:
     """The central crop of a resized image."""
-    left, top = (round((side - CROP_SIDE) / 2) for side in size)
-    return Box(left, top, CROP_SIDE, CROP_SIDE)
+    left, top = (round((side - framing.side) / 2) for side in size)
+    return Box(left, top, framing.side, framing.side)
 
 
-def evaluation_view(pixels: np.ndarray) -> np.ndarray:
+def evaluation_view(pixels: np.ndarray, framing: Framing = Framing()) -> np.ndarray:
     """What a classifier sees of an image in validation, test and inference."""
-    return _resized_part(pixels, evaluation_box(resized_size(pixels)))
+    return _resized_part(pixels, evaluation_box(resized_size(pixels, framing), framing), framing)
 
 
-def working_copy(pixels: np.ndarray) -> np.ndarray:
+def working_copy(pixels: np.ndarray, framing: Framing = Framing()) -> np.ndarray:
     """The resized image, from which the same views come as from the original.
 
     No view reaches the ends of an image more than twice as long as wide, so they are left out.
     Cutting an even number of pixels from each end keeps the rounding of central offsets.
     """
-    width, height = resized_size(pixels)
-    left, top = (max(0, side - 2 * STANDARD_SIDE) // 4 * 2 for side in (width, height))
-    return _resized_part(pixels, Box(left, top, width - 2 * left, height - 2 * top))
+    width, height = resized_size(pixels, framing)
+    left, top = (max(0, side - 2 * framing.resize_side) // 4 * 2 for side in (width, height))
+    return _resized_part(pixels, Box(left, top, width - 2 * left, height - 2 * top), framing)
 
 
 def draw_augmentation(size: tuple[int, int], draw: int) -> Augmentation:
@@ -85,35 +92,34 @@ def draw_augmentation(size: tuple[int, int], draw: int) -> Augmentation:
     return Augmentation(_draw_box(*size, random), flipped, colours)
 
 
-def box_view(pixels: np.ndarray, change: Augmentation) -> np.ndarray:
+def box_view(pixels: np.ndarray, change: Augmentation, framing: Framing = Framing()) -> np.ndarray:
     """An augmentation's box of the resized image, scaled to input size and flipped if so drawn."""
-    size = CROP_SIDE, CROP_SIDE
-    view = resize(_resized_part(pixels, change.box), size, Box(0, 0, *size), BILINEAR)
+    size = framing.side, framing.side
+    view = resize(_resized_part(pixels, change.box, framing), size, Box(0, 0, *size), BILINEAR)
     return view[:, :, ::-1] if change.flipped else view
 
 
 def recolour(view: np.ndarray, colours: Mapping[str, float]) -> np.ndarray:
-    """Apply colour changes in order.
-
-    Each is an affine map of red, green and blue, so they are composed first and the pixels are
-    touched, and clipped, only once.
-    """
-    flat = view.reshape(3, -1).astype(np.float32, copy=False)
-    mean = flat.mean(axis=1)
-    matrix, offset = np.eye(3), np.zeros(3)
+    """Apply colour changes in order, clipping the levels after each."""
+    levels, luma = view.astype(np.float32, order="C").reshape(3, -1), LUMA.astype(np.float32)
     for name, amount in colours.items():
-        step = _colour_matrix(name, amount)
-        pull = (1 - amount) * LUMA @ (matrix @ mean + offset) if name == "contrast" else 0
-        matrix, offset = step @ matrix, step @ offset + pull
-    result = matrix.astype(np.float32) @ flat
-    result += offset.astype(np.float32)[:, None]
-    return result.clip(0, 255, out=result).reshape(view.shape)
-
-
-def training_view(pixels: np.ndarray, draw: int) -> np.ndarray:
+        if name == "hue":
+            levels = _turn_hue(levels, amount)
+            continue
+        if name == "brightness":
+            grey = 0
+        else:
+            grey = luma @ (levels.mean(axis=1) if name == "contrast" else levels)
+        levels *= amount
+        levels += (1 - amount) * grey
+        levels.clip(0, 255, out=levels)
+    return levels.reshape(view.shape)
+
+
+def training_view(pixels: np.ndarray, draw: int, framing: Framing = Framing()) -> np.ndarray:
     """What a classifier sees of an image in one epoch of training."""
-    change = draw_augmentation(resized_size(pixels), draw)
-    return recolour(box_view(pixels, change), change.colours)
+    change = draw_augmentation(resized_size(pixels, framing), draw)
+    return recolour(box_view(pixels, change, framing), change.colours)
 
 
 def to_tensor(view: np.ndarray) -> np.ndarray:
@@ -125,8 +131,8 @@ def to_tensor(view: np.ndarray) -> np.ndarray:
     return tensor
 
 
-def _resized_part(pixels: np.ndarray, box: Box) -> np.ndarray:
-    return to_levels(resize(pixels, resized_size(pixels), box, BILINEAR))
+def _resized_part(pixels: np.ndarray, box: Box, framing: Framing) -> np.ndarray:
+    return to_levels(resize(pixels, resized_size(pixels, framing), box, BILINEAR))
 
 
 def _draw_box(width: int, height: int, random: Random) -> Box:
@@ -142,10 +148,20 @@ def _draw_box(width: int, height: int, random: Random) -> Box:
     return Box((width - wide) // 2, (height - high) // 2, wide, high)
 
 
-def _colour_matrix(name: str, amount: float) -> np.ndarray:
-    if name == "hue":
-        # Rodrigues' rotation about the grey axis; a third of a turn takes red to green.
-        cos, sin = math.cos(math.tau * amount), math.sin(math.tau * amount)
-        cross = np.array([[0, -1, 1], [1, 0, -1], [-1, 1, 0]]) / math.sqrt(3)
-        return cos * np.eye(3) + (1 - cos) / 3 + sin * cross
-    return amount * np.eye(3) + ((1 - amount) * LUMA if name == "saturation" else 0)
+def _turn_hue(levels: np.ndarray, turns: float) -> np.ndarray:
+    """Shift the hue of HSV, which leaves each pixel's highest and lowest level as they are.
+
+    Hue is counted in sixths of a turn from red, up to 3 through green and down to -3 through blue.
+    """
+    red, green, blue = levels
+    lowest = levels.min(axis=0)
+    chroma = levels.max(axis=0) - lowest
+    # Along the hexagon of colours, one channel at a time moves by the chroma in each sixth.
+    path = (chroma - red - lowest + green + blue) / (chroma + np.float32(1e-20))
+    hue = np.copysign(path.clip(0, 3), green - blue) + np.float32(6 * turns)
+    away = hue - np.float32([[0], [2], [4]])
+    away -= 6 * np.rint(away * np.float32(1 / 6))
+    shares = np.subtract(2, np.abs(away, out=away), out=away).clip(0, 1, out=away)
+    shares *= chroma
+    shares += lowest
+    return shares

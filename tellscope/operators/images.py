@@ -2,7 +2,7 @@
 
 Every operator works on the files where they are scanned and hands on only its results, so that
 original bytes are not shuffled. A file that is no image gives a row with `readable` false. Only
-PNG counts as an image, unless the table has been marked by `with_formats`.
+plain PNG counts as an image, unless the table has been marked by `with_formats`.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -12,16 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellscope.errors import DataCheckError, UsageError
-from tellscope.functions import jpeg
+from tellscope.functions import jpeg, pictures
 from tellscope.functions.draws import draw
 from tellscope.imaging import codec, png, views
 from tellscope.imaging.resample import to_levels
+from tellscope.imaging.traits import TRAITS, difference_hash, traits_of
+from tellscope.imaging.views import Framing
 from tellscope.operators.mapping import map_rows
 from tellscope.runtime import spread
 from tellscope.study import CROP_SIDE, SEED, STANDARD_SIDE
 
 CHANNELS = ("red", "green", "blue")
 STANDARDIZED_MEANS = ("mean_red", "mean_green", "mean_blue", "corner_mean")
+STORED_LEVELS = ("mean_red", "mean_green", "mean_blue", "corner_luma")
+SHAPE = ("width", "height", "channels")
 
 CORNER_SIDE = 64
 
@@ -57,16 +61,33 @@ def files_named_in(files: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def shapes(files: DataFrame) -> DataFrame:
     """Each file's `size_bytes`, `readable`, `width`, `height` and `channels`."""
-    files, formats = _with_rasters(files)
+    formats = _formats_of(files)
 
-    def work(data, raster):
-        shape = codec.read_shape(data, raster, formats)
-        yield {"readable": bool(shape), **dict(zip(("width", "height", "channels"), shape or ()))}
+    def work(data, opened):
+        shape = [opened[name] for name in SHAPE] if opened else codec.read_shape(data, formats)
+        yield {"readable": bool(shape and shape[0]), **dict(zip(SHAPE, shape or ()))}
 
-    header = F.substring("raster", 1, codec.RASTER_HEADER_BYTES)
-    sized = files.withColumns({"raster": header, "size_bytes": F.length("file_bytes").cast("long")})
-    outputs = "readable boolean, width int, height int, channels int"
-    return map_rows(sized, work, ["file_bytes", "raster"], outputs)
+    sized = files.withColumn("size_bytes", F.length("file_bytes").cast("long"))
+    opened = _without_opened_bytes(_opened(sized, formats, with_raster=False))
+    outputs = f"readable boolean, {_typed('int', SHAPE)}"
+    return map_rows(opened, work, ["file_bytes", "_opened"], outputs).drop("_opened")
+
+
+def described(files: DataFrame, with_raster: bool = False) -> DataFrame:
+    """Open all files as PNG or JPEG of any kind, whatever the table is marked with.
+
+    In place of its bytes, a sound file has its `encoding` and `SHAPE` as `pictures.open_file` gives
+    them, and any other file the `reason`. This runs no Python. With `with_raster`, the result can
+    go on to `map_pixels` and is not decoded again.
+    """
+    opened = F.col("_opened")
+    fields = ["encoding", *SHAPE, *["raster"] * with_raster]
+    return (
+        _opened(files, list(pictures.SIGNATURES), with_raster)
+        .withColumns({name: opened[name] for name in fields})
+        .withColumn("reason", pictures.fault_of(opened, "file_bytes"))
+        .drop("_opened", "file_bytes")
+    )
 
 
 def map_pixels(
@@ -76,7 +97,12 @@ def map_pixels(
 
     A sound image that is too large for a task stops the job, by its name.
     """
-    files, formats = _with_rasters(files)
+    if "raster" in files.columns:
+        formats, files = (), files.withColumn("file_bytes", F.lit(None).cast("binary"))
+    else:
+        formats = _formats_of(files)
+        opened = _without_opened_bytes(_opened(files, formats, with_raster=True))
+        files = opened.withColumn("raster", F.col("_opened.raster")).drop("_opened")
 
     def decode_and_work(path, data, raster, *values):
         try:
@@ -112,6 +138,16 @@ def standardized(files: DataFrame, encoding: str) -> DataFrame:
     return with_formats(squares, [encoding])
 
 
+def stored_levels(files: DataFrame) -> DataFrame:
+    """The `STORED_LEVELS` of standardized images as their readers will find them."""
+
+    def work(pixels):
+        corner = pixels[:, :CORNER_SIDE, :CORNER_SIDE].mean(axis=(1, 2))
+        yield dict(zip(STORED_LEVELS, [*pixels.mean(axis=(1, 2)), views.LUMA @ corner]))
+
+    return map_pixels(files, work, _typed("double", STORED_LEVELS))
+
+
 def evaluation_views(files: DataFrame) -> DataFrame:
     """Each image's central crop in `pixels`, with its geometry and channel statistics."""
     geometry = ("resized_width", "resized_height", "crop_left", "crop_top")
@@ -178,16 +214,34 @@ def with_tensor(crops: DataFrame) -> DataFrame:
     return map_rows(crops.where("pixels IS NOT NULL"), work, ["pixels"], "tensor array<float>")
 
 
-def working_copies(files: DataFrame) -> DataFrame:
+def working_copies(files: DataFrame, framing: Framing = Framing()) -> DataFrame:
     """Each image decoded and resized once for all epochs: `width`, `height` and `pixels`."""
 
     def work(pixels):
-        copy = views.working_copy(pixels)
+        copy = views.working_copy(pixels, framing)
         yield {"width": copy.shape[2], "height": copy.shape[1], "pixels": codec.pack(copy)}
 
     return map_pixels(files, work, "width int, height int, pixels binary")
 
 
+def hashes(files: DataFrame) -> DataFrame:
+    """Each image's perceptual `hash` and its number of `pixels`."""
+
+    def work(pixels):
+        yield {"hash": difference_hash(pixels), "pixels": pixels[0].size}
+
+    return map_pixels(files, work, "hash long, pixels long")
+
+
+def traits(files: DataFrame, framing: Framing = Framing()) -> DataFrame:
+    """The `TRAITS` of each image's central crop."""
+
+    def work(pixels):
+        yield traits_of(views.evaluation_view(pixels, framing))
+
+    return map_pixels(files, work, _typed("double", TRAITS))
+
+
 def with_standard_geometry(sizes: DataFrame, side: int = STANDARD_SIDE) -> DataFrame:
     """Add the resized sides and crop offsets that standardization gives a `width` and `height`."""
     scale = f"({side} / least(width, height))"
@@ -202,13 +256,19 @@ def with_standard_geometry(sizes: DataFrame, side: int = STANDARD_SIDE) -> DataF
     )
 
 
-def _with_rasters(files: DataFrame) -> tuple[DataFrame, Sequence[str]]:
-    """The files, spread over the cores, with the `raster` of each JPEG; and the table's formats."""
-    formats = files.schema["file_bytes"].metadata.get("formats", codec.DEFAULT_FORMATS)
-    raster = F.lit(None).cast("binary")
-    if "jpeg" in formats:
-        raster = jpeg.decode(files.sparkSession, "file_bytes", "file_path")
-    return spread(files, "file_path").withColumn("raster", raster), formats
+def _formats_of(files: DataFrame) -> Sequence[str]:
+    return files.schema["file_bytes"].metadata.get("formats", codec.DEFAULT_FORMATS)
+
+
+def _opened(files: DataFrame, formats: Sequence[str], with_raster: bool) -> DataFrame:
+    """The files, spread over the cores, with what the JVM makes of them in `_opened`."""
+    opened = pictures.open_file(files.sparkSession, "file_bytes", "file_path", formats, with_raster)
+    # The optimizer would copy a plain projection, and so the decoding, into every use of a field.
+    return spread(files, "file_path").withColumn("_opened", F.explode(F.array(opened)))
+
+
+def _without_opened_bytes(files: DataFrame) -> DataFrame:
+    return files.withColumn("file_bytes", F.when(F.isnull("_opened"), F.col("file_bytes")))
 
 
 def _per_channel(kind: str, values: np.ndarray) -> dict[str, float]:

@@ -96,17 +96,25 @@ def estimated_bytes(frame: DataFrame) -> int:
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a small table whose rows are costly to process.
 
-    A table large enough to be scanned by all cores anyway is not shuffled, and neither is a
-    stream, whose size is unknown.
+    A table large enough to be scanned by all cores anyway is not shuffled. Neither is a stream,
+    whose size is unknown, nor rows that were dealt out before, such as paths that tasks then turned
+    into whole files: the optimizer still takes those for small.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     if frame.isStreaming or estimated_bytes(frame) >= cores * _SPREAD_BELOW_BYTES_PER_CORE:
         return frame
-    return frame.repartition(cores, key)
+    step = frame._jdf.queryExecution().analyzed()
+    while step.nodeName() != "RepartitionByExpression":
+        if step.children().isEmpty():
+            return frame.repartition(cores, key)
+        step = step.children().head()
+    return frame
 
 
-def run_concurrently(spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[T]:
+def run_concurrently(
+    spark: SparkSession, calls: Iterable[Callable[[], T]], at_once: int = _CONCURRENT_JOBS
+) -> list[T]:
     """Submit independent Spark work side by side and return its results in order."""
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
         return [future.result() for future in futures]

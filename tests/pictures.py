@@ -2,9 +2,12 @@
 
 import struct
 import zlib
+from pathlib import Path
 
 import numpy as np
 
+from tellscope.functions.jvm import java_object
+
 
 def chunk(kind: bytes, content: bytes) -> bytes:
     body = kind + content
@@ -41,6 +44,27 @@ def png_from_data(width: int, height: int, channels: int, data: bytes, pieces: i
     )
 
 
+def any_png(samples, colour_type: int, depth: int, interlaced: bool, extras: bytes = b"") -> bytes:
+    """A PNG file of any kind, without line filters; `extras` are chunks before the data."""
+    # The pass in which each pixel of an 8x8 tile is stored when interlaced.
+    tile = "16462646 77777777 56565656 77777777 36463646 77777777 56565656 77777777".split()
+    (height, width, _), lines = samples.shape, b""
+    for number in "1234567" if interlaced else [None]:
+        for y in range(height):
+            line = samples[y, [x for x in range(width) if number in (None, tile[y % 8][x % 8])]]
+            bits = line.reshape(-1, 1) >> np.arange(depth)[::-1] & 1
+            lines += b"\0" + np.packbits(bits).tobytes() if line.size else b""
+    header = struct.pack(">IIBBBBB", width, height, depth, colour_type, 0, 0, interlaced)
+    data = chunk(b"IDAT", zlib.compress(lines)) + chunk(b"IEND", b"")
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + extras + data
+
+
+def jvm_jpeg(spark, samples: np.ndarray, progressive: bool = False) -> bytes:
+    """A JPEG file of 1, 3 or 4 channels from the JVM's writer. Four are stored as they are."""
+    writer = java_object(spark, Path(__file__).with_name("AnyJpeg.java"), "Writer")
+    return bytes(writer.write(samples.astype(np.uint8).tobytes(), *samples.shape, progressive))
+
+
 def noise(width: int, height: int, channels: int = 3, seed: int = 0) -> np.ndarray:
     return np.random.default_rng(seed).integers(0, 256, (height, width, channels), np.uint8)
 
