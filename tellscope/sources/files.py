@@ -45,10 +45,19 @@ def require(spark: SparkSession, path: str, made_by: str) -> None:
 
 def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The last name in `folder`, in sorted order, that fits a glob pattern."""
+    matches = _glob(spark, folder, pattern)
+    return matches[-1].getPath().getName() if matches else None
+
+
+def all_matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a small `folder` that fit a glob pattern."""
+    return [match.getPath().getName() for match in _glob(spark, folder, pattern) or ()]
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str):
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     system, location = _locate(spark, f"{literal_folder}/{pattern}")
-    matches = system.globStatus(location)
-    return matches[-1].getPath().getName() if matches else None
+    return system.globStatus(location)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

@@ -3,26 +3,37 @@
 Overwriting a table in place loses it if the job stops halfway, and a folder per experiment means
 millions of tiny files. So each save goes to a new folder, and a small numbered index file, written
 last, says which folders make up the table. Nothing is ever deleted. One job writes at a time.
+
+A large table's saves are partitioned, in Spark's usual way, by a hash bucket of the key. Reading a
+few keys then scans only their buckets, and applying upserts rewrites only the buckets they touch.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tellscope.errors import MissingInputError, UsageError
-from tellscope.operators.joins import latest_by_key, replace_by_key
-from tellscope.runtime import union_all
+from tellscope.functions.text import quoted
+from tellscope.operators.joins import join_lookup, latest_by_key, replace_by_key
+from tellscope.runtime import collect_bounded, union_all
 from tellscope.sources import files
 
 # So many upserts of one tier are merged into one of the next. Over n saves a row is rewritten about
 # log(n) times, and a read meets about log(n) folders. The rows under the upserts stay put.
 _FAN_IN = 8
 
+# The partition column is named after the number of buckets, such as bucket_of_16.
+_BUCKET_OF = "bucket_of_"
+
+# A deletion is an upsert of one row with this column set.
+_DELETED = "_deleted"
+
 
 @dataclass(frozen=True)
 class _Index:
@@ -40,8 +51,9 @@ class KeyedTable:
     """A table at `path` whose rows are replaced in groups, by `keys`.
 
     An upsert replaces all rows of the keys it names. With `sequence_by`, the rows with a key's
-    highest value in that column are kept instead, whenever they were saved. The first save fixes
-    both for good, so a reader needs only the path.
+    highest value in that column are kept instead, whenever they were saved. With `buckets`, saves
+    are partitioned by a hash of the keys. The first save fixes all three for good, so a reader
+    needs only the path.
 
     Each way of saving takes a stream's `batch` number, which `has_batch` then recognises.
     """
@@ -52,10 +64,11 @@ class KeyedTable:
         path: str,
         keys: Sequence[str] = ("experiment",),
         sequence_by: str | None = None,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._empty = _Index(list(keys), sequence_by)
+        self._empty = _Index(list(keys), sequence_by, schema=_only_bucket(buckets))
 
     def exists(self) -> bool:
         """Whether any save was completed."""
@@ -71,11 +84,20 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as of now; later saves do not change the result."""
-        index = self._index()
-        if not index.version:
-            raise MissingInputError(f"nothing has been saved in {self.path}")
-        base = [self._scan(index, *index.base)] if index.base or not index.upserts else []
-        return _merge(index, base, [self._scan(index, folder) for folder in index.upserts])
+        return self._rows(self._saved_index())
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose keys are in `wanted`. Buckets that hold none of them are not scanned."""
+        index = self._saved_index()
+        stored = StructType.fromJson(index.schema)
+        wanted = wanted.select([F.col(key).cast(stored[key].dataType) for key in index.keys])
+        inside = None
+        if buckets := _buckets(index):
+            numbers = collect_bounded(wanted.select(_bucket(index)).distinct(), buckets, "buckets")
+            inside = F.col(f"{_BUCKET_OF}{buckets}").isin([number for (number,) in numbers])
+        rows = self._rows(index, inside)
+        found = join_lookup(rows, wanted.distinct(), index.keys, "left_semi")
+        return found.select(*map(quoted, rows.columns))
 
     def declare(self, schema: StructType) -> None:
         """Give the table these columns too, so that it can be read before any row has them."""
@@ -86,15 +108,30 @@ class KeyedTable:
 
     def overwrite(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make `rows` the whole table."""
-        self._save(rows, replace(self._index(), schema=None, base=[], upserts=[]), "base", batch)
+        index = self._index()
+        emptied = replace(index, schema=_only_bucket(_buckets(index)), base=[], upserts=[])
+        self._save(rows, emptied, "base", batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add `rows` and keep all stored ones."""
         index = self._index()
         if index.upserts:
-            self.overwrite(union_all([self.read(), rows]), batch)
+            merged, index = self._apply_upserts(index)
+            rows = union_all([merged, rows])
+        self._save(rows, index, "base", batch)
+
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows whose keys the table does not have, without rewriting any under its upserts."""
+        if self._index().upserts:
+            self.upsert(rows)
         else:
-            self._save(rows, index, "base", batch)
+            self.append(rows)
+
+    def delete(self, unwanted: DataFrame) -> None:
+        """Take out all rows of the keys in `unwanted`. Only those keys are written."""
+        index = self._saved_index()
+        named = unwanted.select(*index.keys, *filter(None, [index.sequence_by]))
+        self.upsert(named.withColumn(_DELETED, F.lit(True)))
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Merge `rows` in by key. Only they are written, not the stored rows."""
@@ -110,13 +147,48 @@ class KeyedTable:
         self._save(rows, replace(index, upserts=kept), role, batch, tier)
 
     def compact(self) -> None:
-        """Write the merged rows once, so that reading is a plain scan again."""
-        if self._index().upserts:
-            self.overwrite(self.read())
+        """Rewrite the buckets that upserts touch, so that reading is a plain scan again."""
+        if (index := self._index()).upserts:
+            self._save(*self._apply_upserts(index), "base", None)
+
+    def _apply_upserts(self, index: _Index) -> tuple[DataFrame, _Index]:
+        """The merged rows of the buckets that upserts touch, and an index of all the others."""
+        touched = {part.partition("/")[2] for part in self._parts(index, index.upserts)}
+        base = self._parts(index, index.base)
+        stale = [part for part in base if part.partition("/")[2] in touched]
+        kept = [part for part in base if part.partition("/")[2] not in touched]
+        return self._rows(replace(index, base=stale)), replace(index, base=kept, upserts=[])
 
-    def _scan(self, index: _Index, *folders: str) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(index.schema))
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
+    def _parts(self, index: _Index, folders: list[str]) -> list[str]:
+        """The folders, with each whole save of a bucketed table as the folders of its buckets."""
+        parts = []
+        for folder in folders:
+            if "/" in folder or not _buckets(index):
+                parts.append(folder)
+            else:
+                names = files.all_matches(self.spark, f"{self.path}/{folder}", f"{_BUCKET_OF}*")
+                parts += [f"{folder}/{name}" for name in names]
+        return parts
+
+    def _rows(self, index: _Index, inside: Column | None = None) -> DataFrame:
+        needs_base = index.base or not index.upserts
+        base = [self._scan(index, *index.base, inside=inside)] if needs_base else []
+        upserts = [self._scan(index, folder, inside=inside) for folder in index.upserts]
+        rows = _merge(index, base, upserts)
+        return rows.where(F.isnull(_DELETED)).drop(_DELETED) if _DELETED in rows.columns else rows
+
+    def _scan(self, index: _Index, *folders: str, inside: Column | None = None) -> DataFrame:
+        def read(some: Iterable[str], **options) -> DataFrame:
+            reader = self.spark.read.schema(StructType.fromJson(index.schema)).options(**options)
+            return reader.parquet(*[f"{self.path}/{folder}" for folder in some])
+
+        if not _buckets(index):
+            return read(folders)
+        saves = groupby(folders, lambda folder: folder.partition("/")[0])
+        scans = [read(parts, basePath=f"{self.path}/{save}") for save, parts in saves]
+        rows = union_all(scans or [read([])])
+        rows = rows if inside is None else rows.where(inside)
+        return rows.drop(f"{_BUCKET_OF}{_buckets(index)}")
 
     def _save(
         self, rows: DataFrame, index: _Index, role: str, batch: int | None, tier: int = 0
@@ -124,7 +196,8 @@ class KeyedTable:
         version = index.version + 1
         folder = f"save-{version:08d}-{uuid.uuid4().hex[:8]}"
         schema = self._widened(index, rows.schema)
-        rows.write.parquet(f"{self.path}/{folder}")
+        partition = {f"{_BUCKET_OF}{_buckets(index)}": _bucket(index)} if _buckets(index) else {}
+        rows.withColumns(partition).write.partitionBy(*partition).parquet(f"{self.path}/{folder}")
         saved = replace(
             index,
             version=version,
@@ -149,6 +222,12 @@ class KeyedTable:
                 raise TypeError(f"{self.path} holds {stored[column.name]}, but got {column}")
         return stored
 
+    def _saved_index(self) -> _Index:
+        index = self._index()
+        if not index.version:
+            raise MissingInputError(f"nothing has been saved in {self.path}")
+        return index
+
     def _index(self) -> _Index:
         name = files.last_match(self.spark, f"{self.path}/_index", "*.json")
         if name is None:
@@ -156,6 +235,20 @@ class KeyedTable:
         return _Index(**json.loads(files.read_bytes(self.spark, f"{self.path}/_index/{name}")))
 
 
+def _only_bucket(buckets: int | None) -> dict | None:
+    return StructType().add(f"{_BUCKET_OF}{buckets}", "long").jsonValue() if buckets else None
+
+
+def _buckets(index: _Index) -> int:
+    """How many buckets the table has, or 0. If any, the partition column is the first stored."""
+    first = index.schema["fields"][0]["name"] if index.schema else ""
+    return int(first.removeprefix(_BUCKET_OF)) if first.startswith(_BUCKET_OF) else 0
+
+
+def _bucket(index: _Index) -> Column:
+    return F.pmod(F.xxhash64(*index.keys), F.lit(_buckets(index)))
+
+
 def _merge(index: _Index, base: list[DataFrame], upserts: list[DataFrame]) -> DataFrame:
     if not upserts:
         return base[0]
