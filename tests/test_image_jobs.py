@@ -1,6 +1,9 @@
 """Standardizing, preprocessing and augmenting tables of images."""
 
+import hashlib
+import shutil
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,7 +15,7 @@ from tellscope.imaging.resample import Box
 from tellscope.operators import images
 from tellscope.plans import preprocess
 from tellscope.plans.dataset import Dataset, quarantine_path
-from tellscope.plans.standardize import standardize_images
+from tellscope.plans.standardize import refresh_store, standardize_images
 from tellscope.runtime import estimated_bytes
 from tellscope.sources.keyed_table import KeyedTable
 from tellscope.sources.layouts import IMAGE_FILES, MANIFEST
@@ -102,6 +105,42 @@ def test_a_stopped_run_keeps_its_images_and_ends_the_same(
     assert tuples(stored[0]) == tuples(stored[1])
 
 
+@pytest.mark.slow
+def test_a_refreshed_store_ends_as_a_fresh_one_also_after_a_stop(
+    spark, pictures, tmp_path, output, monkeypatch
+):
+    def state(folder):
+        made = Dataset.standardized(folder)
+        return tuples(made.images(spark)), tuples(made.manifest(spark))
+
+    def stop(table, rows):
+        raise InterruptedError
+
+    with pytest.raises(MissingInputError, match="standardize job"):
+        refresh_store(spark, pictures, output)
+    standardize_images(spark, pictures, output)
+    shutil.copytree(output, stopped := f"{output}-stopped")
+    fetched = PICTURES | {"wide.png": 255 - PICTURES["wide.png"], "new.png": noise(9, 9)}
+    rows = [{"file_path": p, "file_bytes": png_file(s, range(5))} for p, s in fetched.items()]
+    manifest = [manifest_row(at, path) for at, path in enumerate(fetched) if path != "alpha.png"]
+    folder, rows = tmp_path / "later", rows[:2] + rows[3:]
+    later = Dataset(store(folder, MANIFEST, manifest), store(folder, IMAGE_FILES, rows))
+
+    changes = tuples(refresh_store(spark, later, output))
+    assert [row[2] for row in changes] == ["redone", "kept", "removed", "removed", "added"]
+    assert changes[0][3] == hashlib.sha256(rows[0]["file_bytes"]).hexdigest()
+    assert changes[2][3:] == (None, None)
+    newest = max(Path(output, "standardized_images").glob("save-*"))
+    assert tuples(spark.read.parquet(str(newest)), "row_index") == [(0,), (4,)]
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "insert", stop)
+        refresh_store(spark, later, stopped)
+    refresh_store(spark, later, stopped)
+    standardize_images(spark, later, f"{output}-fresh")
+    assert state(output) == state(stopped) == state(f"{output}-fresh")
+
+
 def test_standardize_refuses_what_would_corrupt_its_output(spark, pictures, tmp_path, output):
     def run(*rows, **options):
         store(tmp_path, MANIFEST, list(rows))
