@@ -1,19 +1,25 @@
-"""Random forests that predict a label or a source from technical metadata alone."""
+"""Random forests that predict a label or a source from technical metadata alone.
 
+A forest is grown as several `groves`. Each is saved, made to vote on the test rows and let go
+before others take its place on the driver, and a rerun takes up the groves that it finds.
+"""
+
+import hashlib
 import math
 from collections import Counter, defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import product
+from itertools import islice, product
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tellscope.errors import DataCheckError
 from tellscope.functions.text import translate
+from tellscope.models.groves import Estimator, Grove, Model, tend
 from tellscope.operators.features import FLAG_PREFIX, extensions_by_version, model_inputs
 from tellscope.operators.tasks import TASK_KEY, by_task
 from tellscope.runtime import (
@@ -21,6 +27,7 @@ from tellscope.runtime import (
     literal_frame,
     materialize,
     run_concurrently,
+    scratch_folder,
     union_all,
 )
 from tellscope.study import NUMERIC_FEATURES, SEED, Task
@@ -29,99 +36,121 @@ _MAX_PROFILE_ROWS = 100_000
 _MAX_ROWS_PER_PARTITION = 200_000
 
 # Deep trees cost by their nodes rather than their rows, and Spark divides that work only by rows.
-# So a forest is grown as several groves of this many trees, side by side.
+# So groves grow side by side. Each has up to this many trees, and this many rows in all of them.
 _GROVE_TREES = 40
+_GROVE_TREE_ROWS = 1_000_000
 
 # The node histograms that a task holds at once. More of them save passes over many partitions.
 _HISTOGRAM_MB_PER_PARTITION = 32
 _MAX_HISTOGRAM_MB = 256
 
 
-class _Model(RandomForestClassificationModel):
-    """PySpark reads every attribute but plain properties when it wraps a model. For `trees` that
-    means thousands of calls to the JVM, which can take longer than the fit."""
-
-    @property
-    def trees(self):
-        return super().trees
-
-
-class _Estimator(RandomForestClassifier):
-    def _create_model(self, java_model) -> _Model:
-        return _Model(java_model)
-
-
 @dataclass(frozen=True)
 class ForestSettings:
-    """By default trees grow as deep as Spark allows. Less depth gives smaller, quicker models."""
+    """By default trees grow as deep as Spark allows. Less depth gives smaller, quicker models.
+
+    A tree is fitted on a bootstrap sample of its own, drawn from all training rows: as many as
+    there are, up to about `max_tree_rows`. That bounds the one tree that the driver must hold.
+    """
 
     trees: int = 200
     max_depth: int = 30
     max_bins: int = 256
     seed: int = SEED
+    max_tree_rows: int = 1_000_000
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest. `inputs` are those of the `feature_names` that vary in its training rows."""
+    """A forest's saved `groves`, and the `test_votes` that they cast when they were grown.
+
+    `inputs` are those of the `feature_names` that vary in its training rows. Each tree is fitted
+    on about `tree_rows` of those.
+    """
 
     version: str
     task: Task
     classes: list[str]
     feature_names: list[str]
     inputs: dict[str, Column]
-    groves: list[RandomForestClassificationModel]
+    tree_rows: int
+    groves: Sequence[Grove] = ()
+    test_votes: Sequence[DataFrame] = ()
 
     def score_test_rows(self, features: DataFrame) -> DataFrame:
-        """The task's test rows with their `truth` as text, `classes` and `probabilities`."""
-        rows = _task_rows(features, self.version, self.task, "test")
-        rows = rows.withColumn("features", _vector(self.inputs))
-        rows = rows.withColumn("votes", F.array_repeat(F.lit(0.0), len(self.classes)))
-        for grove in self.groves:
-            votes = F.zip_with("votes", vector_to_array("rawPrediction"), lambda a, b: a + b)
-            rows = grove.transform(rows).withColumn("votes", votes).select(*rows.columns)
-        total = sum(F.col("votes")[at] for at in range(len(self.classes)))
-        return rows.select(
-            "image_path",
-            *TASK_KEY,
-            F.col("class_value").alias("truth"),
-            F.lit(self.classes).alias("classes"),
-            F.transform("votes", lambda votes: votes / total).alias("probabilities"),
-        )
+        """As `test_scores`, for the test rows of any table. This loads the groves in turns."""
+        spark = features.sparkSession
+
+        def vote(grove: Grove) -> DataFrame:
+            return _votes(self, grove.load(spark), features)
+
+        jobs = [partial(vote, grove) for grove in self.groves]
+        return _tally(self, tend(spark, jobs, self.groves[0].trees * self.tree_rows))
 
     def importances(self) -> list[tuple[str, float]]:
         """Every feature's share of the mean decrease in Gini impurity, the largest first."""
-        sums = sum(grove.getNumTrees * grove.featureImportances.toArray() for grove in self.groves)
+        sums = sum(grove.trees * np.array(grove.importances) for grove in self.groves)
         shares = dict(zip(self.inputs, (sums / (sums.sum() or 1)).tolist()))
         pairs = [(name, shares.get(name, 0.0)) for name in self.feature_names]
         return sorted(pairs, key=lambda pair: (-pair[1], pair[0]))
 
 
+@dataclass(frozen=True)
+class _Nursery:
+    """A forest without groves yet, its examples, and an estimator for each grove's folder."""
+
+    forest: Forest
+    examples: DataFrame
+    estimators: dict[str, Estimator]
+
+
 def fit_forests(
-    features: DataFrame, tasks: Sequence[Task], settings: ForestSettings = ForestSettings()
+    features: DataFrame,
+    tasks: Sequence[Task],
+    settings: ForestSettings = ForestSettings(),
+    folder: str | None = None,
+    vote: bool = True,
 ) -> list[Forest]:
-    """One forest for every version and task, fitted side by side; each must have training rows.
+    """One forest for every version and task; each must have training rows.
 
+    Groves are saved below `folder`, by default a new one. Any that lie there already are used again
+    if they come from the same training rows and settings. Without `vote`, no test rows are scored.
     `features` holds each image once, with finite features. It is read often; materialize it.
     """
-    extensions = extensions_by_version(features)
-    profiles = _profile_training_rows(features, tasks)
-    fits = []
+    spark, extensions = features.sparkSession, extensions_by_version(features)
+    folder = folder or scratch_folder(spark, "forests")
+    profiles, plans = _profile_training_rows(features, tasks), []
     for version, task in product(extensions, tasks):
         cells = profiles.get((version, task.target_name, task.split_column))
         if not cells:
             raise DataCheckError(f"version {version} has no training rows for {task.name}")
         inputs = model_inputs(extensions[version])
-        fits.append(partial(_fit, features, version, task, cells, inputs, settings))
-    if not fits:
+        plans.append(partial(_plan, features, version, task, cells, inputs, settings, folder))
+    if not plans:
         raise DataCheckError(f"no training rows for {[task.name for task in tasks]}")
-    return run_concurrently(features.sparkSession, fits)
+    nurseries = run_concurrently(spark, plans)
+
+    def grow(nursery: _Nursery, path: str) -> tuple[Grove, DataFrame | None]:
+        if grove := Grove.find(spark, path):
+            model = grove.load(spark) if vote else None
+        else:
+            model = nursery.estimators[path].fit(nursery.examples)
+            grove = Grove.save(spark, path, model)
+        return grove, _votes(nursery.forest, model, features) if vote else None
 
+    jobs = [partial(grow, nursery, path) for nursery in nurseries for path in nursery.estimators]
+    most_rows = max(nursery.forest.tree_rows for nursery in nurseries)
+    grown = iter(tend(spark, jobs, _trees_per_grove(most_rows) * most_rows))
+    forests = []
+    for nursery in nurseries:
+        groves, votes = zip(*islice(grown, len(nursery.estimators)))
+        forests.append(replace(nursery.forest, groves=groves, test_votes=votes if vote else ()))
+    return forests
 
-def score_test_rows(forests: Sequence[Forest], features: DataFrame) -> DataFrame:
-    """The scored test rows of all forests. Each has its own job, so a task loads one model only."""
-    jobs = [partial(materialize, forest.score_test_rows(features)) for forest in forests]
-    return union_all(run_concurrently(features.sparkSession, jobs))
+
+def test_scores(forests: Sequence[Forest]) -> DataFrame:
+    """The test rows of all forests, with their `truth` as text, `classes` and `probabilities`."""
+    return union_all(_tally(forest, forest.test_votes) for forest in forests)
 
 
 def importance_table(spark: SparkSession, forests: Sequence[Forest]) -> DataFrame:
@@ -147,14 +176,39 @@ def _vector(inputs: dict[str, Column]) -> Column:
     return array_to_vector(F.array(*inputs.values()))
 
 
+def _votes(forest: Forest, model: Model, features: DataFrame) -> DataFrame:
+    """One grove's votes. They are stored at once, so that no plan holds on to the model."""
+    rows = _task_rows(features, forest.version, forest.task, "test")
+    rows = rows.withColumn("features", _vector(forest.inputs))
+    voted = model.transform(rows).withColumn("votes", vector_to_array("rawPrediction"))
+    return materialize(voted.selectExpr("image_path", *TASK_KEY, "class_value AS truth", "votes"))
+
+
+def _tally(forest: Forest, votes: Sequence[DataFrame]) -> DataFrame:
+    # Decimals add up exactly, in whatever order the groves' votes arrive.
+    exact = F.col("votes").cast("array<decimal(18, 14)>")
+    counts = [F.sum(exact[at]) for at in range(len(forest.classes))]
+    shares = [count.cast("double") / sum(counts).cast("double") for count in counts]
+    return (
+        union_all(votes)
+        .groupBy("image_path", *TASK_KEY, "truth")
+        .agg(F.lit(forest.classes).alias("classes"), F.array(*shares).alias("probabilities"))
+    )
+
+
+def _trees_per_grove(tree_rows: int) -> int:
+    return max(1, min(_GROVE_TREES, _GROVE_TREE_ROWS // tree_rows))
+
+
 def _profile_training_rows(features: DataFrame, tasks: Sequence[Task]) -> dict[tuple, list[Row]]:
-    """For all tasks in one pass: row counts and feature ranges per class and extension."""
+    """For all tasks in one pass: row counts, checksums and ranges per class and extension."""
     ranges = [F.expr(f"array(min({name}), max({name})) AS {name}") for name in NUMERIC_FEATURES]
+    checksum = F.sum(F.xxhash64("image_path", *NUMERIC_FEATURES).cast("decimal(28)"))
     cells = (
         by_task(features, tasks)
         .where("split_name = 'train' AND class_value IS NOT NULL")
         .groupBy(*TASK_KEY, "class_value", "file_extension")
-        .agg(F.expr("count(*) AS size"), *ranges)
+        .agg(F.expr("count(*) AS size"), checksum.alias("checksum"), *ranges)
     )
     profiles = defaultdict(list)
     for cell in collect_bounded(cells, _MAX_PROFILE_ROWS, "pairs of class and extension"):
@@ -168,14 +222,15 @@ def _varying_features(profile: list[Row]) -> set[str]:
     return numeric | {FLAG_PREFIX + e for e in extensions - {None} if len(extensions) > 1}
 
 
-def _fit(
+def _plan(
     features: DataFrame,
     version: str,
     task: Task,
     profile: list[Row],
     candidates: dict[str, Column],
     settings: ForestSettings,
-) -> Forest:
+    folder: str,
+) -> _Nursery:
     sizes = Counter()
     for cell in profile:
         sizes[cell.class_value] += cell.size
@@ -203,20 +258,25 @@ def _fit(
         )
     )
 
-    def grow(first_tree: int) -> RandomForestClassificationModel:
-        return _Estimator(
+    tree_rows = min(total, settings.max_tree_rows)
+    per_grove = _trees_per_grove(tree_rows)
+    origin = hashlib.sha256(repr([settings, per_grove, sorted(map(repr, profile))]).encode())
+    home = f"{folder}/{version}/{task.name}-{origin.hexdigest()[:16]}"
+    estimators = {
+        f"{home}/from-tree-{first:04d}": Estimator(
             labelCol="target",
             weightCol="weight",
-            numTrees=min(_GROVE_TREES, settings.trees - first_tree),
+            numTrees=min(per_grove, settings.trees - first),
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
+            subsamplingRate=tree_rows / total,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
             maxMemoryInMB=min(_MAX_HISTOGRAM_MB, _HISTOGRAM_MB_PER_PARTITION * partitions),
             # Spark adds a partition's number to the seed, so the groves' seeds lie far apart.
-            seed=settings.seed + (first_tree << 32),
-        ).fit(examples)
-
-    jobs = [partial(grow, first) for first in range(0, settings.trees, _GROVE_TREES)]
-    groves = run_concurrently(features.sparkSession, jobs)
-    return Forest(version, task, classes, list(candidates), inputs, groves)
+            seed=settings.seed + (first << 32),
+        )
+        for first in range(0, settings.trees, per_grove)
+    }
+    forest = Forest(version, task, classes, list(candidates), inputs, tree_rows)
+    return _Nursery(forest, examples, estimators)

@@ -65,15 +65,16 @@ def check_metadata_bias(
     """Score a prior baseline and a random forest on the four metadata tasks.
 
     Writes this version's part of `metadata_features` and `metadata_results`, and for reading,
-    rounded results and feature importances as CSV. Returns the results in full precision.
+    rounded results and feature importances as CSV. The forests are saved in `forests/`, where a
+    rerun finds them. Returns the results in full precision.
     """
     features = extract_features(spark, dataset, output, check_labels=True, strict=strict)
     counts = materialize(tasks.class_counts(features))
     _require_fit_for_models(features, counts)
 
-    forests = forest.fit_forests(features, METADATA_TASKS, settings)
+    forests = forest.fit_forests(features, METADATA_TASKS, settings, f"{output}/forests")
     importances = forest.importance_table(spark, forests)
-    scores = multiclass_metrics(forest.score_test_rows(forests, features), TASK_KEY)
+    scores = multiclass_metrics(forest.test_scores(forests), TASK_KEY)
     results = _results(tasks.prior_baseline(counts), scores, importances)
     results = results.withColumn("study_id", F.lit(study_id).cast("bigint"))
     results = results.select(*METADATA_RESULTS.columns)

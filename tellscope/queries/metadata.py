@@ -128,7 +128,7 @@ def source_forest_scores(spark: SparkSession, folder: str) -> DataFrame:
 def metadata_forest_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The technical properties that each version's and task's forest relies on, ranked."""
     rows = _model_rows(load(spark, folder, METADATA_FEATURES))
-    return forest.importance_table(spark, forest.fit_forests(rows, METADATA_TASKS))
+    return forest.importance_table(spark, forest.fit_forests(rows, METADATA_TASKS, vote=False))
 
 
 def cross_source_forest_confusion(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,8 +152,7 @@ def _model_rows(table: DataFrame) -> DataFrame:
 
 
 def _forest_scores(table: DataFrame, task: Task) -> DataFrame:
-    rows = _model_rows(table)
-    return forest.score_test_rows(forest.fit_forests(rows, [task]), rows)
+    return forest.test_scores(forest.fit_forests(_model_rows(table), [task]))
 
 
 def _label_predictions(table: DataFrame, task: Task) -> DataFrame:

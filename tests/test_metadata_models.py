@@ -1,6 +1,11 @@
 """Feature matrices, forests on held-out rows, and the bias check."""
 
+import gc
 import math
+import shutil
+import threading
+import time
+import weakref
 from collections import defaultdict
 from dataclasses import replace
 
@@ -8,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellscope.errors import DataCheckError, MissingInputError
-from tellscope.models import forest
+from tellscope.models import forest, groves
 from tellscope.plans.bias_check import check_metadata_bias
 from tellscope.plans.dataset import Dataset
 from tellscope.queries import metadata
@@ -67,9 +72,46 @@ def test_a_forest_finds_the_telling_feature_and_ignores_constants(wide_art):
 
 def test_a_default_forest_grows_as_deep_and_fine_as_spark_allows(wide_art):
     (fitted,) = forest.fit_forests(wide_art, [LABEL_RANDOM])
-    assert sum(grove.getNumTrees for grove in fitted.groves) == 200
-    assert {(grove.getMaxDepth(), grove.getMaxBins()) for grove in fitted.groves} == {(30, 256)}
-    assert len({grove.getSeed() for grove in fitted.groves}) == len(fitted.groves)
+    models = [grove.load(wide_art.sparkSession) for grove in fitted.groves]
+    assert sum(model.getNumTrees for model in models) == 200
+    assert {(model.getMaxDepth(), model.getMaxBins()) for model in models} == {(30, 256)}
+    assert len({model.getSeed() for model in models}) == len(models)
+
+
+@pytest.mark.slow
+def test_groves_are_let_go_and_a_restart_fits_only_the_missing_ones(wide_art, output, monkeypatch):
+    def scores(rows, folder=output):
+        fitted.clear()
+        forests = forest.fit_forests(rows, [LABEL_RANDOM], FEW_TREES, folder)
+        gc.collect()
+        assert not any(model() for model in fitted)
+        return len(fitted), tuples(forest.test_scores(forests))
+
+    def watched_fit(estimator, examples):
+        model = fit(estimator, examples)
+        fitted.append(weakref.ref(model))
+        return model
+
+    fitted, fit = [], groves.Estimator.fit
+    monkeypatch.setattr(groves.Estimator, "fit", watched_fit)
+    monkeypatch.setattr(forest, "_GROVE_TREES", 5)
+    count, first = scores(wide_art)
+    # A copy of the output as a stop just before the second grove's description would leave it.
+    stopped = shutil.copytree(
+        output, f"{output}-stopped", ignore=lambda at, _: ["00000001.json"] * at.endswith("0005")
+    )
+    assert count == 2 and scores(wide_art, stopped) == (1, first)
+    assert scores(wide_art.withColumn("width", wide_art.width + 1))[0] == 2
+
+
+def test_many_rows_mean_smaller_groves_and_fewer_at_once(spark, wide_art, monkeypatch):
+    monkeypatch.setattr(forest, "_GROVE_TREE_ROWS", 50)
+    settings = forest.ForestSettings(trees=3, max_tree_rows=20)
+    (fitted,) = forest.fit_forests(wide_art, [LABEL_RANDOM], settings, vote=False)
+    assert [grove.trees for grove in fitted.groves] == [2, 1]
+    assert fitted.groves[0].load(spark).getSubsamplingRate() < 0.5
+    threads = groves.tend(spark, [lambda: time.sleep(0.02) or threading.get_ident()] * 4, 10**9)
+    assert len(set(threads)) == 1
 
 
 def test_a_version_without_training_rows_stops_the_job_by_name(wide_art):
@@ -81,7 +123,7 @@ def test_a_version_without_training_rows_stops_the_job_by_name(wide_art):
 def test_scores_depend_on_neither_partitioning_nor_test_labels(wide_art):
     def scores(rows):
         fitted = forest.fit_forests(rows, [LABEL_RANDOM], FEW_TREES)
-        return tuples(forest.score_test_rows(fitted, rows), "image_path", "probabilities")
+        return tuples(forest.test_scores(fitted), "image_path", "probabilities")
 
     noisy = wide_art.withColumn("width", wide_art.width % 9)
     flipped = noisy.withColumn("label", F.expr("if(split_random = 'test', 1 - label, label)"))
