@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tellscope.errors import UsageError
 from tellscope.models.forest import ForestSettings
-from tellscope.models.training import Recipe
+from tellscope.models.recipe import Recipe
 from tellscope.operators import images, listing
 from tellscope.operators.reports import with_version
 from tellscope.plans.bias_check import check_metadata_bias

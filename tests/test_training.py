@@ -2,6 +2,7 @@
 
 import csv
 import re
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -9,15 +10,18 @@ import numpy as np
 import pytest
 
 from tellscope.errors import DataCheckError, MissingInputError, UsageError
-from tellscope.models import training
+from tellscope.imaging.views import Framing
+from tellscope.models import local_sgd, newton, training
 from tellscope.models.classifier import Classifier
 from tellscope.models.networks import ConvNet
+from tellscope.models.recipe import Progress, Recipe
 from tellscope.models.storage import load_arrays
-from tellscope.models.training import Recipe, Run
+from tellscope.models.training import Run
 from tellscope.operators.screening import accepted, screen
 from tellscope.plans import train
 from tellscope.plans.dataset import Dataset
 from tellscope.plans.explain import explain_test_images
+from tellscope.plans.resolution import size_folder, study_resolutions
 from tellscope.plans.results import experiment_table
 from tellscope.plans.score import score_images
 from tellscope.queries import training as queries
@@ -30,6 +34,10 @@ from tests.made_up import sound_manifest, store
 
 RANDOM, CROSS_A = EXPERIMENTS[:2]
 ONE_EPOCH = Recipe(max_epochs=1)
+TINY_CONVNET = Recipe(ConvNet(side=16, widths=(4, 5)), 3, batch_size=2, shards=2, sync_steps=2)
+BOTH_OPTIMIZERS = pytest.mark.parametrize(
+    "recipe", [Recipe(max_epochs=3), TINY_CONVNET], ids=["newton", "sgd"]
+)
 
 
 @pytest.mark.parametrize(
@@ -56,16 +64,21 @@ def rows(spark, small_study):
     return materialize(accepted(screen(*inputs)))
 
 
-def after_one_epoch(rows, files, experiments, recipe) -> Run:
-    shards = training.make_shards(rows, files, experiments, recipe)
-    return next(training.train(shards, [Run.start(e, recipe) for e in experiments], recipe))[0]
+def epochs_of(rows, files, experiments, recipe):
+    data = training.make_training_set(rows, files, experiments, recipe)
+    return training.train(data, [Run.start(e, recipe) for e in experiments], recipe)
+
 
+def after_one_epoch(*arguments) -> Run:
+    return next(epochs_of(*arguments))[0]
 
+
+@BOTH_OPTIMIZERS
 def test_the_model_is_the_same_on_any_cluster_and_sees_every_row_once(
-    spark, small_study, rows, set_conf, monkeypatch
+    spark, small_study, rows, set_conf, monkeypatch, recipe
 ):
-    monkeypatch.setattr(training, "_MIN_SHARD_IMAGES", 4)
-    recipe, runs = Recipe(batch_size=2, sync_steps=2), []
+    monkeypatch.setattr(local_sgd, "_FAN_IN", 2)
+    runs = []
     for tasks, split_bytes in ((1, "128m"), (13, "20k")):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", tasks)
         set_conf("spark.sql.shuffle.partitions", tasks)
@@ -73,27 +86,89 @@ def test_the_model_is_the_same_on_any_cluster_and_sees_every_row_once(
         set_conf("spark.sql.files.maxPartitionBytes", split_bytes)
         files = small_study.images(spark)
         runs.append(after_one_epoch(rows.repartition(tasks), files, [RANDOM], recipe))
-    np.testing.assert_array_equal(runs[0].state, runs[1].state)
+    np.testing.assert_array_equal(runs[0].weights, runs[1].weights)
+    np.testing.assert_array_equal(runs[0].memory, runs[1].memory)
     assert runs[0].history[0] == pytest.approx(runs[1].history[0], rel=1e-12)
     assert runs[0].history[0]["train_size"] == 24
 
 
+@pytest.mark.slow
+@BOTH_OPTIMIZERS
+def test_more_rows_take_no_more_jobs_per_epoch(spark, small_study, rows, recipe):
+    def jobs_in_an_epoch(copies):
+        renamed = "* EXCEPT (image_path)", "image_path || copy AS image_path"
+        copied = rows.selectExpr("*", f"explode(sequence(1, {copies})) copy").selectExpr(*renamed)
+        data = training.make_training_set(copied, small_study.images(spark), [RANDOM], recipe)
+        run, scheduler = Run.start(RANDOM, recipe), spark._jsc.sc().dagScheduler()
+        before = scheduler.numTotalJobs()
+        progress = data.optimizer.epoch({RANDOM: Progress(run.weights, run.memory)}, 1)
+        assert progress[RANDOM].examples == 24 * copies
+        return scheduler.numTotalJobs() - before
+
+    assert jobs_in_an_epoch(1) == jobs_in_an_epoch(6) <= 3 * recipe.rounds
+
+
+def test_shards_take_whole_batches_and_grow_in_number_with_the_rows(spark):
+    rows = spark.range(1003).selectExpr("string(id) AS image_path", "'train' AS split_random")
+    seated = local_sgd.LocalSgd.plan(rows, [RANDOM], Recipe(sync_steps=4, shards=2))
+    sizes = seated.selectExpr("inline(seats)").groupBy("round", "shard").count()
+    assert Counter(size for (size,) in tuples(sizes, "count")) == {32: 29, 27: 1, 24: 2}
+
+
+def test_newton_steps_reach_the_least_regularized_loss():
+    random, recipe = np.random.default_rng(0), Recipe()
+    examples = random.normal(size=(300, 3)) * [1, 5, 0.5]
+    labels = (examples @ [2, -1, 3] + random.logistic(size=300) > 0).astype(int)
+    progress, optimizer = Progress(np.zeros(3), np.zeros(0)), newton.Newton(None, recipe)
+    for _ in range(12):
+        terms = (newton._terms(recipe.network, progress.weights, *x) for x in zip(examples, labels))
+        progress = optimizer._step(progress, sum(terms) / newton._UNITS)
+    errors = 1 / (1 + np.exp(-examples @ progress.weights)) - labels
+    gradient = errors @ examples / 300 + recipe.weight_decay * progress.weights
+    np.testing.assert_allclose(gradient, 0, atol=1e-6)
+
+
 def test_pixels_are_shuffled_once(spark, small_study, rows, as_if_large):
-    plan = plan_of(training.deal_images(rows, small_study.images(spark), 3))
+    plan = plan_of(training.with_pixels(rows, small_study.images(spark), Framing()))
     exchanges = re.findall(r"\) Exchange\nInput .*", plan)
     assert sum("pixels" in exchange for exchange in exchanges) == 1 and "Sort" not in plan
 
 
-def test_weights_depend_only_on_an_experiment_s_own_training_rows(spark, small_study, rows):
+@BOTH_OPTIMIZERS
+def test_weights_depend_only_on_an_experiment_s_own_training_rows(spark, small_study, rows, recipe):
     def weights(manifest, experiments):
-        recipe = Recipe(sync_steps=2)
         return after_one_epoch(manifest, small_study.images(spark), experiments, recipe).weights
 
     relabelled = "if(split_random = 'train', label, 1 - label) AS label"
     others_changed = rows.selectExpr("* EXCEPT (label)", relabelled).repartition(5)
-    alone, together = weights(rows, [RANDOM]), weights(others_changed, [RANDOM, CROSS_A])
-    assert np.abs(alone).max() > 0
-    np.testing.assert_allclose(alone, together, atol=1e-7)
+    alone = weights(rows.where("split_random != 'test'"), [RANDOM])
+    assert np.abs(alone - Run.start(RANDOM, recipe).weights).max() > 0
+    np.testing.assert_array_equal(alone, weights(others_changed, [RANDOM, CROSS_A]))
+
+
+@pytest.mark.slow
+def test_each_size_keeps_its_own_results_and_scores_without_being_told(
+    spark, small_study, output, monkeypatch
+):
+    def study():
+        chosen = {"image_sizes": (32, 320), "split_columns": ["split_random"]}
+        recipe = Recipe(ConvNet(widths=(4, 4, 4, 4)), max_epochs=1)
+        return tuples(study_resolutions(spark, small_study, output, recipe=recipe, **chosen))
+
+    small, large = study()
+    assert (small[:5], large[0]) == ((32, "split_random", 24, 12, 12), 320)
+    assert small[5] > large[5] > 0
+    assert (small[10:], large[10:]) == ((0, None), (large[9] - small[9], None))
+
+    folder = size_folder(output, 320)
+    model = Classifier.load(spark, train.model_path(folder, RANDOM))
+    assert model.network.framing == (320, 366) and model.run["resize_side"] == 366
+    scores = dict(tuples(model.score(small_study.images(spark)), "file_path", "probability_art"))
+    predictions = experiment_table(spark, folder, PREDICTIONS).read()
+    tested = tuples(predictions, "image_path", "y_proba_art")
+    assert [scores[path] for path, _ in tested] == pytest.approx([p for _, p in tested], abs=1e-6)
+    monkeypatch.setattr(training, "make_training_set", None)
+    assert study() == [small, large]
 
 
 @pytest.mark.slow
@@ -125,22 +200,25 @@ def test_a_restart_keeps_finished_experiments_and_doubles_no_rows(
 
 
 @pytest.mark.slow
+@BOTH_OPTIMIZERS
 def test_a_run_stopped_after_two_epochs_ends_as_an_unbroken_one(
-    spark, small_study, output, monkeypatch
+    spark, small_study, output, monkeypatch, recipe
 ):
     def run(folder):
-        model = train.train_model(spark, small_study, "split_random", folder, Recipe(max_epochs=3))
+        model = train.train_model(spark, small_study, "split_random", folder, recipe)
         _, progress = load_arrays(spark, f"{folder}/progress/{RANDOM.name}")
-        return progress["state"].tolist(), Classifier.load(spark, model).weights.tolist()
+        state = {name: numbers.tolist() for name, numbers in progress.items()}
+        return state, Classifier.load(spark, model).weights.tolist()
 
-    def stop_once(rows, runs, epoch, recipe):
+    def stop_once(optimizer, before, epoch):
         begun.append(epoch)
         if begun == [1, 2, 3]:
             raise InterruptedError
-        return train_leg(rows, runs, epoch, recipe)
+        return run_epoch(optimizer, before, epoch)
 
-    unbroken, begun, train_leg = run(f"{output}-unbroken"), [], training._train_leg
-    monkeypatch.setattr(training, "_train_leg", stop_once)
+    kind = newton.Newton if recipe.network.is_linear else local_sgd.LocalSgd
+    unbroken, begun, run_epoch = run(f"{output}-unbroken"), [], kind.epoch
+    monkeypatch.setattr(kind, "epoch", stop_once)
     with pytest.raises(InterruptedError):
         run(output)
     assert run(output) == unbroken and begun == [1, 2, 3, 3]
