@@ -82,6 +82,26 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     return place_rows(materialize(slice_by_range(rows, [*group, *order])), group, order)
 
 
+def running_totals(
+    rows: DataFrame, group: Sequence[str], order: str, counts: Sequence[str]
+) -> DataFrame:
+    """Add each count's `_total` in the row's group, and its sum `_before` the row in `order`."""
+    sliced, keys = materialize(slice_by_range(rows, [*group, order])), [*group, SLICE]
+    in_group, in_slice = (f"PARTITION BY {', '.join(names)}" for names in (group, keys))
+    offsets = (
+        sliced.groupBy(*keys)
+        .agg(*[F.sum(n).alias(n) for n in counts])
+        .selectExpr(
+            *keys,
+            *[f"sum({n}) OVER ({in_group} ORDER BY {SLICE}) - {n} AS {n}_before" for n in counts],
+            *[f"sum({n}) OVER ({in_group}) AS {n}_total" for n in counts],
+        )
+    )
+    so_far = f"{in_slice} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    before = {f"{n}_before": F.expr(f"{n}_before + sum({n}) OVER ({so_far}) - {n}") for n in counts}
+    return sliced.join(offsets.hint("merge"), keys).withColumns(before)
+
+
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Each group's `total` of non-null values, and their exact `median`."""
     counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellscope.operators import metrics, predictions
+from tellscope.operators import diagnostics, metrics, predictions
 from tellscope.plans import results
 from tellscope.runtime import scratch_folder
 from tellscope.sources.layouts import PREDICTION_BATCHES, PREDICTIONS, SOURCE_SCORES
@@ -56,6 +56,30 @@ def upsert_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return merged.select(*PREDICTION_BATCHES.columns)
 
 
+def latest_save_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """After the merge, the metrics of the last batch's experiments, read from their buckets."""
+    batches, stored = locate(spark, folder, PREDICTION_BATCHES), locate(spark, folder, PREDICTIONS)
+    output, saves = scratch_folder(spark, "merge"), load(spark, folder, PREDICTION_BATCHES)
+    results.merge_predictions(spark, batches, output, stored)
+    last = saves.selectExpr("max(batch_id)").first()[0]
+    return results.evaluate_stored(output, saves.where(saves["batch_id"] == last))
+
+
+def result_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each ROC area differs from chance, and whether standardization really changed it."""
+    return diagnostics.significance(load(spark, folder, PREDICTIONS))
+
+
+def threshold_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Each experiment's calibration error, and the accuracy that its best threshold would reach."""
+    return diagnostics.calibration(load(spark, folder, PREDICTIONS))
+
+
+def misclassified_images(spark: SparkSession, folder: str) -> DataFrame:
+    """The pictures that models get wrong, on familiar and on unseen sources."""
+    return diagnostics.misclassified(load(spark, folder, PREDICTIONS))
+
+
 def evaluate_source_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy, one-versus-rest ROC area and macro metrics of the source classifiers."""
     scored = metrics.multiclass_metrics(_source_scores(spark, folder), _CLASSIFIER)

@@ -100,3 +100,82 @@ FROM (SELECT {_CLASSIFIER}, class, count(*) FILTER (source_dataset = class) AS s
              count(*) FILTER (source_dataset = class AND guess = class) AS hits
       FROM by_class GROUP BY ALL)
 """
+
+LATEST_SAVE_METRICS = f"""
+WITH predictions AS (FROM prediction_batches QUALIFY batch_id = max(batch_id) OVER ())
+FROM ({EVALUATE_PREDICTIONS})
+"""
+
+_SCORED = """scored AS (
+    SELECT experiment, image_path, y_true, y_proba_art AS score FROM predictions
+    WHERE y_true IN (0, 1) AND y_proba_art BETWEEN 0 AND 1 AND NOT isnan(y_proba_art))"""
+
+
+def _placement(score: str) -> str:
+    """The share of image a's pairs with images b of the other class in which art scores higher."""
+    return f"avg((1 + sign(a.{score} - b.{score}) * (a.y_true - b.y_true)) / 2)"
+
+
+def _mean_and_error(rows: str, value: str) -> str:
+    """Per experiment, a value's mean over art and its standard error over both classes."""
+    return f"""(
+    SELECT experiment, count(*) AS size, avg(value) FILTER (y_true = 1) AS mean,
+           sqrt(var_samp(value) FILTER (y_true = 1) / sum(y_true)
+                + var_samp(value) FILTER (y_true = 0) / sum(1 - y_true)) AS error
+    FROM (SELECT experiment, a.image_path, a.y_true, {value} AS value
+          FROM {rows} AS a JOIN {rows} AS b USING (experiment)
+          WHERE a.y_true <> b.y_true GROUP BY ALL)
+    GROUP BY experiment HAVING least(sum(y_true), sum(1 - y_true)) >= 2)"""
+
+
+RESULT_SIGNIFICANCE = f"""
+WITH {_SCORED},
+kept AS (
+    FROM scored QUALIFY row_number() OVER (
+        PARTITION BY experiment, image_path ORDER BY score DESC, y_true DESC) = 1),
+shared AS (
+    SELECT new.*, old.score AS original FROM kept AS new JOIN kept AS old USING (image_path, y_true)
+    WHERE starts_with(new.experiment, 'cnn_std_')
+      AND old.experiment = 'cnn_scratch_' || new.experiment[9:])
+SELECT experiment, own.size AS images, own.mean AS auc, own.error AS auc_error,
+       CASE WHEN auc - 0.5 > 1.96 * auc_error THEN 'above_chance'
+            WHEN 0.5 - auc > 1.96 * auc_error THEN 'inverted' ELSE 'chance' END AS signal,
+       change.mean AS auc_change, change.error AS change_error
+FROM {_mean_and_error("kept", _placement("score"))} AS own
+LEFT JOIN {_mean_and_error("shared", _placement("score") + " - " + _placement("original"))}
+    AS change USING (experiment)
+"""
+
+THRESHOLD_CALIBRATION = f"""
+WITH {_SCORED},
+thresholds AS (
+    SELECT experiment, threshold, avg(((score >= threshold) = (y_true = 1))::INTEGER) AS accuracy
+    FROM (SELECT DISTINCT experiment, unnest([score, 2]) AS threshold FROM scored)
+    JOIN scored USING (experiment) GROUP BY ALL),
+best AS (
+    FROM thresholds
+    QUALIFY row_number() OVER (PARTITION BY experiment ORDER BY accuracy DESC, threshold) = 1),
+gaps AS (
+    SELECT experiment, sum(abs(gap)) AS gap
+    FROM (SELECT experiment, sum(score) - sum(y_true) AS gap FROM scored
+          GROUP BY experiment, least(floor(10 * score), 9)) GROUP BY experiment)
+SELECT experiment, count(*) AS test_size,
+       avg(((score >= 0.5) = (y_true = 1))::INTEGER) AS accuracy_at_half,
+       max(accuracy) AS best_accuracy, nullif(max(threshold), 2) AS best_threshold,
+       avg((score - y_true) ** 2) AS brier_score, max(gap) / count(*) AS calibration_error
+FROM scored JOIN best USING (experiment) JOIN gaps USING (experiment) GROUP BY experiment
+"""
+
+MISCLASSIFIED_IMAGES = f"""
+SELECT image_path, y_true,
+       count(DISTINCT experiment) FILTER (NOT is_cross) AS closed_tests,
+       count(DISTINCT experiment) FILTER (NOT is_cross AND wrong) AS closed_errors,
+       count(DISTINCT experiment) FILTER (is_cross) AS cross_tests,
+       count(DISTINCT experiment) FILTER (is_cross AND wrong) AS cross_errors,
+       first(y_proba_art ORDER BY nearness) FILTER (wrong) AS worst_probability,
+       first(experiment ORDER BY nearness, experiment) FILTER (wrong) AS worst_experiment
+FROM (SELECT *, {_CROSS} AS is_cross, y_true <> y_pred AS wrong,
+             if(y_true = 1, y_proba_art, -y_proba_art) AS nearness
+      FROM predictions WHERE {_USABLE})
+GROUP BY image_path, y_true HAVING bool_or(wrong)
+"""
