@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tellscope.operators import images
-from tellscope.plans import audit, preprocess, standardize
+from tellscope.plans import artefacts, audit, near_copies, preprocess, standardize
 from tellscope.plans.dataset import Dataset
 from tellscope.runtime import scratch_folder
 from tellscope.sources.layouts import IMAGE_FILES, METADATA_FEATURES
@@ -46,3 +46,15 @@ def train_augment(spark: SparkSession, folder: str) -> DataFrame:
     """Store every image's augmented input for two epochs; the draws that made each."""
     files, output = locate(spark, folder, IMAGE_FILES), scratch_folder(spark, "augment")
     return preprocess.augment_images(spark, files, output, (1, 2)).drop("pixels")
+
+
+def near_duplicate_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every manifest image's near copies, and the splits that test on it and train on one."""
+    dataset, output = Dataset.in_folder(spark, folder), scratch_folder(spark, "near-copies")
+    return near_copies.find_leakage(spark, dataset, output)
+
+
+def pixel_artefact_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Which traits of the pixels separate art from photos, and which flip between sources."""
+    dataset, output = Dataset.in_folder(spark, folder), scratch_folder(spark, "artefacts")
+    return artefacts.check_pixel_artefacts(spark, dataset, output)

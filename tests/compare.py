@@ -1,6 +1,7 @@
 """Comparing tables regardless of row order and the last digits of floats."""
 
 import math
+from itertools import combinations
 from pathlib import Path
 
 import duckdb
@@ -58,6 +59,21 @@ def pairwise_auc(truths, scores) -> float | None:
     return wins / (len(positives) * len(negatives)) if positives and negatives else None
 
 
+def bits_apart(one: int, other: int) -> int:
+    """In how many of their 64 bits two signed numbers differ."""
+    return ((one ^ other) % 2**64).bit_count()
+
+
+def groups_by_all_pairs(hashes: dict, max_distance: int) -> dict:
+    """For each name, the names that chains of near hashes lead to, its own included."""
+    groups = {name: {name} for name in hashes}
+    for one, other in combinations(hashes, 2):
+        if other not in groups[one] and bits_apart(hashes[one], hashes[other]) <= max_distance:
+            merged = groups[one] | groups[other]
+            groups |= dict.fromkeys(merged, merged)
+    return groups
+
+
 def _order(value):
     if isinstance(value, (list, tuple)):
         return 2, [_order(item) for item in value]
