@@ -5,10 +5,12 @@ and others, 2023). Every document is judged by itself, so nothing is shuffled.
 """
 
 from collections.abc import Callable, Mapping
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,9 @@ MAX_LOSS = 0.4
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
+NARROWEST_COLUMN = 30
 
-# Phrases by which a short line shows itself to be part of a site rather than of its text.
+# Phrases by which a line shows itself to be part of a site rather than of its text.
 # A statement of the text's own licence is not among them: later steps may need it.
 BOILERPLATE_PHRASES = (
     "accept (all )?cookies",
@@ -45,8 +48,7 @@ BOILERPLATE_PHRASES = (
 
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 _SYMBOL = "[#*$%&|<>]"
-_SENTENCE_END = r"[.!?…؟।][\p{Pe}\p{Pf}\p{Pi}\x22\x27]*+(?:\s|$)|[。！？]|:\s*+$"
-_LONGEST_BOILERPLATE = 160
+_BOILERPLATE = rf"(?i)(?<![a-z])(?:{'|'.join(BOILERPLATE_PHRASES)})\b|^\s*(?:©[^.]*|read more\W*$)"
 _CHUNK_BYTES = 2 << 20
 
 
@@ -56,17 +58,24 @@ def _covers(line: Column, pattern: str, share: float) -> Column:
     return line.rlike(pattern) & (rest < (1 - share) * F.length(line))
 
 
-def _is_boilerplate(line: Column) -> Column:
-    phrase = rf"(?i)\b(?:{'|'.join(BOILERPLATE_PHRASES)})\b|^\s*(?:©|read more\W*$)"
-    return (F.length(line) <= _LONGEST_BOILERPLATE) & line.rlike(phrase)
+@cache
+def _sentence_end() -> str:
+    """Unicode's sentence terminals and Tibetan's, a closing colon, or a script that has none.
+
+    The ASCII ones also occur inside numbers and addresses, so they must end a word.
+    """
+    beyond_ascii = "".join(map(chr, range(0x80, 0x20000)))
+    terminals = "".join(regex.findall(r"\p{Sentence_Terminal}", beyond_ascii))
+    word_end = r"[\p{Pe}\p{Pf}\p{Pi}\x22\x27]*+(?:\s|$)"
+    return rf"[.!?…]{word_end}|:\s*+$|(?=[^\x00-\x7F])[{terminals}།\p{{IsThai}}\p{{IsLao}}]"
 
 
 LINE_RULES: Mapping[str, Callable[[Column], Column]] = {
     "navigation": lambda line: _covers(line, r" [|·›>](?: |$)", 0.08),
-    "boilerplate": _is_boilerplate,
+    "boilerplate": lambda line: _covers(line, _BOILERPLATE, 0.08),
     "symbols": lambda line: _covers(line, r"[#*$%&|<>{}~^]", 0.15),
     "shouting": lambda line: ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}\S?[!?]{2}"),
-    "unpunctuated": lambda line: ~line.rlike(_SENTENCE_END),
+    "unpunctuated": lambda line: ~line.rlike(_sentence_end()),
     "stutter": lambda line: _covers(line, r"( \S++)\1\1\1++", 0.4),
 }
 
@@ -76,6 +85,7 @@ def judge(
     *,
     max_loss: float = MAX_LOSS,
     rules: Mapping[str, Callable[[Column], Column]] = LINE_RULES,
+    narrowest_column: int = NARROWEST_COLUMN,
 ) -> DataFrame:
     """Add the measures of `text`, its cleaned form and the verdict.
 
@@ -88,6 +98,12 @@ def judge(
     struck. lost_share is those lines' part of all lines' characters. A document is `kept` unless
     base_failed or lost_share is above `max_loss`; at a limit exactly, it passes.
 
+    By the default rules a line fails if menu separators or boilerplate phrases cover over 8% of it,
+    symbols over 15% or a stuttered word over 40%, if it shouts, or if no sentence ends in it. The
+    last is forgiven in wrapped prose: where the line runs on, perhaps through others like it, into
+    one that passes. A line runs on if, with the next line's first word, it would be wider than
+    `narrowest_column` and than four fifths of that line.
+
     A null text is empty: its measures are 0 and it is not kept. Blank lines stay, and a text or
     line of any length is judged whole. Repeated rows get the same verdict, other columns pass
     through, and an empty table gives no rows.
@@ -96,7 +112,7 @@ def judge(
     findings = F.struct(
         map_texts("text", _measure_words, measures, _CHUNK_BYTES).alias("words"),
         F.regexp_count(whole_text("text"), F.lit(_SYMBOL)).cast("long").alias("symbols"),
-        _clean_lines(whole_text("text"), rules).alias("lines"),
+        _clean_lines(whole_text("text"), rules, narrowest_column).alias("lines"),
     )
 
     def columns(found):
@@ -119,7 +135,9 @@ def judge(
     return derive(documents, findings, columns)
 
 
-def _clean_lines(text: Column, rules: Mapping[str, Callable[[Column], Column]]) -> Column:
+def _clean_lines(
+    text: Column, rules: Mapping[str, Callable[[Column], Column]], narrowest_column: int
+) -> Column:
     def examine(line):
         fault = F.when(~line.rlike(_HAS_WORD), F.lit(None).cast("string"))
         for name, fails in rules.items():
@@ -140,7 +158,34 @@ def _clean_lines(text: Column, rules: Mapping[str, Callable[[Column], Column]])
             F.array_join(passed["text"], "\n").alias("text"),
         )
 
-    return bind(F.transform(F.split(text, "\n"), examine), summarize)
+    examined = F.transform(F.split(text, "\n"), examine)
+    return bind(bind(examined, lambda lines: _forgive_wrapped(lines, narrowest_column)), summarize)
+
+
+def _forgive_wrapped(lines: Column, narrowest_column: int) -> Column:
+    """`lines` without the fault of those that lack a sentence end only because they were wrapped.
+
+    Each line is spelt as a letter: p for prose, w for wrapped, x for any other. Read backwards, the
+    runs of w that follow a p are forgiven, which takes one pass however long a sentence is.
+    """
+
+    def letter(line, at):
+        following = F.get(lines, at + 1)["text"]
+        width = F.length(line["text"]) + 1 + F.length(F.regexp_extract(following, r"\S+", 0))
+        runs_on = (width > narrowest_column) & (5 * width > 4 * F.length(following))
+        return (
+            F.when(line["fault"].isNull() & line["text"].rlike(_HAS_WORD), "p")
+            .when((line["fault"] == "unpunctuated") & runs_on, "w")
+            .otherwise("x")
+        )
+
+    def settled(line, verdict):
+        return line.withField("fault", F.when(verdict != "p", line["fault"]))
+
+    backwards = F.reverse(F.array_join(F.transform(lines, letter), ""))
+    verdicts = F.split(F.reverse(F.regexp_replace(backwards, r"(?:(?<=p)|\G(?!^))w", "p")), "")
+    in_doubt = F.array_contains(lines["fault"], "unpunctuated")
+    return F.when(in_doubt, F.zip_with(lines, verdicts, settled)).otherwise(lines)
 
 
 def _measure_words(texts: pa.Array) -> pa.Array:

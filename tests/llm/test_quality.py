@@ -1,7 +1,11 @@
 import re
+import textwrap
 from collections import Counter
 from random import Random
 
+import pytest
+import regex
+
 from tellscope.llm import quality, queries
 from tests.compare import assert_same_rows, plan_of, tuples
 from tests.llm.corpora import documents, prose, stored, with_clashing_columns
@@ -25,6 +29,42 @@ def measures(text):
     )
 
 
+def is_junk(line):
+    def covered(pattern):
+        return sum(len(match[0]) for match in re.finditer(pattern, line, re.ASCII)) / len(line)
+
+    phrases = "|".join(quality.BOILERPLATE_PHRASES)
+    return (
+        covered(" [|·›>]( |$)") > 0.08
+        or covered(rf"(?i)(?<![a-z])({phrases})\b|^\s*(©[^.]*|read more\W*$)") > 0.08
+        or covered("[#*$%&|<>{}~^]") > 0.15
+        or covered(r"( \S++)\1\1\1+") > 0.4
+        or (not regex.search(r"\p{Ll}", line) and regex.search(r"\p{Lu}\S?[!?]{2}", line))
+    )
+
+
+def ends_a_sentence(line):
+    closed = r"""[.!?…][\p{Pe}\p{Pf}\p{Pi}"']*([ \t-\r]|$)|:[ \t-\r]*$"""
+    return regex.search(rf"{closed}|(?![.!?])[\p{{STerm}}།\p{{Thai}}\p{{Lao}}]", line)
+
+
+def cleaned(text):
+    """The lines that stay and whether the document does, judged from the last line upwards."""
+    lines, staying, prose_below = (text or "").split("\n"), [], None
+    for line in reversed(lines):
+        if not line.strip(" \t\v\f\r"):
+            staying.append(line)
+            prose_below = None
+            continue
+        width = prose_below and len(line) + 1 + len(re.search(r"[^ \t-\r]+", prose_below)[0])
+        runs_on = prose_below and width > max(30, 0.8 * len(prose_below))
+        passes = not is_junk(line) and (ends_a_sentence(line) or runs_on)
+        prose_below = line if passes else None
+        staying += [line] if passes else []
+    total, left = sum(map(len, lines)), sum(map(len, staying))
+    return "\n".join(reversed(staying)), not measures(text)[-1] and 5 * (total - left) <= 2 * total
+
+
 def test_measures_of_odd_texts(spark):
     random, bits = Random(6), [*"aab  \n\r\t\v#\xa0😀", " a", " a", ".\n"]
     texts = [None, "", " \n\n ", "a " * 6, "a b c d e " * 2, prose(1, 80_000), "x" * 300_000]
@@ -57,6 +97,50 @@ def test_each_rule_removes_its_line_and_leaves_the_prose(spark):
     ]
 
 
+def test_prose_stays_whole_in_any_script_and_at_any_width(spark):
+    paragraph = (
+        "The river rises in the hills to the north of the old town and winds for many miles through "
+        "meadows and orchards before it reaches the mill, where a weir built by Benedictine monks "
+        "still holds back enough water to turn the wheel on all but the driest days of August. Few "
+        "visitors come this far, although the path along the bank is level and shaded for most of "
+        "its length by willows that the farmers cut back every third winter."
+    )
+    texts = [
+        "یہ دریا پہاڑوں سے نکلتا ہے اور شہر کے پاس سے گزرتا ہے۔ لوگ اس کے کنارے سیر کرتے ہیں۔",
+        "Գետը սկիզբ է առնում լեռներից և հոսում է քաղաքի միջով։ Մարդիկ զբոսնում են նրա ափին։",
+        "ወንዙ ከተራሮች ተነስቶ በከተማው መሃል ያልፋል። ሰዎች በየቀኑ ጠዋት በወንዙ ዳር በእግር ይጓዛሉ።",
+        "แม่น้ำ ไหล จาก ภูเขา ผ่าน เมือง เก่า ผู้คน ชอบ เดินเล่น ริมฝั่ง ทุกเช้า",
+        paragraph,
+        *(textwrap.fill(paragraph, width) for width in (32, 50, 72, 120)),
+        textwrap.fill(paragraph, 72, initial_indent="    ").replace("\n", "\r\n"),
+        f"{paragraph} The mill has a privacy policy of its own.",
+    ]
+    judged = quality.judge(documents(spark, enumerate(texts)))
+    assert tuples(judged, "doc_id", "clean_text", "kept") == [
+        (at, text, True) for at, text in enumerate(texts)
+    ]
+
+
+def test_only_lines_that_run_on_into_prose_are_forgiven(spark):
+    wide = "words that fill a line of some width but never end"
+    kinds = [wide, f"{wide} {wide}", f"{wide}.", "Yes.", "Home", "", "Click here now.", "終わり。"]
+    random = Random(3)
+    texts = ["\n".join(random.choices(kinds, k=random.randint(1, 9))) for _ in range(400)]
+    texts += [f"{wide}\n" * 20_000 + ending for ending in ("Yes.", "Home")]
+    judged = quality.judge(documents(spark, enumerate(texts)))
+    expected = [(at, *cleaned(text)) for at, text in enumerate(texts)]
+    assert tuples(judged, "doc_id", "clean_text", "kept") == expected
+    assert [text for _, text, _ in expected[-2:]] == [texts[-2], ""]
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_the_query_equals_a_plain_reading_of_the_rules(spark, tables, size):
+    rows = stored(tables(size), "documents", "doc_id", "text")
+    expected = [(doc_id, *measures(text), cleaned(text)[1]) for doc_id, text in rows]
+    result = queries.quality_verdicts(spark, tables(size))
+    assert_same_rows(tuples(result, "doc_id", *MEASURES, "kept"), expected)
+
+
 def test_a_document_goes_only_above_the_limit_of_loss(spark):
     sentence = "One two three four five six seven eight nine ten and eleven."
     rows = [(size, f"{sentence}\n{'x' * size}") for size in (40, 41)]
