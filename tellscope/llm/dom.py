@@ -1,6 +1,5 @@
-"""A page as a tree of block elements and text blocks, and what can be seen of each node."""
+"""A page as a tree of block elements and text blocks."""
 
-import math
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -9,21 +8,35 @@ from html.parser import HTMLParser
 # Block elements by their part in a page. All other elements run on within a line.
 _ROLES = {
     "page": "html body",
-    "landmark": "article main",
-    "furniture": "nav aside footer form menu dialog button label fieldset search",
+    "main": "main",
+    "article": "article",
+    "section": "section",
+    "furniture": "nav aside footer menu dialog button label search",
+    "form": "form fieldset",
     "header": "header",
     "headline": "h1",
-    "heading": "h2 h3 h4 h5 h6 hgroup",
+    "heading": "h2",
+    "subheading": "h3 h4 h5 h6",
     "prose": "p blockquote pre figure figcaption address caption",
     "list": "ul ol dl table thead tbody tfoot tr",
     "item": "li dt dd td th",
-    "box": "div section center details summary hr",
+    "box": "div center details summary hgroup hr",
+}
+# ARIA roles that make an element play the part of one of those.
+_ARIA_ROLES = {
+    "main": "main",
+    "article": "article",
+    "furniture": "alert alertdialog complementary contentinfo dialog menu navigation search",
+    "header": "banner",
 }
 _ROLE_OF = {tag: role for role, tags in _ROLES.items() for tag in tags.split()}
+_ROLE_OF_ARIA = {name: role for role, names in _ARIA_ROLES.items() for name in names.split()}
 ROLES = ("text", *_ROLES)
 
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN = frozenset("script style title template noscript iframe svg select textarea".split())
+_CONTROLS = frozenset("button input select textarea".split())
+_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The open elements that a start tag closes, as their end tags are optional.
 _CLOSES = {
@@ -35,58 +48,23 @@ _CLOSES = {
     "tr": ("p", "td", "th", "tr"),
 }
 
-# Words that sites put in the class, id or role of an element.
-_CONTENT_NAME = re.compile(r"(?<![a-z])(?:article|content|entry|main|post|story)")
-_FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?:ads?(?![a-z])|adbox|adsense|advert|alert|aside|banner|complementary|consent"
-    r"|contentinfo|copyright|discussion|disqus|foot(?![a-z])|gdpr|legal|login|masthead|modal|nav"
-    r"|newsletter|notice|pagination|popup|promo|recommend|related|repl[iy]|respon[ds](?!iv)|search"
-    r"|shar(?:e|ing)|side(?![a-z])|signup|social|sponsor|subscri|toolbar|topbar|widget)"
-    r"|breadcrumb|comment(?!ary)|cookie|footer|menu|sidebar"
-)
-_HEADER_NAME = re.compile(r"header|(?<![a-z])(?:head|hdr|top)(?![a-z])")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NOTICE = re.compile(
-    r"©|cookie|rights reserved|subscribe|advertis|sponsored|log ?in|sign (?:in|up)"
-)
-_LONGEST_NOTICE = 240
-
-# Headings that open a section of furniture.
-_FURNITURE_TITLE = re.compile(
-    r"(?:\d+ |readers?'? )?(?:comments?|replies|responses)(?: \(\d+\))?|leave a (?:comment|reply)"
-    r"|(?:related|popular|more) (?:articles|posts|stories)",
-    re.IGNORECASE,
-)
-
 # Python's parser raises errors at these two; browsers see a comment and an invalid character.
 _MARKED_SECTION = "<!["
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,}")
 
 
-@dataclass
+@dataclass(slots=True)
 class Node:
-    """An element or text block. Counts and `holds_*` cover its subtree, `in_*` its ancestors."""
+    """An element with its class and id, or a block of `text` of which `linked` characters link."""
 
     parent: int
     depth: int
     role: str
+    classes: str = ""
+    id: str = ""
     text: str = ""
-    named_content: bool = False
-    furniture: bool = False
-    characters: int = 0
     linked: int = 0
-    sentences: int = 0
-    blocks: int = 0
-    notices: int = 0
-    prose: int = 0
-    holds_headline: bool = False
-    holds_landmark: bool = False
-    holds_content: bool = False
-    in_furniture: bool = False
-    in_landmark: bool = False
-    in_content: bool = False
-    beside_landmark: bool = False
-    beside_content: bool = False
+    controls: int = 0
 
 
 def parse(html: str) -> list[Node]:
@@ -94,44 +72,9 @@ def parse(html: str) -> list[Node]:
     builder = _Builder()
     builder.feed(_HUGE_REFERENCE.sub("&#0", html.replace(_MARKED_SECTION, "<!-[")))
     builder.close()
-    _summarize(builder.nodes)
     return builder.nodes
 
 
-def describe(nodes: list[Node]) -> list[tuple]:
-    """For each node: the number of its role, then its other features."""
-    page = nodes[0]
-    headlines = (at for at, n in enumerate(nodes) if n.role == "headline" and not n.in_furniture)
-    headline = next(headlines, 0)
-    return [
-        (
-            ROLES.index(node.role),
-            node.named_content,
-            node.furniture,
-            node.in_furniture,
-            node.in_landmark and not node.in_furniture,
-            node.in_content and not node.in_furniture,
-            node.holds_headline and not node.in_furniture,
-            node.holds_landmark,
-            node.holds_content,
-            page.holds_landmark and not (node.in_landmark or node.holds_landmark),
-            page.holds_content and not (node.in_content or node.holds_content or node.in_landmark),
-            node.beside_landmark,
-            node.beside_content and not node.in_landmark,
-            at < headline and not node.holds_headline,
-            node.characters == 0,
-            min(math.log1p(node.characters / (node.blocks or 1)) / 5, 1.2),
-            min(math.log1p(node.blocks) / 3, 1),
-            node.linked / (node.characters or 1),
-            node.sentences / (node.blocks or 1),
-            node.notices / (node.blocks or 1),
-            node.prose / (page.prose or 1),
-            node.prose / (nodes[max(node.parent, 0)].prose or 1),
-        )
-        for at, node in enumerate(nodes)
-    ]
-
-
 class _Builder(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -146,11 +89,12 @@ class _Builder(HTMLParser):
             self._end_block()
             while self.stack[self.stack[-1][1]][0] in _CLOSES.get(tag, ("p",)):
                 self._pop_to(self.stack[-1][1])
+        _, block, node, unseen, in_link = self.stack[-1]
+        self.nodes[node].controls += tag in _CONTROLS
         if tag == "br":
             self.run.append(" ")
         if tag in _EMPTY:
             return
-        _, block, node, unseen, in_link = self.stack[-1]
         attributes = {name: value or "" for name, value in attrs}
         hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
         unseen = unseen or tag in _UNSEEN or (bool(hidden) and role != "page")
@@ -191,66 +135,13 @@ class _Builder(HTMLParser):
     def _end_block(self):
         if self.run and (text := " ".join("".join(self.run).split())):
             parent = self.stack[-1][2]
-            block = Node(parent, self.nodes[parent].depth + 1, "text", text, blocks=1)
-            block.characters, block.linked = len(text), min(self.linked, len(text))
-            block.sentences = text[-1] in ".!?。"
-            block.notices = len(text) < _LONGEST_NOTICE and bool(_NOTICE.search(text.lower()))
-            self.nodes.append(block)
-            opens_section = self.nodes[parent].parent == parent - 1 and parent > 1
-            if opens_section and _FURNITURE_TITLE.fullmatch(text):
-                section = self.nodes[parent - 1]
-                section.furniture |= (section.role, self.nodes[parent].role) == ("box", "heading")
+            depth, linked = self.nodes[parent].depth + 1, min(self.linked, len(text))
+            self.nodes.append(Node(parent, depth, "text", text=text, linked=linked))
         self.run, self.linked = [], 0
 
 
 def _element(parent: int, depth: int, role: str, attributes: dict[str, str]) -> Node:
-    node = Node(parent, depth, role, furniture=role == "furniture")
-    if attributes and role != "page":
-        names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).lower()
-        node.furniture |= bool(_FURNITURE_NAME.search(names))
-        if role == "box" and _HEADER_NAME.search(names):
-            node.role = "header"
-        elif not node.furniture:
-            node.named_content = bool(_CONTENT_NAME.search(names))
-    return node
-
-
-def _summarize(nodes: list[Node]) -> None:
-    """Total the counts up the tree and hand the surroundings down it."""
-    page, below = nodes[0], nodes[1:]
-    for node in reversed(below):
-        parent = nodes[node.parent]
-        node.holds_headline |= node.role == "headline"
-        parent.holds_headline |= node.holds_headline
-        parent.characters += node.characters
-        parent.linked += node.linked
-        parent.sentences += node.sentences
-        parent.blocks += node.blocks
-        parent.notices += node.notices
-    for node in below:
-        parent = nodes[node.parent]
-        # A form or a "with-sidebar" box around the headline and most of the text is only a frame.
-        if node.holds_headline and 2 * node.characters > page.characters:
-            node.furniture = False
-        elif node.role == "header" and not (parent.in_landmark or parent.in_content):
-            node.furniture = True
-        node.in_furniture = parent.in_furniture or node.furniture
-        node.in_landmark = parent.in_landmark or node.role == "landmark"
-        node.in_content = parent.in_content or node.named_content
-    for node in reversed(below):
-        if not node.in_furniture:
-            parent = nodes[node.parent]
-            node.prose += node.characters - node.linked if node.text else 0
-            node.holds_landmark |= node.role == "landmark"
-            node.holds_content |= node.named_content
-            parent.prose += node.prose
-            parent.holds_landmark |= node.holds_landmark
-            parent.holds_content |= node.holds_content
-    above_landmark = {node.parent for node in below if node.holds_landmark}
-    above_content = {node.parent for node in below if node.holds_content}
-    for node in below:
-        parent = nodes[node.parent]
-        node.beside_landmark = parent.beside_landmark or node.parent in above_landmark
-        node.beside_landmark &= not node.holds_landmark
-        node.beside_content = parent.beside_content or node.parent in above_content
-        node.beside_content &= not node.holds_content
+    if role == "page" or not attributes:
+        return Node(parent, depth, role)
+    role = _ROLE_OF_ARIA.get(attributes.get("role"), role)
+    return Node(parent, depth, role, attributes.get("class", ""), attributes.get("id", ""))

@@ -1,6 +1,6 @@
 """The main text of web pages, by a graphical model over each page's tree of blocks.
 
-The model (`tree_model`) is fitted on a bounded sample of labelled pages and has some two hundred
+The model (`tree_model`) is fitted on a bounded sample of labelled pages and has a few hundred
 weights. Extraction runs where the pages are read and shuffles nothing.
 """
 
@@ -8,22 +8,24 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellscope.errors import DataCheckError
-from tellscope.llm.arrays import offsets_of
+from tellscope.llm.arrays import flat_lists, offsets_of
 from tellscope.llm.columns import derive, whole_text
-from tellscope.llm.dom import ROLES, Node, describe, parse
+from tellscope.llm.dom import Node, parse
 from tellscope.llm.page_examples import made_up_page
+from tellscope.llm.page_features import describe
 from tellscope.llm.tree_model import CLUTTER, CONTENT, FRAME, Forest, fit_weights, pair_marginals
 from tellscope.llm.udfs import map_texts
-from tellscope.runtime import literal_frame, materialize
 
 MAX_TRAINING_PAGES = 1000
-MAX_TRAINING_PAGE_BYTES = 256 << 10
 
 _CHUNK_BYTES = 1 << 20
+_EXAMPLES = (
+    "draw long, parents array<int>, depths array<int>, features array<float>, states array<int>"
+)
 
 
 def extract_main_text(pages: DataFrame, weights: np.ndarray, threshold: float = 0.5) -> DataFrame:
@@ -40,7 +42,9 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray, threshold: float =
 
     def work(htmls):
         trees = [parse(html) for html in htmls.to_pylist()]
-        marginals = pair_marginals(_forest(trees), weights)[:, CONTENT].sum(axis=0)
+        parents, depths = np.array([(node.parent, node.depth) for node in chain(*trees)]).T
+        forest = _forest(list(map(len, trees)), parents, depths, describe(trees))
+        marginals = pair_marginals(forest, weights)[:, CONTENT].sum(axis=0)
         chosen = iter((marginals >= threshold).tolist())
         texts = (" ".join(n.text for n in tree if next(chosen) and n.text) for tree in trees)
         return pa.array(texts, pa.string())
@@ -52,57 +56,53 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray, threshold: float =
 def fit_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> np.ndarray:
     """Weights fitted on a table of `html` and its `main_text`, which has one block per line.
 
-    At most `max_pages` pages are drawn for it, from the labelled ones of at most 256 kB.
+    The fit uses the `max_pages` distinct rows of least hash, whatever their size. Executors parse
+    them, and only their nodes' features are collected. A row with a null `main_text` has no label.
     """
-    usable = labelled.where(F.col("main_text").isNotNull())
-    usable = usable.select(whole_text("html").alias("html"), "main_text")
-    sample = _draw(usable, max_pages).collect()
-    if not sample:
+
+    def examples(batches):
+        for page in chain.from_iterable(batch.to_pylist() for batch in batches):
+            nodes = parse(page["html"])
+            parents, depths = np.array([(node.parent, node.depth) for node in nodes], np.int32).T
+            lists = {
+                "parents": parents,
+                "depths": depths,
+                "features": describe([nodes]).ravel(),
+                "states": _states(nodes, page["main_text"]).astype(np.int32),
+            }
+            yield pa.record_batch({"draw": [page["draw"]], **{n: [v] for n, v in lists.items()}})
+
+    rows = labelled.where(F.col("main_text").isNotNull()).select(
+        whole_text("html").alias("html"), "main_text", F.xxhash64("html", "main_text").alias("draw")
+    )
+    draws = rows.select("draw").distinct().orderBy("draw").limit(max_pages)
+    (last_draw,) = draws.agg(F.max("draw")).first()
+    if last_draw is None:
         raise DataCheckError("there is no labelled page to fit an extractor on")
-    trees = [parse(page.html) for page in sample]
-    states = [_states(tree, page.main_text) for tree, page in zip(trees, sample)]
-    return fit_weights(_forest(trees), np.concatenate(states))
+    drawn = rows.where(F.col("draw") <= last_draw).distinct()
+    tasks = labelled.sparkSession.sparkContext.defaultParallelism
+    sample = drawn.repartition(tasks, "draw").mapInArrow(examples, _EXAMPLES).toArrow()
+    (parents, sizes), (depths, _), (features, _), (states, _) = map(
+        flat_lists, sample.sort_by("draw").columns[1:]
+    )
+    return fit_weights(_forest(sizes, parents, depths, features.reshape(len(parents), -1)), states)
 
 
-def weakly_labelled(pages: DataFrame, own: int = 100, made_up: int = 400) -> DataFrame:
-    """Labelled pages for a corpus that has none.
+def made_up_pages(spark: SparkSession, count: int = MAX_TRAINING_PAGES) -> DataFrame:
+    """Labelled pages in many layouts, to fit on where a corpus has no labels of its own."""
 
-    Of `own` pages drawn from it, those with an `article` or `main` element are labelled by that
-    markup. `made_up` pages in other layouts teach the model to do without it.
-    """
+    def invent(batches):
+        for batch in filter(len, batches):
+            htmls, texts = zip(*map(made_up_page, batch["id"].to_pylist()))
+            yield pa.record_batch({"html": htmls, "main_text": texts})
 
-    def declared(htmls):
-        blocks = (
-            [node.text for node in parse(html) if node.in_landmark and not node.in_furniture]
-            for html in htmls.to_pylist()
-        )
-        return pa.array(("\n".join(filter(None, texts)) or None for texts in blocks), pa.string())
+    return spark.range(count).mapInArrow(invent, "html string, main_text string")
 
-    labelled = _draw(pages.select("html"), own).withColumn(
-        "main_text", map_texts("html", declared, "string", _CHUNK_BYTES)
-    )
-    if made_up:
-        invented = [made_up_page(seed) for seed in range(made_up)]
-        schema = "html string, main_text string"
-        labelled = labelled.union(literal_frame(pages.sparkSession, invented, schema))
-    return materialize(labelled)
-
-
-def _draw(pages: DataFrame, count: int) -> DataFrame:
-    """Up to `count` distinct pages of least hash; only a few times as many are sorted."""
-    share = min(1.0, 4 * count / max(pages.count(), 1))
-    draw = F.xxhash64("html") / 2.0**64 + 0.5
-    small = pages.where((F.octet_length("html") <= MAX_TRAINING_PAGE_BYTES) & (draw <= share))
-    return small.distinct().orderBy(draw, *pages.columns).limit(count)
-
-
-def _forest(trees: list[list[Node]]) -> Forest:
-    sizes = np.array([len(tree) for tree in trees])
-    parents, depths = np.array([(node.parent, node.depth) for node in chain(*trees)]).T
-    parents = np.where(parents < 0, -1, parents + np.repeat(offsets_of(sizes)[:-1], sizes))
-    described = np.array([row for tree in trees for row in describe(tree)], float)
-    roles = described[:, :1] == np.arange(len(ROLES))
-    return Forest(parents, depths, np.hstack([np.ones((len(roles), 1)), roles, described[:, 1:]]))
+
+def _forest(sizes, parents: np.ndarray, depths: np.ndarray, features: np.ndarray) -> Forest:
+    """Trees of the given sizes as one forest; `parents` are numbered within each tree."""
+    firsts = np.repeat(offsets_of(sizes)[:-1], sizes)
+    return Forest(np.where(parents < 0, -1, parents + firsts), depths, features)
 
 
 def _states(nodes: list[Node], main_text: str) -> np.ndarray:

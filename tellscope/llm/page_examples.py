@@ -1,7 +1,13 @@
-"""Made-up labelled pages in many layouts, so that a model meets more than one site's markup."""
+"""Made-up labelled pages in many layouts, so that a model meets more than one site's markup.
+
+A page's labels are what was put into its article, never a reading of its markup. Many pages
+mislead: their frames, articles and sections bear names made from the words for furniture.
+"""
 
 from random import Random
 
+from tellscope.llm.element_names import COMMENT_WORDS, DOUBTFUL_WORDS, FURNITURE_WORDS
+
 _SYLLABLES = "an be co da el fi go hu in jo ka le mi no or pa re si tu ve".split()
 
 # For each part of a page: its element in semantic markup, and class names that sites give it.
@@ -13,7 +19,7 @@ _PARTS = {
     "notice": (None, ("cookie-banner", "notice", "alert", "newsletter")),
     "advert": (None, ("ad", "advert", "sponsored", "promo-box")),
     "share": (None, ("share", "social-links")),
-    "comments": (None, ("comments", "comment-list", "responses")),
+    "comments": (None, ("comments", "comments", "comment-list", "responses", "feedback")),
     "article": ("article", ("post", "entry-content", "story", "article-body", "content")),
 }
 _NOTICES = ("We use cookies.", "Subscribe now!", "Advertisement", "Sign in", "Sponsored")
@@ -31,6 +37,8 @@ class _Page:
     def __init__(self, random: Random):
         self.random = random
         self.style = random.choice(("elements", "elements", "names", "names", "bare"))
+        self.article_element = random.choice(("article",) * 4 + ("main",))
+        self.title = random.choice(("h1", "h1", "h2", "h1" if self.style == "elements" else "h3"))
         self.main_blocks = []
 
     def html(self) -> str:
@@ -41,7 +49,9 @@ class _Page:
             return self.article()
         middle = self.maybe(0.2, self.advert) + self.article() + self.maybe(0.4, self.comments)
         middle += self.maybe(0.3 * (self.style != "bare"), self.stray)
-        if self.style != "bare" and self.random.random() < 0.4:
+        if (self.style, self.article_element) == ("elements", "article"):
+            middle = self.maybe(0.1, self.teasers) + middle + self.maybe(0.2, self.teasers)
+        if self.style != "bare" and self.article_element != "main" and self.random.random() < 0.5:
             frame = "main" if self.style == "elements" else "div"
             middle = f'<{frame} id="main">{middle}</{frame}>'
         columns = [middle, self.maybe(0.5, self.sidebar), self.maybe(0.25, self.menu)]
@@ -54,20 +64,25 @@ class _Page:
             rows = filter(None, (top, "<td>".join(filter(None, columns)), bottom))
             body = f"<table><tr><td>{'<tr><td>'.join(rows)}</table>"
         else:
-            body = top + self.framed("".join(columns)) + bottom
-        return f"<html><body>{self.framed(body)}</body></html>"
+            body = top + self.misnamed(self.framed("".join(columns))) + bottom
+        return f"<html><body>{self.misnamed(self.framed(body))}</body></html>"
 
     def article(self) -> str:
-        headline = self.maybe(0.7, lambda: self.main("h1", self.words(2, 10)))
+        headline = self.maybe(0.85, lambda: self.main(self.title, self.words(2, 10)))
         if self.style == "elements" and self.random.random() < 0.3:
             headline = f"<header>{headline}</header>"
         marked = self.style != "bare"
         inserts = (self.advert, self.sidebar) if marked else (self.advert,)
         wrapping = self.random.choice(("{}", "{}", "{}", "<div>{}</div>"))
+        if marked and self.random.random() < 0.08:
+            name = f"{self.random.choice(FURNITURE_WORDS)}-{self.word()}"
+            wrapping = f'<div class="{name}">{{}}</div>'
+            headline = wrapping.format(headline)
         body = "".join(
             wrapping.format(self.passage()) + self.maybe(0.12, self.random.choice(inserts))
             for _ in range(self.random.choice((1, 2, 4, 8) if marked else (2, 3, 5, 8)))
         )
+        body += "".join(self.section() for _ in range(self.random.choice((0, 0, 1, 2))))
         end = self.maybe(0.2 * marked, lambda: self.part("share", self.links()))
         end += self.maybe(0.15, self.comments) + self.maybe(0.1, self.form)
         if marked and self.random.random() < 0.3:
@@ -76,10 +91,45 @@ class _Page:
             headline = f'<div class="post-title">{headline}</div>'
         return self.part("article", headline + self.framed(body) + end)
 
+    def section(self) -> str:
+        """A part of the article whose name happens to hold a word for furniture."""
+        word = self.random.choice(self.random.choice((FURNITURE_WORDS, DOUBTFUL_WORDS)))
+        tag, key = self.random.choice((("section", "id"),) * 3 + (("div", "id"), ("div", "class")))
+        name = word if self.random.random() < 0.35 else f"{word}-{self.word()}"
+        title = name.replace("-", " ").capitalize()
+        if name not in FURNITURE_WORDS:
+            title = self.random.choice((title, self.words(1, 5), self.words(1, 5), ""))
+        heading = title and self.main("h2", title)
+        body = self.main("p", self.sentences(5)) + self.maybe(0.4, self.passage)
+        key = "id" if name in FURNITURE_WORDS else key
+        return f'<{tag} {key}="{name}">{heading}{body}</{tag}>'
+
+    def teasers(self) -> str:
+        def teaser():
+            title = self.random.choice(("{}", '<a href="/">{}</a>')).format(self.words(2, 8))
+            rank = self.random.choice(("h3", "h2" if self.title == "h1" else "h3"))
+            return f"<article><{rank}>{title}</{rank}><p>{self.sentences(3)}</p></article>"
+
+        return self.framed("".join(teaser() for _ in range(self.random.randint(1, 3))))
+
+    def misnamed(self, inner: str) -> str:
+        """At times, `inner` in a frame that looks like furniture."""
+        draw = self.random.random()
+        if draw < 0.05:
+            return f"<form><input>{inner}</form>"
+        if draw < 0.08:
+            return f'<div class="{self.random.choice(FURNITURE_WORDS)}-wrap">{inner}</div>'
+        return f'<div class="{self.false_name()}">{inner}</div>' if draw < 0.2 else inner
+
+    def false_name(self) -> str:
+        words = [self.word(), self.random.choice(FURNITURE_WORDS + COMMENT_WORDS)]
+        return "-".join(words if self.random.random() < 0.7 else reversed(words))
+
     def passage(self) -> str:
         draw = self.random.random()
         if draw < 0.1:
-            return self.main("h2", self.words(1, 6)) + self.main("p", self.sentences(4))
+            heading = self.main(self.random.choice(("h2", "h3")), self.words(1, 6))
+            return heading + self.main("p", self.sentences(4))
         if draw < 0.2:
             outer, inner = self.random.choice((("ul", "li"), ("ol", "li"), ("tr", "td")))
             items = "".join(self.main(inner, self.words(1, 9)) for _ in range(3))
@@ -126,11 +176,13 @@ class _Page:
         return self.part("advert", self.paragraph(f'<a href="/">{line}</a>' if linked else line))
 
     def comments(self) -> str:
-        if self.style == "bare":
-            return ""
         tag = self.random.choice(("div", "li", "article"))
         count = self.random.randint(1, 5)
-        said = (f"<{tag}><p>{self.sentences(6)}</p></{tag}>" for _ in range(count))
+        author = self.random.choice(("<b>{}</b>", "<b>{}</b>", "<div>{}</div>", '<img alt="{}">'))
+        entry = f"<{tag}>{author}<p>{{}}</p></{tag}>"
+        said = (entry.format(self.word(), self.sentences(6)) for _ in range(count))
+        if self.style == "bare" or self.random.random() < 0.15:
+            return f"<div><h3>{count} comments</h3>{''.join(said)}</div>"
         return self.part("comments", f"<h3>{self.words(1, 2)}</h3>{''.join(said)}")
 
     def form(self) -> str:
@@ -148,13 +200,23 @@ class _Page:
 
     def part(self, name: str, inner: str) -> str:
         element, classes = _PARTS[name]
+        if name == "article":
+            element = self.article_element
+            names = f"{self.random.choice(classes)} {self.maybe(0.25, self.false_name)}"
+        else:
+            # Plain text under a mere hint could not be told from a section of the article.
+            hinting = ("{0}-{1}",) * (name not in ("advert", "sidebar"))
+            form = self.random.choice(("{0}",) * 5 + ("{1}-{0}",) * 2 + hinting)
+            names = form.format(self.random.choice(classes), self.word())
         if self.style == "elements" and element:
-            return f"<{element}>{inner}</{element}>"
+            names = self.random.choice(("", "", names, names.partition(" ")[2]))
+            return f'<{element} class="{names}">{inner}</{element}>'
         stands_apart = name in ("article", "footer") or inner.startswith("<ul>")
-        if self.style == "bare" and stands_apart and self.random.random() < 0.5:
-            return inner
-        named = "" if self.style == "bare" else f' class="{self.random.choice(classes)}"'
-        return f"<div{named}>{inner}</div>"
+        if self.style == "bare":
+            return inner if stands_apart and self.random.random() < 0.5 else f"<div>{inner}</div>"
+        tag = self.random.choice(("div", "div", "div", "section"))
+        key = self.random.choice(("class", "class", "id"))
+        return f'<{tag} {key}="{names}">{inner}</{tag}>'
 
     def framed(self, inner: str) -> str:
         return f"<div>{inner}</div>" if self.random.random() < 0.3 else inner
@@ -168,6 +230,9 @@ class _Page:
     def sentences(self, most: int) -> str:
         return " ".join(f"{self.words(3, 18)}." for _ in range(self.random.randint(1, most)))
 
+    def word(self) -> str:
+        return self.words(1, 1).lower()
+
     def words(self, least: int, most: int) -> str:
         syllables = self.random.choices(_SYLLABLES, k=2 * self.random.randint(least, most))
         return " ".join(map(str.__add__, syllables[::2], syllables[1::2])).capitalize()

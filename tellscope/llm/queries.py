@@ -58,7 +58,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of every page, without menus, adverts, comments and the like."""
     pages = load(spark, sf_dir, PAGES)
-    weights = html_extraction.fit_extractor(html_extraction.weakly_labelled(pages))
+    weights = html_extraction.fit_extractor(html_extraction.made_up_pages(spark))
     extracted = html_extraction.extract_main_text(pages, weights)
     return extracted.select("page_id", "url", "text", "n_chars")
 

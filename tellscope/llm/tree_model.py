@@ -13,7 +13,11 @@ FRAME, CONTENT, CLUTTER = STATES = range(3)
 
 # [parent's state, child's state]: a frame lies only in frames, and clutter holds only clutter.
 _ALLOWED = np.array([[1, 1, 1], [0, 1, 1], [0, 0, 1]], bool)
-_PAIRS = int(_ALLOWED.sum())
+
+# A pair's weights are mostly those that all pairs with its child's state share, so what is learnt
+# of clutter in a frame also holds in the article. Its own matter only where an article starts.
+_OWN_SHARES = np.diag([0.1, 0.5, 0.1, 0.1, 0.1, 0.1])
+_SHARING = np.vstack([_OWN_SHARES, np.equal.outer(STATES, np.nonzero(_ALLOWED)[1])])
 
 
 class Forest(NamedTuple):
@@ -28,7 +32,7 @@ def pair_marginals(forest: Forest, weights: np.ndarray) -> np.ndarray:
     """The probability of [parent's state, own state, node]. A root's parent counts as a frame."""
     count = len(forest.parents)
     scores = np.full((len(STATES), len(STATES), count), -np.inf)
-    scores[_ALLOWED] = (forest.features @ weights).T
+    scores[_ALLOWED] = (forest.features @ weights.astype(forest.features.dtype)).T
     order = np.argsort(forest.depths, kind="stable")
     levels = np.split(order, np.flatnonzero(np.diff(forest.depths[order])) + 1)
 
@@ -54,7 +58,7 @@ def pair_marginals(forest: Forest, weights: np.ndarray) -> np.ndarray:
 
 
 def fit_weights(
-    forest: Forest, states: np.ndarray, steps: int = 120, penalty: float = 0.05
+    forest: Forest, states: np.ndarray, steps: int = 120, penalty: float = 0.3
 ) -> np.ndarray:
     """Maximise the likelihood of the nodes' `states`, with an L2 `penalty` on the weights.
 
@@ -63,12 +67,13 @@ def fit_weights(
     """
     observed = np.zeros((len(STATES), len(STATES), len(states)))
     observed[np.append(states, FRAME)[forest.parents], states, np.arange(len(states))] = 1
-    weights, mean, square = np.zeros((3, forest.features.shape[1], _PAIRS))
+    weights, mean, square = np.zeros((3, forest.features.shape[1], len(_SHARING)))
     for step in range(1, steps + 1):
-        surprise = (observed - pair_marginals(forest, weights))[_ALLOWED]
-        gradient = (surprise @ forest.features).T - penalty * weights
+        surprise = (observed - pair_marginals(forest, weights @ _SHARING))[_ALLOWED]
+        totals = surprise.astype(forest.features.dtype) @ forest.features
+        gradient = (_SHARING @ totals).T - penalty * weights
         mean += 0.2 * (gradient - mean)
         square += 0.1 * (gradient**2 - square)
         rate = 0.3 * (1 - step / (steps + 1)) * np.sqrt(1 - 0.9**step) / (1 - 0.8**step)
         weights += rate * mean / (np.sqrt(square) + 1e-9)
-    return weights
+    return weights @ _SHARING
