@@ -12,7 +12,8 @@ from tellscope.llm.hard_negatives import mine_hard_negatives
 from tellscope.llm.jaccard_join import jaccard_components
 from tellscope.llm.lexical_search import rank_documents
 from tellscope.llm.pii import find_personal_data
-from tellscope.llm.pii_model import fit_detector
+from tellscope.llm.pii_examples import made_up_examples
+from tellscope.llm.pii_model import MADE_UP_EXAMPLES, fit_detector
 from tellscope.llm.secret_scan import scan_secrets
 from tellscope.llm.suffix_dedup import remove_repeats
 from tellscope.llm.url_filter import judge_urls
@@ -26,8 +27,8 @@ def filter_urls(pages: DataFrame, rules: str, default: str = "allow") -> DataFra
 
 def extract_text(pages: DataFrame, labelled: str = "") -> DataFrame:
     """Extract the main text of each html; `labelled` is a table of html and main_text to fit on."""
-    read = pages.sparkSession.read.parquet
-    examples = read(labelled) if labelled else html_extraction.weakly_labelled(pages)
+    spark = pages.sparkSession
+    examples = spark.read.parquet(labelled) if labelled else html_extraction.made_up_pages(spark)
     weights = html_extraction.fit_extractor(examples)
     return html_extraction.extract_main_text(pages, weights).drop("html")
 
@@ -48,6 +49,11 @@ def cut_repeats(documents: DataFrame, min_bytes: int = 200) -> DataFrame:
     return cut.withColumn("text", cut["kept"].cast("string")).drop("kept")
 
 
+def plant_examples(documents: DataFrame, count: int = MADE_UP_EXAMPLES) -> DataFrame:
+    """Plant made-up personal data and look-alikes in a sample of texts, for `redact` to fit on."""
+    return made_up_examples(documents.sparkSession, count, documents)
+
+
 def redact(documents: DataFrame, labelled: str = "") -> DataFrame:
     """Replace personal data in each text; `labelled` is a table of text and spans to fit on."""
     detector = fit_detector(documents.sparkSession.read.parquet(labelled)) if labelled else None
@@ -100,6 +106,7 @@ JOBS = (
     judge_quality,
     group_similar,
     cut_repeats,
+    plant_examples,
     redact,
     find_secrets,
     tokenize,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tellscope.llm.columns import bind, derive, hold, whole_text
 from tellscope.llm.pii_candidates import KINDS, TELLTALE, candidates, features, strict_matches
 from tellscope.llm.pii_model import Detector, default_detector
-from tellscope.llm.spans import as_span, in_order, mask_spans, no_spans, uncovered
+from tellscope.llm.spans import SPANS, as_span, in_order, mask_spans, no_spans, uncovered
 
 
 def find_personal_data(documents: DataFrame, detector: Detector | None = None) -> DataFrame:
@@ -20,7 +20,7 @@ def find_personal_data(documents: DataFrame, detector: Detector | None = None) -
 
     Spans are ordered by start, then kind. A proposal within another chosen span is left out; of
     proposals over the same characters the most probable stays. Strict spans always stay, also
-    where they overlap. Without a `detector`, the default one is fitted.
+    where they overlap. Without a `detector`, the default one is used.
 
     A null or empty text has no spans and is its own `redacted`; a text of any length is searched
     whole. Repeated rows get the same spans, other columns pass through, and an empty table gives
@@ -51,6 +51,26 @@ def find_personal_data(documents: DataFrame, detector: Detector | None = None) -
     return derive(rows, F.coalesce(spans, no_spans()), columns).drop(found)
 
 
+def measure_detector(labelled: DataFrame, detector: Detector | None = None) -> DataFrame:
+    """For a table of `text` and its true `spans`: each kind's counts, precision and recall.
+
+    Only a span of the right kind, start and end is a hit; one within another found span does not
+    count. A figure is null where it would be 0 / 0.
+    """
+    truth = F.coalesce(F.col("spans").cast(SPANS), no_spans()).alias("truth")
+    found = find_personal_data(labelled.select("text", truth), detector)
+    found = found.withColumn("spans", F.transform(uncovered(F.col("spans")), as_span))
+    judged = found.selectExpr("truth", "spans", "explode(array_union(truth, spans)) AS span")
+    counts = judged.groupBy("span.kind").agg(
+        F.expr("count_if(array_contains(truth, span)) AS true_spans"),
+        F.expr("count_if(array_contains(spans, span)) AS found_spans"),
+        F.expr("count_if(array_contains(truth, span) AND array_contains(spans, span)) AS hits"),
+    )
+    return counts.selectExpr(
+        "*", "try_divide(hits, found_spans) AS precision", "try_divide(hits, true_spans) AS recall"
+    )
+
+
 def _propose(text: Column) -> Column:
     def describe(candidate):
         return F.struct(as_span(candidate).alias("span"), features(candidate).alias("x"))

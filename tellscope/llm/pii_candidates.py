@@ -37,19 +37,47 @@ KINDS = tuple(dict.fromkeys([*STRICT_PATTERNS, *(kind for kind, _ in LOOSE_PATTE
 # Every pattern needs one of these characters, so a text without them is passed over at once.
 TELLTALE = r"[0-9@:\[(]"
 
-# Words that announce each kind, in English, German, French and Spanish.
+# Words that announce each kind, in English, German, French and Spanish. A number that belongs to
+# a person, or at which one is reached, is a phone number.
 _CUES = {
     "email": "e-?mail|contact|write|kontakt|courriel|correo",
     "ip": "ip|ipv6|address|host|client|server|from",
-    "card": "card|visa|mastercard|amex|karte|carte|tarjeta",
-    "phone": "tel|phone|telephone|call|mobile|cell|fax|telefon|handy|téléphone|teléfono|móvil",
-    "national_id": "ssn|social security|tax id|taxpayer",
+    "card": r"\w*card|visa|amex|\w*karte|carte|tarjeta",
+    "phone": (
+        r"t[eé]l|\w*phone|tel[eé]fon\w*|call|dial|ring|text|sms|whatsapp|fax|mobile?|cell|handy"
+        r"|móvil|portable|(?:hot|help|land)line|appelez|llam[ae]\w*|ruf\w*"
+        r"|(?:my|his|her|our|their|\w+['’]s|meine|mon|mi) (?:\w+ )?(?:number|line|n[uú]mm?[eé]ro?)"
+        r"|(?:me|us|him|her|them|reached) (?:at|on)"
+    ),
+    "national_id": "ssn|social security|tax id|taxpayer|national (?:id|insurance)",
     "iban": "iban|account|transfer|konto|compte|cuenta",
-    "birth_date": "born|birth|birthday|dob|geboren|naissance|nacimiento",
+    "birth_date": r"born|birth\w*|dob|geb(?:oren|urt\w+)|née?|naissance|naci(?:ó|d[oa]|miento)",
+}
+# Words that announce a number which belongs to a thing, or an amount; and units that follow one.
+_THINGS = (
+    "order|invoice|isbn|issn|ean|sku|serial|version|build|ref|reference|tracking|ticket|part|model"
+    "|patent|case|docket|doi|flight|pages?|pp|item|lot|batch|code|booking|receipt|timestamp"
+)
+_QUANTITIES = (
+    "about|around|almost|nearly|over|than|total|sum|costs?|price|budget|sales|revenue|profit"
+    "|population|rose|fell|grew|reached|number of"
+)
+_UNITS = r"%|€|\$|£|(?:eur|usd|km|kg|ms|people|[a-z]{3,}[^\Wisu]s)\b"
+
+_YEAR = r"(?:1[5-9]|20)\d\d"
+
+# Shapes that a value may have, whatever its digits.
+_SHAPES = {
+    "dialled": r"^(?:\+|\(|0\d)",
+    "three, three and four digits": r"\d{3}\W{1,2}\d{3}\W\d{4}$",
+    "three, two and four digits": r"^\d{3}\W\d\d\W\d{4}$",
+    "hexadecimal": "::|[A-Fa-f]",
+    "thousands": r"^[1-9]\d{0,2}([ .])\d{3}(?:\1\d{3})*$",
+    "round": "000$",
+    "date": rf"^(?:\d\d?([./-])\d\d?\1(?:{_YEAR}|\d\d)$|{_YEAR}([./-])\d\d?\2\d\d?\b)",
+    "from a year": rf"^{_YEAR}\D",
+    "years": rf"^{_YEAR}(?:\W+{_YEAR})+$",
 }
-# Words that announce a number which belongs to a thing, and units that follow an amount.
-_THINGS = "order|invoice|isbn|ean|sku|serial|version|build|ref|tracking|ticket|part|total|timestamp"
-_UNITS = "%|€|\\$|£|(?:eur|usd|km|kg|ms|bytes|people|units|views)\\b"
 
 
 def strict_matches(text: Column) -> Column:
@@ -77,25 +105,34 @@ def features(candidate: Column) -> Column:
     """The numbers by which the model knows a candidate: its kind, format and surroundings."""
     kind, value, before, after = (candidate[name] for name in ("kind", "value", "before", "after"))
 
-    def announced_by(words):
-        return before.rlike(rf"(?iU)\b(?:{words})\b\D{{0,16}}$")
+    def announced_by(words, reach=16):
+        return before.rlike(rf"(?iU)\b(?:{words})\b[^\d\n]{{0,{reach}}}\s*$")
+
+    def by_kind(test):
+        return translate(kind, {name: test(words) for name, words in _CUES.items()}, False)
 
+    groups = F.transform(F.split(value, r"\D+"), lambda group: group.try_cast("long"))
     form = [
         F.length(value),
         F.length(_digits(value)),
         F.regexp_count(value, F.lit(r"\w+")),
         F.length(F.regexp_extract(value, r"\w+", 0)),
-        F.length(F.regexp_extract(F.reverse(value), r"\w+", 0)),
-        *(F.regexp_count(value, F.lit(f"[{mark}]")) for mark in " .:(/-"),
-        value.rlike(r"^[+0]"),
-        value.rlike(r"::|[A-Fa-f]"),
-        value.rlike(r"^(?:19|20)\d\d\D|\D(?:19|20)\d\d$"),
+        *(value.contains(mark) for mark in " .:/-"),
+        *(value.rlike(shape) for shape in _SHAPES.values()),
+        F.coalesce((F.size(groups) > 3) & (groups == F.sort_array(groups)), F.lit(False)),
         F.when(kind == "card", _passes_luhn(value)).otherwise(False),
     ]
+    # A kind's cue counts on either side, unless the name of a thing stands nearer.
+    cued = by_kind(
+        lambda words: before.rlike(rf"(?iU)\b(?:{words})\b(?:(?!\b(?:{_THINGS})\b)\D){{0,20}}$")
+        | after.rlike(rf"(?iU)^ (?:\(|is (?:\w+ )?)(?:{words})\b")
+    )
+    of_a_thing = announced_by(f"(?:{_THINGS}) (?:number|no)", 4)
     context = [
-        translate(kind, {name: announced_by(words) for name, words in _CUES.items()}, False),
+        cued & ~of_a_thing,
         announced_by(_THINGS),
-        before.rlike(r"[$€£#=/] ?$|\d[.,]$"),
+        announced_by(_QUANTITIES, 8),
+        before.rlike(r"\b[A-Z]{2,5} $|[$€£#=/] ?$|\d[.,]$"),
         after.rlike(rf"(?i)^ ?(?:{_UNITS})|^[.,:]\d"),
     ]
     numbers = [*(kind == name for name in KINDS), *form, *context]

@@ -1,74 +1,136 @@
-"""Made-up labelled sentences, for fitting a detector where no annotated text is at hand."""
+"""Made-up labelled sentences, for fitting a detector where no annotated text is at hand.
+
+In a wording or form, # stands for a digit, % for a digit other than 0, ^ for a hexadecimal digit
+and ~ for a word. Options are parted by bars.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellscope.llm.columns import whole_text
 from tellscope.llm.spans import SPANS, no_spans
 
-_PLAIN = ("", "~ ~ ", "~, ~ ", "~ ~: ", "~ ~. ", "~ ## ~ ", "~ ~ (")
-_CALL = ("call ", "Tel.: ", "phone ", "Fax ", "call ~ ~ ", "Telefon: ", "mobile number is ")
-_CARD = ("card ", "Visa: ", "card number ", "tarjeta ", "carte ~ ")
-_THING = ("order ", "Invoice no. ", "SKU ", "tracking number: ", "serial ", "Ref ", "~/", "id=")
-_ENDINGS = ("", ".", " ~ ~", ", ~ ~", ". ~", ") ~", "\n~ ~", "!! ~")
-_AMOUNT = (" €", " USD", " people", " km", " bytes", " views", ",## ~")
+MAX_SURROUNDINGS = 500
+
+# What precedes a value.
+_PLAIN = "|~ ~ |~, ~ |~ ~: |~ ~. |~ ## ~ |~ ~ (|~ to |~ is |~ at |~ of |my ~ and ~ |~!! |~\n"
+_CALL = (
+    "call |Tel.: |phone |Fax |call ~ ~ |Telefon: |mobile number is |TEL |dial |ring ~ on |hotline: "
+    "|my number is |her new number: |their number, |reach me at |text us on |our line is "
+    "|about the order, call |~'s number is |contact him on |WhatsApp "
+)
+_CARD = "card |Visa: |card number |tarjeta |carte ~ |my card is |VISA |credit card no. "
+_THING = (
+    "order |Invoice no. |SKU |tracking number: |serial |Ref |~/|id=|my order number is |case no. "
+    "|ISO |EP |model |docket |patent ~ |call about ticket |flight |DOI |our part number: |page "
+)
+_QUANTITY = (
+    "about |nearly |$|€ |sales grew to |a population of |the total is |it costs |it fell by "
+    "|the counter reached |more than |the number of ~ is |a budget of "
+)
+
+# What follows it.
+_ENDINGS = "|.| ~ ~|, ~ ~|. ~|) ~|\n~ ~|!! ~| is ~| or ~"
+_AMOUNT = " €| USD| people| km| bytes| views|,## ~| ~ts| tonnes"
 
-_EMAILS = ("~é~@~.org", "ñ~.##@~#.~.com", "~@~ü.de", "~.~@~.net", "~ç.#@~.fr")
-_IPV6 = ("2001:db8::^^^^", "fe80::^^^:^^^^", "^^^^" + ":^^^^" * 7)
+_EMAILS = "~é~@~.org|ñ~.##@~#.~.com|~@~ü.de|~.~@~.net|~ç.#@~.fr"
+_IPV6 = "2001:db8::^^^^|fe80::^^^:^^^^|^^^^" + ":^^^^" * 7
 _PHONES = (
-    "(###) ###-####", "###-###-####", "###.###.####", "1-8##-###-####", "0## #######",
-    "0# ## ## ## ##", "0### ### ####", "0###/######", "+## ### ####", "+# (###) ###-####",
-    "+## ## #### ####", "00## ### ######",
+    "(%##) ###-####|%##-###-####|%##.###.####|%## ### ####|1-8##-###-####|0%# #######"
+    "|0% ## ## ## ##|0%## ### ####|0%# #### ####|0%##/######|+%# ### ####|+% (###) ###-####"
+    "|+%# ## #### ####|00%# ### ######|(0%#) ### ## ##|%##-###-#000"
 )
-_DATES = ("19##-0#-1#", "20##-1#-2#", "1#.0#.19##", "0#/2#/19##", "#/#/20##", "2#-0#-19##")
-_BARE = ("#######", "#########", "##########", "0##########", "############")
-_CARDS = ("################", "#### #### #### ####", "####-####-####-####", "3### ###### #####")
-_IBANS = ("DE## #### #### #### #### ##", "FR##" + "#" * 23, "GB## BANK #### #### #### ##")
+_LOCAL_PHONES = "%##-####|%## ### ###|%### ####|%# ## ## ##"
+_DATES = "19##-0%-1#|20##-1#-2#|1#.0%.19##|0%/2#/19##|%/%/20##|2#-0%-19##|0%.0%.20##|0%/1#/##"
+_BARE = "%######|%########|%#########|0##########|%###########"
+_CARDS = "################|%### #### #### ####|%###-####-####-####|3### ###### #####"
+_IBANS = f"DE## #### #### #### #### ##|FR{'#' * 25}|GB## BANK #### #### #### ##|NL##BANK{'#' * 10}"
+_SHORT = "#.#|#.##|##.#|#.#.#|##-##|#/#|##/#"
 _HARMLESS = (
-    "#.#", "#.##", "##.#", "#.#.#", "#.##.###", "##.#.#####", "19##-20##", "20##/##", "##-##",
-    "###-###", "##:##:##", "#.########", "##.######", "# ### ###", "##.###.###", "# # # # #",
-    "978-#-###-#####-#", "978##########", "16###########", "#/#", "20## 20## 20##", "~@~",
-    "20##-0#-1# ##", "## ## ##", "####.##", "^^:^^:^^",
+    "#.##.###|##.#.#####|19##-20##|20##/##|###-###|##:##:##|#.########|##.######|# # # # #"
+    "|978-#-###-#####-#|978##########|16###########|~@~|20##-0%-1# ##|## ## ##|####.##|^^:^^:^^"
+    "|%###-%###|%####-####|0%.##-1#.##|0.####|10.####/#####|%#.#### %#.####"
 )
+_GROUPED = "% ### ###|%#.###.###|% ### ### ###|%# ### ### ###|%.###.###.###|%## ### 000|%## ### ###"
+_SERIES = (
+    "20## 20## 20##|19## 19## 19## 20##|18## 19## 19## 19##|201#-201#-202#-202#|1# 2# 3# 4# 5#"
+    "|1#00 2#00 3#00 4#00|1### 2### 4### 8###|1## 2## 3## 4##|%00 %00 1000|2## 5## 1###"
+)
+_FILINGS = "20##/#######|19##/######|20##-######|20##/####/##|20##.#####|20##-##-#####"
 
 # (kind, or None for a look-alike; what may precede; the forms; what may follow).
-# In a form, # stands for a digit, ^ for a hexadecimal digit and ~ for a word.
-_FAMILIES = (
+_RECIPES = (
     ("email", _PLAIN, _EMAILS, _ENDINGS),
-    ("email", (*_PLAIN, "Email: "), ("~ [at] ~ [dot] com", "~.~(at)~.org"), _ENDINGS),
-    ("ip", (*_PLAIN, "host "), _IPV6, _ENDINGS),
-    ("card", _PLAIN + _CARD, _CARDS, _ENDINGS),
+    ("email", f"{_PLAIN}|Email: ", "~ [at] ~ [dot] com|~.~(at)~.org", _ENDINGS),
+    ("ip", f"{_PLAIN}|host |IP ", _IPV6, _ENDINGS),
+    ("card", f"{_PLAIN}|{_CARD}", _CARDS, _ENDINGS),
     ("phone", _PLAIN, _PHONES, _ENDINGS),
-    ("phone", _CALL, (*_PHONES, *_BARE, "###-####", "### ### ###", "### ### ####"), _ENDINGS),
-    ("national_id", (*_PLAIN, "SSN "), ("###-##-####",), _ENDINGS),
-    ("national_id", ("SSN: ", "social security number "), ("#########", "### ## ####"), _ENDINGS),
-    ("iban", (*_PLAIN, "IBAN: ", "account "), _IBANS, _ENDINGS),
-    ("birth_date", ("born ", "DOB: ", "date of birth ", "geboren am "), _DATES, _ENDINGS),
+    ("phone", _CALL, f"{_PHONES}|{_LOCAL_PHONES}", _ENDINGS),
+    ("phone", _CALL, f"{_BARE}|{_LOCAL_PHONES}", _ENDINGS),
+    ("phone", _PLAIN, f"{_BARE}|{_LOCAL_PHONES}", " (mobile)| is my number| (fax) ~| is her cell"),
+    ("national_id", f"{_PLAIN}|SSN |my number is ", "###-##-####", _ENDINGS),
+    (
+        "national_id",
+        "SSN: |social security number |SSN |my SSN is |taxpayer no. |tax id ",
+        "#########|### ## ####",
+        _ENDINGS,
+    ),
+    ("iban", f"{_PLAIN}|IBAN: |account |IBAN ", _IBANS, _ENDINGS),
+    (
+        "birth_date",
+        "born |DOB: |date of birth |geboren am |my birthday is |born in ~ on |né le |Birthdate: ",
+        _DATES,
+        _ENDINGS,
+    ),
     (None, _PLAIN, _HARMLESS, _ENDINGS),
-    (None, _PLAIN, _HARMLESS[:5], _ENDINGS),
-    (None, (*_THING, "Version ", "from ", "ISBN "), _HARMLESS, _ENDINGS),
-    (None, _CALL + _CARD, (*_HARMLESS[:4], *_DATES, "##-##", "##/#"), _ENDINGS),
-    (None, _PLAIN, _DATES + _BARE, _ENDINGS),
-    (None, _THING, (*_CARDS, *_BARE, "###-###-####", "###-##-####", "AB##" + "#" * 12), _ENDINGS),
-    (None, (*_PLAIN, "$", "€ "), (*_BARE, "### ### ###", "#.###.###.###", "#" * 16), _AMOUNT),
-    (None, ("#.", "~ ##."), ("#" * 9, "#" * 14, "#" * 16), _ENDINGS),
+    (None, f"{_PLAIN}|{_CALL}|{_CARD}", f"{_SHORT}|{_DATES}", _ENDINGS),
+    (None, f"{_THING}|{_QUANTITY}|Version |from |ISBN ", f"{_HARMLESS}|{_SHORT}", _ENDINGS),
+    (None, f"{_PLAIN}|the number |Windows ", f"{_DATES}|{_BARE}", _ENDINGS),
+    (None, _THING, f"{_CARDS}|{_BARE}|%##-###-####|###-##-####|AB{'#' * 14}", _ENDINGS),
+    (None, _THING, f"{_BARE}|{_LOCAL_PHONES}|{_FILINGS}|%##-#######-#######", _ENDINGS),
+    (None, f"{_PLAIN}|{_QUANTITY}", f"{_BARE}|{_GROUPED}|{'#' * 16}", _AMOUNT),
+    (None, _QUANTITY, f"{_BARE}|{_GROUPED}|%##-%###|%{'#' * 9}000000", _ENDINGS),
+    (None, _PLAIN, f"{_GROUPED}|{_FILINGS}", _ENDINGS),
+    (None, _PLAIN, _SERIES, _ENDINGS),
+    (None, "#.|~ ##.|~ = 0.|~ #,", f"{'#' * 9}|{'#' * 14}|{'#' * 16}", _ENDINGS),
 )
 
 
-def made_up_examples(spark: SparkSession, count: int) -> DataFrame:
-    """`count` rows of `text` and `spans`, each with a piece of personal data or a look-alike."""
-    family = F.col("id") % len(_FAMILIES)
+def made_up_examples(
+    spark: SparkSession, count: int, corpus: DataFrame | None = None
+) -> DataFrame:
+    """`count` rows of `text` and `spans`, each with a piece of personal data or a look-alike.
+
+    Rows of one kind that are introduced by the same words have the same `family`. With a `corpus`,
+    each is planted in that table's texts, of which at most 500 stretches without digits are drawn.
+    """
+    recipe = F.col("id") % len(_RECIPES)
 
-    def part(field: int) -> Column:
-        options = F.split(F.lit(["|".join(entry[field]) for entry in _FAMILIES])[family], r"\|")
-        return _fill(options[F.pmod(F.xxhash64("id", F.lit(field)), F.size(options))], field)
+    def option(field: int) -> Column:
+        return _pick(F.split(F.lit([entry[field] for entry in _RECIPES])[recipe], r"\|"), field)
 
+    around = F.lit(_surroundings(corpus) if corpus is not None else [""])
     parts = spark.range(count).select(
-        F.lit([entry[0] for entry in _FAMILIES])[family].alias("kind"),
-        *(part(field).alias(name) for field, name in enumerate(("before", "value", "after"), 1)),
+        F.lit([entry[0] for entry in _RECIPES])[recipe].alias("kind"),
+        F.concat_ws(":", recipe, option(1)).alias("family"),
+        F.concat(_pick(around, 0), _fill(option(1), 1)).alias("before"),
+        _fill(option(2), 2).alias("value"),
+        F.concat_ws(" ", _fill(option(3), 3), _pick(around, 4)).alias("after"),
     )
     span = F.struct("kind", F.length("before"), F.length("before") + F.length("value"))
     spans = F.when(F.col("kind").isNull(), no_spans()).otherwise(F.array(span).cast(SPANS))
-    return parts.select(F.concat("before", "value", "after").alias("text"), spans.alias("spans"))
+    text = F.concat("before", "value", "after")
+    return parts.select(text.alias("text"), spans.alias("spans"), "family")
+
+
+def _surroundings(corpus: DataFrame) -> list[str]:
+    stretch = F.regexp_extract(whole_text("text"), r"(?<!\S)[^\d@]{20,80} ", 0).alias("stretch")
+    drawn = corpus.select(stretch).distinct().orderBy(F.xxhash64("stretch"))
+    return [row.stretch for row in drawn.take(MAX_SURROUNDINGS)] or [""]
+
+
+def _pick(options: Column, draw: int) -> Column:
+    return options[F.pmod(F.xxhash64("id", F.lit(draw)), F.size(options))]
 
 
 def _fill(form: Column, field: int) -> Column:
@@ -76,6 +138,7 @@ def _fill(form: Column, field: int) -> Column:
         draw = F.pmod(F.xxhash64("id", F.lit(field), place), F.lit(100_000))
         return (
             F.when(sign == "#", (draw % 10).cast("string"))
+            .when(sign == "%", (draw % 9 + 1).cast("string"))
             .when(sign == "^", F.lower(F.hex(draw % 16)))
             .when(sign == "~", F.translate(draw.cast("string"), "0123456789", "aeioulmnrs"))
             .otherwise(sign)

@@ -1,26 +1,28 @@
 """Boosted trees that tell personal data from look-alikes, compiled to a SQL expression."""
 
+import hashlib
+import inspect
 import json
-from collections.abc import Iterator
+import sys
+from contextlib import suppress
 from dataclasses import asdict, dataclass
-from functools import lru_cache
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellscope.errors import DataCheckError
 from tellscope.functions.text import translate
+from tellscope.llm import pii_candidates, pii_examples
 from tellscope.llm.columns import whole_text
 from tellscope.llm.pii_candidates import candidates, features
-from tellscope.llm.pii_examples import made_up_examples
 from tellscope.llm.spans import SPANS, as_span
-from tellscope.runtime import materialize
+from tellscope.runtime import materialize, scratch_folder, shared_folder
 from tellscope.sources import files
 
 MAX_EXAMPLES = 100_000
-MADE_UP_EXAMPLES = 6_000
+MADE_UP_EXAMPLES = 8_000
 
 _THRESHOLD_STEPS = 20
 
@@ -58,36 +60,31 @@ def fit_detector(
 ) -> Detector:
     """Fit on a table of `text` and its true `spans`, using at most `max_examples` candidates.
 
-    A candidate is positive if it is one of the spans. Three quarters of the texts grow the trees.
-    On the rest, Platt scaling turns the trees' margin into a probability, and each kind gets the
-    threshold of least cost, where a miss counts as `miss_cost` false alarms.
+    A candidate is positive if it is one of the spans. Three quarters of the families grow the
+    trees; texts with the same `family` are one, and without that column each text is its own. On
+    the other families, Platt scaling turns the trees' margin into a probability, and each kind gets
+    the threshold of least cost, where a miss counts as `miss_cost` false alarms.
     """
+    family = "family" if "family" in labelled.columns else "text"
     proposed = labelled.select(
         F.xxhash64("text").alias("draw"),
+        (F.pmod(F.xxhash64(family), F.lit(4)) == 0).alias("held_out"),
         F.col("spans").cast(SPANS),
         F.explode(candidates(whole_text("text"))).alias("candidate"),
     )
     is_true = F.coalesce(F.array_contains("spans", as_span(F.col("candidate"))), F.lit(False))
     examples = materialize(
-        proposed.select("draw", "candidate", is_true.cast("double").alias("label"))
+        proposed.select("draw", "held_out", "candidate", is_true.cast("double").alias("label"))
         .orderBy("draw", "candidate")
         .limit(max_examples)
-        .select(
-            (F.pmod("draw", F.lit(4)) == 0).alias("held_out"),
-            "candidate.kind",
-            features(F.col("candidate")).alias("x"),
-            "label",
-        )
+        .select("held_out", "candidate.kind", features(F.col("candidate")).alias("x"), "label")
     )
     if examples.select("held_out", "label").distinct().count() < 4:
         raise DataCheckError("too few labelled texts: true and false candidates are both needed")
 
     growing = examples.where("NOT held_out").withColumn("features", array_to_vector("x"))
     boosted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.5, seed=42).fit(growing)
-    margin = " + ".join(
-        f"{weight!r}D * {_tree_sql(iter(tree.toDebugString.splitlines()[1:]))}"
-        for weight, tree in zip(boosted.treeWeights, boosted.trees)
-    )
+    margin = margin_sql(labelled.sparkSession, boosted)
 
     held_out = materialize(
         examples.where("held_out").selectExpr("kind", "label", f"{margin} AS margin")
@@ -100,20 +97,38 @@ def fit_detector(
     return Detector(f"{intercept!r}D + {slope!r}D * ({margin})", _thresholds(scored, miss_cost))
 
 
-@lru_cache(maxsize=1)
 def default_detector(spark: SparkSession) -> Detector:
-    """The detector fitted on the made-up sentences of `pii_examples`, once per session."""
-    return fit_detector(materialize(made_up_examples(spark, MADE_UP_EXAMPLES)))
-
-
-def _tree_sql(lines: Iterator[str]) -> str:
-    """SQL from Spark's listing of a tree: `If (feature 3 <= 0.5)`, `Else` and `Predict:`."""
-    words = next(lines).strip(" )").split()
-    if words[0] == "Predict:":
-        return f"{words[1]}D"
-    below = _tree_sql(lines)
-    next(lines)
-    return f"if(x[{words[2]}] <= {words[4]}D, {below}, {_tree_sql(lines)})"
+    """The detector fitted on the made-up sentences of `pii_examples`.
+
+    It is kept in the shared folder under a digest of the code that makes it, so all jobs of a
+    cluster use one fit.
+    """
+    modules = pii_candidates, pii_examples, sys.modules[__name__]
+    recipe = hashlib.sha256("".join(map(inspect.getsource, modules)).encode()).hexdigest()
+    path = f"{shared_folder(spark)}/detector-{recipe[:16]}.json"
+    if not files.exists(spark, path):
+        examples = materialize(pii_examples.made_up_examples(spark, MADE_UP_EXAMPLES))
+        with suppress(FileExistsError):
+            fit_detector(examples).save(spark, path)
+    return Detector.load(spark, path)
+
+
+def margin_sql(spark: SparkSession, model: GBTClassificationModel) -> str:
+    """The model's raw score as SQL over an array `x`, from the nodes that Spark ML saves."""
+    folder = scratch_folder(spark, "boosted-trees")
+    model.save(folder)
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
+    nodes = {(node.treeID, node.id): node for node in saved}
+
+    def subtree(tree: int, at: int) -> str:
+        node = nodes[tree, at]
+        if node.leftChild < 0:
+            return f"{node.prediction!r}D"
+        test = f"x[{node.split.featureIndex}] <= {node.split.leftCategoriesOrThreshold[0]!r}D"
+        return f"if({test}, {subtree(tree, node.leftChild)}, {subtree(tree, node.rightChild)})"
+
+    weighed = enumerate(model.treeWeights)
+    return " + ".join(f"{weight!r}D * {subtree(tree, 0)}" for tree, weight in weighed)
 
 
 def _thresholds(scored: DataFrame, miss_cost: float) -> dict[str, float]:

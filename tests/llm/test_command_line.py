@@ -11,6 +11,7 @@ CASES = {
     "judge-quality": ("documents", "--max-loss 0.2", "kept"),
     "group-similar": ("documents", "", "component_id < doc_id"),
     "cut-repeats": ("documents", "", "length(text) < n_chars"),
+    "plant-examples": ("documents", "--count 50", "size(spans) = 1 AND length(text) > 60"),
     "redact": ("documents", "", "contains(text, '[EMAIL]')"),
     "find-secrets": ("documents", "--ledger {ledger}", "length(blob_id) = 64"),
     "tokenize": ("documents", "--ranks {ranks}", "size(ids) > 100"),

@@ -5,14 +5,21 @@ import re
 from random import Random
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
 from tellscope.errors import DataCheckError
-from tellscope.llm import queries
-from tellscope.llm.pii import find_personal_data
+from tellscope.llm import pii_model, queries
+from tellscope.llm.pii import find_personal_data, measure_detector
+from tellscope.llm.pii_candidates import KINDS, candidates, features
 from tellscope.llm.pii_examples import made_up_examples
-from tellscope.llm.pii_model import Detector, default_detector, fit_detector
+from tellscope.llm.pii_model import Detector, default_detector, fit_detector, margin_sql
+from tellscope.llm.spans import SPANS
+from tellscope.runtime import materialize
 from tests.compare import plan_of, records, tuples
-from tests.llm.corpora import documents, prose, stored, with_clashing_columns
+from tests.llm.corpora import documents, prose, stored, table, with_clashing_columns
+from tests.llm.unseen_sentences import labelled_sentences
 
 
 def digits_of(value):
@@ -70,6 +77,7 @@ def test_strict_spans_equal_plain_matching_and_always_stay(spark):
 def test_the_trees_tell_personal_data_from_look_alikes_in_unseen_sentences(spark):
     redactions = {
         "Please call me on (202) 555-0143 tomorrow.": "Please call me on [PHONE] tomorrow.",
+        "My number is 2025550143": "My number is [PHONE]",
         "Write to josé.nuñez@example.org soon.": "Write to [EMAIL] soon.",
         "Mail kim [at] example [dot] org for more.": "Mail [EMAIL] for more.",
         "Their SSN is 000-12-3456.": "Their SSN is [NATIONAL_ID].",
@@ -85,12 +93,48 @@ def test_the_trees_tell_personal_data_from_look_alikes_in_unseen_sentences(spark
         "Your order 5012345678901234 has shipped.",
         "From 1914-1918 about 8500000 people died.",
         "Pi is 3.14159265358979 or so; see ISBN 978-0-306-40615-7.",
+        "Years 1990 1991 1992 1993",
+        "Revenue rose to 1 234 567 890",
+        "Patent US 2012/0123456",
         prose(1, 300),
     ]
     found = search(spark, [*redactions, *harmless])
     assert [row["redacted"] for row in found] == [*redactions.values(), *harmless]
 
 
+def test_every_kind_is_found_in_hand_written_sentences(spark):
+    labelled = table(spark, labelled_sentences(), f"text string, spans {SPANS}")
+    figures = tuples(measure_detector(labelled), "kind", "precision", "recall")
+    assert [kind for kind, *_ in figures] == sorted(KINDS)
+    assert all(min(precision, recall) >= 0.8 for _, precision, recall in figures), figures
+
+
+def test_families_left_out_of_the_fit_are_recognised_in_corpus_text(spark):
+    corpus = documents(spark, [(n, prose(n, 30)) for n in range(50)] + [(50, None)])
+    planted = made_up_examples(spark, 6000, corpus).where("pmod(xxhash64(family), 4) = 0")
+    figures = tuples(measure_detector(materialize(planted)), "kind", "precision", "recall")
+    assert len(figures) == len(KINDS)
+    assert all(min(precision, recall) > 0.85 for _, precision, recall in figures), figures
+
+
+def test_the_compiled_trees_score_as_spark_ml_does(spark):
+    proposed = made_up_examples(spark, 600).select(F.explode(candidates(F.col("text"))).alias("c"))
+    rows = materialize(
+        proposed.select(features(F.col("c")).alias("x"), (F.hash("c") % 3 == 0).alias("label"))
+    ).select("x", array_to_vector("x").alias("features"), F.col("label").cast("double"))
+    model = GBTClassifier(maxIter=3, maxDepth=5, seed=1).fit(rows)
+    scores = F.expr(margin_sql(spark, model)), vector_to_array("rawPrediction")[1]
+    own, theirs = zip(*model.transform(rows).select(*scores).collect())
+    assert len(set(theirs)) > 20
+    assert own == pytest.approx(theirs, abs=1e-12)
+
+
+def test_the_default_detector_is_fitted_once(spark, monkeypatch):
+    detector = default_detector(spark)
+    monkeypatch.setattr(pii_model, "fit_detector", None)
+    assert default_detector(spark.newSession()) == detector
+
+
 def test_long_runs_and_many_matches(spark):
     many = "é a@b.cd " * 8000
     runs = f"{'1 ' * 60_000}{'a' * 200_000} {'7' * 100_000} x@y{'.z' * 30_000}"
