@@ -27,6 +27,7 @@ _FEWEST_BLOCKS = 32
 _SMALLEST_BLOCK_BYTES = 1 << 20
 
 _ROW_BYTES = 64
+_DRAW_SLOTS = 1 << 14
 _ASKED = "block int, bucket int, keys binary, counts binary"
 _MAIL = "block int, bucket int, levels binary"
 _CORPUS_ORDER = [("doc_id", "ascending"), ("text_hash", "ascending")]
@@ -65,21 +66,24 @@ def deal(documents: DataFrame, block_bytes: int) -> Blocks:
     """Deal rows by a hash of doc_id and text into blocks of about `block_bytes` of text.
 
     Copies of a text part ways by their ids. Rows equal in both that would overfill a block are
-    parted by the partition they were read from; there is at most one such group per block.
+    parted by the partition they were read from. The driver learns only which of 16,384 slots of
+    the hash hold such a group, and all rows of those slots are parted alike.
     """
     rows = documents.withColumn("text_hash", F.xxhash64("text"))
     draw = F.xxhash64("doc_id", "text_hash")
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
     heavy = (F.col("rows") > 1) & (F.col("bytes") > block_bytes)
-    total, heavy_draws = (
+    heavy_slot = F.when(heavy, F.pmod("draw", F.lit(_DRAW_SLOTS)))
+    total, heavy_slots = (
         rows.groupBy(draw.alias("draw"))
         .agg(F.count("*").alias("rows"), F.sum(size).alias("bytes"))
-        .agg(F.coalesce(F.sum("bytes"), F.lit(1)), F.collect_list(F.when(heavy, F.col("draw"))))
+        .agg(F.coalesce(F.sum("bytes"), F.lit(1)), F.collect_set(heavy_slot))
         .first()
     )
     count = max(math.ceil(total / block_bytes), min(_FEWEST_BLOCKS, total // _SMALLEST_BLOCK_BYTES))
-    if heavy_draws:
-        draw = F.xxhash64(draw, F.when(draw.isin(heavy_draws), F.spark_partition_id()))
+    if heavy_slots:
+        parted = F.pmod(draw, F.lit(_DRAW_SLOTS)).isin(heavy_slots)
+        draw = F.when(parted, F.xxhash64(draw, F.spark_partition_id())).otherwise(draw)
     return Blocks(rows.withColumn("block", F.pmod(draw, F.lit(count)).cast("int")), count)
 
 

@@ -5,8 +5,9 @@
 2. Two sets can link only if their prefixes share a shingle. Each set moves to a *cell* with the
    other sets of its longest prefix list; a long list is spread over many cells, each with a copy
    of the list's most central set. `set_relations` joins each cell.
-3. Lists whose sets still lie in several components are followed up: the sets outside the list's
-   main component visit every cell that may hold a partner.
+3. Lists whose sets still lie in several components are followed up. A set outside its list's main
+   component sends its bitmap, a few percent of its size, to every *ward* of cells that
+   may hold a partner. Only where the `bitmaps` leave room for a link does the set itself follow.
 
 Sets that are already known to be connected are not compared, so a huge group of near copies costs
 about as much as its size rather than its square. No link that would join two groups is missed.
@@ -20,23 +21,37 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tellscope.errors import UsageError
 from tellscope.llm.arrays import changes, flat_lists, list_array, offsets_of, owners_of
+from tellscope.llm.bitmaps import Bitmaps, draw_bitmaps, least_overlap
 from tellscope.llm.blocks import BLOCK_BYTES, Blocks, count_keys, deal, levels_of
 from tellscope.llm.components import connected_components, settle
-from tellscope.llm.set_relations import SetIndex, all_links, least_overlap, merge_labels
+from tellscope.llm.set_relations import SetIndex, all_links, merge_labels
 from tellscope.llm.shingles import hash_windows, split_words
+from tellscope.operators.joins import join_salted
 
 CELL_LOAD = 1 << 18
 
+_CELLS_PER_WARD = 32
+_HOT_KEY_ROWS = 4000
+
 # A set weighs its shingles and this much more, which bounds the number of small sets in a cell.
 _LOAD = "size + 256"
 _CORPUS_PLACE = "struct(doc_id IS NULL AS nameless, doc_id, text_hash)"
 
 
+class Effort:
+    """Accumulators that tell what a join cost once it has run."""
+
+    def __init__(self, spark: SparkSession):
+        self.shipped_bitmaps = spark.sparkContext.accumulator(0)
+        self.shipped_sets = spark.sparkContext.accumulator(0)
+        self.counted_pairs = spark.sparkContext.accumulator(0)
+
+
 class _Corpus(NamedTuple):
     """A row for each document, one for each distinct set that may link, and the join's settings."""
 
@@ -45,6 +60,7 @@ class _Corpus(NamedTuple):
     threshold: Fraction
     cells: int
     cell_load: int
+    effort: Effort
 
 
 def jaccard_components(
@@ -54,6 +70,7 @@ def jaccard_components(
     threshold: float = 0.8,
     block_bytes: int = BLOCK_BYTES,
     cell_load: int = CELL_LOAD,
+    effort: Effort | None = None,
 ) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, is_first and text_hash.
 
@@ -61,20 +78,24 @@ def jaccard_components(
     by 64-bit hashes; a shorter text is one shingle. Two documents link if intersection over union
     is at least `threshold`, a tie included. component_id is the smallest doc_id reachable by
     links, and is_first marks that document. `block_bytes` and `cell_load` size the tasks and do
-    not change the result.
+    not change the result. The work done is added to `effort`.
 
     A text that is null or has no words has an empty set and links to nothing. A text of any length
     is used whole. Repeated rows and repeated ids are judged each by its own text. A null doc_id
     sorts last, so component_id is null only if all ids of a component are. Other columns are
     ignored, and an empty table gives no rows.
     """
-    corpus = _distinct_sets(documents, words, threshold, block_bytes, cell_load)
-    labelled = corpus.sets.join(_label_sets(corpus), "set_id", "left")
-    labelled = settle(labelled.selectExpr("digest", "first", "coalesce(label, set_id) AS label"))
-    firsts = settle(labelled.groupBy("label").agg(F.min("first").alias("first")))
-    grouped = corpus.profiles.join(labelled.drop("first").join(firsts, "label"), "digest")
+    corpus = _distinct_sets(documents, words, threshold, block_bytes, cell_load, effort)
+    labelled = settle(
+        corpus.sets.join(_label_sets(corpus), "set_id", "left").selectExpr(
+            "digest", "copies", "first", "coalesce(label, set_id) AS label"
+        )
+    )
+    firsts = labelled.groupBy("label").agg(F.min("first").alias("first"), F.count("*").alias("n"))
+    named = _join_spread(labelled.drop("first"), settle(firsts), "label", "n")
+    grouped = _with_copies(corpus, settle(named))
     alone = corpus.profiles.where("digest IS NULL").withColumn("first", F.expr(_CORPUS_PLACE))
-    return alone.unionByName(grouped.drop("label")).selectExpr(
+    return alone.select(*grouped.columns).union(grouped).selectExpr(
         "doc_id",
         "size AS n_shingles",
         "first.doc_id AS component_id",
@@ -131,11 +152,11 @@ def jaccard_links(
         ids = [cell["doc_id"].take(rows) for rows in (one, other)]
         return pa.table([*ids, overlap, jaccard], ["one", "other", "overlap", "jaccard"])
 
-    visits = _visits(placed, "true", corpus.cell_load)
+    visits = _visits(placed, placed, corpus, own_cell=True)
     schema = "one long, other long, overlap long, jaccard double"
     links = _in_cells(visits, corpus, links_of, schema)
     ids = "array_sort(array(one, other))"
-    copies = corpus.profiles.join(corpus.sets.select("digest", "first"), "digest")
+    copies = _with_copies(corpus, corpus.sets)
     alone = corpus.profiles.where("digest IS NULL").select("doc_id", "doc_id")
     return (
         links.selectExpr(f"{ids}[0] AS left_id", f"{ids}[1] AS right_id", "overlap", "jaccard"),
@@ -144,7 +165,12 @@ def jaccard_links(
 
 
 def _distinct_sets(
-    documents: DataFrame, words: int, threshold: float, block_bytes: int, cell_load: int
+    documents: DataFrame,
+    words: int,
+    threshold: float,
+    block_bytes: int,
+    cell_load: int,
+    effort: Effort | None = None,
 ) -> _Corpus:
     if words < 1 or not 0 < threshold <= 1:
         raise UsageError("words must be at least 1, and threshold above 0 and at most 1")
@@ -156,12 +182,27 @@ def _distinct_sets(
         .groupBy("digest")
         .agg(
             F.min(F.expr(_CORPUS_PLACE)).alias("first"),
-            F.first("size").alias("size"),
-            F.first("shared").alias("shared"),
+            F.count("*").alias("copies"),
+            *(F.first(name).alias(name) for name in ("size", "shared", "bitmap")),
         )
         .withColumn("set_id", F.monotonically_increasing_id())
     )
-    return _Corpus(profiles, sets, share, blocks.count, cell_load)
+    effort = effort or Effort(documents.sparkSession)
+    return _Corpus(profiles, sets, share, blocks.count, cell_load, effort)
+
+
+def _with_copies(corpus: _Corpus, sets: DataFrame) -> DataFrame:
+    """The profile of every document that has one of `sets`, with that set's `first`."""
+    lookup = sets.select("digest", "copies", "first")
+    linkable = corpus.profiles.where("digest IS NOT NULL").drop("shared", "bitmap")
+    return _join_spread(linkable, lookup, "digest", "copies").drop("copies")
+
+
+def _join_spread(rows: DataFrame, lookup: DataFrame, key: str, count: str) -> DataFrame:
+    """Join to a table whose `count` says how many `rows` each key has; with salt if one is hot."""
+    if lookup.where(F.col(count) > _HOT_KEY_ROWS).isEmpty():
+        return rows.join(lookup, key)
+    return join_salted(rows, lookup, [key], "inner")
 
 
 def _shingle_sets(documents: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -176,7 +217,7 @@ def _shingle_sets(documents: pa.Table, words: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _profiles(blocks: Blocks, words: int, threshold: Fraction) -> DataFrame:
-    """Each document's set size; if it may link, also a digest and the shingles that it shares."""
+    """Each document's set size; if it may link, a digest, its shared shingles and their bitmap."""
 
     def profile(_, documents, frequencies):
         shingles, sizes = _shingle_sets(documents, words)
@@ -188,20 +229,23 @@ def _profiles(blocks: Blocks, words: int, threshold: Fraction) -> DataFrame:
             own = slice(offsets[row], offsets[row + 1])
             digests[row] = xxhash.xxh3_128_digest(shingles[own])
             shared.append(shingles[own][np.argsort(levels[own], kind="stable")[-counts[row] :]])
+        tokens = np.concatenate(shared).view(np.int64)
         return pa.table(
             {
                 "doc_id": documents["doc_id"],
                 "text_hash": documents["text_hash"],
                 "size": sizes,
                 "digest": pa.array(digests, pa.binary()),
-                "shared": list_array(np.concatenate(shared).view(np.int64), counts),
+                "shared": list_array(tokens, counts),
+                "bitmap": list_array(*draw_bitmaps(sizes, tokens, counts, threshold)),
             }
         )
 
     return blocks.apply_with(
         count_keys(blocks, lambda documents: _shingle_sets(documents, words)[0]),
         profile,
-        "doc_id long, text_hash long, size long, digest binary, shared array<long>",
+        "doc_id long, text_hash long, size long, digest binary,"
+        " shared array<long>, bitmap array<long>",
     )
 
 
@@ -213,10 +257,10 @@ def _label_sets(corpus: _Corpus) -> DataFrame:
     members = members.selectExpr("*", "0 AS shift", "set_id AS label", "true AS probes")
     homes = settle(_relabel(homes.withColumn("label", F.col("set_id")), members, corpus))
 
-    undecided = _undecided_entries(entries.select("token", "set_id", "size", "reach"), homes)
+    undecided = _undecided_entries(entries.drop("centre"), homes)
     if not undecided.isEmpty():
         # A pair that may still add a link has a set outside its list's main component.
-        visits = _visits(undecided, "label != main AND host != cell", corpus.cell_load)
+        visits = _visits(undecided.where("label != main"), undecided, corpus, own_cell=False)
         homes = _relabel(homes, visits, corpus)
     return homes.select("set_id", "label")
 
@@ -245,61 +289,110 @@ def _prefix_entries(corpus: _Corpus) -> DataFrame:
         F.expr("max_by(set_id, reach / size) AS centre"),
     )
     lists = settle(lists.where("sets > 1 AND smallest <= farthest"))
-    live = entries.join(lists, "token").where("smallest <= reach AND size <= farthest")
+    listed = _join_spread(entries, lists, "token", "sets")
+    live = listed.where("smallest <= reach AND size <= farthest")
     return settle(live.select("token", "set_id", "size", "reach", "load", "centre"))
 
 
 def _home_cells(entries: DataFrame, corpus: _Corpus) -> DataFrame:
-    """Each set's `cell`, one of those of its heaviest list, and that list's `centre`.
+    """Each set's `cell`, one of those of its heaviest list; its `ward`; and that list's `centre`.
 
-    A heavy list has cells of its own; light lists share them.
+    A heavy list has cells of its own, in wards of 32. Light lists share cells that are a ward each.
     """
     parts = f"ceil(list.load / {corpus.cell_load})"
-    own = f"xxhash64(list.token, pmod(xxhash64(set_id), {parts}))"
-    cell = f"if({parts} > 1, {own}, pmod({own}, {corpus.cells})) AS cell"
-    heaviest = F.max(F.struct("load", "token", "centre")).alias("list")
-    return settle(entries.groupBy("set_id").agg(heaviest).selectExpr("set_id", "list.centre", cell))
+    part, shared = f"pmod(xxhash64(set_id), {parts})", f"pmod(xxhash64(list.token), {corpus.cells})"
+    ward = f"{part} DIV {_CELLS_PER_WARD}"
+    heaviest = entries.groupBy("set_id").agg(F.expr("max(struct(load, token, centre)) AS list"))
+    return settle(
+        heaviest.selectExpr(
+            "set_id",
+            "list.centre",
+            f"if({parts} > 1, xxhash64(list.token, {part}), {shared}) AS cell",
+            f"if({parts} > 1, xxhash64(list.token, {ward}), {shared}) AS ward",
+        )
+    )
 
 
 def _undecided_entries(entries: DataFrame, homes: DataFrame) -> DataFrame:
     """The entries of lists that span several components and cells, with their `main` label."""
     placed = settle(entries.join(homes, "set_id"))
     lists = placed.groupBy("token").agg(
+        F.expr("count(*) AS sets"),
         F.expr("max_by(label, reach / size) AS main"),
         F.expr("min(label) < max(label) AND min(cell) < max(cell) AS divided"),
     )
-    return settle(placed.join(settle(lists.where("divided").drop("divided")), "token"))
+    divided = settle(lists.where("divided").drop("divided"))
+    return settle(_join_spread(placed, divided, "token", "sets"))
 
 
-def _visits(entries: DataFrame, needed: str, cell_load: int) -> DataFrame:
-    """Cell members that send a set to every `host` cell with a candidate for it, where `needed`.
+def _visits(callers: DataFrame, entries: DataFrame, corpus: _Corpus, own_cell: bool) -> DataFrame:
+    """Cell members that bring the sets of `callers` to those of `entries` that they may link to.
 
-    A cell with many visitors takes them in several shifts.
+    A set visits its `own_cell` only if that has not been joined yet. A cell or ward with many
+    visitors takes them in several shifts.
     """
-    hosts = entries.groupBy("token", F.col("cell").alias("host")).agg(
+    hosts = entries.groupBy("token", "load", F.col("ward").alias("host")).agg(
         F.expr("min(size) AS smallest"),
         F.expr("max(reach) AS farthest"),
         F.expr("if(min(label) = max(label), min(label), NULL) AS only_label"),
     )
-    visitors = settle(
-        entries.join(hosts, "token")
-        .where(needed)
-        .where("smallest <= reach AND size <= farthest")
-        .where("label IS DISTINCT FROM only_label")
-        .selectExpr("host AS cell", "set_id", "size", "label")
-        .distinct()
+    # A list has as many parts as cells, and each meets all the list's wards in a task of its own.
+    parts = f"ceil(load / {corpus.cell_load})"
+    hosts = hosts.selectExpr("* EXCEPT (load)", f"explode(sequence(0, {parts} - 1)) AS part")
+    calls = (
+        callers.withColumn("part", F.expr(f"pmod(xxhash64(set_id), {parts})"))
+        .join(hosts, ["token", "part"])
+        .where("smallest <= reach AND size <= farthest AND label IS DISTINCT FROM only_label")
     )
-    shifts = settle(
-        visitors.groupBy("cell").agg(F.expr(f"ceil(sum({_LOAD}) / {cell_load}) AS shifts"))
+    member = "set_id", "size", "label", "cell"
+    in_wards = _in_shifts(
+        calls.selectExpr("host AS ward", *member),
+        entries.select("ward", *member),
+        "ward",
+        _CELLS_PER_WARD * corpus.cell_load,
     )
-    member = "cell", "set_id", "label"
-    arriving = visitors.join(shifts, "cell").selectExpr(
-        *member, "true AS probes", "pmod(xxhash64(cell, set_id), shifts) AS shift"
-    )
-    residing = entries.select(*member).distinct().join(shifts, "cell")
-    return arriving.unionByName(
-        residing.selectExpr(*member, "false AS probes", "explode(sequence(0, shifts - 1)) AS shift")
+    screened = settle(_screen(in_wards, corpus, own_cell))
+    visitors = screened.where("probes").select(*member)
+    residents = screened.where("NOT probes").select(*member)
+    return _in_shifts(visitors, residents, "cell", corpus.cell_load).drop("size")
+
+
+def _in_shifts(visitors: DataFrame, residents: DataFrame, place: str, load: int) -> DataFrame:
+    """Each distinct visitor, marked by `probes`, in one `shift` of its place; residents in all."""
+    visitors = settle(visitors.distinct())
+    shifts = visitors.groupBy(place).agg(F.expr(f"ceil(sum({_LOAD}) / {load}) AS shifts"))
+    arriving = visitors.join(shifts, place).selectExpr(
+        *visitors.columns, "true AS probes", f"pmod(xxhash64({place}, set_id), shifts) AS shift"
     )
+    residing = residents.distinct().join(shifts, place)
+    every_shift = "explode(sequence(0, shifts - 1)) AS shift"
+    return arriving.union(residing.selectExpr(*visitors.columns, "false AS probes", every_shift))
+
+
+def _screen(members: DataFrame, corpus: _Corpus, own_cell: bool) -> DataFrame:
+    """In each ward: the residents whose bitmaps some visitor's fits, and the visitors per cell."""
+    threshold, shipped = corpus.threshold, corpus.effort.shipped_bitmaps
+
+    def run(ward):
+        shipped.add(len(ward))
+        sizes, counts, labels, cells, probes = (
+            ward[name].to_numpy() for name in ("size", "count", "label", "cell", "probes")
+        )
+        bitmaps = Bitmaps(sizes, counts, *flat_lists(ward["bitmap"]), threshold)
+        hosts = np.unique(cells[~probes])
+        slots, goes = np.searchsorted(hosts, cells), np.zeros((len(ward), len(hosts)), bool)
+        for rows, others, fit in bitmaps.screen(np.flatnonzero(probes), np.flatnonzero(~probes)):
+            one, other = (side[at] for side, at in zip((rows, others), np.nonzero(fit)))
+            open_pairs = (labels[one] != labels[other]) & (own_cell | (cells[one] != cells[other]))
+            one, other = one[open_pairs], other[open_pairs]
+            goes[one, slots[other]] = goes[other, slots[other]] = True
+        going, slot = np.nonzero(goes)
+        chosen = ward.select(["set_id", "size", "label", "probes"]).take(going)
+        return chosen.append_column("cell", pa.array(hosts[slot]))
+
+    bitmaps = corpus.sets.selectExpr("set_id", "bigint(size(shared)) AS count", "bitmap")
+    wards = members.join(bitmaps, "set_id").groupBy("ward", "shift")
+    return wards.applyInArrow(run, "set_id long, size long, label long, probes boolean, cell long")
 
 
 def _in_cells(
@@ -309,10 +402,14 @@ def _in_cells(
     returns: str,
 ) -> DataFrame:
     """Fetch the members' sets, index each cell's, and hand the index and the rows to `work`."""
-    threshold = corpus.threshold
+    threshold, effort = corpus.threshold, corpus.effort
 
     def run(cell):
-        return work(SetIndex(cell["size"].to_numpy(), *flat_lists(cell["shared"]), threshold), cell)
+        index = SetIndex(cell["size"].to_numpy(), *flat_lists(cell["shared"]), threshold)
+        result = work(index, cell)
+        effort.shipped_sets.add(len(cell))
+        effort.counted_pairs.add(index.counted)
+        return result
 
     filled = members.join(corpus.sets.select("set_id", "first.doc_id", "size", "shared"), "set_id")
     return filled.groupBy("cell", "shift").applyInArrow(run, returns)
@@ -328,4 +425,4 @@ def _relabel(homes: DataFrame, members: DataFrame, corpus: _Corpus) -> DataFrame
 
     roots = connected_components(_in_cells(members, corpus, forest_of, "node long, root long"))
     merged = homes.join(roots.withColumnRenamed("node", "label"), "label", "left")
-    return merged.selectExpr("set_id", "cell", "coalesce(root, label) AS label")
+    return merged.selectExpr("set_id", "cell", "ward", "coalesce(root, label) AS label")

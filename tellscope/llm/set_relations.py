@@ -2,7 +2,8 @@
 
 After Wang, Qin, Lin, Zhang and Chang, "Leveraging Set Relations in Exact Set Similarity Join"
 (VLDB 2017). A set arrives as its size and those of its tokens that other sets have too, rarest
-first; the tokens that it alone has count as standing before them.
+first; the tokens that it alone has count as standing before them. Texts made from the same
+passages share prefix tokens without being alike, so candidates must also pass their `bitmaps`.
 """
 
 from collections.abc import Iterator
@@ -12,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 from tellscope.llm.arrays import changes, offsets_of, owners_of, ranges
+from tellscope.llm.bitmaps import Bitmaps, draw_bitmaps, least_overlap, linking_overlap
 
 
 class Answers(NamedTuple):
@@ -22,19 +24,19 @@ class Answers(NamedTuple):
     overlaps: np.ndarray
 
 
-def least_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """How many tokens a set has in common with any set that it links to."""
-    return -(-sizes * threshold.numerator // threshold.denominator)
-
-
 class SetIndex:
-    """Inverted lists of prefix tokens, in blocks of equal set size that are sorted by position."""
+    """Inverted lists of prefix tokens, in blocks of equal set size that are sorted by position.
+
+    `counted` says how many overlaps were counted token by token rather than derived.
+    """
 
     def __init__(
         self, sizes: np.ndarray, tokens: np.ndarray, counts: np.ndarray, threshold: Fraction
     ):
         self.sizes, self.counts, self.threshold = sizes, counts, threshold
-        self.offsets = offsets_of(counts)
+        self.offsets, self.counted = offsets_of(counts), 0
+        drawn = draw_bitmaps(sizes, tokens, counts, threshold)
+        self.bitmaps = Bitmaps(sizes, counts, *drawn, threshold)
         vocabulary, self.tokens = np.unique(tokens, return_inverse=True)
         self.width = len(vocabulary)
         self.members = np.sort(owners_of(counts) * self.width + self.tokens)
@@ -58,8 +60,7 @@ class SetIndex:
 
     def needed(self, row: int, other_sizes: np.ndarray) -> np.ndarray:
         """The overlap from which set `row` links to sets of the given sizes."""
-        share = self.threshold / (1 + self.threshold)
-        return least_overlap(self.sizes[row] + other_sizes, share)
+        return linking_overlap(self.sizes[row] + other_sizes, self.threshold)
 
     def alike_order(self) -> np.ndarray:
         """All rows by their smallest token, a min-hash, so that similar sets follow each other."""
@@ -82,6 +83,10 @@ class SetIndex:
         read = np.maximum(np.searchsorted(self.entry_keys, last_key, "right") - starts, 0)
         return np.unique(self.entries[ranges(starts, read)])
 
+    def in_reach(self, row: int, others: np.ndarray) -> np.ndarray:
+        """Those of `others` whose bitmaps leave room for a link with `row`."""
+        return others[self.bitmaps.in_reach(np.array([row]), others)[0]] if len(others) else others
+
     def answer(self, row: int, others: np.ndarray, earlier: Answers | None) -> Answers:
         """The overlaps of `row` with `others`.
 
@@ -100,6 +105,7 @@ class SetIndex:
                     change = self._count(gained, others[here]) - self._count(lost, others[here])
                     overlaps[here] = earlier.overlaps[there] + change
         unknown = overlaps < 0
+        self.counted += int(unknown.sum())
         overlaps[unknown] = self._count(tokens, others[unknown])
         return Answers(row, others, overlaps)
 
@@ -114,7 +120,7 @@ def all_links(index: SetIndex, labels: np.ndarray, probes: np.ndarray) -> Iterat
     order, answers = index.alike_order(), None
     for row in order[probes[order]]:
         others = index.candidates(row)
-        others = others[~probes[others] & (labels[others] > labels[row])]
+        others = index.in_reach(row, others[~probes[others] & (labels[others] > labels[row])])
         if len(others):
             answers = index.answer(row, others, answers)
             linked = answers.overlaps >= index.needed(row, index.sizes[others])
@@ -139,7 +145,7 @@ def merge_labels(index: SetIndex, labels: np.ndarray, probes: np.ndarray) -> np.
     order, answers = index.alike_order(), None
     for row in order[probes[order]]:
         others = index.candidates(row)
-        others = others[roots(others) != roots(row)]
+        others = index.in_reach(row, others[roots(others) != roots(row)])
         if len(others):
             answers = index.answer(row, others, answers)
             linked = others[answers.overlaps >= index.needed(row, index.sizes[others])]

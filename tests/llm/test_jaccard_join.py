@@ -1,6 +1,6 @@
 import re
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import numpy as np
@@ -8,11 +8,17 @@ import pytest
 
 from tellscope.errors import UsageError
 from tellscope.llm import queries, queries_sql
+from tellscope.llm.bitmaps import Bitmaps, draw_bitmaps
 from tellscope.llm.components import connected_components
-from tellscope.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links
+from tellscope.llm.jaccard_join import (
+    Effort,
+    drop_near_duplicates,
+    jaccard_components,
+    jaccard_links,
+)
 from tellscope.llm.set_relations import SetIndex
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
-from tests.llm.corpora import documents, edited, prose, table, with_clashing_columns
+from tests.llm.corpora import documents, edited, prose, stored, table, with_clashing_columns
 
 RESULT = "doc_id", "n_shingles", "component_id"
 
@@ -48,6 +54,31 @@ def families():
     return list(enumerate(texts))
 
 
+def templated(count, paragraphs=14):
+    """Texts that take each of their paragraphs from the same three."""
+    random = Random(count)
+    choices = [[prose(f"{at}.{n}", 28) for n in range(3)] for at in range(paragraphs)]
+    return [(doc_id, " ".join(map(random.choice, choices))) for doc_id in range(count)]
+
+
+def by_matrix_product(rows, width, percent):
+    """As `by_all_pairs`, for many texts with few distinct shingles and ids from 0."""
+    sets, columns = [shingles_of(text, width) for _, text in rows], {}
+    held = [[columns.setdefault(shingle, len(columns)) for shingle in own] for own in sets]
+    matrix = np.zeros((len(rows), len(columns)), np.float32)
+    for row, own in enumerate(held):
+        matrix[row, own] = 1
+    sizes, groups = matrix.sum(axis=1), np.arange(len(rows))
+    for start in range(0, len(rows), 500):
+        shared = matrix[start : start + 500] @ matrix.T
+        union = sizes[start : start + 500, None] + sizes - shared
+        for one, other in np.argwhere(100 * shared >= percent * union) + (start, 0):
+            if groups[one] != groups[other]:
+                low, high = sorted(groups[[one, other]])
+                groups[groups == high] = low
+    return list(zip(range(len(rows)), map(len, sets), groups.tolist()))
+
+
 @pytest.mark.parametrize(
     "width, threshold, sizes", [(4, 0.85, {}), (5, 0.8, {"block_bytes": 4000, "cell_load": 2000})]
 )
@@ -59,6 +90,47 @@ def test_groups_equal_those_of_all_pairs(spark, as_if_large, width, threshold, s
     assert_same_rows(tuples(groups, *RESULT), expected)
 
 
+def test_templated_texts_are_joined_exactly_without_shipping_or_counting_all_pairs(spark):
+    rows, effort = templated(3000), Effort(spark)
+    groups = jaccard_components(documents(spark, rows), effort=effort)
+    expected = by_matrix_product(rows, 5, 80)
+    assert 10 < sum(doc_id != component for doc_id, _, component in expected)
+    assert tuples(groups, *RESULT) == expected
+    assert effort.counted_pairs.value < len(rows)
+    assert len(rows) <= effort.shipped_sets.value < 2 * len(rows)
+
+
+def test_hot_groups_of_copies_and_near_copies_are_salted_without_loss(spark, as_if_large):
+    text = prose("hot", 20)
+    rows = [(n, f"{text} w{n}") for n in range(4500)] + [(n, text) for n in range(4500, 8000)]
+    rows += [(8000, text)] * 2000 + [(n, f"alone {n}") for n in range(9000, 9009)]
+    groups = jaccard_components(documents(spark, rows))
+    expected = [(n, len(shingles_of(text, 5)), n * (n >= 9000)) for n, text in rows]
+    assert_same_rows(tuples(groups, *RESULT), expected)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(17, 20), Fraction(1)])
+def test_bitmaps_of_any_width_rule_out_most_pairs_and_no_link(threshold):
+    random, sets = Random(8), []
+    for size in (1, 3, 40, 79, 160, 640, 3000):
+        for pool in (size, size + size // 12, size + size // 4, 9 * size):
+            sets += [set(random.sample(range(pool), size - n * size // 40)) for n in range(5)]
+    sizes, everyone = np.array([len(own) for own in sets]), np.arange(len(sets))
+    drawn = draw_bitmaps(sizes, np.concatenate([list(own) for own in sets]), sizes, threshold)
+    open_pairs = {
+        (rows[one], others[other])
+        for rows, others, fit in Bitmaps(sizes, sizes, *drawn, threshold).screen(everyone, everyone)
+        for one, other in np.argwhere(fit)
+    }
+    links = {
+        (one, other)
+        for one, other in product(everyone, everyone)
+        if len(sets[one] & sets[other]) >= threshold * len(sets[one] | sets[other])
+    }
+    assert links <= open_pairs
+    assert len(open_pairs) < 1.5 * len(links)
+
+
 def test_links_are_all_those_between_different_sets(spark):
     rows = families()
     sets = {doc_id: shingles_of(text, 5) for doc_id, text in rows}
@@ -133,3 +205,8 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
 def test_the_query_matches_its_sql(spark, tables):
     rows = queries.near_duplicate_groups(spark, tables("sf0.01")).toArrow()
     assert_matches_sql(rows, queries_sql.NEAR_DUPLICATE_GROUPS, tables("sf0.01"))
+
+
+def test_the_query_equals_all_pairs_on_odd_rows(spark, tables):
+    expected = by_all_pairs(stored(tables("odd"), "documents", "doc_id", "text"), 4, 0.85)
+    assert_same_rows(tuples(queries.near_duplicate_groups(spark, tables("odd"))), expected)
