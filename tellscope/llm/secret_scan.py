@@ -16,7 +16,7 @@ from tellscope.errors import UsageError
 from tellscope.functions.text import translate
 from tellscope.llm.columns import whole_text
 from tellscope.llm.secret_rules import RULES, Rule
-from tellscope.llm.spans import find_matches, in_order, no_spans
+from tellscope.llm.spans import as_span, find_matches, in_order, no_spans
 from tellscope.operators.joins import broadcast_if_small, join_lookup
 from tellscope.runtime import materialize
 from tellscope.sources import files
@@ -38,7 +38,9 @@ def scan_secrets(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES
     A null text is the empty blob and has no spans; a text of any length is scanned whole. Repeated
     rows and copies are scanned once and all returned, and an empty table gives no rows.
     """
-    update_ledger(versions, ledger, rules)
+    row = F.struct("*").withField("blob_id", F.lit("")).dropFields("text")
+    sightings = materialize(versions.select(_blob_id(), row.alias("row")))
+    _scan_unseen(versions, sightings.select("blob_id"), ledger, rules)
     kinds = {rule.version: rule.kind for rule in rules}
     spans = (
         read_ledger(versions.sparkSession, ledger)
@@ -48,8 +50,6 @@ def scan_secrets(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES
         .groupBy("blob_id")
         .agg(F.collect_set(F.struct("kind", "start", "end")).alias("spans"))
     )
-    row = F.struct("*").withField("blob_id", F.lit("")).dropFields("text")
-    sightings = materialize(versions.select(_blob_id(), row.alias("row")))
     ordered = in_order(F.coalesce("spans", no_spans()), [rule.kind for rule in rules])
     whole = F.col("row").withField("blob_id", F.lower(F.hex("blob_id"))).withField("spans", ordered)
     found = join_lookup(sightings, spans, ["blob_id"], "left")
@@ -58,6 +58,30 @@ def scan_secrets(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES
 
 def update_ledger(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) -> None:
     """Scan the pairs of blob and rule version that the ledger lacks, and append them to it."""
+    _scan_unseen(versions, versions.select(_blob_id()), ledger, rules)
+
+
+def secrets_in(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
+    """The spans that `scan_secrets` finds in a text, for one that is not worth a ledger entry."""
+    current = {rule.version: rule for rule in rules}
+    kinds = {version: rule.kind for version, rule in current.items()}
+
+    def span(match):
+        return as_span(match.withField("kind", translate(match["kind"], kinds)))
+
+    return in_order(F.transform(_confirmed(whole_text(text), current), span), [*kinds.values()])
+
+
+def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
+    """One row per blob and scan; no rows if nothing has been scanned yet."""
+    if files.exists(spark, ledger):
+        return spark.read.schema(LEDGER).parquet(ledger)
+    return spark.range(0).select(F.from_json(F.lit("{}"), LEDGER).alias("row")).select("row.*")
+
+
+def _scan_unseen(
+    versions: DataFrame, blob_ids: DataFrame, ledger: str, rules: Sequence[Rule]
+) -> None:
     if not rules:
         raise UsageError("a scan needs at least one rule")
     current = {rule.version: rule for rule in rules}
@@ -69,8 +93,7 @@ def update_ledger(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULE
     )
     missing = F.coalesce(F.array_except(every_version, "seen"), every_version)
     pending, few = broadcast_if_small(
-        versions.select(_blob_id())
-        .distinct()
+        blob_ids.distinct()
         .join(seen, "blob_id", "left")
         .select("blob_id", missing.alias("rule_versions"))
         .where(F.size("rule_versions") > 0)
@@ -86,19 +109,25 @@ def update_ledger(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULE
     scanned.write.mode("append").parquet(ledger)
 
 
-def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
-    """One row per blob and scan; no rows if nothing has been scanned yet."""
-    if files.exists(spark, ledger):
-        return spark.read.schema(LEDGER).parquet(ledger)
-    return spark.range(0).select(F.from_json(F.lit("{}"), LEDGER).alias("row")).select("row.*")
-
-
 def _blob_id() -> Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("blob_id")
 
 
 def _findings(rules: dict[str, Rule]) -> Column:
-    def confirmed(match):
+    def finding(match):
+        place = (match[name].alias(name) for name in ("start", "end"))
+        return F.struct(match["kind"].alias("rule_version"), *place)
+
+    def is_pending(version):
+        return F.array_contains("rule_versions", version)
+
+    return F.transform(_confirmed(F.col("text"), rules, wanted=is_pending), finding)
+
+
+def _confirmed(text: Column, rules: dict[str, Rule], **options) -> Column:
+    """The confirmed matches of `rules`, each with its rule's version for a kind."""
+
+    def passes(match):
         checks = {
             version: match["value"].rlike(rule.confirm)
             for version, rule in rules.items()
@@ -106,13 +135,5 @@ def _findings(rules: dict[str, Rule]) -> Column:
         }
         return translate(match["kind"], checks, True)
 
-    def finding(match):
-        place = (match[name].alias(name) for name in ("start", "end"))
-        return F.struct(match["kind"].alias("rule_version"), *place)
-
-    matches = find_matches(
-        F.col("text"),
-        [(version, rule.pattern) for version, rule in rules.items()],
-        lambda version: F.array_contains("rule_versions", version),
-    )
-    return F.transform(F.filter(matches, confirmed), finding)
+    patterns = [(version, rule.pattern) for version, rule in rules.items()]
+    return F.filter(find_matches(text, patterns, **options), passes)
