@@ -50,7 +50,8 @@ def search(
     A row whose id or vector is null, or whose vector holds a null, takes no part. A short or empty
     vector is zero in the dimensions that it lacks. Repeated vectors are each a candidate; repeated
     queries are answered once, and different ones under one id each by itself. Scores that could
-    overflow 64 bits stop the job. Other columns are ignored, and an empty table gives no rows.
+    overflow 64 bits stop the job by the vector's id. Other columns are ignored, and an empty table
+    gives no rows.
     """
     if k < 1:
         raise UsageError("k must be at least 1")
@@ -121,8 +122,11 @@ class Shard:
         """The query's terms, most promising first, and the most that each tail of them can add."""
         query = query[: len(self.rows)]
         highest, lowest = self.highest[: len(query)], self.lowest[: len(query)]
-        if np.abs(query * 1.0) @ np.maximum(highest * 1.0, lowest * -1.0) >= 2.0**63:
-            raise OverflowError("inner products may exceed 64 bits; quantize with a smaller scale")
+        widest = np.abs(query * 1.0) * np.maximum(highest * 1.0, lowest * -1.0)
+        if widest.sum() >= 2.0**63:
+            term = widest.argmax()
+            culprit = self.ids[self.rows[term][np.abs(self.weights[term] * 1.0).argmax()]]
+            raise OverflowError(f"scores of vector {culprit} may exceed 64 bits; lower the scale")
         bounds = np.maximum(query * highest, query * lowest)
         terms = np.flatnonzero((query != 0) & (highest != lowest))
         terms = terms[np.argsort(-bounds[terms])]
