@@ -3,20 +3,26 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 
 A stage is a function of (spark, docs, sf_dir). It gets all that the stage before it kept, read back
-from Parquet, so a lost executor never costs more than the stage at hand. All stages but the last
-return the columns of `documents` and no others, with n_chars measured anew where a text changed.
-An empty table stays empty, and nulls in columns other than the text pass through.
+from Parquet, so a lost executor never costs more than the stage at hand, and a stopped run goes on
+where it was. All stages but the last return the columns of `documents` and no others, with n_chars
+measured anew where a text changed. An empty table stays empty, and nulls in columns other than the
+text pass through.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellscope.llm import packing, quality
+from tellscope.llm.columns import derive, whole_text
 from tellscope.llm.jaccard_join import drop_near_duplicates
 from tellscope.llm.pii import find_personal_data
 from tellscope.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
+from tellscope.llm.secret_scan import secrets_in
+from tellscope.llm.spans import mask_spans
+from tellscope.llm.stages import run_stage
 from tellscope.llm.suffix_dedup import remove_repeats
 from tellscope.llm.tables import DOCUMENTS, tokenizer_file
 from tellscope.runtime import build_session, scratch_folder
@@ -50,9 +56,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return _with_text(left, F.col("kept").cast("string"))
 
 
-def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put tags such as [EMAIL] in place of personal data. Every row stays, and a null text null."""
-    return _with_text(find_personal_data(docs), F.col("redacted"))
+def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Put tags such as [EMAIL] in place of personal data, passwords and keys.
+
+    Every row stays, and a null text null.
+    """
+    private = F.concat("spans", secrets_in("text"))
+    redacted = derive(
+        find_personal_data(docs.select(*DOCUMENTS.columns)),
+        private,
+        lambda spans: {"redacted": mask_spans(whole_text("text"), spans)},
+    )
+    return _with_text(redacted, F.col("redacted"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,7 +87,7 @@ STAGES = [
     ("quality_rules", keep_prose),
     ("jaccard_join", keep_one_of_each),
     ("suffix_dedup", cut_repeated_passages),
-    ("pii", redact_personal_data),
+    ("pii", redact_private_data),
     ("packing", pack_sequences),
 ]
 
@@ -81,14 +96,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """The packed pieces of the documents in `sf_dir`.
 
     Each stage is stored under its name in `output`, by default a new folder in the shared one. A
-    stage's folder must not exist yet.
+    stage that was finished there on the same input is not run again.
     """
     output = output or scratch_folder(spark, "corpus")
     docs = load(spark, sf_dir, DOCUMENTS)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{output}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
+        docs = run_stage(docs, partial(stage, spark, sf_dir=sf_dir), f"{output}/{name}")
     return docs
 
 
@@ -104,6 +117,6 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean, deduplicate, redact and pack a corpus.")
     parser.add_argument("corpus", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the result of every stage")
+    parser.add_argument("output", help="the folder for the result of every stage; a rerun resumes")
     arguments = parser.parse_args()
     run(build_session(), arguments.corpus, arguments.output)
