@@ -6,7 +6,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tellscope.llm.queries import PACKING_TOKENIZER
+from tellscope.llm.secret_scan import scan_secrets
 from tellscope.llm.tables import DOCUMENTS, tokenizer_file
+from tellscope.runtime import materialize
+from tellscope.sources.tables import load
 from tests.compare import tuples
 from tests.llm.corpora import edited, prose, table, with_clashing_columns
 
@@ -18,7 +21,7 @@ def corpus(spark, texts):
 
 def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_path, output):
     clean, original, passage = prose(1, 3000), prose(2, 300), prose(3, 70)
-    # The junk and the e-mail address are made up for the test.
+    # The junk, the e-mail address and the password are made up for the test.
     texts = {
         1: clean,
         2: original,
@@ -29,6 +32,7 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
         7: f"Home | News | Shop\n{prose(7, 50)} Write to kim@example.org today.",
         8: "BUY!! NOW!! " * 30,
         9: None,
+        10: f"{prose(10, 50)} Use password=not-a-real-one there.",
     }
     corpus(spark, texts.items()).write.parquet(DOCUMENTS.path(tmp_path))
     pieces = corpus_pipeline.run(spark, str(tmp_path), output)
@@ -43,11 +47,35 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
         5: texts[5],
         6: f"{prose(6, 90)} ",
         7: f"{prose(7, 50)} Write to [EMAIL] today.",
+        10: f"{prose(10, 50)} Use [ASSIGN] there.",
     }
     assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == expected
     assert tuples(spark.read.parquet(f"{output}/pii")) == tuples(corpus(spark, expected.items()))
 
 
+def test_no_secret_outlives_the_redaction(spark, tables, output):
+    def with_secrets(docs):
+        return scan_secrets(docs, output).where("size(spans) > 0").count()
+
+    docs = load(spark, tables("sf0.1"), DOCUMENTS)
+    assert with_secrets(docs) > 50
+    assert with_secrets(materialize(corpus_pipeline.redact_private_data(spark, docs, ""))) == 0
+
+
+def test_a_stopped_run_ends_as_an_unbroken_one(spark, tables, output, monkeypatch):
+    def failing(spark, docs, sf_dir):
+        return docs.where("raise_error('stopped') IS NULL")
+
+    folder, stages = tables("sf0.001"), corpus_pipeline.STAGES
+    unbroken = tuples(corpus_pipeline.run(spark, folder))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:3], ("pii", failing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, folder, output)
+    finished = [(name, failing) for name, _ in stages[:3]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*finished, *stages[3:]])
+    assert tuples(corpus_pipeline.run(spark, folder, output)) == unbroken
+
+
 @pytest.mark.parametrize(
     "name, ids",
     [
