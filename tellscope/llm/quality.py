@@ -38,17 +38,21 @@ BOILERPLATE_PHRASES = (
     "follow us on",
     "lorem ipsum",
     "privacy policy",
-    "share (this|on) (article|page|post|facebook|twitter)",
-    "(sign|log) (in|up) (to|for) (comment|continue|our)",
+    "share on (facebook|twitter)",
+    "share this (article|page)",
+    "share this post",
+    "(sign|log) in to comment",
+    "(sign|log) in to continue",
+    "sign up (for|to) our",
     "skip to (main )?content",
     "subscribe to our",
-    "terms (of (use|service)|and conditions)",
+    "terms and conditions",
+    "terms of (use|service)",
     "uses? cookies",
 )
 
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 _SYMBOL = "[#*$%&|<>]"
-_BOILERPLATE = rf"(?i)(?<![a-z])(?:{'|'.join(BOILERPLATE_PHRASES)})\b|^\s*(?:©[^.]*|read more\W*$)"
 _CHUNK_BYTES = 2 << 20
 
 
@@ -58,24 +62,39 @@ def _covers(line: Column, pattern: str, share: float) -> Column:
     return line.rlike(pattern) & (rest < (1 - share) * F.length(line))
 
 
-@cache
-def _sentence_end() -> str:
-    """Unicode's sentence terminals and Tibetan's, a closing colon, or a script that has none.
+def _is_boilerplate(line: Column, share: float = 0.08) -> Column:
+    """Whether one boilerplate phrase, or an opening © notice, covers over `share` of the line."""
+    least = share * F.length(line)
 
-    The ASCII ones also occur inside numbers and addresses, so they must end a word.
-    """
-    beyond_ascii = "".join(map(chr, range(0x80, 0x20000)))
-    terminals = "".join(regex.findall(r"\p{Sentence_Terminal}", beyond_ascii))
-    word_end = r"[\p{Pe}\p{Pf}\p{Pi}\x22\x27]*+(?:\s|$)"
-    return rf"[.!?…]{word_end}|:\s*+$|(?=[^\x00-\x7F])[{terminals}།\p{{IsThai}}\p{{IsLao}}]"
+    def covered_by(pattern):
+        matches = F.regexp_extract_all(line, F.lit(pattern), 0)
+        return F.exists(matches, lambda match: F.length(match) > least)
+
+    # No phrase is longer than its pattern, so this spares a search that could find nothing.
+    in_reach = least < max(map(len, BOILERPLATE_PHRASES))
+    phrase = rf"(?i)(?<![a-z])(?:{'|'.join(BOILERPLATE_PHRASES)})\b"
+    return (in_reach & covered_by(phrase)) | covered_by(r"^\s*(?:©[^.]*|(?i:read more)\W*$)")
+
+
+def _is_unpunctuated(line: Column) -> Column:
+    """Whether no sentence ends in the line. ASCII marks must end a word; numbers hold them too."""
+    closed = r"[.!?…][\p{Pe}\p{Pf}\p{Pi}\x22\x27]*+(?:\s|$)|:\s*+$"
+    return ~(line.rlike(closed) | line.rlike(_ends_beyond_ascii()))
+
+
+@cache
+def _ends_beyond_ascii() -> str:
+    """Unicode's other sentence terminals, Tibetan's, and the letters of scripts that write none."""
+    terminals = regex.findall(r"\p{Sentence_Terminal}", "".join(map(chr, range(0x80, 0x20000))))
+    return rf"(?=[^\x00-\x7F])[{''.join(terminals)}།\p{{IsThai}}\p{{IsLao}}]"
 
 
 LINE_RULES: Mapping[str, Callable[[Column], Column]] = {
     "navigation": lambda line: _covers(line, r" [|·›>](?: |$)", 0.08),
-    "boilerplate": lambda line: _covers(line, _BOILERPLATE, 0.08),
+    "boilerplate": _is_boilerplate,
     "symbols": lambda line: _covers(line, r"[#*$%&|<>{}~^]", 0.15),
     "shouting": lambda line: ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}\S?[!?]{2}"),
-    "unpunctuated": lambda line: ~line.rlike(_sentence_end()),
+    "unpunctuated": _is_unpunctuated,
     "stutter": lambda line: _covers(line, r"( \S++)\1\1\1++", 0.4),
 }
 
@@ -98,10 +117,10 @@ def judge(
     struck. lost_share is those lines' part of all lines' characters. A document is `kept` unless
     base_failed or lost_share is above `max_loss`; at a limit exactly, it passes.
 
-    By the default rules a line fails if menu separators or boilerplate phrases cover over 8% of it,
-    symbols over 15% or a stuttered word over 40%, if it shouts, or if no sentence ends in it. The
-    last is forgiven in wrapped prose: where the line runs on, perhaps through others like it, into
-    one that passes. A line runs on if, with the next line's first word, it would be wider than
+    By the default rules a line fails if menu separators or a boilerplate phrase cover over 8% of
+    it, symbols over 15% or a stuttered word over 40%, if it shouts, or if no sentence ends in it.
+    The last is forgiven in wrapped prose: where the line runs on, perhaps through others like it,
+    into one that passes. A line runs on if, with the next line's first word, it would be wider than
     `narrowest_column` and than four fifths of that line.
 
     A null text is empty: its measures are 0 and it is not kept. Blank lines stay, and a text or

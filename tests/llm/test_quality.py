@@ -30,13 +30,13 @@ def measures(text):
 
 
 def is_junk(line):
-    def covered(pattern):
-        return sum(len(match[0]) for match in re.finditer(pattern, line, re.ASCII)) / len(line)
+    def covered(pattern, combine=sum):
+        return combine([0, *(len(m[0]) for m in re.finditer(pattern, line, re.ASCII))]) / len(line)
 
     phrases = "|".join(quality.BOILERPLATE_PHRASES)
     return (
         covered(" [|·›>]( |$)") > 0.08
-        or covered(rf"(?i)(?<![a-z])({phrases})\b|^\s*(©[^.]*|read more\W*$)") > 0.08
+        or covered(rf"(?i)(?<![a-z])({phrases})\b|^\s*(©[^.]*|read more\W*$)", max) > 0.08
         or covered("[#*$%&|<>{}~^]") > 0.15
         or covered(r"( \S++)\1\1\1+") > 0.4
         or (not regex.search(r"\p{Ll}", line) and regex.search(r"\p{Lu}\S?[!?]{2}", line))
