@@ -5,9 +5,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellscope.operators.joins import join_lookup
 from tellscope.runtime import materialize
 
 _LINKS_PER_STEP = 1 << 20
+_CORE_LINKS = 1 << 18
 
 
 def settle(frame: DataFrame) -> DataFrame:
@@ -24,27 +26,29 @@ def settle(frame: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, core_links: int = _CORE_LINKS) -> DataFrame:
     """`node` and `root`, the smallest node that it can reach, for every node but the roots.
 
-    `links` has two columns of whole numbers, `node` and `root`, in either order of size. Each pass
-    hooks every node to its smallest neighbour, halves the paths of the resulting forest, and
-    moves all other links up it. A hub's links are never gathered in one place.
+    `links` has two columns of whole numbers, `node` and `root`, in either order of size. Repeated
+    links count once; loops and links with a null end are ignored.
+
+    Each pass sets the leaves aside and draws the other nodes towards their smallest neighbours, so
+    the graph shrinks. Once a pass leaves at most `core_links` links, one task connects those. The
+    leaves then take their parents' roots. A hub's links are never gathered in one place, and
+    `core_links` changes the number of passes, never the result.
     """
-    edges = settle(_downwards(links.withColumn("moved", F.lit(True))))
-    while not edges.where("moved").isEmpty():
-        hooks = settle(edges.groupBy("node").agg(F.min("root").alias("parent")))
-        lifted = (
-            edges.join(hooks, "node")
-            .join(hooks.toDF("root", "above"), "root", "left")
-            .selectExpr(
-                "if(root = parent, node, parent) AS node",
-                "coalesce(above, root) AS root",
-                "root != parent OR above IS NOT NULL AS moved",
-            )
-        )
-        edges = settle(_downwards(lifted))
-    return edges.drop("moved")
+    edges, set_aside = settle(_downwards(links)), []
+    while not set_aside or edges.count() > core_links:
+        hooks = settle(_hooks(edges))
+        set_aside.append(hooks.where("degree = 1").drop("degree"))
+        edges = settle(_downwards(_lifted(edges, hooks.where("degree > 1").drop("degree"))))
+
+    roots = spanning_links(edges.coalesce(1), core_links + 1)
+    for leaves in reversed(set_aside):
+        roots = settle(roots)
+        placed = join_lookup(leaves, roots.toDF("parent", "root"), ["parent"], "left")
+        roots = roots.union(placed.select("node", F.coalesce("root", "parent")))
+    return roots
 
 
 def spanning_links(links: DataFrame, links_per_step: int = _LINKS_PER_STEP) -> DataFrame:
@@ -86,4 +90,22 @@ def _stars(links: np.ndarray) -> np.ndarray:
 
 def _downwards(edges: DataFrame) -> DataFrame:
     ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
-    return edges.where("node != root").groupBy(*ends).agg(F.max("moved").alias("moved"))
+    return edges.where("node != root").select(*ends).distinct()
+
+
+def _hooks(edges: DataFrame) -> DataFrame:
+    """Each node that has a smaller neighbour, with the smallest as `parent`, and its `degree`."""
+    return (
+        edges.selectExpr("stack(2, node, root, root, NULL) AS (node, below)")
+        .groupBy("node")
+        .agg(F.min("below").alias("parent"), F.count("*").alias("degree"))
+        .where("parent IS NOT NULL")
+    )
+
+
+def _lifted(edges: DataFrame, hooks: DataFrame) -> DataFrame:
+    """The links down from hooked nodes: the forest's paths are halved, and the rest move up it."""
+    hooked = join_lookup(edges, hooks, ["node"], "inner")
+    return join_lookup(hooked, hooks.toDF("root", "above"), ["root"], "left").selectExpr(
+        "if(root = parent, node, parent) AS node", "coalesce(above, root) AS root"
+    )
