@@ -28,9 +28,9 @@ from tellscope.errors import UsageError
 from tellscope.llm.arrays import changes, flat_lists, list_array, offsets_of, owners_of
 from tellscope.llm.bitmaps import Bitmaps, draw_bitmaps, least_overlap
 from tellscope.llm.blocks import BLOCK_BYTES, Blocks, count_keys, deal, levels_of
-from tellscope.llm.components import connected_components, settle
 from tellscope.llm.set_relations import SetIndex, all_links, merge_labels
 from tellscope.llm.shingles import hash_windows, split_words
+from tellscope.operators.components import connected_components, settle
 from tellscope.operators.joins import join_salted
 
 CELL_LOAD = 1 << 18

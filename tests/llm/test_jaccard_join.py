@@ -9,7 +9,6 @@ import pytest
 from tellscope.errors import UsageError
 from tellscope.llm import queries, queries_sql
 from tellscope.llm.bitmaps import Bitmaps, draw_bitmaps
-from tellscope.llm.components import connected_components
 from tellscope.llm.jaccard_join import (
     Effort,
     drop_near_duplicates,
@@ -18,7 +17,7 @@ from tellscope.llm.jaccard_join import (
 )
 from tellscope.llm.set_relations import SetIndex
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
-from tests.llm.corpora import documents, edited, prose, stored, table, with_clashing_columns
+from tests.llm.corpora import documents, edited, prose, stored, with_clashing_columns
 
 RESULT = "doc_id", "n_shingles", "component_id"
 
@@ -90,12 +89,18 @@ def test_groups_equal_those_of_all_pairs(spark, as_if_large, width, threshold, s
     assert_same_rows(tuples(groups, *RESULT), expected)
 
 
-def test_templated_texts_are_joined_exactly_without_shipping_or_counting_all_pairs(spark):
-    rows, effort = templated(3000), Effort(spark)
+@pytest.mark.parametrize(
+    "count", [3000, *(pytest.param(count, marks=pytest.mark.slow) for count in (6000, 12_000))]
+)
+def test_templated_texts_are_joined_exactly_without_shipping_or_counting_all_pairs(
+    spark, record_property, count
+):
+    rows, effort = templated(count), Effort(spark)
     groups = jaccard_components(documents(spark, rows), effort=effort)
     expected = by_matrix_product(rows, 5, 80)
     assert 10 < sum(doc_id != component for doc_id, _, component in expected)
     assert tuples(groups, *RESULT) == expected
+    record_property("effort", {name: total.value for name, total in vars(effort).items()})
     assert effort.counted_pairs.value < len(rows)
     assert len(rows) <= effort.shipped_sets.value < 2 * len(rows)
 
@@ -194,14 +199,6 @@ def test_skipping_loses_no_partner_and_derived_overlaps_are_exact():
     assert skipped
 
 
-def test_components_of_a_shuffled_path_and_a_star(spark):
-    path = Random(2).sample(range(60), 60)
-    links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 400)), (7000, 7000)]
-    roots = connected_components(table(spark, links, "node long, root long"))
-    expected = [(n, 0) for n in range(1, 60)] + [(n, 100) for n in (*range(101, 400), 500)]
-    assert tuples(roots) == expected
-
-
 def test_the_query_matches_its_sql(spark, tables):
     rows = queries.near_duplicate_groups(spark, tables("sf0.01")).toArrow()
     assert_matches_sql(rows, queries_sql.NEAR_DUPLICATE_GROUPS, tables("sf0.01"))
