@@ -42,9 +42,12 @@ class _Page:
         self.main_blocks = []
 
     def html(self) -> str:
-        if self.random.random() < 0.04:
+        draw = self.random.random()
+        if draw < 0.04:
             self.main_blocks.append(self.sentences(8))
             return self.framed(self.paragraph(self.main_blocks[0]))
+        if draw < 0.08:
+            return self.note()
         if self.random.random() < 0.1:
             return self.article()
         middle = self.maybe(0.2, self.advert) + self.article() + self.maybe(0.4, self.comments)
@@ -67,6 +70,15 @@ class _Page:
             body = top + self.misnamed(self.framed("".join(columns))) + bottom
         return f"<html><body>{self.misnamed(self.framed(body))}</body></html>"
 
+    def note(self) -> str:
+        """A page whose article is a single paragraph without a title."""
+        paragraph = self.main(self.random.choice(("p", "p", "p", "div")), self.sentences(8))
+        body = self.part("article", self.framed(paragraph))
+        if self.random.random() < 0.5:
+            return body
+        body = self.maybe(0.5, self.menu) + body + self.maybe(0.5, self.footer)
+        return f"<html><body>{body}</body></html>"
+
     def article(self) -> str:
         headline = self.maybe(0.85, lambda: self.main(self.title, self.words(2, 10)))
         if self.style == "elements" and self.random.random() < 0.3:
