@@ -69,7 +69,13 @@ def pack(
 
 
 def assemble(pieces: DataFrame) -> DataFrame:
-    """One row per sequence of `pack`, for a trainer: its `ids`, and its pieces' `lengths`."""
+    """One row per sequence of `pack`, for a trainer: its `ids`, and its pieces' `lengths`.
+
+    Pieces are joined by offset, a null one first; ties go by length and then by ids. A repeated
+    piece is joined as often as it occurs, an empty one adds nothing, and one with null ids makes
+    its sequence's ids null. A null in a sequence's keys is a value like any other. Other columns
+    are ignored, and an empty table gives no rows.
+    """
     parts = F.array_sort(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts")
     keys = ["step_id", "replica", "sequence_id", "context"]
     joined = F.aggregate("parts.ids", F.lit(b""), lambda head, tail: F.concat(head, tail))

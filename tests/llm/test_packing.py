@@ -12,7 +12,7 @@ from tellscope.llm import packing, queries
 from tellscope.llm.tables import tokenizer_file
 from tellscope.llm.tiers import Piece, balance_steps, pack_tiers
 from tests.compare import records, tuples
-from tests.llm.corpora import documents, prose, stored, with_clashing_columns
+from tests.llm.corpora import documents, prose, stored, table, with_clashing_columns
 from tests.llm.test_bpe import awkward_texts
 
 
@@ -112,3 +112,21 @@ def test_the_query_covers_every_id_with_little_padding(spark, tables, id_bytes):
         assert piece["doc_tokens"] == len(own) // 4
     filled = lengths_of(pieces, "sequence_id", "offset").values()
     assert sum(length not in (512, 1024, 2048) for length in filled) <= 1
+
+
+def test_odd_pieces_are_assembled_in_a_defined_way(spark):
+    schema = "sequence_id long, offset long, length long, ids binary"
+    rows = [
+        *[(1, 1, 1, b"cccc"), (1, 1, 1, b"bbbb"), (1, None, 1, b"aaaa"), (1, 2, 0, b"")],
+        *[(2, 0, 1, None), (2, 1, 1, b"dddd")],
+        *[(None, 0, 1, b"eeee")] * 2,
+    ]
+    pieces = table(spark, rows, schema).selectExpr(
+        "*", "0 AS step_id", "0 AS replica", "8 AS context", "'own' AS parts", "'own' AS lengths"
+    )
+    assert tuples(packing.assemble(pieces), "sequence_id", "ids") == [
+        (None, b"eeeeeeee"),
+        (1, b"aaaabbbbcccc"),
+        (2, None),
+    ]
+    assert packing.assemble(pieces.limit(0)).isEmpty()

@@ -102,17 +102,19 @@ def test_the_trees_tell_personal_data_from_look_alikes_in_unseen_sentences(spark
     assert [row["redacted"] for row in found] == [*redactions.values(), *harmless]
 
 
-def test_every_kind_is_found_in_hand_written_sentences(spark):
+def test_every_kind_is_found_in_hand_written_sentences(spark, record_property):
     labelled = table(spark, labelled_sentences(), f"text string, spans {SPANS}")
     figures = tuples(measure_detector(labelled), "kind", "precision", "recall")
+    record_property("precision and recall", figures)
     assert [kind for kind, *_ in figures] == sorted(KINDS)
     assert all(min(precision, recall) >= 0.8 for _, precision, recall in figures), figures
 
 
-def test_families_left_out_of_the_fit_are_recognised_in_corpus_text(spark):
+def test_families_left_out_of_the_fit_are_recognised_in_corpus_text(spark, record_property):
     corpus = documents(spark, [(n, prose(n, 30)) for n in range(50)] + [(50, None)])
     planted = made_up_examples(spark, 6000, corpus).where("pmod(xxhash64(family), 4) = 0")
     figures = tuples(measure_detector(materialize(planted)), "kind", "precision", "recall")
+    record_property("precision and recall", figures)
     assert len(figures) == len(KINDS)
     assert all(min(precision, recall) > 0.85 for _, precision, recall in figures), figures
 
