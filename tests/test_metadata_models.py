@@ -203,3 +203,17 @@ def test_bias_check_stops_when_a_task_cannot_be_fitted(spark, small_study, tmp_p
         check_metadata_bias(spark, dataset, output)
     with pytest.raises(MissingInputError, match="the standardize job"):
         check_metadata_bias(spark, Dataset.standardized(output, dataset.catalog_path), output)
+
+
+def test_groves_grow_side_by_side_once_the_first_has_shown_their_size(spark, wide_art, monkeypatch):
+    def watched(spark, jobs, at_once):
+        waves.append((len(jobs), at_once))
+        return run(spark, jobs, at_once)
+
+    # The driver has room for one grove of 10 trees on 48 rows, should they all be noise.
+    heap, waves, run = spark._jvm.Runtime.getRuntime().maxMemory(), [], groves.run_concurrently
+    monkeypatch.setattr(groves, "_BYTES_PER_TREE_ROW", heap // 2 // 900)
+    monkeypatch.setattr(groves, "run_concurrently", watched)
+    monkeypatch.setattr(forest, "_GROVE_TREES", 10)
+    forest.fit_forests(wide_art, [LABEL_RANDOM], forest.ForestSettings(trees=30), vote=False)
+    assert waves[0] == (1, 1) and waves[1][0] == 2 <= waves[1][1]
