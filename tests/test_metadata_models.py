@@ -217,3 +217,17 @@ def test_groves_grow_side_by_side_once_the_first_has_shown_their_size(spark, wid
     monkeypatch.setattr(forest, "_GROVE_TREES", 10)
     forest.fit_forests(wide_art, [LABEL_RANDOM], forest.ForestSettings(trees=30), vote=False)
     assert waves[0] == (1, 1) and waves[1][0] == 2 <= waves[1][1]
+
+
+def test_small_groves_are_walked_without_storing_each_row_s_node(spark, wide_art, monkeypatch):
+    def grown():
+        (fitted,) = forest.fit_forests(noisy, [LABEL_RANDOM], FEW_TREES, vote=False)
+        return fitted.groves
+
+    noisy = wide_art.withColumn("width", wide_art.width % 9)
+    monkeypatch.setattr(forest, "_GROVE_TREES", 5)
+    tracked = grown()[1]
+    monkeypatch.setattr(groves, "_BYTES_PER_TREE_ROW", 1 << 40)
+    walked = grown()[1]
+    assert [grove.load(spark).getCacheNodeIds() for grove in (tracked, walked)] == [True, False]
+    assert (walked.nodes, walked.importances) == (tracked.nodes, tracked.importances)
