@@ -231,3 +231,11 @@ def test_small_groves_are_walked_without_storing_each_row_s_node(spark, wide_art
     walked = grown()[1]
     assert [grove.load(spark).getCacheNodeIds() for grove in (tracked, walked)] == [True, False]
     assert (walked.nodes, walked.importances) == (tracked.nodes, tracked.importances)
+
+
+def test_small_groves_vote_in_one_pass_and_as_they_would_alone(wide_art, monkeypatch):
+    monkeypatch.setattr(forest, "_GROVE_TREES", 1)
+    noisy = wide_art.withColumn("width", wide_art.width % 3)
+    (fitted,) = forest.fit_forests(noisy, [LABEL_RANDOM], forest.ForestSettings(trees=3))
+    assert len(fitted.groves) == 3 and len(fitted.test_votes) == 1
+    assert tuples(forest.test_scores([fitted])) == tuples(fitted.score_test_rows(noisy))
