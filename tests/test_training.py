@@ -17,6 +17,7 @@ from tellscope.models.networks import ConvNet
 from tellscope.models.recipe import Progress, Recipe
 from tellscope.models.storage import load_arrays
 from tellscope.models.training import Run
+from tellscope.operators import images
 from tellscope.operators.screening import accepted, screen
 from tellscope.plans import train
 from tellscope.plans.dataset import Dataset
@@ -324,3 +325,15 @@ def test_the_history_on_standardized_images_follows_the_stopping_rule(spark, tab
     assert epochs[-1].patience == 3 or epochs[-1].epoch == 8
     assert max(epoch.val_auc for epoch in epochs) > 0.8
     assert epochs[-1].train_loss < epochs[0].train_loss
+
+
+def test_one_decoding_gives_the_sharpness_at_every_size(spark, small_study):
+    files, framings = small_study.images(spark), [Framing(32, 37), Framing(64, 73)]
+    together = images.sharpnesses(files, framings).where("readable")
+    assert plan_of(together).count(") MapInArrow") == 1
+    apart = [
+        (framing.side, *row)
+        for framing in framings
+        for row in tuples(images.traits(files, framing).where("readable"), "file_path", "sharpness")
+    ]
+    assert tuples(together, "image_size", "file_path", "sharpness") == apart
