@@ -337,3 +337,10 @@ def test_one_decoding_gives_the_sharpness_at_every_size(spark, small_study):
         for row in tuples(images.traits(files, framing).where("readable"), "file_path", "sharpness")
     ]
     assert tuples(together, "image_size", "file_path", "sharpness") == apart
+
+
+def test_every_core_gets_as_many_parts_of_the_training_set(spark, small_study, rows, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    data = training.make_training_set(rows, small_study.images(spark), [RANDOM], ONE_EPOCH)
+    assert data.rows.rdd.getNumPartitions() % spark.sparkContext.defaultParallelism == 0
+    assert data.rows.count() == rows.count()
