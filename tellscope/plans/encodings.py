@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellscope.imaging.traits import mean_levels
 from tellscope.operators import images
 from tellscope.operators.validation import require_none
 from tellscope.plans.dataset import quarantine_path
@@ -38,8 +39,8 @@ def audit_encodings(files: DataFrame, output: str, strict: bool = False) -> Data
     """
 
     def work(pixels):
-        top_green = pixels[1, : (pixels.shape[1] + 1) // 2].mean()
-        yield dict(zip(LEVELS, [*pixels.mean(axis=(1, 2)), top_green]))
+        top_green = pixels[1:2, : (pixels.shape[1] + 1) // 2]
+        yield dict(zip(LEVELS, [*mean_levels(pixels), *mean_levels(top_green)]))
 
     opened = images.described(files.select("file_path", "file_bytes"), with_raster=True)
     measured = images.map_pixels(opened, work, ", ".join(f"{name} double" for name in LEVELS))
