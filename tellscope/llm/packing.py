@@ -5,6 +5,7 @@ and packed by one task; see `tiers`. Text is shuffled once and token ids not at
 default size holds thousands of sequences and leaves at most one of them unfilled.
 """
 
+import json
 import os
 from collections.abc import Sequence
 from itertools import chain
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from tellscope.errors import UsageError
 from tellscope.llm.arrays import binary_array, chunks, offsets_of
@@ -84,27 +85,35 @@ def assemble(pieces: DataFrame) -> DataFrame:
 
 
 def _read_tokenizer(path: str | Path) -> tuple[str, np.ndarray]:
-    """The tokenizer's definition, and the length in bytes of each id."""
+    """The tokenizer's definition, and the length in bytes of each id.
+
+    Only tasks build the tokenizer: the driver would never get back the memory that this takes.
+    """
     if Path(path).stat().st_size > MAX_TOKENIZER_BYTES:
         raise UsageError(f"{path} is larger than {MAX_TOKENIZER_BYTES} bytes")
-    tokenizer = Tokenizer.from_file(str(path))
-    splitter = tokenizer.pre_tokenizer
-    plain = isinstance(splitter, pre_tokenizers.ByteLevel) and tokenizer.normalizer is None
-    plain = plain and splitter.use_regex and not splitter.add_prefix_space
-    if not plain or not all(t.special for t in tokenizer.get_added_tokens_decoder().values()):
+    definition = Path(path).read_text("utf-8")
+    parts = json.loads(definition)
+    splitter, added = parts.get("pre_tokenizer") or {}, parts.get("added_tokens", [])
+    plain = splitter.get("type") == "ByteLevel" and parts.get("normalizer") is None
+    plain = plain and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+    if not plain or not all(token["special"] for token in added):
         raise UsageError(f"{path} is not a plain byte-level tokenizer")
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    vocabulary = tokenizer.get_vocab()
+    vocabulary = parts["model"]["vocab"]
+    if isinstance(vocabulary, list):
+        vocabulary = {token: at for at, (token, _) in enumerate(vocabulary)}
+    for token in added:
+        vocabulary.setdefault(token["content"], token["id"])
     token_sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     token_sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-    return tokenizer.to_str(), token_sizes
+    return definition, token_sizes
 
 
 def _tokenize(texts: pa.ChunkedArray, definition: str, token_sizes: np.ndarray) -> tuple:
     # A task has one core; the library would otherwise start a thread for each of the machine's.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
     tokenizer.encode_special_tokens = True
 
     def encode(strings):

@@ -130,3 +130,10 @@ def test_odd_pieces_are_assembled_in_a_defined_way(spark):
         (2, None),
     ]
     assert packing.assemble(pieces.limit(0)).isEmpty()
+
+
+def test_the_driver_sizes_every_token_without_building_the_tokenizer(path, monkeypatch):
+    vocabulary = Tokenizer.from_file(str(path)).get_vocab()
+    monkeypatch.setattr(packing, "Tokenizer", None)
+    _, sizes = packing._read_tokenizer(path)
+    assert dict(enumerate(sizes.tolist())) == {at: len(token) for token, at in vocabulary.items()}
