@@ -54,6 +54,14 @@ def test_a_large_forest_is_grown_whole_without_a_pass_for_each_level(spark, many
     assert fitted.importances()[0] == ("width", pytest.approx(1, abs=0.01))
 
 
+@pytest.mark.slow
+def test_a_large_forest_of_small_trees_scores_its_test_rows_in_one_pass(many_rows):
+    (fitted,) = forest.fit_forests(many_rows, [LABEL_RANDOM])
+    assert [grove.trees for grove in fitted.groves] == [200] and len(fitted.test_votes) == 1
+    verdicts = tuples(forest.test_scores([fitted]), "truth", "probabilities[1] > 0.5")
+    assert verdicts == [("0", False)] * 2000 + [("1", True)] * 1000
+
+
 def test_a_tree_splits_and_prunes_as_spark_ml_does(spark):
     # With two features every node is offered both, and here every row is drawn once.
     random, weights = np.random.default_rng(0), np.array([0.7, 1.3, 2.9])
