@@ -117,6 +117,22 @@ def test_shards_take_whole_batches_and_grow_in_number_with_the_rows(spark):
     assert Counter(size for (size,) in tuples(sizes, "count")) == {32: 29, 27: 1, 24: 2}
 
 
+def test_every_shard_is_trained_in_a_task_of_its_own(spark, small_study, rows, set_conf):
+    set_conf("spark.sql.files.minPartitionNum", 1)
+    experiments, recipe = [RANDOM, CROSS_A], replace(TINY_CONVNET, rounds=1, sync_steps=1)
+    data = training.make_training_set(rows, small_study.images(spark), experiments, recipe)
+    shards = data.rows.selectExpr("inline(seats)").distinct().count()
+    run, context = Run.start(RANDOM, recipe), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "one round")
+    try:
+        data.optimizer.epoch(dict.fromkeys(experiments, Progress(run.weights, run.memory)), 1)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    first_stage = min(tracker.getJobInfo(min(tracker.getJobIdsForGroup("one round"))).stageIds)
+    assert tracker.getStageInfo(first_stage).numTasks == shards > 12
+
+
 def test_newton_steps_reach_the_least_regularized_loss():
     random, recipe = np.random.default_rng(0), Recipe()
     examples = random.normal(size=(300, 3)) * [1, 5, 0.5]
