@@ -62,6 +62,13 @@ def test_a_large_forest_of_small_trees_scores_its_test_rows_in_one_pass(many_row
     assert verdicts == [("0", False)] * 2000 + [("1", True)] * 1000
 
 
+def test_the_smallest_forest_of_a_default_study_is_grown_in_one_job(many_rows, monkeypatch):
+    monkeypatch.setattr(groves.Estimator, "fit", None)
+    rows = many_rows.where("int(image_path) < 17778")
+    (fitted,) = forest.fit_forests(rows, [LABEL_RANDOM], SIX_TREES, vote=False)
+    assert (fitted.tree_rows, [grove.trees for grove in fitted.groves]) == (16_000, [6])
+
+
 def test_a_tree_splits_and_prunes_as_spark_ml_does(spark):
     # With two features every node is offered both, and here every row is drawn once.
     random, weights = np.random.default_rng(0), np.array([0.7, 1.3, 2.9])
